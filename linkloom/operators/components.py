@@ -157,7 +157,7 @@ def _shortcut(state: DataFrame, scramble: Scramble) -> DataFrame:
 
 
 def _best_connected(links: DataFrame) -> int | None:
-    counts = link_counts(links, linked_pages(links).limit(0))
+    counts = link_counts(links)
     through = F.col("in_links").cast("double") * F.col("out_links")
     best = counts.orderBy(through.desc(), "page_id").first()
     return best.page_id if best else None

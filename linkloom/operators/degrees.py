@@ -14,11 +14,10 @@ def in_link_counts(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("dst").alias("page_id")).agg(F.count("*").alias("in_links"))
 
 
-def link_counts(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """``in_links`` and ``out_links`` of each of ``pages`` and of every page on a link."""
-    return _per_page(links.select("src", "dst", F.lit(1).alias("copies")), pages).select(
-        "page_id", "in_links", "out_links"
-    )
+def link_counts(links: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """``in_links`` and ``out_links`` of every page on a link and of each of ``pages``."""
+    counts = _per_page(links.select("src", "dst", F.lit(1).alias("copies")), pages)
+    return counts.select("page_id", "in_links", "out_links")
 
 
 def degrees(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def degrees(links: DataFrame, pages: DataFrame) -> DataFrame:
     return _per_page(links.groupBy("src", "dst").agg(F.count("*").alias("copies")), pages)
 
 
-def _per_page(pairs: DataFrame, pages: DataFrame) -> DataFrame:
+def _per_page(pairs: DataFrame, pages: DataFrame | None) -> DataFrame:
     ends = pairs.select(
         F.posexplode(F.array("src", "dst")).alias("end", "page_id"),
         (F.col("src") == F.col("dst")).alias("to_self"),
@@ -38,7 +37,7 @@ def _per_page(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     )
     outgoing, incoming, copies = F.col("end") == 0, F.col("end") == 1, F.col("copies")
     return (
-        union_all([ends, pages.select("page_id")])
+        (ends if pages is None else union_all([ends, pages.select("page_id")]))
         .groupBy("page_id")
         .agg(
             F.bool_or(F.col("end").isNull()).alias("listed"),

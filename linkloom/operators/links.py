@@ -73,9 +73,20 @@ def neighbor_links(links: DataFrame) -> DataFrame:
     return both_ways(simple_links(ordered))
 
 
-def linked_pages(links: DataFrame, *kept: str) -> DataFrame:
-    """The distinct ``page_id`` values at either end of a link, per value of the kept columns."""
-    return links.select(*kept, F.explode(F.array("src", "dst")).alias("page_id")).distinct()
+def neighbor_weights(links: DataFrame, prior: float = 0.0) -> DataFrame:
+    """The links between neighbors, each with a ``weight`` that falls with both ends' degrees.
+
+    It is one over the geometric mean of their numbers of neighbors, each raised by ``prior``.
+    """
+    neighbors = materialize(neighbor_links(links))
+    sizes = neighbors.groupBy(F.col("src").alias("page_id")).agg((F.count("*") + prior).alias("n"))
+    weight = 1 / F.sqrt(F.col("src_n").cast("double") * F.col("dst_n"))
+    return materialize(join_ends(neighbors, sizes).select("src", "dst", weight.alias("weight")))
+
+
+def linked_pages(links: DataFrame) -> DataFrame:
+    """The distinct ``page_id`` values at either end of a link."""
+    return links.select(F.explode(F.array("src", "dst")).alias("page_id")).distinct()
 
 
 def as_end(pages: DataFrame, end: str) -> DataFrame:

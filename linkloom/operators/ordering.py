@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.skew import with_group_totals
 from linkloom.runtime.session import MAX_PARTITIONS
 from linkloom.runtime.workspace import checkpoint, counted
 
@@ -56,6 +57,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return number_runs(ranges, [_RANGE], name)
 
 
+def number_within(
+    rows: DataFrame, key: str, order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number the rows of each ``key`` from 1 in ``order``, however many one key has."""
+    numbered = with_group_totals(number_rows(rows, [key, *order], name), key, _first=F.min(name))
+    return numbered.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+
+
 def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     """Number rows from 1 that already lie in order, in unbroken runs inside their partitions.
 

@@ -71,14 +71,20 @@ def index_links(links: DataFrame, layers: Sequence[str] = ()) -> Iterator[LinkIn
     """Index ``links`` for a ``with`` block. Store whatever has to outlast the block."""
     by_source = links.withColumnRenamed("src", "page_id")
     load = KeyLoad.of(by_source, "page_id", *layers)
-    settings = {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(load.partitions)}
-    with scoped_settings(links.sparkSession, settings):
-        placed = load.scatter(by_source).repartition(load.partitions, *load.join_keys)
+    with pinned(load.scatter(by_source), load.join_keys, load.partitions) as cached:
+        yield LinkIndex(cached, load, tuple(layers))
+
+
+@contextmanager
+def pinned(table: DataFrame, keys: Sequence[str], partitions: int) -> Iterator[DataFrame]:
+    """Cache ``table`` so that, inside a ``with`` block, no join on ``keys`` moves or sorts it."""
+    settings = {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    with scoped_settings(table.sparkSession, settings):
         # A cached partition that is lost with its executor is read again from one file.
-        stored = checkpoint(placed.sortWithinPartitions(*load.join_keys))
+        stored = checkpoint(table.repartition(partitions, *keys).sortWithinPartitions(*keys))
         cached = stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            yield LinkIndex(cached, load, tuple(layers))
+            yield cached
         finally:
             cached.unpersist()
 

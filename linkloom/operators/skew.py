@@ -102,6 +102,18 @@ class KeyLoad:
             raise ValueError(f"a {how} join would repeat the replicated rows")
         return self.scatter(rows).join(self.replicate(table), self.join_keys, how).drop(SLICE)
 
+    def join_in_place(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Inner-join with a ``table`` of one row per key, keeping its partitioning by key.
+
+        The table's rows for the hot keys, one each, are broadcast instead of replicated.
+        """
+        keys = [*self.keys]
+        if self.hot is None:
+            return rows.join(table, keys)
+        hot = F.broadcast(self.hot)
+        crowded = rows.join(F.broadcast(table.join(hot, keys, "semi")), keys)
+        return rows.join(hot, keys, "anti").join(table, keys).unionByName(crowded)
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import best_first
 from linkloom.functions.text import ascii_lower
+from linkloom.operators.estimate import estimate_leaders
 from linkloom.operators.links import line_links_among, stack_columns
 from linkloom.operators.ordering import number_rows, top_per_group
 from linkloom.operators.ranking import RankRule, StepReport, taxed_ranking, uniform_ranking
@@ -111,3 +112,9 @@ def keyword_subgraph_ranks(
     selected, n_selected = counted(checkpoint, dump.titles.where(matches))
     links = line_links_among(dump.adjacency, selected)
     return full_report(taxed_ranking(links, selected, n_selected, beta).run(iterations), selected)
+
+
+def top_pages_estimate(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:
+    """Estimate the best pages by taxed rank, stopping as soon as their ranks can be foreseen."""
+    dump = open_dump(spark, data_dir)
+    return estimate_leaders(dump.taxed_ranking(), dump.is_titled, k)

@@ -9,9 +9,19 @@ from linkloom.plans.graph_sql import (
     TAXED_STORE,
     place,
     shares,
+    steps,
     taxed,
 )
 
+_EVEN_ON_SOURCES = "SELECT src, 1 / count(*) OVER () FROM links GROUP BY src"
+
+PAGERANK_IDEAL = f"""
+WITH RECURSIVE {KNOWN_LINKS}, {shares("known")},
+{steps("ideal", _EVEN_ON_SOURCES, "sum(rank * share)")}
+SELECT * FROM ideal"""
+
+PAGERANK_TAXATION = f"WITH RECURSIVE {TAXED_STORE} SELECT * FROM taxed"
+
 RANKS_FROM_EDGE_TABLE = f"""
 WITH RECURSIVE {TAXED_STORE}
 SELECT page_id, title, rank FROM taxed LEFT JOIN pages USING (page_id)"""

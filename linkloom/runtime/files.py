@@ -7,12 +7,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 REPLACED_FOLDER = ".replaced"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and the path in full."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return system, system.makeQualified(location)
@@ -20,7 +22,7 @@ def _resolve(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
@@ -32,7 +34,7 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -40,19 +42,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location, False).close()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
-    system, origin = _resolve(spark, source)
-    destination = _resolve(spark, target)[1]
+    system, origin = resolve(spark, source)
+    destination = resolve(spark, target)[1]
     system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
@@ -67,7 +69,7 @@ def publishing(spark: SparkSession, path: str, *, overwrite: bool = False) -> It
     """
     if not overwrite:
         require_absent(spark, path)
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     parent = location.getParent().toString().rstrip("/")
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     unique_name = f"{location.getName()}-{stamp}-{uuid.uuid4().hex[:8]}"
@@ -79,4 +81,4 @@ def publishing(spark: SparkSession, path: str, *, overwrite: bool = False) -> It
         require_absent(spark, path)
         _move(spark, draft, path)
     finally:
-        system.delete(_resolve(spark, draft)[1], True)
+        system.delete(resolve(spark, draft)[1], True)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -14,8 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkloom.runtime.files import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
@@ -39,10 +45,30 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a ``with`` block, delete the checkpoints and scratch tables it has made.
+
+    DataFrames from inside the block may depend on them, so write the results before it ends.
+    """
+    made: list[str] = []
+    outer = _scratch_paths.set(made)
+    try:
+        yield
+    finally:
+        _scratch_paths.reset(outer)
+        for path in made:
+            system, location = resolve(spark, path)
+            system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _scratch_paths.get()) is not None:
+        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,6 +80,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_path(spark, "table")
+    if (made := _scratch_paths.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -35,23 +35,25 @@ class CommitLog:
         self.spark = spark
         self.root = root
 
-    def newest_first(self, up_to: int | None = None) -> Iterator[Commit]:
-        """The complete commits numbered ``up_to`` or lower, from the highest number down."""
+    def newest_first(self) -> Iterator[Commit]:
+        """The complete commits, from the highest number down."""
         for name in reversed(files.list_names(self.spark, self.root)):
             parts = _FOLDER_NAME.fullmatch(name)
-            if parts is None or (up_to is not None and int(parts[1]) > up_to):
-                continue
-            if files.exists(self.spark, f"{self.root}/{name}/{MARKER}"):
+            if parts and files.exists(self.spark, f"{self.root}/{name}/{MARKER}"):
                 yield Commit(int(parts[1]), parts[2], f"{self.root}/{name}")
 
-    def latest(self, up_to: int | None = None) -> Commit | None:
-        """The newest complete commit numbered ``up_to`` or lower."""
-        return next(self.newest_first(up_to), None)
+    def latest(self) -> Commit | None:
+        """The newest complete commit."""
+        return next(self.newest_first(), None)
+
+    def next_number(self) -> int:
+        """The number after that of the newest complete commit."""
+        latest = self.latest()
+        return latest.number + 1 if latest else 0
 
     def has_reached(self, number: int) -> bool:
         """Whether commit ``number``, or a later one, is complete."""
-        latest = self.latest()
-        return latest is not None and latest.number >= number
+        return number < self.next_number()
 
     def commit(self, number: int, write: Callable[[str], None], kind: str = "full") -> None:
         """Let ``write`` fill a new path as commit ``number``, unless that has been reached."""

@@ -56,10 +56,7 @@ class KeyedTable:
             self.commits.commit(self._number(number), rows.write.parquet, "update")
 
     def _number(self, number: int | None) -> int:
-        if number is not None:
-            return number
-        latest = self.commits.latest()
-        return latest.number + 1 if latest else 0
+        return self.commits.next_number() if number is None else number
 
     def _live_commits(self) -> tuple[Commit | None, list[Commit]]:
         updates = []

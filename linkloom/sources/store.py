@@ -11,7 +11,7 @@ from linkloom.defaults import BETA
 from linkloom.operators import ranking
 from linkloom.operators.links import links_among, with_shares
 from linkloom.operators.skew import lookup
-from linkloom.runtime.workspace import materialize
+from linkloom.runtime.workspace import checkpoint, counted, materialize
 from linkloom.sources.tables import read_table
 
 
@@ -75,3 +75,8 @@ class Store:
     def taxed_ranking(self, beta: float = BETA) -> ranking.Ranking:
         """The ranking with taxation over all links, starting evenly on the catalogued pages."""
         return ranking.taxed_ranking(with_shares(self.links), self.page_ids, self.n_pages, beta)
+
+    def ideal_ranking(self) -> ranking.Ranking:
+        """The ranking without tax over all links, starting evenly on the pages that have some."""
+        sources, n_sources = counted(checkpoint, self.links.select("src").distinct())
+        return ranking.ideal_ranking(with_shares(self.links), sources, n_sources)

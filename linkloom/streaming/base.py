@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from linkloom.runtime.session import scoped_settings
-from linkloom.runtime.workspace import checkpoint
+from linkloom.runtime.workspace import checkpoint, scratch_scope
 from linkloom.sources.keyed_table import KeyedTable
 from linkloom.sources.tables import SCHEMAS
 
@@ -73,6 +73,16 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
 
 
+def for_each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each batch to ``process`` and then clears that batch's scratch files."""
+
+    def process_and_clear(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            process(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(process_and_clear)
+
+
 def upserting(
     updates: DataFrame, table: KeyedTable, finish: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataStreamWriter:
@@ -85,4 +95,4 @@ def upserting(
         else:
             table.upsert(finish(checkpoint(batch)) if finish else batch, batch_id)
 
-    return updates.writeStream.outputMode("update").foreachBatch(write_batch)
+    return for_each_batch(updates, write_batch).outputMode("update")

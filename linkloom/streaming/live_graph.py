@@ -19,7 +19,7 @@ from linkloom.sources.edge_table import EdgeTable
 from linkloom.sources.keyed_table import KeyedTable
 from linkloom.sources.store import Store
 from linkloom.sources.text import write_report
-from linkloom.streaming.base import StreamJob
+from linkloom.streaming.base import StreamJob, for_each_batch
 
 
 class LiveGraphJob(StreamJob):
@@ -43,7 +43,7 @@ class LiveGraphJob(StreamJob):
 
     def writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
         self.prepare()
-        yield "changes", self.changes().writeStream.foreachBatch(self.process)
+        yield "changes", for_each_batch(self.changes(), self.process)
 
 
 class InlinkCounts(LiveGraphJob):

@@ -14,7 +14,8 @@ from linkloom.operators.skew import lookup
 from linkloom.runtime import files
 from linkloom.runtime.workspace import materialize
 from linkloom.sources.keyed_table import KeyedTable
-from linkloom.streaming.base import StreamJob, upserting
+from linkloom.sources.store import Store
+from linkloom.streaming.base import StreamJob, for_each_batch, upserting
 
 LATE_AFTER = 10 * MINUTE
 BURST_WINDOW = "1 hour"
@@ -69,11 +70,11 @@ class HourlyChanges(StreamJob):
 
 
 class LinkBursts(StreamJob):
-    """Alerts on a page that gains links from more pages in one hour than ``links`` knows for it."""
+    """Alerts on a page that gains links from more pages in one hour than the store has for it."""
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, links: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, store: Store) -> None:
         super().__init__(spark, inbox, folder)
-        self.links = links
+        self.store = store
         self.known = KeyedTable(
             spark, f"{folder}/known", "page_id BIGINT, known_linkers BIGINT", ["page_id"]
         )
@@ -85,7 +86,7 @@ class LinkBursts(StreamJob):
         )
 
     def writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
-        linkers = self.links.groupBy("dst").agg(F.count_distinct("src"))
+        linkers = self.store.links.groupBy("dst").agg(F.count_distinct("src"))
         self.known.replace(linkers.toDF("page_id", "known_linkers"), 0)
 
         additions = usable(self.changes()).where(is_add())
@@ -128,7 +129,7 @@ class RevertedLinks(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/matches", schema, ["add_id"])
 
     def writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
-        yield "matches", usable(self.changes()).writeStream.foreachBatch(self._match)
+        yield "matches", for_each_batch(usable(self.changes()), self._match)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -63,7 +63,7 @@ def stream_link_bursts(
 ) -> DataFrame:
     """Alert on pages that suddenly gain links from more pages than linked to them before."""
     store = Store(spark, data_dir)
-    return _replay_changes(partial(LinkBursts, links=store.links), store, output, deliveries)
+    return _replay_changes(partial(LinkBursts, store=store), store, output, deliveries)
 
 
 def stream_reverted_links(

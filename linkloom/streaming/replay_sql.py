@@ -11,13 +11,13 @@ from linkloom.plans.graph_sql import (
     taxed,
 )
 
-LINK_TOTALS = f"""
+STREAM_LINK_LINES = f"""
 WITH {LINES}
 SELECT dst AS page_id, count(*) AS n_links, count(DISTINCT line_pos) AS n_lines,
        sum(share) AS link_weight
 FROM links GROUP BY dst"""
 
-INLINK_COUNTS = f"""
+STREAM_INLINK_COUNTS = f"""
 WITH {CHANGED_PAIRS}
 SELECT dst AS page_id, count(*) FILTER (at_start) AS linkers_before,
        count(*) FILTER (present) AS linkers_now,
@@ -25,7 +25,7 @@ SELECT dst AS page_id, count(*) FILTER (at_start) AS linkers_before,
        count(*) FILTER (at_start AND NOT present) AS lost
 FROM pairs GROUP BY dst HAVING count(change_id) > 0"""
 
-HOURLY_CHANGES = f"""
+STREAM_HOURLY_CHANGES = f"""
 WITH {CHANGES}
 SELECT to_timestamp(floor(epoch(changed_at) / 3600) * 3600) AS hour_start,
        count(*) FILTER (change_kind = 'add') AS n_adds,
@@ -33,7 +33,7 @@ SELECT to_timestamp(floor(epoch(changed_at) / 3600) * 3600) AS hour_start,
        count(*) FILTER (epoch_us(received_at) - epoch_us(changed_at) > 600000000) AS n_late
 FROM changes GROUP BY hour_start"""
 
-LINK_BURSTS = f"""
+STREAM_LINK_BURSTS = f"""
 WITH {CHANGES}, {KNOWN_LINKS},
 windows AS (
   SELECT dst_id AS page_id, count(DISTINCT src_id) AS n_sources,
@@ -43,7 +43,7 @@ SELECT page_id, window_start, n_sources,
        (SELECT count(DISTINCT src) FROM known WHERE dst = page_id) AS known_linkers
 FROM windows WHERE n_sources >= 10 AND n_sources > known_linkers"""
 
-REVERTED_LINKS = f"""
+STREAM_REVERTED_LINKS = f"""
 WITH {CHANGES}
 SELECT a.change_id AS add_id, r.change_id AS remove_id, src_id, dst_id,
        a.changed_at AS added_at, r.changed_at AS removed_at
@@ -53,7 +53,7 @@ WHERE a.change_kind = 'add' AND r.change_kind = 'remove'
   AND epoch_us(r.changed_at) - epoch_us(a.changed_at) <= 3600000000
 QUALIFY row_number() OVER (PARTITION BY a.change_id ORDER BY r.changed_at, r.change_id) = 1"""
 
-TOP_PAGES = f"""
+STREAM_TOP_PAGES = f"""
 WITH RECURSIVE {CATALOG}, {CHANGED_PAIRS},
 {shares("(SELECT src, dst FROM pairs WHERE present)")}, {taxed()}
 {report("taxed")} WHERE position <= 10"""
