@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from linkloom.runtime.workspace import checkpoint, measured
 log = logging.getLogger(__name__)
 
 TOLERANCE = 0.1
-# Ranks are not looked at before this many steps.
-WARM_UP_STEPS = 6
+# Ranks are first looked at after this many steps, and then for a window of steps at a time.
+WARM_UP_STEPS = 7
+WINDOW_STEPS = 3
 
 
 def estimate_leaders(
@@ -31,10 +33,10 @@ def estimate_leaders(
 ) -> DataFrame:
     """The likely ``k`` best pages after ``iterations`` steps, with a ``rank_estimate``.
 
-    Changes die down by a factor of beta per step or faster, which brackets where a rank will
-    end; the estimate is the middle of the bracket. Steps are taken in twos, because rank swings
-    back and forth over mutual links. The run stops once every leader's bracket is within the
-    relative ``tolerance`` and no leader can still drop out. Otherwise it ends exact.
+    The estimate is a page's mean rank over the last few steps, which evens out rank that swings
+    through a ring, scaled by where the total rank is heading. The run stops once no leader can
+    still drop out, and every leader's swing and that scaling together stay within the relative
+    ``tolerance``. If that never happens, the run goes to the end and is exact.
 
     ``starts_ranked`` tells from an id whether the page has a start rank.
     """
@@ -42,30 +44,48 @@ def estimate_leaders(
     (rule,) = ranking.rules
     rank = F.col(rule.column)
     start = ranking.start.withColumns({"mark": F.xxhash64("page_id"), "lasts": F.lit(False)})
-    taken = min(iterations, WARM_UP_STEPS + (iterations - WARM_UP_STEPS) % 2)
     with index_links(ranking.links) as index:
         step = index.step(rule.update(), *_staying_power(starts_ranked(F.col("dst"))))
-        state = checkpoint(advance(start, step, taken))
-        while True:
-            earlier = state.select("page_id", rank.alias("earlier"))
-            if taken < iterations:
-                state, taken = checkpoint(advance(state, step, 2)), taken + 2
-            reach = sum(rule.beta**later for later in range(2, iterations - taken + 1, 2))
-            drift = (rank - or_zero("earlier")) * (reach / 2)
-            projected = state.join(earlier, "page_id", "left").select(
-                "page_id",
-                F.format_string("%.5e", rank + drift).cast("double").alias("rank_estimate"),
-                (F.col("lasts") & (F.abs(drift) <= (rank + drift) * tolerance)).alias("sure"),
-            )
+        taken = min(iterations, WARM_UP_STEPS)
+        state = advance(start, step, taken)
+        while taken + WINDOW_STEPS < iterations:
+            window, totals = [], []
+            for _ in range(WINDOW_STEPS):
+                state, found = measured(checkpoint, step(state), total=or_zero(F.sum(rank)))
+                window.append(state)
+                totals.append(found["total"])
+            taken += WINDOW_STEPS
+
+            scale = _outlook(totals, rule.beta, iterations - taken)
+            swing = (F.max(rank) - F.min(rank)) / (2 * F.avg(rank))
+            sure = (F.count("*") == WINDOW_STEPS) & (swing + abs(scale - 1) <= tolerance)
+            estimates = union_all(window).groupBy("page_id")
+            estimates = estimates.agg(F.avg(rank) * scale, sure & F.bool_or("lasts"))
             leaders, found = measured(
                 checkpoint,
-                top_rows(projected, [F.desc("rank_estimate"), F.asc("page_id")], k),
-                n_rows=F.count("*"),
+                _leaders(estimates.toDF("page_id", "rank_estimate", "sure"), k),
                 n_sure=F.count_if("sure"),
             )
-            if taken == iterations or found["n_sure"] == k or found["n_rows"] == 0:
+            if found["n_sure"] == k:
                 log.info("estimated the leaders from %d of %d steps", taken, iterations)
                 return leaders.drop("sure")
+        exact = checkpoint(advance(state, step, iterations - taken))
+    return _leaders(exact.select("page_id", rank.alias("rank_estimate")), k)
+
+
+def _leaders(estimates: DataFrame, k: int) -> DataFrame:
+    """The best estimates, rounded to six digits so that rounding noise cannot reorder them."""
+    rounded = F.format_string("%.5e", "rank_estimate").cast("double")
+    order = [F.desc("rank_estimate"), F.asc("page_id")]
+    return top_rows(estimates.withColumn("rank_estimate", rounded), order, k)
+
+
+def _outlook(totals: Sequence[float], beta: float, steps_left: int) -> float:
+    """The final total rank over the mean of ``totals``, if its changes keep dying down."""
+    earlier, latest = totals[-2] - totals[-3], totals[-1] - totals[-2]
+    rate = min(max(latest / earlier, 0.0), beta) if earlier else 0.0
+    final = totals[-1] + latest * sum(rate**ahead for ahead in range(1, steps_left + 1))
+    return final / fmean(totals) if any(totals) else 1.0
 
 
 def _staying_power(target_starts_ranked: Column) -> list[Column]:
