@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.links import with_shares
-from linkloom.operators.propagation import STEPS_PER_CHECKPOINT, index_links, own, with_stays
+from linkloom.operators.propagation import (
+    STEPS_PER_CHECKPOINT,
+    LinkIndex,
+    Step,
+    index_links,
+    own,
+    with_stays,
+)
 from linkloom.runtime.workspace import checkpoint, measured
 
 log = logging.getLogger(__name__)
@@ -22,15 +29,20 @@ CANDIDATES = tuple(fortieths / 40 for fortieths in range(2, 39))
 RELATIVE_TOLERANCE = 5e-4
 # Fits closer together than this are equally good.
 NEGLIGIBLE = 1e-6
+# A page counts as underrated if its share of views is this many times its share of visits.
+UNDERRATED = 3
+
+_TERMS = tuple(f"term_{place}" for place in range(STEPS_PER_CHECKPOINT))
 
 
 class Fit(NamedTuple):
-    """A candidate's fit so far, and the bounds between which its exact fit lies."""
+    """A candidate's fit so far, the bounds of its exact fit, and the observed pages' visits."""
 
     beta: float
     fit: float
     low: float
     high: float
+    visits: float
 
 
 def best_damping(
@@ -48,59 +60,77 @@ def best_damping(
     """
     if not all(0 <= beta < 1 for beta in candidates):
         raise ValueError("every candidate must be at least 0 and below 1")
-    if pages.where(F.col("views") > 0).isEmpty():
+    observed = pages.dropna().withColumn("views", F.col("views").cast("double"))
+    n_observed, all_views = observed.agg(F.count("*"), F.sum("views")).first()
+    if not all_views:
         return None
-    names = [f"term_{step}" for step in range(STEPS_PER_CHECKPOINT + 1)]
     beta = F.col("beta")
-    new_visits = reduce(lambda later, name: beta * (later + F.col(name)), names[:0:-1], F.lit(0.0))
-    terms = pages.select("page_id", F.lit(1.0).alias(names[-1]))
-    visits = pages.dropna().select(
-        "page_id",
-        F.col("views").cast("double"),
-        F.explode(F.lit([float(candidate) for candidate in candidates])).alias("beta"),
-        F.lit(1.0).alias("visits"),
-    )
+    series = reduce(lambda later, term: beta * (later + F.col(term)), _TERMS[::-1], F.lit(0.0))
+    totals = {float(candidate): float(n_observed) for candidate in candidates}
     stays = pages.select("page_id", F.lit(0.0).alias("share"))
     with index_links(with_stays(with_shares(links), stays)) as index:
-        steps = [
-            index.step(
-                *[own(earlier).alias(earlier) for earlier in names[1:step]],
-                F.sum(F.col(names[step - 1]) * F.col("share")).alias(names[step]),
-            )
-            for step in range(1, len(names))
-        ]
+        next_terms = _terms_step(index)
+        terms = pages.select("page_id", F.lit(1.0).alias(_TERMS[-1]))
+        visits = observed.repartition("page_id").select(
+            "page_id",
+            (F.col("views") / all_views).alias("weight"),
+            F.explode(F.lit(list(totals))).alias("beta"),
+            F.lit(1.0).alias("visits"),
+        )
         taken = 0
         while True:
-            terms = terms.select("page_id", F.col(names[-1]).alias(names[0]))
-            for step in steps:
-                terms = step(terms)
-            terms, found = measured(checkpoint, terms, left=F.sum(names[-1]))
-            grown = (F.col("visits") + F.pow(beta, F.lit(taken)) * new_visits).alias("visits")
-            visits = checkpoint(visits.join(terms, "page_id").select("page_id", "views", beta, grown))
-            taken += len(steps)
-
-            fits = _bounded_fits(visits, found["left"], taken)
+            terms, found = measured(checkpoint, next_terms(terms), left=F.sum(_TERMS[-1]))
+            grown = F.col("visits") + F.pow(beta, F.lit(taken)) * series
+            joined = visits.join(terms, "page_id").withColumn("visits", grown)
+            visits = checkpoint(joined.select(*visits.columns))
+            taken += len(_TERMS)
+
+            fits = _bounded_fits(visits, totals, found["left"], taken)
             best = max(fits, key=lambda fit: fit.fit)
-            rivals = [fit.beta for fit in fits if fit != best and fit.high > best.low + NEGLIGIBLE]
+            rivals = [fit for fit in fits if fit != best and fit.high > best.low + NEGLIGIBLE]
             precise = best.high - best.low <= max(RELATIVE_TOLERANCE * abs(best.fit), NEGLIGIBLE)
             if precise and not rivals:
                 log.info("beta %.3f fits best, as was certain after %d steps", best.beta, taken)
                 return best
-            visits = visits.where(beta.isin(best.beta, *rivals))
-
-
-def _bounded_fits(visits: DataFrame, last_total: float, taken: int) -> list[Fit]:
-    """Each candidate's fit. No later term sums to more than the last one, ``last_total``."""
-    views, all_views = F.col("views"), F.sum("views")
+            totals = {fit.beta: fit.visits for fit in (best, *rivals)}
+            visits = visits.where(beta.isin(*totals))
+
+
+def _terms_step(index: LinkIndex) -> Step:
+    """From the last term of the series to the next few, each in a column of its own."""
+    steps = [
+        index.step(
+            *[own(earlier).alias(earlier) for earlier in _TERMS[:place]],
+            F.sum(F.col(_TERMS[place - 1]) * F.col("share")).alias(term),
+        )
+        for place, term in enumerate(_TERMS)
+    ]
+    return lambda terms: reduce(lambda state, step: step(state), steps, terms)
+
+
+def _bounded_fits(
+    visits: DataFrame, totals: Mapping[float, float], last_total: float, taken: int
+) -> list[Fit]:
+    """Each candidate's fit and bounds. No later term sums to more than ``last_total``.
+
+    At worst the visits to come all go to pages without views. At best they lift every
+    underrated page until it is underrated no more, after which a visit adds at most a fixed
+    ``worth``. That holds for any worth; the candidates' earlier ``totals`` give a good one.
+    """
+    worths = {beta: UNDERRATED / total for beta, total in totals.items()}
+    worth = F.map_from_arrays(F.lit(list(worths)), F.lit(list(worths.values())))[F.col("beta")]
+    weight = F.col("weight")
+    lift = F.greatest(weight / F.col("visits") / worth, F.lit(1.0))
     summaries = visits.groupBy("beta").agg(
-        F.sum(views * F.log("visits")) / all_views,
         F.sum("visits"),
-        F.max(views / F.col("visits")) / all_views,
+        F.sum(weight * F.log("visits")),
+        F.sum(weight * (F.log(lift) - 1 + 1 / lift)),
+        F.max(weight / F.col("visits")),
     )
     fits = []
-    for beta, mean_log, observed_visits, best_return in sorted(summaries.collect()):
+    for beta, total, mean_log, lifted, best_worth in sorted(summaries.collect()):
         to_come = last_total * beta ** (taken + 1) / (1 - beta)
-        fit = mean_log - math.log(observed_visits)
-        low = fit - math.log1p(to_come / observed_visits)
-        fits.append(Fit(beta, fit, low, fit + math.log1p(to_come * best_return)))
+        gain = min(lifted + to_come * worths[beta], math.log1p(to_come * best_worth))
+        fit = mean_log - math.log(total)
+        fits.append(Fit(beta, fit, fit - math.log1p(to_come / total), fit + gain, total))
     return fits

@@ -12,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.numeric import or_zero
 from linkloom.runtime.workspace import checkpoint, measured, small_table
 
 REGULARIZATION = 1e-3
@@ -30,11 +31,13 @@ class LogisticModel:
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], outcome: Column) -> LogisticModel:
         """Learn the boolean ``outcome``. Unless both outcomes occur, learn only the base rate."""
-        stored, n_yes, n_no = _with_outcome(examples, features, outcome)
+        tallies, n_yes, n_no = _tally(examples, features, outcome)
         if not (n_yes and n_no):
             return cls(math.log((n_yes + 1) / (n_no + 1)), dict.fromkeys(features, 0.0))
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(stored)
-        fitted = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(vectors)
+        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(tallies)
+        fitted = LogisticRegression(
+            regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, weightCol="count"
+        ).fit(vectors)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod
@@ -62,20 +65,20 @@ def pair_accuracy(scored: DataFrame, score: str, outcome: Column) -> float | Non
 
     This is the area under the ROC curve. It is None unless both outcomes occur.
     """
-    stored, n_yes, n_no = _with_outcome(scored, [score], outcome)
+    tallies, n_yes, n_no = _tally(scored, [score], outcome)
     if not (n_yes and n_no):
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(stored)
+    area = BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="count", numBins=0)
+    return area.evaluate(tallies)
 
 
-def _with_outcome(
-    rows: DataFrame, columns: Sequence[str], outcome: Column
-) -> tuple[DataFrame, int, int]:
-    label = F.col("label")
-    stored, found = measured(
+def _tally(rows: DataFrame, columns: Sequence[str], outcome: Column) -> tuple[DataFrame, int, int]:
+    """Equal examples as one row with their ``count``, and the numbers of yeses and noes."""
+    yeses = F.sum(F.col("label") * F.col("count"))
+    tallies, found = measured(
         checkpoint,
-        rows.select(*columns, outcome.cast("double").alias("label")),
-        n_yes=F.count_if(label == 1),
-        n_no=F.count_if(label == 0),
+        rows.groupBy(*columns, outcome.cast("int").alias("label")).count(),
+        n_yes=or_zero(yeses),
+        n_no=or_zero(F.sum("count") - yeses),
     )
-    return stored, found["n_yes"], found["n_no"]
+    return tallies, found["n_yes"], found["n_no"]

@@ -25,6 +25,7 @@ FEATURES = ("returned", "log_linkers", "log_first_choices", "log_second_choices"
 PRIOR = LogisticModel(0.0, dict(zip(FEATURES, (1.0, -1.0, -1.0, -1.0, 0.1))))
 # A page's targets are listed in pieces of this many.
 PIECE_LINKS = 32
+GRID_WIDTH = 0.25
 
 
 class Routes:
@@ -34,7 +35,10 @@ class Routes:
         self.known = known.select("src", "dst")
 
     def learn(self, gained: DataFrame, k: int) -> LogisticModel:
-        """Fit the weights on the routes of the sources that went on to gain the links ``gained``."""
+        """Fit the weights on the routes of the sources that went on to gain ``gained``.
+
+        Features are put on a coarse grid, so that the fit runs on a small table of tallies.
+        """
         active = materialize(lookup(self._sized, gained.select("src").distinct(), "src", "semi"))
         askers = gained.select(F.col("src").alias("dst")).distinct()
         routes = union_all(
@@ -46,11 +50,12 @@ class Routes:
         examples = routes.join(self.known, ["src", "dst"], "anti").join(
             gained.select("src", "dst", F.lit(True).alias("gained")), ["src", "dst"], "left"
         )
-        model = LogisticModel.fit(examples, FEATURES, F.col("gained").isNotNull())
+        grid = {name: F.rint(F.col(name) / GRID_WIDTH) * GRID_WIDTH for name in FEATURES}
+        model = LogisticModel.fit(examples.withColumns(grid), FEATURES, F.col("gained").isNotNull())
         return model if any(model.weights.values()) else PRIOR
 
     def suggest(self, model: LogisticModel, k: int) -> DataFrame:
-        """Each source's ``k`` unknown targets with the highest ``score``, the log odds of a link."""
+        """Each source's ``k`` unknown targets with the highest log odds, as ``score``."""
         routes = union_all([self._returned(self._sized), self._two_clicks(self._sized, k, model)])
         score = (model.weighted_sum(FEATURES) + model.intercept).alias("score")
         pairs = union_all([routes.select("src", "dst", score), self.known]).groupBy("src", "dst")

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.times import time_between, week_start
 from linkloom.operators.links import union_all
-from linkloom.operators.ordering import sorted_ranges
+from linkloom.operators.ordering import small_table_window, sorted_ranges
 from linkloom.runtime.workspace import checkpoint
 
 PAIR = ("src_id", "dst_id")
 
 
 def _is_usable() -> Column:
-    known = [F.col(name).isNotNull() for name in ("src_id", "dst_id", "changed_at", "change_kind")]
-    return known[0] & known[1] & known[2] & known[3] & F.col("change_kind").isin("add", "remove")
+    located = F.col("src_id").isNotNull() & F.col("dst_id").isNotNull()
+    understood = F.col("change_kind").isin("add", "remove").eqNullSafe(True)
+    return located & understood & F.col("changed_at").isNotNull()
 
 
 def is_add() -> Column:
@@ -61,10 +62,11 @@ def links_by_week(links: DataFrame, changes: DataFrame, weeks: Mapping[date, str
         for monday, name in weeks.items()
     ]
     dated = usable(changes).withColumn("week", week_start("changed_at"))
-    changed = dated.groupBy(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")).agg(*decided)
+    changed = dated.groupBy(*PAIR).agg(*decided).toDF("src", "dst", *weeks.values())
     before = links.select("src", "dst", F.lit(True).alias("before"))
     linked = [
-        F.coalesce(F.max(name), F.max("before"), F.lit(False)).alias(name) for name in weeks.values()
+        F.coalesce(F.max(name), F.max("before"), F.lit(False)).alias(name)
+        for name in weeks.values()
     ]
     return union_all([before, changed]).groupBy("src", "dst").agg(*linked)
 
@@ -73,21 +75,22 @@ def reverted_additions(changes: DataFrame, within: int) -> DataFrame:
     """Each addition whose pair's next removal comes at most ``within`` microseconds later.
 
     The changes are cut into even ranges of pair and time, so a pair that flips without end is
-    spread over several tasks. Each range hands its first removal to the ranges before it.
+    spread over several tasks. Each range hands its first removal to the ranges before it, in a
+    broadcast of one row per range.
     """
     order = [*PAIR, "changed_at", "change_id"]
     once = checkpoint(usable(changes).select(*order, "change_kind").distinct())
     ranges = checkpoint(sorted_ranges(once, order).withColumn("range", F.spark_partition_id()))
     removal = F.when(~is_add(), F.struct(*order))
 
-    later_ranges = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    later_ranges = small_table_window(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     firsts = ranges.groupBy("range").agg(F.min(removal).alias("first"))
     handed = firsts.select("range", F.min("first").over(later_ranges).alias("handed"))
-    backwards = Window.partitionBy("range", *PAIR).orderBy(F.desc("changed_at"), F.desc("change_id"))
+    backwards = Window.partitionBy("range", *PAIR).orderBy(*map(F.desc, order[2:]))
     followed = ranges.join(F.broadcast(handed), "range").withColumn(
         "next", F.coalesce(F.min(removal).over(backwards), "handed")
     )
-    same_pair = (F.col("next.src_id") == F.col("src_id")) & (F.col("next.dst_id") == F.col("dst_id"))
+    same_pair = F.struct("next.src_id", "next.dst_id") == F.struct(*PAIR)
     soon = time_between("changed_at", "next.changed_at") <= within
     return followed.where(is_add() & same_pair & soon).select(
         F.col("change_id").alias("add_id"),

@@ -54,9 +54,10 @@ def _describe(edges: DataFrame) -> tuple[DataFrame, int, float]:
     """Each node's ``degree``, the sum of those, and the modularity with every node alone."""
     inside = F.when(F.col("src") == F.col("dst"), F.col("weight"))
     degree = F.col("degree").cast("decimal(18, 0)")
+    sums = edges.groupBy("src").agg(F.sum("weight"), F.sum(inside))
     nodes, found = measured(
         checkpoint,
-        edges.groupBy("src").agg(F.sum("weight"), F.sum(inside)).toDF("page_id", "degree", "inside"),
+        sums.toDF("page_id", "degree", "inside"),
         total=or_zero(F.sum("degree")),
         inside=or_zero(F.sum("inside")),
         squares=F.sum(degree * degree),
@@ -75,7 +76,7 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, level: int) -> D
     own_degrees = nodes.toDF("dst", "dst_degree")
     others = edges.where(F.col("src") != F.col("dst"))
     stays = nodes.select("page_id", F.col("degree").alias("dst_degree"), F.lit(0).alias("weight"))
-    state = nodes.select("page_id", F.col("page_id").alias("group"), F.col("degree").alias("volume"))
+    state = nodes.toDF("page_id", "volume").withColumn("group", F.col("page_id"))
     degree, group, is_own = F.col("degree"), F.col("group"), F.col("stay")
     rest = F.col("volume") - F.when(is_own, degree).otherwise(0)
     loss = degree * (rest / total) - F.col("weight")

@@ -28,9 +28,10 @@ _DIRECTIONS = {"down": lambda links: links, "up": reverse, "either": both_ways}
 
 
 def connected_components(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """``component_id`` and ``component_size`` of ``pages`` and all linked pages, ignoring direction.
+    """``component_id`` and ``component_size`` of ``pages`` and of all linked pages.
 
-    A component is named by its smallest id. Each pass shortens every chain by a constant factor.
+    Link direction is ignored, and a component is named by its smallest id. Each pass shortens
+    every chain by a constant factor.
     """
     merges = []
     for seed in count():

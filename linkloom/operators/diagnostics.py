@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.defaults import ITERATIONS
 from linkloom.functions.numeric import best_first, or_zero
 from linkloom.operators.links import stack_columns
-from linkloom.operators.ordering import top_per_group
+from linkloom.operators.ordering import small_table_window, top_per_group
 from linkloom.operators.propagation import advance, index_links
 from linkloom.operators.ranking import Ranking, check_iterations
 from linkloom.runtime.workspace import materialize
@@ -40,7 +40,7 @@ def mass_balance(ranking: Ranking, adjacency: DataFrame, iterations: int = ITERA
     )
 
     def before(column: str) -> Column:
-        return F.lag(column).over(Window.orderBy("iteration"))
+        return F.lag(column).over(small_table_window("iteration"))
 
     every_state = _iterations(totals, 0, iterations).join(totals, "iteration", "left").fillna(0)
     return every_state.select(
@@ -107,12 +107,9 @@ def _transitions(history: DataFrame, variants: Sequence[str], iterations: int) -
     ranks = stack_columns(history, {name: name for name in variants}, "variant", "rank")
     iteration, rank = F.col("iteration"), F.col("rank")
     life = Window.partitionBy("page_id", "variant").orderBy("iteration")
-    linked = ranks.withColumns(
-        {
-            "previous": F.when(F.lag(iteration).over(life) == iteration - 1, F.lag(rank).over(life)),
-            "goes_on": F.lead(iteration).over(life).eqNullSafe(iteration + 1),
-        }
-    )
+    previous = F.when(F.lag(iteration).over(life) == iteration - 1, F.lag(rank).over(life))
+    goes_on = F.lead(iteration).over(life).eqNullSafe(iteration + 1)
+    linked = ranks.withColumns({"previous": previous, "goes_on": goes_on})
 
     def move(step: Column, before: Column, after: Column) -> Column:
         return F.struct(step.alias("iteration"), before.alias("before"), after.alias("after"))

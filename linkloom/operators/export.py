@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import single_line
 from linkloom.operators.links import join_ends
-from linkloom.operators.ordering import number_rows, sorted_ranges
-from linkloom.runtime.workspace import materialize
+from linkloom.operators.ordering import number_rows
+from linkloom.operators.skew import N_SLICES, KeyLoad
 
 
 def renumber_pages(catalog: DataFrame) -> DataFrame:
@@ -18,18 +18,24 @@ def renumber_pages(catalog: DataFrame) -> DataFrame:
     return numbered.select("page_id", "new_id", "title_line")
 
 
-def format_link_lines(links: DataFrame, pages: DataFrame) -> DataFrame:
+def format_link_lines(links: DataFrame, pages: DataFrame, n_pages: int) -> DataFrame:
     """The ``link_line`` of each ``new_id`` that links to some of the renumbered ``pages``.
 
-    The links are cut into even ranges of source and target, and each range is turned into text
-    where it lies. However many links a page has, only finished pieces of its line meet.
+    Repeated links are counted first. A hot source's targets are then cut into ranges that are
+    turned into text apart, so only the finished pieces of its line ever meet.
     """
-    renamed = join_ends(links.select("src", "dst"), pages.select("page_id", "new_id"))
-    pairs = renamed.groupBy(F.col("src_new_id").alias("new_id"), F.col("dst_new_id").alias("to"))
-    ranges = sorted_ranges(materialize(pairs.count()), ["new_id", "to"])
-    written = F.repeat(F.concat(F.lit(" "), F.col("to").cast("string")), F.col("count").cast("int"))
-    targets = ranges.select("new_id", "to", written.alias("text"), F.spark_partition_id().alias("r"))
-    pieces = targets.groupBy("new_id", "r").agg(F.min("to").alias("to"), _joined().alias("text"))
+    pairs = links.select("src", "dst")
+    renamed = join_ends(pairs, pages.select("page_id", "new_id"))
+    piece = F.floor(F.col("dst_new_id") / (n_pages + 1) * F.col(N_SLICES))
+    counts = KeyLoad.of(pairs, "src").with_slice_count(renamed)
+    counts = counts.groupBy("src_new_id", piece, "dst_new_id").count()
+    written = F.repeat(F.concat(F.lit(" "), F.col("to").cast("string")), F.col("n").cast("int"))
+    pieces = (
+        counts.toDF("new_id", "piece", "to", "n")
+        .withColumn("text", written)
+        .groupBy("new_id", "piece")
+        .agg(F.min("to").alias("to"), _joined().alias("text"))
+    )
     line = F.concat(F.col("new_id").cast("string"), F.lit(":"), _joined())
     return pieces.groupBy("new_id").agg(line.alias("link_line"))
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import with_group_totals
+from linkloom.operators.skew import KeyLoad
 from linkloom.runtime.session import MAX_PARTITIONS
 from linkloom.runtime.workspace import checkpoint, counted
 
@@ -21,6 +21,14 @@ _SEQUENCE = "_sequence"
 _RANGE = "_range"
 
 
+def small_table_window(*order: Column | str) -> WindowSpec:
+    """One ordered window over all rows of a table that is known to be small.
+
+    Spark warns about every window without a key, so this one has a key that is always false.
+    """
+    return Window.partitionBy(F.spark_partition_id() < 0).orderBy(*order)
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in ``position``."""
     if k < 1:
@@ -28,7 +36,7 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     if k > SMALL_TABLE_ROWS:
         first = number_rows(rows, order, "position").where(F.col("position") <= k)
         return first.select(F.col("position").cast("int"), *rows.columns)
-    position = F.row_number().over(Window.orderBy(*order))
+    position = F.row_number().over(small_table_window(*order))
     return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
 
 
@@ -47,8 +55,9 @@ def top_per_group(
 
 def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ``rows`` into partitions that follow one another in ``order``."""
-    wanted = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(min(wanted, MAX_PARTITIONS), *order).sortWithinPartitions(*order)
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_PARTITIONS:
+        return rows.repartitionByRange(MAX_PARTITIONS, *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -61,8 +70,13 @@ def number_within(
     rows: DataFrame, key: str, order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number the rows of each ``key`` from 1 in ``order``, however many one key has."""
-    numbered = with_group_totals(number_rows(rows, [key, *order], name), key, _first=F.min(name))
-    return numbered.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+    load = KeyLoad.of(rows, key)
+    if load.hot is None:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    numbered = number_rows(rows, [key, *order], name)
+    firsts = numbered.groupBy(key).agg(F.min(name).alias("_first"))
+    place = (F.col(name) - F.col("_first") + 1).alias(name)
+    return load.join(numbered, firsts).select(*rows.columns, place)
 
 
 def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
@@ -73,7 +87,7 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     """
     fixed = checkpoint(rows.withColumn(_SEQUENCE, F.monotonically_increasing_id()))
     runs = fixed.groupBy(*run).agg(F.count("*").alias("_rows"), F.max(_SEQUENCE).alias("_last"))
-    shift = F.sum("_rows").over(Window.orderBy(*run)) - F.col("_last")
+    shift = F.sum("_rows").over(small_table_window(*run)) - F.col("_last")
     shifts, n_runs = counted(checkpoint, runs.select(*run, shift.alias("_shift")))
     numbered = fixed.join(broadcast_if_small(shifts, n_runs), [*run])
     kept = [column for column in rows.columns if column not in run]

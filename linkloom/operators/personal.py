@@ -11,7 +11,7 @@ from linkloom.defaults import BETA
 from linkloom.functions.numeric import hashed_uniform
 from linkloom.operators.links import union_all
 from linkloom.operators.ordering import number_rows
-from linkloom.operators.propagation import pinned
+from linkloom.operators.propagation import Step, pinned
 from linkloom.operators.skew import KeyLoad, hot_key_min_rows, lookup, with_group_totals
 from linkloom.runtime.session import partitions_for
 from linkloom.runtime.workspace import checkpoint, counted, materialize
@@ -19,6 +19,8 @@ from linkloom.runtime.workspace import checkpoint, counted, materialize
 MIN_SCORE = 0.01
 SURFERS = 500
 
+_PAIR = ("reader_id", "page_id")
+
 
 def personal_scores(
     links: DataFrame,
@@ -37,56 +39,61 @@ def personal_scores(
     """
     if not (0 < beta < 1 and 0 < min_score <= 1):
         raise ValueError("beta and min_score must lie between 0 and 1")
+    homes = materialize(saved.select(*_PAIR))
+    sized = with_group_totals(homes, "reader_id", n_saved=F.count("page_id"))
+    crowds = sized.select(*_PAIR, (surfers / F.col("n_saved")).alias("surfers"))
+    visits = _surf(links, checkpoint(crowds), beta, math.ceil(math.log(min_score / 2, beta)))
+    totals = with_group_totals(visits, "reader_id", total=F.sum("visits"))
+    scores = totals.select(*_PAIR, (F.col("visits") / F.col("total")).alias("score"))
+    return scores.where(F.col("score") >= min_score).join(homes, [*_PAIR], "anti")
+
+
+def _surf(links: DataFrame, crowds: DataFrame, beta: float, n_steps: int) -> DataFrame:
+    """The ``visits`` per reader and page of ``crowds`` of surfers over ``n_steps`` steps.
+
+    Links are numbered by source, so a page's links are the ``degree`` numbers from its
+    ``first``. A crowd picks numbers and is joined with just those links.
+    """
+    spark = links.sparkSession
     numbered = number_rows(links.select("src", "dst"), ["src", "dst"], "link")
-    exits = numbered.groupBy(F.col("src").alias("page_id"))
-    exits = materialize(exits.agg(F.min("link").alias("first"), F.count("*").alias("degree")))
-    landings = lookup(numbered.select("link", F.col("dst").alias("page_id")), exits, "page_id", "left")
+    by_source = numbered.groupBy(F.col("src").alias("page_id"))
+    exits = materialize(by_source.agg(F.min("link").alias("first"), F.count("*").alias("degree")))
+    targets = numbered.select("link", F.col("dst").alias("page_id"))
+    states = [checkpoint(lookup(crowds, exits, "page_id", "left").withColumn("step", F.lit(0)))]
 
-    homes = materialize(saved.select("reader_id", "page_id"))
-    sized = with_group_totals(homes, "reader_id", n_saved=F.count("page_id"))
-    crowds = sized.select("reader_id", "page_id", (surfers / F.col("n_saved")).alias("surfers"))
-    visits = [checkpoint(KeyLoad.of(homes, "page_id").join(crowds, exits, "left"))]
-    n_readers = homes.select("reader_id").distinct().count()
+    n_readers, n_surfers = crowds.agg(F.count_distinct("reader_id"), F.sum("surfers")).first()
     # A link is taken by at most one row per reader and step.
-    may_be_hot = n_readers > hot_key_min_rows(links.sparkSession)
-
-    partitions = partitions_for(links.sparkSession, max(links.count(), n_readers * surfers))
-    with pinned(landings, ["link"], partitions) as landings:
-        for step in range(math.ceil(math.log(min_score / 2, beta))):
-            picks = _pick_links(visits[-1], beta, step)
+    may_be_hot = n_readers > hot_key_min_rows(spark)
+    partitions = partitions_for(spark, max(links.count(), n_surfers or 0))
+    pick_links = _link_picker(beta)
+    with pinned(lookup(targets, exits, "page_id", "left"), ["link"], partitions) as landings:
+        for _ in range(n_steps):
+            picks = pick_links(states[-1])
             if may_be_hot:
                 moved = KeyLoad.of(picks, "link").join_in_place(picks, landings)
             else:
                 moved = picks.join(landings, "link")
-            gathered = moved.groupBy("reader_id", "page_id", "first", "degree")
-            crowds, n_crowds = counted(checkpoint, gathered.agg(F.sum("surfers").alias("surfers")))
+            gathered = moved.groupBy(*_PAIR, "first", "degree", "step")
+            state, n_crowds = counted(checkpoint, gathered.agg(F.sum("surfers").alias("surfers")))
             if n_crowds == 0:
                 break
-            visits.append(crowds)
-
-    per_page = union_all(visits).groupBy("reader_id", "page_id").agg(F.sum("surfers").alias("visits"))
-    totals = with_group_totals(materialize(per_page), "reader_id", total=F.sum("visits"))
-    scores = totals.select("reader_id", "page_id", (F.col("visits") / F.col("total")).alias("score"))
-    return scores.where(F.col("score") >= min_score).join(homes, homes.columns, "anti")
+            states.append(state)
+    return materialize(union_all(states).groupBy(*_PAIR).agg(F.sum("surfers").alias("visits")))
 
 
-def _pick_links(crowds: DataFrame, beta: float, step: int) -> DataFrame:
-    """The number of each ``link`` that a crowd takes, and the surfers on it.
+def _link_picker(beta: float) -> Step:
+    """From crowds to the number of each ``link`` that they take, and the surfers on it.
 
     Less than one surfer goes on as a whole one or not at all, which keeps the estimate unbiased.
     """
-    going, degree, n_picks = F.col("surfers") * beta, F.col("degree"), F.col("n_picks")
-    luck = hashed_uniform("reader_id", "page_id", F.lit(f"step {step}"))
-    picking = crowds.where(degree.isNotNull() & (going > luck)).withColumns(
-        {
-            "n_picks": F.least(F.greatest(F.floor(going), F.lit(1)), degree),
-            "offset": hashed_uniform(luck),
-        }
-    )
-    picks = picking.withColumn("pick", F.explode(F.sequence(F.lit(0), n_picks - 1)))
-    place = F.least(F.floor((F.col("pick") + F.col("offset")) * degree / n_picks), degree - 1)
-    return picks.select(
-        "reader_id",
-        (F.col("first") + place).alias("link"),
+    going, degree = F.col("surfers") * beta, F.col("degree")
+    goes_on = degree.isNotNull() & (going > hashed_uniform(*_PAIR, "step"))
+    n_picks = F.least(F.greatest(F.floor(going), F.lit(1)), degree)
+    pick = F.explode(F.sequence(F.lit(0), n_picks - 1)).alias("pick")
+    place = F.floor((F.col("pick") + hashed_uniform("step", *_PAIR)) * degree / n_picks)
+    taken = [
+        (F.col("step") + 1).alias("step"),
+        (F.col("first") + F.least(place, degree - 1)).alias("link"),
         (F.greatest(going, F.lit(1.0)) / n_picks).alias("surfers"),
-    )
+    ]
+    return lambda crowds: crowds.where(goes_on).select("*", pick).select("reader_id", *taken)

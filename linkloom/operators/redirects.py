@@ -61,5 +61,5 @@ def article_links(links: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs = links.select("src", "dst")
     arriving = KeyLoad.of(pairs, "dst").join(pairs, destinations)
     resolved = arriving.select("src", F.col("dst_final_id").alias("dst"))
-    from_articles = KeyLoad.of(pairs, "src").join(resolved, as_end(articles(catalog), "src"), "semi")
-    return simple_links(from_articles)
+    sources = as_end(articles(catalog), "src")
+    return simple_links(KeyLoad.of(pairs, "src").join(resolved, sources, "semi"))

@@ -31,7 +31,9 @@ def near_duplicate_sources(links: DataFrame, min_targets: int, min_overlap: Frac
     if not 0 < min_overlap <= 1:
         raise ValueError(f"min_overlap must be above 0 and at most 1, not {min_overlap}")
     items = materialize(simple_links(links).toDF("page_id", "item"))
-    sets = items.groupBy("page_id").agg(F.count("*").alias("size"), _set_digest("item").alias("set"))
+    sets = items.groupBy("page_id").agg(
+        F.count("*").alias("size"), _set_digest(F.col("item")).alias("set")
+    )
     sets = materialize(sets.where(F.col("size") >= min_targets))
     copies = materialize(with_group_totals(sets, "set", first=F.min("page_id")).drop("set"))
     firsts = copies.where(F.col("page_id") == F.col("first")).select("page_id", "size")
@@ -47,7 +49,7 @@ def near_duplicate_sources(links: DataFrame, min_targets: int, min_overlap: Frac
 
     pairs = materialize(union_all([similar, identical.distinct()]))
     for side in ("a", "b"):
-        stand_ins = copies.select(F.col("first").alias(side), F.col("page_id").alias(f"copy_{side}"))
+        stand_ins = copies.select("first", "page_id").toDF(side, f"copy_{side}")
         pairs = materialize(tiled_join(pairs, stand_ins, side))
     return pairs.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b"))).select(
         F.least("copy_a", "copy_b").alias("page_a"),
@@ -87,9 +89,7 @@ def _overlap_candidates(members: DataFrame, min_overlap: Fraction) -> DataFrame:
     return met.where(in_order & (size_a * of >= size_b * needed)).drop("item").distinct()
 
 
-def most_cocited(
-    links: DataFrame, k: int, broad_links: int = BROAD_LINKER_LINKS
-) -> DataFrame:
+def most_cocited(links: DataFrame, k: int, broad_links: int = BROAD_LINKER_LINKS) -> DataFrame:
     """For each page, the ``k`` most similar pages among those sharing two or more of its linkers.
 
     ``similarity`` is ``n_shared`` over the number of linkers of either. Ordinary linkers pair up
@@ -215,8 +215,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return joined.drop("_left", "_right")
 
 
-def _set_digest(item: Column | str) -> Column:
+def _set_digest(item: Column) -> Column:
     """Aggregate: a 128-bit digest of distinct items, whatever their order. Nulls are left out."""
-    item = F.col(item) if isinstance(item, str) else item
     halves = [F.bit_xor(F.when(item.isNotNull(), F.xxhash64(F.lit(i), item))) for i in (1, 2)]
     return F.concat_ws(":", *[F.hex(half) for half in halves])

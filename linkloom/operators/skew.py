@@ -20,6 +20,7 @@ HOT_KEY_ROWS_SETTING = "spark.linkloom.hotKeyMinRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 PROBES_PER_HOT_KEY = 64
 SLICES_PER_LIMIT = 4
+KEY_BYTES = 8
 
 SLICE = "_slice"
 N_SLICES = "_n_slices"
@@ -30,6 +31,10 @@ def hot_key_min_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 @dataclass(frozen=True)
 class KeyLoad:
     """How the rows of a table fall on its keys.
@@ -45,9 +50,11 @@ class KeyLoad:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> KeyLoad:
-        """Estimate the load from a thin probe of the key columns."""
+        """Estimate the load from a thin probe of the key columns, unless the table is tiny."""
         spark = rows.sparkSession
         min_rows = hot_key_min_rows(spark)
+        if _estimated_bytes(rows) <= min_rows * KEY_BYTES:
+            return cls(keys, partitions_for(spark, min_rows), None)
         rate = min(1.0, PROBES_PER_HOT_KEY / min_rows)
         probe = rows.select(*keys).sample(fraction=rate, seed=1)
         loads, found = measured(
@@ -81,11 +88,13 @@ class KeyLoad:
         """Put each row in one slice of its key.
 
         The slice is a hash of the row and its input partition. That separates exact copies,
-        and a retried task still sends every row to the same place.
+        and a retried task still sends every row to the same place. Floating-point columns are
+        left out of it, because a sum that is computed again can differ in its last bit.
         """
         if self.hot is None:
             return rows
-        spread = F.hash(*rows.columns, F.spark_partition_id())
+        exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+        spread = F.hash(*exact, F.spark_partition_id())
         chosen = F.pmod(spread, F.col(N_SLICES)).alias(SLICE)
         return self.with_slice_count(rows).select(*rows.columns, chosen)
 

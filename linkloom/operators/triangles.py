@@ -49,9 +49,13 @@ def count_triangles(edges: DataFrame, sizes: DataFrame) -> DataFrame:
     points at no more than ``sqrt(2 * edges)`` others, however popular it is, so those lists are
     safe to collect. A triangle is an edge plus a page on both of its ends' lists.
     """
-    sized = join_ends(edges, sizes)
-    ends = [F.struct(f"{end}_n_neighbors", end).cast("struct<n:long,id:long>") for end in edges.columns]
-    pointed = sized.select(F.least(*ends)["id"].alias("page_id"), F.greatest(*ends)["id"].alias("to"))
+    ends = [
+        F.struct(F.col(f"{end}_n_neighbors").alias("n_neighbors"), F.col(end).alias("id"))
+        for end in ("src", "dst")
+    ]
+    pointed = join_ends(edges, sizes).select(
+        F.least(*ends)["id"].alias("page_id"), F.greatest(*ends)["id"].alias("to")
+    )
     lists = materialize(pointed.groupBy("page_id").agg(F.collect_list("to").alias("ahead")))
 
     along = as_end(lists, "src").where(F.size("src_ahead") > 1)

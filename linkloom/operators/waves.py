@@ -75,7 +75,8 @@ def rank_around_dead_ends(
         .agg(F.sum(F.col("src_rank") * F.col("share")).alias("inflow"))
     )
     inflows = checkpoint(peeled.join(from_core, "page_id", "left").fillna(0.0, ["inflow"]))
-    restoring = Ranking(outer, inflows.toDF("page_id", "rank"), (RankRule(teleport=F.max("inflow")),))
+    plus_inflow = RankRule(teleport=F.max("inflow"))
+    restoring = Ranking(outer, inflows.toDF("page_id", "rank"), (plus_inflow,))
     restored = restoring.keeping(inflows).run(max(found["depth"] - 1, 0))
     return fates.join(union_all([core_ranks, restored]), "page_id")
 

@@ -84,7 +84,7 @@ def damping_sweep(
     """
     dump = open_dump(spark, data_dir)
     columns = {percent: f"rank_{percent}" for percent in beta_percents}
-    rules = [RankRule.taxed(dump.n_titles, percent / 100, name) for percent, name in columns.items()]
+    rules = [RankRule.taxed(dump.n_titles, percent / 100, columns[percent]) for percent in columns]
     ranks = uniform_ranking(dump.links, dump.titled_ids, dump.n_titles, *rules).run(iterations)
     stacked = stack_columns(ranks, columns, "beta_percent", "rank")
     best = top_per_group(stacked, ["beta_percent"], best_first(), k)

@@ -67,7 +67,8 @@ FROM placed"""
 
 RANK_VS_POPULARITY = f"""
 WITH RECURSIVE {TAXED_STORE},
-ranked AS (SELECT page_id, {rounded("rank")} AS x, view_count FROM taxed JOIN pages USING (page_id)),
+ranked AS (
+  SELECT page_id, {rounded("rank")} AS x, view_count FROM taxed JOIN pages USING (page_id)),
 points AS (
   SELECT 'in_links' AS measure, x, count(*) AS y
   FROM ranked JOIN links ON dst = page_id GROUP BY page_id, x

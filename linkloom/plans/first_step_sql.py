@@ -8,7 +8,8 @@ joined AS (
   FROM links JOIN pages ON src = page_id),
 carried AS (SELECT dst, rank / out_degree AS contribution FROM joined),
 received AS (SELECT dst AS page_id, sum(contribution) AS rank FROM carried GROUP BY dst),
-taxed AS (SELECT page_id, 0.85 * rank + 0.15 / (SELECT count(*) FROM pages) AS rank FROM received)"""
+taxed AS (
+  SELECT page_id, 0.85 * rank + 0.15 / (SELECT count(*) FROM pages) AS rank FROM received)"""
 
 COUNT_LINK_PAGES = f"WITH {LINES} SELECT count(*) AS n_pages FROM lines"
 

@@ -104,7 +104,9 @@ def steps(name: str, start: str, update: str, links: str = "links") -> str:
 {name} AS MATERIALIZED (SELECT page_id, rank FROM {name}_steps WHERE iteration = 25)"""
 
 
-def taxed(name: str = "taxed", links: str = "links", pages: str = "pages", beta: float = 0.85) -> str:
+def taxed(
+    name: str = "taxed", links: str = "links", pages: str = "pages", beta: float = 0.85
+) -> str:
     """The steps of the ranking with taxation, starting evenly on ``pages``."""
     n, b = f"(SELECT count(*) FROM {pages})", f"CAST({beta} AS DOUBLE)"
     start = f"SELECT page_id, 1 / {n} FROM {pages}"

@@ -97,7 +97,7 @@ def export_dump(spark: SparkSession, data_dir: str, *, output: str | None = None
     store = Store(spark, data_dir)
     with publishing(spark, output or new_path(spark, "dump")) as draft:
         pages = materialize(renumber_pages(store.catalog))
-        lines = materialize(format_link_lines(store.links, pages))
+        lines = materialize(format_link_lines(store.links, pages, store.n_pages))
         write_lines(pages, F.col("title_line"), f"{draft}/{TITLE_FILES}", ["new_id"])
         write_lines(lines, F.col("link_line"), f"{draft}/{LINK_FILES}")
         pages.select("page_id", "new_id").write.parquet(f"{draft}/{ID_MAPPING}")

@@ -12,7 +12,8 @@ from linkloom.plans.graph_sql import (
 TRUST_RANKS = f"""
 WITH RECURSIVE {INTERNAL_LINKS}, {shares("internal")}, {VERDICTS},
 starts AS MATERIALIZED (
-  SELECT page_id, 1 / count(*) OVER () AS even, CASE WHEN verdict = 'good' THEN even ELSE 0 END AS own
+  SELECT page_id, 1 / count(*) OVER () AS even,
+         CASE WHEN verdict = 'good' THEN even ELSE 0 END AS own
   FROM page_catalog LEFT JOIN verdicts USING (page_id)),
 ways AS MATERIALIZED (
   SELECT src, dst, share, CAST(0 AS DOUBLE) AS even, CAST(0 AS DOUBLE) AS own FROM links
@@ -39,7 +40,8 @@ WITH {INTERNAL_LINKS},
 simple AS (SELECT DISTINCT * FROM internal WHERE src <> dst),
 neighbors AS MATERIALIZED (
   SELECT a, b, count(*) AS ways, max(outward) AS outward
-  FROM (SELECT src AS a, dst AS b, 1 AS outward FROM simple UNION ALL SELECT dst, src, 0 FROM simple)
+  FROM (SELECT src AS a, dst AS b, 1 AS outward FROM simple
+        UNION ALL SELECT dst, src, 0 FROM simple)
   GROUP BY a, b),
 counts AS MATERIALIZED (
   SELECT a AS page_id, count(*) AS n, count(*) FILTER (ways = 2) AS mutual, sum(outward) AS targets

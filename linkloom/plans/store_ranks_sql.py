@@ -76,3 +76,27 @@ halves(half, page_id, score) AS (
 SELECT page_id, coalesce(max(score) FILTER (half = 50), 0) AS hub,
        coalesce(max(score) FILTER (half = 49), 0) AS authority
 FROM halves WHERE half >= 49 GROUP BY page_id"""
+
+RANKS_DEAD_ENDS_RESTORED = f"""
+WITH RECURSIVE {INTERNAL_LINKS}, {shares("internal")},
+remaining(removals, page_id, size, earlier_size) AS (
+  SELECT 0, page_id, count(*) OVER (), count(*) OVER () + 1 FROM page_catalog
+  UNION ALL
+  SELECT removals + 1, src, count(*) OVER (), size
+  FROM remaining JOIN links ON dst = page_id WHERE size < earlier_size
+  GROUP BY removals, src, size),
+fates AS MATERIALIZED (
+  SELECT page_id,
+         CASE WHEN bool_and(size < earlier_size) THEN max(removals) + 1 END AS removed_round
+  FROM remaining GROUP BY page_id),
+kept AS MATERIALIZED (SELECT page_id FROM fates WHERE removed_round IS NULL),
+{shares("(SELECT * FROM internal WHERE dst IN (FROM kept))", "inner_links")},
+ways AS MATERIALIZED (SELECT * FROM inner_links UNION ALL SELECT page_id, page_id, 0 FROM kept),
+{taxed(links="ways", pages="kept")},
+flow(page_id, rank) AS (
+  SELECT * FROM taxed
+  UNION ALL
+  SELECT dst, sum(rank * share) FROM flow JOIN links ON src = page_id
+  WHERE dst NOT IN (FROM kept) GROUP BY dst)
+SELECT page_id, removed_round, coalesce(sum(rank), 0) AS rank
+FROM fates LEFT JOIN flow USING (page_id) GROUP BY page_id, removed_round"""

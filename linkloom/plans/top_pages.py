@@ -54,7 +54,7 @@ def publish_top_pages(
         _screen(dump, quarantine, strict)
         ranks = _ranking(dump, variant, beta).run(iterations)
         report = checkpoint(top_report(ranks, dump.titles, k))
-        write_report(report, draft)
+        write_report(report, draft, k)
     return report
 
 
@@ -80,7 +80,7 @@ def publish_both_variants(
         reports[variant] = checkpoint(top_report(ranked, dump.titles, k))
     for variant, folder in VARIANT_FOLDERS.items():
         with publishing(dump.spark, f"{output}/{folder}", overwrite=True) as draft:
-            write_report(reports[variant], draft)
+            write_report(reports[variant], draft, k)
     return union_all(
         report.select(F.lit(variant).alias("variant"), "*") for variant, report in reports.items()
     )

@@ -46,12 +46,6 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, location = resolve(spark, path)
-    system.mkdirs(location)
-
-
 def _move(spark: SparkSession, source: str, target: str) -> None:
     system, origin = resolve(spark, source)
     destination = resolve(spark, target)[1]
@@ -73,7 +67,7 @@ def publishing(spark: SparkSession, path: str, *, overwrite: bool = False) -> It
     parent = location.getParent().toString().rstrip("/")
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     unique_name = f"{location.getName()}-{stamp}-{uuid.uuid4().hex[:8]}"
-    draft = f"{parent}/draft-{unique_name}"
+    draft = f"{parent}/.draft-{unique_name}"
     try:
         yield draft
         if overwrite and system.exists(location):

@@ -13,6 +13,7 @@ MAX_ROWS_PER_PARTITION = 4_000_000
 # Part files carry a five-digit number, so more of them would no longer sort by name.
 MAX_PARTITIONS = 100_000
 
+# No result depends on these. They clear old checkpoints and make building plans cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

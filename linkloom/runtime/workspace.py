@@ -82,7 +82,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_path(spark, "table")
     if (made := _scratch_paths.get()) is not None:
         made.append(path)
-    rows.write.parquet(path)
+    # Ids are too varied for dictionaries, and trying them costs a third of the write.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import report_fields, report_line
-from linkloom.operators.ordering import number_runs, sorted_ranges
+from linkloom.operators.ordering import SMALL_TABLE_ROWS, number_runs, sorted_ranges
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -58,9 +58,16 @@ def write_lines(
     lines.write.mode("append" if append else "error").option("maxRecordsPerFile", 0).text(path)
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Write ``(title,rank)`` lines to a new folder, in ``position`` order."""
-    write_lines(report, report_line(F.col("title"), F.col("rank")), path, ["position"])
+def write_report(report: DataFrame, path: str, max_rows: int | None = None) -> None:
+    """Write ``(title,rank)`` lines to a new folder, in ``position`` order.
+
+    A report that ``max_rows`` shows to be short becomes a single file.
+    """
+    line = report_line(F.col("title"), F.col("rank"))
+    if max_rows is not None and max_rows <= SMALL_TABLE_ROWS:
+        write_lines(report.repartition(1).sortWithinPartitions("position"), line, path)
+    else:
+        write_lines(report, line, path, ["position"])
 
 
 def write_reports_by(reports: DataFrame, column: str, path: str) -> None:

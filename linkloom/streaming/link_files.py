@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkloom.operators.links import malformed_lines, parse_adjacency
-from linkloom.runtime.files import make_folder
 from linkloom.sources.keyed_table import KeyedTable
 from linkloom.streaming.base import StreamJob, upserting
 
@@ -37,7 +36,6 @@ class LinkFileIntake(StreamJob):
         edge_path = f"{self.folder}/edges"
         yield "edges", _edges(lines).writeStream.format("parquet").option("path", edge_path)
 
-        make_folder(self.spark, edge_path)
         edges = self.reader().schema(EDGE_SCHEMA).parquet(edge_path)
         totals = edges.groupBy(F.col("dst").alias("page_id")).agg(
             F.count("*").alias("n_links"),
@@ -52,11 +50,12 @@ class LinkFileIntake(StreamJob):
 
 def _edges(lines: DataFrame) -> DataFrame:
     """One row per written link; ``repeats`` marks all but one of a line's links to a page."""
-    adjacency = parse_adjacency(lines).withColumn("neighbors", F.sort_array("neighbors"))
-    links = adjacency.select("*", F.posexplode("neighbors").alias("place", "dst"))
-    return links.select(
+    adjacency = parse_adjacency(lines).select("src", F.sort_array("neighbors").alias("dst"))
+    shifted = F.array_prepend("dst", F.lit(None).cast("bigint"))
+    links = adjacency.withColumn("previous", F.slice(shifted, 1, F.size("dst"))).select(
         "src",
-        "dst",
-        F.size("neighbors").cast("bigint").alias("out_degree"),
-        F.get("neighbors", F.col("place") - 1).eqNullSafe(F.col("dst")).alias("repeats"),
+        F.size("dst").cast("bigint").alias("out_degree"),
+        F.inline(F.arrays_zip("dst", "previous")),
     )
+    repeats = F.col("previous").eqNullSafe(F.col("dst"))
+    return links.select("src", "dst", "out_degree", repeats.alias("repeats"))

@@ -122,7 +122,7 @@ class LiveTopPages(LiveGraphJob):
 
         def write(path: str) -> None:
             report.write.parquet(f"{path}/table")
-            write_report(report, f"{path}/text")
+            write_report(report, f"{path}/text", TOP_K)
 
         self.reports.commit(batch_id, write)
 

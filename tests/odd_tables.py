@@ -44,7 +44,7 @@ ODD_TITLES = [
     "\N{DESERET CAPITAL LETTER LONG I}_harbor_harbor",
     "\N{FULLWIDTH LATIN SMALL LETTER Z}\N{NEXT LINE}1999",
 ]
-ANCHORS = [None, "", " \t", "Home", " home  ", "HOME\npage", "\N{GREEK CAPITAL LETTER SIGMA}", "z" * 3000]
+ANCHORS = [None, "", " \t", "Home", " home  ", "HOME\npage", "\N{OHM SIGN}", "z" * 3000]
 
 
 def odd_tables() -> dict[str, list[tuple]]:
@@ -125,10 +125,8 @@ def _store(random: Random) -> dict[str, list[tuple]]:
 def _changes(random: Random) -> list[tuple]:
     pages = [*range(1, 12), 999, None]
     kinds = ["add", "add", "remove", "remove", "ADD", "touch", None]
-    edits = [
-        (random.choice(pages), random.choice(pages), random.choice(kinds), random.randrange(-9, 9) * 20)
-        for _ in range(150)
-    ]
+    minutes = range(-180, 180, 20)
+    edits = [tuple(map(random.choice, (pages, pages, kinds, minutes))) for _ in range(150)]
     edits += [(1, 2, random.choice(kinds[:4]), random.randrange(8) * 30) for _ in range(90)]
     edits += [(source, 55, "add", 600 + 4 * source) for source in range(1, 15)]
     edits += [(21, 22, "add", 59), (21, 22, "remove", 119), (23, 24, "add", 0)]

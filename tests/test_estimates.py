@@ -73,7 +73,8 @@ def test_a_steady_leader_that_later_runs_dry_is_not_listed(spark, tmp_path):
     for first in range(100, 500, 25):
         lines += [f"{src}: {dst}" for src, dst in pairwise([*range(first, first + 22), 3])]
     titles = [(position, "") for position in range(500)]
-    assert_good_leaders(spark, write_tables(tmp_path, link_lines=enumerate(lines), title_lines=titles), 1)
+    folder = write_tables(tmp_path, link_lines=enumerate(lines), title_lines=titles)
+    assert_good_leaders(spark, folder, 1)
 
 
 def test_percentiles(spark, larger_sample):

@@ -74,9 +74,14 @@ def test_held_out_tags_do_not_move_topics(spark, odd, tmp_path, hot_keys):
 
 
 def additions(folder):
-    pages = set(Graph.of_store(folder).pages)
-    rows = query(folder, "SELECT src_id, dst_id, changed_at FROM link_changes WHERE change_kind = 'add'")
-    return [(src, dst, time) for src, dst, time in rows if time and src != dst and {src, dst} <= pages]
+    return query(
+        folder,
+        """
+        SELECT src_id, dst_id, changed_at FROM link_changes
+        WHERE change_kind = 'add' AND changed_at IS NOT NULL AND src_id <> dst_id
+          AND src_id IN (SELECT page_id FROM page_catalog)
+          AND dst_id IN (SELECT page_id FROM page_catalog)""",
+    )
 
 
 def test_suggestions_foresee_new_links(spark, larger_sample):
@@ -130,12 +135,14 @@ def test_suggestions_are_the_best_of_all_routes(spark, hot_keys):
 def test_the_fitted_damping_explains_views_best(spark, request, tables):
     folder = request.getfixturevalue(tables)
     graph = Graph.of_store(folder)
-    views = dict(query(folder, "SELECT page_id, view_count FROM page_catalog WHERE view_count >= 0"))
+    observed = "SELECT page_id, view_count FROM page_catalog WHERE view_count >= 0"
+    views = dict(query(folder, observed))
 
     def fit(beta):
         ranks = graph.steady(beta)
         total = sum(ranks[page] for page in views)
-        return sum(n * math.log(ranks[page] / total) for page, n in views.items()) / sum(views.values())
+        log_shares = [math.log(ranks[page] / total) for page in views]
+        return np.average(log_shares, weights=list(views.values()))
 
     [found] = models.fit_damping(spark, folder).collect()
     assert found.n_pages == len(views)
@@ -149,7 +156,8 @@ def test_embeddings_bring_the_ends_of_hidden_links_together(spark, larger_sample
     edges = sorted({(min(link), max(link)) for link in graph.links if link[0] != link[1]})
     random.shuffle(edges)
     hidden, shown = edges[:2000], edges[2000:]
-    vectors = dict(learn_vectors(link_table(spark, shown), page_table(spark, graph.pages)).collect())
+    learned = learn_vectors(link_table(spark, shown), page_table(spark, graph.pages))
+    vectors = dict(learned.collect())
     linked = [np.dot(vectors[a], vectors[b]) for a, b in hidden]
     unrelated = [np.dot(vectors[a], vectors[random.choice(graph.pages)]) for a, _ in hidden]
     assert pair_accuracy(linked, unrelated) >= 0.75

@@ -133,6 +133,23 @@ def test_each_step_is_reported_before_the_next_begins(spark):
     assert seen == [(1, 2, 1.0), (2, 1, 0.5)]
 
 
+def test_a_run_survives_losing_every_cached_block_and_shuffle_file(spark):
+    links = with_shares(link_table(spark, [(1, 2), (1, 3), (2, 3), (3, 1)]))
+    ranking = taxed_ranking(links, page_table(spark, [1, 2, 3]), 3)
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def lose_the_executor(report):
+        cached = list(context.getPersistentRDDs())
+        assert cached
+        for rdd_id in cached:
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    last = ranking.history(3, lose_the_executor).where("iteration = 3").drop("iteration")
+    assert_same_rows(last, ranking.run(3).collect())
+
+
 def test_a_step_is_one_shuffle_and_moves_no_links(spark):
     links = with_shares(link_table(spark, [(1, 2), (2, 1)]))
     ranking = taxed_ranking(links, page_table(spark, [1, 2]), 2)

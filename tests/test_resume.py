@@ -47,8 +47,9 @@ def test_a_half_written_save_is_ignored(dump, tmp_path):
 def test_saves_of_other_inputs_or_parameters_are_not_used(spark, dump, tmp_path):
     saves = f"{tmp_path}/saves"
     run_with_saves(dump.taxed_ranking(), saves, 2)
-    other_links = open_dump(spark, write_text_dump(tmp_path / "links", [*LINES[1:], "1: 2 3 1"], "abcd"))
-    more_titles = open_dump(spark, write_text_dump(tmp_path / "titles", LINES, "abcde"))
-    for ranking in (dump.taxed_ranking(0.5), other_links.taxed_ranking(), more_titles.taxed_ranking()):
+    relinked = write_text_dump(tmp_path / "relinked", [*LINES[1:], "1: 2 3 1"], "abcd")
+    retitled = write_text_dump(tmp_path / "retitled", LINES, "abcde")
+    others = [open_dump(spark, folder).taxed_ranking() for folder in (relinked, retitled)]
+    for ranking in (dump.taxed_ranking(0.5), *others):
         resumed = run_with_saves(ranking, saves, 2).drop("iteration")
         assert_same_rows(resumed, ranking.run(2).collect())

@@ -26,7 +26,7 @@ def test_cocitation_is_exact_when_linkers_count_as_broad(
 
 def test_two_linkers_of_every_page_do_not_pair_up_all_pages(spark):
     n_pages = 50_000
-    links = spark.range(n_pages).select(F.explode(F.lit([-1, -2])).alias("src"), "id").toDF("src", "dst")
+    links = spark.range(n_pages).select(F.explode(F.lit([-1, -2])), "id").toDF("src", "dst")
     related = similarity.most_cocited(links, 2).groupBy("related_id").count()
     assert_same_rows(related, [(0, n_pages - 1), (1, n_pages - 1), (2, 2)])
 

@@ -12,6 +12,7 @@ from linkloom.plans import (
     search_sql,
     spam_sql,
     store_ranks_sql,
+    structure_sql,
     top_pages_sql,
     updates_sql,
 )
@@ -31,6 +32,7 @@ STATEMENTS = {
         search_sql,
         spam_sql,
         store_ranks_sql,
+        structure_sql,
         top_pages_sql,
         updates_sql,
     )

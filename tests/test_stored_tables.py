@@ -47,11 +47,14 @@ def test_an_interrupted_write_leaves_the_previous_table(spark, table):
 
 def test_late_and_repeated_batches_change_nothing(spark, tmp_path):
     def batch(*changes):
-        return small_table(spark, [(*change, at(days=1)) for change in changes], SCHEMAS["link_changes"])
+        received = [(*change, at(days=1)) for change in changes]
+        return small_table(spark, received, SCHEMAS["link_changes"])
 
     edges = EdgeTable(spark, str(tmp_path))
     edges.start(link_table(spark, [(1, 2), (1, 2), (3, 4)]))
-    newer = batch((1, 1, 2, "remove", at(hours=2)), (2, 5, 6, "add", at()), (3, 3, 4, "touch", at()))
+    newer = batch(
+        (1, 1, 2, "remove", at(hours=2)), (2, 5, 6, "add", at()), (3, 3, 4, "touch", at())
+    )
     edges.merge(newer)
     files = sorted(tmp_path.rglob("*"))
 

@@ -89,7 +89,7 @@ def test_link_files_are_taken_in_exactly_once(spark, inbox, monkeypatch):
 def test_a_late_removal_corrects_a_match_across_midnight(spark, inbox):
     job = RevertedLinks(spark, str(inbox), f"{inbox.parent}/job")
     changes = [(1, "add", -10), (2, "remove", 40), (3, "remove", 5)]
-    rows = [(number, 8, 9, kind, at(minutes=minute), at(days=3)) for number, kind, minute in changes]
+    rows = [(n, 8, 9, kind, at(minutes=minute), at(days=3)) for n, kind, minute in changes]
     for name, delivery, remove_id in (("first", rows[:2], 2), ("second", rows[2:], 3)):
         write_rows(inbox / name, "link_changes", delivery)
         job.catch_up()
@@ -116,4 +116,4 @@ def test_a_running_job_picks_up_new_files_and_sets_unusable_changes_aside(spark,
         for query in queries:
             query.stop()
     assert job.result().drop("hour_start").collect() == [(1, 0, 1, 1)]
-    assert [row.change_id for row in spark.read.parquet(f"{job.folder}/quarantine").collect()] == [2]
+    assert spark.read.parquet(f"{job.folder}/quarantine").select("change_id").collect() == [(2,)]

@@ -1,6 +1,6 @@
 """Components, depths, peeling and redirects, against brute force."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
@@ -76,14 +76,11 @@ def expected_depths(graph):
     incoming = Counter(dst for _, dst in graph.links)
     depths = graph.depths(min(graph.pages, key=lambda page: (-incoming[page], page)))
     linkers = graph.reversed().targets
-    return [
-        (
-            page,
-            depths.get(page),
-            min((p for p in linkers[page] if depths.get(p) == depths.get(page, 0) - 1), default=None),
-        )
-        for page in graph.pages
-    ]
+    nearer = {
+        page: min((src for src in linkers[page] if depths.get(src) == depth - 1), default=None)
+        for page, depth in depths.items()
+    }
+    return [(page, depths.get(page), nearer.get(page)) for page in graph.pages]
 
 
 def test_click_depth(spark, odd, hot_keys):
@@ -121,8 +118,10 @@ def test_dead_ends_are_peeled_and_restored(spark, odd, hot_keys):
 
 
 def test_a_graph_without_cycles_is_peeled_away(spark, tmp_path):
-    folder = write_tables(tmp_path, page_links=[(1, 2), (2, 3), (1, 3)], page_catalog=[(1,), (2,), (3,)])
-    assert_same_rows(ranks_dead_ends_restored(spark, folder), [(1, 3, 0.0), (2, 2, 0.0), (3, 1, 0.0)])
+    links = [(1, 2), (2, 3), (1, 3)]
+    folder = write_tables(tmp_path, page_links=links, page_catalog=[(1,), (2,), (3,)])
+    ranks = ranks_dead_ends_restored(spark, folder)
+    assert_same_rows(ranks, [(1, 3, 0.0), (2, 2, 0.0), (3, 1, 0.0)])
 
 
 def test_long_redirect_chains_and_loops(spark, tmp_path, hot_keys):
@@ -138,7 +137,9 @@ def test_communities_are_modular_connected_and_repeatable(spark, sample, tmp_pat
     graph = Graph.of_store(sample)
     rows = structure.link_communities(spark, sample).collect()
     community = {row.page_id: row.community_id for row in rows}
-    members = {name: [p for p in graph.pages if community[p] == name] for name in community.values()}
+    members = defaultdict(list)
+    for page in graph.pages:
+        members[community[page]].append(page)
     assert_same_rows(rows, named({page: members[name] for page, name in community.items()}))
     assert graph.modularity(community) >= 0.3
     islands = graph.undirected().components()

@@ -92,6 +92,7 @@ def test_a_report_is_written_once(dump, tmp_path):
     output = tmp_path / "out" / "report"
     top_pages.publish_top_pages(dump, "taxation", str(output), iterations=1)
     assert titles_in(output) == ["three", "one", "two, too"]
+    assert len(list(output.glob("part-*"))) == 1
 
     before = sorted(output.parent.rglob("*"))
     with pytest.raises(FileExistsError):
