@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import or_zero
-from linkloom.operators.links import reverse, simple_links, union_all, with_shares
+from linkloom.operators.frames import union_all
+from linkloom.operators.links import reverse, simple_links, with_shares
 from linkloom.operators.propagation import index_links
 from linkloom.operators.ranking import taxed_ranking
 from linkloom.runtime.workspace import checkpoint, materialize

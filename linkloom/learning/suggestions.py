@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from linkloom.learning.logistic import LogisticModel
 from linkloom.operators.degrees import link_counts
-from linkloom.operators.links import join_ends, union_all
+from linkloom.operators.frames import union_all
+from linkloom.operators.links import join_ends
 from linkloom.operators.ordering import number_within, top_per_group
 from linkloom.operators.skew import lookup
 from linkloom.runtime.workspace import materialize

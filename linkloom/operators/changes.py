@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.times import time_between, week_start
-from linkloom.operators.links import union_all
+from linkloom.operators.frames import union_all
 from linkloom.operators.ordering import small_table_window, sorted_ranges
 from linkloom.runtime.workspace import checkpoint
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.scramble import Scramble
 from linkloom.operators.degrees import link_counts
-from linkloom.operators.links import both_ways, join_ends, linked_pages, reverse, union_all
+from linkloom.operators.frames import union_all
+from linkloom.operators.links import both_ways, join_ends, linked_pages, reverse
 from linkloom.operators.propagation import advance, index_links, own, with_stays
 from linkloom.operators.skew import lookup, with_group_totals
 from linkloom.runtime.workspace import checkpoint, counted, materialize, measured

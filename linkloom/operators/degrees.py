@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import or_zero
-from linkloom.operators.links import union_all
+from linkloom.operators.frames import union_all
 
 
 def in_link_counts(links: DataFrame) -> DataFrame:

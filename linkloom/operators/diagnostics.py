@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.defaults import ITERATIONS
 from linkloom.functions.numeric import best_first, or_zero
-from linkloom.operators.links import stack_columns
+from linkloom.operators.frames import stack_columns
 from linkloom.operators.ordering import small_table_window, top_per_group
 from linkloom.operators.propagation import advance, index_links
 from linkloom.operators.ranking import Ranking, check_iterations

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkloom.defaults import ITERATIONS
 from linkloom.functions.numeric import or_zero
-from linkloom.operators.links import union_all
+from linkloom.operators.frames import union_all
 from linkloom.operators.ordering import top_rows
 from linkloom.operators.propagation import advance, index_links
 from linkloom.operators.ranking import Ranking, check_iterations

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +22,19 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(link_lines.is_malformed(F.col("line_text")))
 
 
+def parse_or_keep(lines: DataFrame) -> DataFrame:
+    """In one pass, ``src`` and ``neighbors`` of valid lines and ``line_text`` of malformed ones.
+
+    The columns that do not apply to a line are null.
+    """
+    text, valid = F.col("line_text"), F.col("valid")
+    return lines.withColumn("valid", link_lines.is_valid(text)).select(
+        F.when(valid, link_lines.source(text)).alias("src"),
+        F.when(valid, link_lines.targets(text)).alias("neighbors"),
+        F.when(~valid & ~link_lines.is_blank(text), text).alias("line_text"),
+    )
+
+
 def explode_adjacency(adjacency: DataFrame) -> DataFrame:
     """One row per written target: ``link_no`` on its line, ``dst``, the line's ``out_degree``."""
     kept = [column for column in adjacency.columns if column != "neighbors"]
@@ -116,19 +125,3 @@ def line_links_among(adjacency: DataFrame, pages: DataFrame) -> DataFrame:
     kept = materialize(lookup(written, as_end(ids, "dst"), "dst", "semi"))
     counted = with_group_totals(kept, "line", n_kept=F.count("dst"))
     return counted.select("src", "dst", (1 / F.col("n_kept")).alias("share"))
-
-
-def stack_columns(rows: DataFrame, columns: Mapping[Any, str], key: str, value: str) -> DataFrame:
-    """One row per non-null cell of some columns; ``columns`` maps each ``key`` to its column."""
-    kept = [name for name in rows.columns if name not in columns.values()]
-    cells = [
-        F.struct(F.lit(label).alias(key), F.col(name).alias(value))
-        for label, name in columns.items()
-    ]
-    stacked = rows.select(*kept, F.inline(F.array(*cells)))
-    return stacked.where(F.col(value).isNotNull()).select(key, *kept, value)
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name; a column that a table lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

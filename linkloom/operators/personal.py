@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA
 from linkloom.functions.numeric import hashed_uniform
-from linkloom.operators.links import union_all
+from linkloom.operators.frames import union_all
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.propagation import Step, pinned
 from linkloom.operators.skew import KeyLoad, hot_key_min_rows, lookup, with_group_totals

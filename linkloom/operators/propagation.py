@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.links import union_all
+from linkloom.operators.frames import union_all
 from linkloom.operators.skew import KeyLoad
 from linkloom.runtime.session import scoped_settings
 from linkloom.runtime.workspace import checkpoint

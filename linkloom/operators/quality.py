@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import link_lines
-from linkloom.operators.links import as_end, union_all
+from linkloom.operators.frames import union_all
+from linkloom.operators.links import as_end
 from linkloom.operators.skew import lookup, with_group_totals
 from linkloom.runtime.workspace import materialize
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import or_zero
-from linkloom.operators.links import union_all
+from linkloom.operators.frames import union_all
 from linkloom.operators.propagation import LinkIndex, Step, advance, index_links, with_stays
 from linkloom.runtime.workspace import checkpoint, measured
 

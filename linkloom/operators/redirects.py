@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.links import as_end, simple_links, union_all
+from linkloom.operators.frames import union_all
+from linkloom.operators.links import as_end, simple_links
 from linkloom.operators.skew import KeyLoad, lookup
 from linkloom.runtime.workspace import materialize, measured
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import or_zero
-from linkloom.operators.links import simple_links, union_all
+from linkloom.operators.frames import union_all
+from linkloom.operators.links import simple_links
 from linkloom.operators.ordering import top_per_group
 from linkloom.operators.skew import lookup, with_group_totals
 from linkloom.runtime.session import partitions_for

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import or_zero
-from linkloom.operators.links import as_end, links_among, reverse, union_all, with_shares
+from linkloom.operators.frames import union_all
+from linkloom.operators.links import as_end, links_among, reverse, with_shares
 from linkloom.operators.propagation import (
     STEPS_PER_CHECKPOINT,
     LinkIndex,

@@ -12,7 +12,8 @@ from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import best_first
 from linkloom.functions.text import ascii_lower
 from linkloom.operators.estimate import estimate_leaders
-from linkloom.operators.links import line_links_among, stack_columns
+from linkloom.operators.frames import stack_columns
+from linkloom.operators.links import line_links_among
 from linkloom.operators.ordering import number_rows, top_per_group
 from linkloom.operators.ranking import RankRule, StepReport, taxed_ranking, uniform_ranking
 from linkloom.operators.reports import full_report

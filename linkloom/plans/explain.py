@@ -11,7 +11,7 @@ from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import or_zero, rounded_key
 from linkloom.operators import diagnostics, statistics
 from linkloom.operators.degrees import in_link_counts
-from linkloom.operators.links import stack_columns
+from linkloom.operators.frames import stack_columns
 from linkloom.runtime.workspace import small_table
 from linkloom.sources.dump import open_dump
 from linkloom.sources.store import Store

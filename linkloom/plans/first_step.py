@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA, TOP_K
-from linkloom.operators.links import explode_adjacency, stack_columns
+from linkloom.operators.frames import stack_columns
+from linkloom.operators.links import explode_adjacency
 from linkloom.operators.ranking import RankRule
 from linkloom.operators.reports import best_pages, top_report
 from linkloom.operators.skew import lookup

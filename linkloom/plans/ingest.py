@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numeric import or_zero
 from linkloom.operators.degrees import degrees
 from linkloom.operators.export import format_link_lines, renumber_pages
-from linkloom.operators.links import explode_adjacency, parse_adjacency
+from linkloom.operators.links import explode_adjacency, malformed_lines, parse_adjacency
 from linkloom.operators.quality import audit_lines
 from linkloom.runtime.files import publishing
 from linkloom.runtime.workspace import materialize, new_path
@@ -17,7 +17,7 @@ from linkloom.sources.dump import (
     TITLE_FILES,
     open_dump,
     read_title_files,
-    screen_link_lines,
+    set_lines_aside,
 )
 from linkloom.sources.store import Store
 from linkloom.sources.tables import use_all_cores, write_table
@@ -39,7 +39,7 @@ def read_adjacency(
     Malformed lines go unchanged to ``quarantine``, or end the job if ``strict``.
     """
     lines = read_lines(spark, open_dump(spark, data_dir).links_path, "line_text")
-    screen_link_lines(lines, quarantine or new_path(spark, "malformed"), strict=strict)
+    set_lines_aside(malformed_lines(lines), quarantine, strict=strict)
     return write_table(parse_adjacency(lines), output)
 
 

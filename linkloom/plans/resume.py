@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.defaults import ITERATIONS
-from linkloom.operators.links import union_all
+from linkloom.operators.frames import union_all
 from linkloom.operators.propagation import STEPS_PER_CHECKPOINT, advance, index_links
 from linkloom.operators.ranking import Ranking, check_iterations
 from linkloom.runtime.workspace import new_path

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA, ITERATIONS, TOP_K
 from linkloom.functions.numeric import best_first
-from linkloom.operators.links import union_all
+from linkloom.operators.frames import union_all
 from linkloom.operators.ordering import top_per_group
 from linkloom.operators.ranking import Ranking
 from linkloom.operators.reports import full_report, top_report, with_titles
 from linkloom.runtime.files import publishing
 from linkloom.runtime.workspace import checkpoint, new_path
-from linkloom.sources.dump import Dump, open_dump, screen_link_lines
+from linkloom.sources.dump import Dump, open_dump, set_lines_aside
 from linkloom.sources.text import write_report, write_reports_by
 
 # The subfolder of each variant's report when both are published together.
@@ -30,11 +30,6 @@ def _ranking(dump: Dump, variant: str, beta: float) -> Ranking:
     return dump.ideal_ranking() if variant == "ideal" else dump.taxed_ranking(beta)
 
 
-def _screen(dump: Dump, quarantine: str | None, strict: bool) -> None:
-    path = quarantine or new_path(dump.spark, "malformed")
-    screen_link_lines(dump.link_lines, path, strict=strict)
-
-
 def publish_top_pages(
     dump: Dump,
     variant: str,
@@ -51,7 +46,7 @@ def publish_top_pages(
     Malformed link lines are logged and kept in ``quarantine``, or end the job if ``strict``.
     """
     with publishing(dump.spark, output) as draft:
-        _screen(dump, quarantine, strict)
+        set_lines_aside(dump.malformed_lines, quarantine, strict=strict)
         ranks = _ranking(dump, variant, beta).run(iterations)
         report = checkpoint(top_report(ranks, dump.titles, k))
         write_report(report, draft, k)
@@ -72,7 +67,7 @@ def publish_both_variants(
 
     Both variants share one run of the steps. Earlier reports in those folders are replaced.
     """
-    _screen(dump, quarantine, strict)
+    set_lines_aside(dump.malformed_lines, quarantine, strict=strict)
     ranks = dump.both_rankings(beta).run(iterations)
     reports = {}
     for variant in VARIANT_FOLDERS:

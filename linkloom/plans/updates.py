@@ -13,7 +13,8 @@ from linkloom.defaults import BETA, ITERATIONS, TOP_K
 from linkloom.functions.numeric import best_first
 from linkloom.functions.times import week_start
 from linkloom.operators.changes import links_by_week, usable
-from linkloom.operators.links import links_among, stack_columns, union_all, with_shares
+from linkloom.operators.frames import stack_columns, union_all
+from linkloom.operators.links import links_among, with_shares
 from linkloom.operators.ordering import split_evenly, top_per_group
 from linkloom.operators.ranking import RankRule, uniform_ranking
 from linkloom.operators.steady import steady_ranks

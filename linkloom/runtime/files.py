@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 REPLACED_FOLDER = ".replaced"
 
 
-def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path``, and the path in full."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,7 +22,7 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    system, location = resolve(spark, path)
+    system, location = _resolve(spark, path)
     return system.exists(location)
 
 
@@ -34,21 +34,33 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    system, location = resolve(spark, folder)
+    system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under ``folder``."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. The caller must have made it itself in this run, under a name of its own."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    system, location = resolve(spark, path)
+    system, location = _resolve(spark, path)
     system.create(location, False).close()
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
-    system, origin = resolve(spark, source)
-    destination = resolve(spark, target)[1]
+    system, origin = _resolve(spark, source)
+    destination = _resolve(spark, target)[1]
     system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
@@ -63,7 +75,7 @@ def publishing(spark: SparkSession, path: str, *, overwrite: bool = False) -> It
     """
     if not overwrite:
         require_absent(spark, path)
-    system, location = resolve(spark, path)
+    system, location = _resolve(spark, path)
     parent = location.getParent().toString().rstrip("/")
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     unique_name = f"{location.getName()}-{stamp}-{uuid.uuid4().hex[:8]}"
@@ -75,4 +87,4 @@ def publishing(spark: SparkSession, path: str, *, overwrite: bool = False) -> It
         require_absent(spark, path)
         _move(spark, draft, path)
     finally:
-        system.delete(resolve(spark, draft)[1], True)
+        remove_own(spark, draft)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkloom.runtime.files import resolve
+from linkloom.runtime.files import remove_own
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,8 +58,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_paths.reset(outer)
         for path in made:
-            system, location = resolve(spark, path)
-            system.delete(location, True)
+            remove_own(spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

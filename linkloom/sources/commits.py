@@ -1,15 +1,15 @@
 """Numbered folders that readers see either whole or not at all.
 
 A writer fills a fresh folder and then adds an empty marker file. Folders without the marker are
-ignored, so a crash leaves the earlier ones in force. Nothing is renamed, overwritten or deleted,
-which also makes this safe on object stores. There must be one writer at a time.
+ignored, so a crash leaves the earlier ones in force. Nothing is renamed or overwritten, which
+also makes this safe on object stores. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -19,6 +19,9 @@ from linkloom.runtime import files
 MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d{10})-([a-z]+)-[0-9a-f]{32}")
 
+# The folders that this process has written, which are the only ones that it may delete.
+_own_folders: set[str] = set()
+
 
 class Commit(NamedTuple):
     """A completely written folder."""
@@ -55,10 +58,19 @@ class CommitLog:
         """Whether commit ``number``, or a later one, is complete."""
         return number < self.next_number()
 
-    def commit(self, number: int, write: Callable[[str], None], kind: str = "full") -> None:
-        """Let ``write`` fill a new path as commit ``number``, unless that has been reached."""
+    def commit(self, number: int, write: Callable[[str], None], kind: str = "full") -> bool:
+        """Let ``write`` fill a new path as commit ``number``; False if that has been reached."""
         if self.has_reached(number):
-            return
+            return False
         path = f"{self.root}/{number:010d}-{kind}-{uuid.uuid4().hex}"
+        _own_folders.add(path)
         write(path)
         files.touch(self.spark, f"{path}/{MARKER}")
+        return True
+
+    def expire(self, keep: Iterable[Commit]) -> None:
+        """Delete the folders that this process wrote here, but for ``keep``. Older ones stay."""
+        present = {f"{self.root}/{name}" for name in files.list_names(self.spark, self.root)}
+        for path in (present & _own_folders) - {commit.path for commit in keep}:
+            files.remove_own(self.spark, path)
+            _own_folders.remove(path)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA
 from linkloom.operators import ranking
-from linkloom.operators.links import explode_adjacency, malformed_lines, parse_adjacency
+from linkloom.operators.links import explode_adjacency, parse_or_keep
 from linkloom.operators.ordering import number_rows
 from linkloom.runtime import files
 from linkloom.runtime.session import partitions_for
-from linkloom.runtime.workspace import counted, materialize, new_path
+from linkloom.runtime.workspace import materialize, measured, new_path
 from linkloom.sources.tables import read_table, use_all_cores
 from linkloom.sources.text import read_lines, read_numbered_lines, write_lines
 
@@ -83,12 +83,19 @@ class Dump(ABC):
 
     @cached_property
     def _parsed(self) -> tuple[DataFrame, int]:
-        return counted(materialize, parse_adjacency(use_all_cores(self.link_lines)))
+        lines = parse_or_keep(use_all_cores(self.link_lines))
+        stored, found = measured(materialize, lines, n_valid=F.count("src"))
+        return stored, found["n_valid"]
 
     @property
     def adjacency(self) -> DataFrame:
         """``src`` and ``neighbors`` of every valid link line."""
-        return self._parsed[0]
+        return self._parsed[0].where(F.col("src").isNotNull()).select("src", "neighbors")
+
+    @property
+    def malformed_lines(self) -> DataFrame:
+        """``line_text`` of every link line that is neither valid nor blank."""
+        return self._parsed[0].where(F.col("line_text").isNotNull()).select("line_text")
 
     @property
     def n_valid_lines(self) -> int:
@@ -200,18 +207,19 @@ def read_title_files(spark: SparkSession, path: str) -> DataFrame:
     return read_numbered_lines(spark, path, "page_id", "title")
 
 
-def screen_link_lines(lines: DataFrame, quarantine: str, *, strict: bool = False) -> None:
-    """Write the malformed ones of ``lines`` unchanged to ``quarantine`` and log a few of them.
+def set_lines_aside(malformed: DataFrame, quarantine: str | None, *, strict: bool = False) -> None:
+    """Write ``malformed`` link lines unchanged to ``quarantine`` and log a few of them.
 
-    With ``strict``, fail on the first one found instead, and write nothing.
+    Without a path they go to the shared folder. With ``strict``, fail on the first one instead.
     """
-    malformed = malformed_lines(lines)
     if strict:
         if quoted := _quote(malformed, 1):
             raise MalformedLineError(f"malformed link line: {quoted}")
         return
+    spark = malformed.sparkSession
+    quarantine = quarantine or new_path(spark, "malformed")
     write_lines(malformed, F.col("line_text"), quarantine)
-    written = read_lines(lines.sparkSession, quarantine, "line_text")
+    written = read_lines(spark, quarantine, "line_text")
     if n_lines := written.count():
         examples = _quote(written, QUOTED_LINES)
         log.warning("%d malformed link lines are in %s, such as %s", n_lines, quarantine, examples)

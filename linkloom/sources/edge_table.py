@@ -48,7 +48,7 @@ class EdgeTable:
     def decide(self, changes: DataFrame) -> DataFrame:
         """The new rows of the pairs that ``changes`` has news for, with ``was_present``."""
         latest = materialize(latest_changes(changes))
-        stored = self.pairs.read(matching=latest).select(*PAIR, F.struct("*").alias("old"))
+        stored = self.pairs.read_keys(latest).select(*PAIR, F.struct("*").alias("old"))
         is_news = F.col("old.last_change_id").isNull() | (
             F.struct("last_changed_at", "last_change_id")
             > F.struct("old.last_changed_at", "old.last_change_id")

@@ -7,13 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.links import union_all
+from linkloom.operators.frames import union_all
+from linkloom.operators.membership import rows_matching
 from linkloom.operators.ordering import top_per_group
+from linkloom.runtime.files import size_of
 from linkloom.runtime.workspace import materialize, small_table
 from linkloom.sources.commits import Commit, CommitLog
 
-# After this many updates the table is written whole again, which keeps reads short.
+# A read merges at most this many updates. The next one is folded together with them.
 MAX_UPDATES = 20
+# Once the updates take up this share of the whole copy's space, they are folded into a new one.
+REWRITE_SHARE = 0.25
+
+_VERSION = "_version"
 
 
 class KeyedTable:
@@ -25,43 +31,67 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key is in ``matching``."""
-
-        def rows_of(commit: Commit) -> DataFrame:
-            return self.spark.read.schema(self.schema).parquet(commit.path)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, self.keys, "semi")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merged(*self._live_commits())
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key is in ``wanted``. The table is scanned, but not shuffled."""
         whole, updates = self._live_commits()
-        base = rows_of(whole) if whole else small_table(self.spark, [], self.schema)
-        if not updates:
-            return wanted(base).select(*base.columns)
-        changed = wanted(union_all(rows_of(c).withColumn("_n", F.lit(c.number)) for c in updates))
-        newest = top_per_group(changed, self.keys, [F.desc("_n")], 1)
-        unchanged = wanted(base).join(changed, self.keys, "anti")
-        return unchanged.select(*base.columns).union(newest.select(*base.columns))
+        return self._newest(rows_matching(self._versions(whole + updates), wanted, self.keys))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table. A commit ``number`` that was reached before is skipped."""
-        self.commits.commit(self._number(number), rows.write.parquet)
+        self._commit(rows, number, "full")
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace ``rows`` by key. A commit ``number`` reached before is skipped."""
-        if len(self._live_commits()[1]) >= MAX_UPDATES:
-            stored = materialize(rows)
-            self.replace(self.read().join(stored, self.keys, "anti").unionByName(stored), number)
+        whole, updates = self._live_commits()
+        if len(updates) < MAX_UPDATES:
+            self._commit(rows, number, "update")
+            return
+        latest = materialize(rows.withColumn(_VERSION, F.lit(self.commits.next_number())))
+        if self._size(updates) < REWRITE_SHARE * self._size(whole):
+            self._commit(self._merged([], updates, latest), number, "folded")
         else:
-            self.commits.commit(self._number(number), rows.write.parquet, "update")
+            self._commit(self._merged(whole, updates, latest), number, "full")
 
-    def _number(self, number: int | None) -> int:
-        return self.commits.next_number() if number is None else number
+    def _commit(self, rows: DataFrame, number: int | None, kind: str) -> None:
+        """Commit ``rows``. What the table consisted of until now stays for those reading it."""
+        whole, updates = self._live_commits()
+        number = self.commits.next_number() if number is None else number
+        if self.commits.commit(number, rows.write.parquet, kind) and kind != "update":
+            self.commits.expire(keep=[self.commits.latest(), *whole, *updates])
 
-    def _live_commits(self) -> tuple[Commit | None, list[Commit]]:
-        updates = []
+    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
+        """The newest whole copy, if there is one, and the updates that apply on top of it."""
+        updates: list[Commit] = []
         for commit in self.commits.newest_first():
             if commit.kind == "full":
-                return commit, updates
-            updates.append(commit)
-        return None, updates
+                return [commit], updates
+            if not updates or updates[-1].kind != "folded":
+                updates.append(commit)
+        return [], updates
+
+    def _merged(self, whole: list[Commit], updates: list[Commit], *more: DataFrame) -> DataFrame:
+        base = self._versions(whole).drop(_VERSION)
+        if not updates:
+            return base
+        changed = union_all([self._versions(updates), *more])
+        unchanged = base.join(changed, self.keys, "anti").select(*base.columns)
+        return unchanged.unionByName(self._newest(changed))
+
+    def _versions(self, commits: list[Commit]) -> DataFrame:
+        if not commits:
+            return small_table(self.spark, [], f"{self.schema}, {_VERSION} INT")
+        reader = self.spark.read.schema(self.schema)
+        return union_all(
+            reader.parquet(commit.path).withColumn(_VERSION, F.lit(commit.number))
+            for commit in commits
+        )
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, self.keys, [F.desc(_VERSION)], 1).drop(_VERSION, "position")
+
+    def _size(self, commits: list[Commit]) -> int:
+        return sum(size_of(self.spark, commit.path) for commit in commits)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkloom.defaults import TOP_K
-from linkloom.operators.links import union_all, with_shares
+from linkloom.operators.frames import union_all
+from linkloom.operators.links import with_shares
 from linkloom.operators.ranking import taxed_ranking
 from linkloom.operators.reports import top_report
 from linkloom.runtime.workspace import checkpoint, materialize, small_table
@@ -21,6 +23,8 @@ from linkloom.sources.store import Store
 from linkloom.sources.text import write_report
 from linkloom.streaming.base import StreamJob, for_each_batch
 
+KEPT_REPORTS = 100
+
 
 class LiveGraphJob(StreamJob):
     """A job that merges each batch of changes into an edge table begun from a store's links."""
@@ -81,10 +85,10 @@ class InlinkCounts(LiveGraphJob):
         def net(counts_here: Column) -> Column:
             return F.sum(F.when(counts_here, flip).otherwise(0))
 
-        effects = decided.groupBy(F.col("dst_id").alias("page_id")).agg(
-            net(~F.col("at_start")).alias("gained"), (-net(F.col("at_start"))).alias("lost")
-        )
-        stored = self.counts.read(matching=decided.select(F.col("dst_id").alias("page_id")))
+        gained, lost = net(~F.col("at_start")), -net(F.col("at_start"))
+        per_page = decided.groupBy("dst_id").agg(gained, lost)
+        effects = materialize(per_page.toDF("page_id", "gained", "lost"))
+        stored = self.counts.read_keys(effects)
         summed = [F.sum(name).alias(name) for name in ("linkers_before", "gained", "lost")]
         updated = union_all([stored, effects]).groupBy("page_id").agg(*summed).fillna(0)
         # The counts go first: until the edges are committed too, a retry finds the same effects.
@@ -125,6 +129,7 @@ class LiveTopPages(LiveGraphJob):
             write_report(report, f"{path}/text", TOP_K)
 
         self.reports.commit(batch_id, write)
+        self.reports.expire(keep=islice(self.reports.newest_first(), KEPT_REPORTS))
 
     def result(self) -> DataFrame:
         latest = self.reports.latest()

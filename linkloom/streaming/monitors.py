@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linkloom.functions.times import DAY, HOUR, MINUTE, floor_time, shift_time, time_between
 from linkloom.operators.changes import PAIR, is_add, reverted_additions, unusable, usable
+from linkloom.operators.membership import probably_matching
 from linkloom.operators.skew import lookup
 from linkloom.runtime import files
 from linkloom.runtime.workspace import materialize
@@ -107,7 +108,7 @@ class LinkBursts(StreamJob):
         return self.alerts.read()
 
     def _unusual(self, busy: DataFrame) -> DataFrame:
-        compared = busy.join(self.known.read(matching=busy), "page_id", "left").fillna(0)
+        compared = busy.join(self.known.read_keys(busy), "page_id", "left").fillna(0)
         return compared.where(F.col("n_sources") > F.col("known_linkers"))
 
 
@@ -146,7 +147,9 @@ class RevertedLinks(StreamJob):
         folders = {f"day={day}" for (day,) in days}.intersection(files.list_names(spark, log))
         if folders:
             logged = spark.read.schema(batch.schema).parquet(*[f"{log}/{name}" for name in folders])
-            nearby = lookup(logged.withColumn("period", period), touched, touched.columns, "semi")
+            logged = logged.withColumn("period", period)
+            likely = materialize(probably_matching(logged, touched, touched.columns))
+            nearby = lookup(likely, touched, touched.columns, "semi")
             self.matches.upsert(reverted_additions(nearby, REVERT_WITHIN), batch_id)
 
 

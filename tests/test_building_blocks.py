@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import rounded_key
 from linkloom.functions.scramble import Scramble
-from linkloom.operators import ordering
+from linkloom.operators import membership, ordering
 from linkloom.operators.skew import KeyLoad, with_group_totals
 from linkloom.plans.store_ranks import pagerank_taxation
 from linkloom.runtime import workspace
@@ -47,6 +47,14 @@ def test_group_totals_are_the_same_for_hot_groups(skewed, hot_keys):
     assert_same_rows(with_group_totals(rows, "key", total=F.sum("value")), expected)
 
 
+def test_the_key_filter_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(membership, "FILTER_WORDS_LOG2", 8)
+    table, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
+    passed = {row.id for row in membership.probably_matching(table, wanted, ["id"]).collect()}
+    assert passed > set(range(0, 100_000, 100)) and len(passed) < 3000
+    assert membership.rows_matching(table, wanted, ["id"]).count() == 1000
+
+
 def test_rows_are_numbered_across_partitions(spark, hot_keys):
     rows = spark.range(900).select(F.least(F.col("id") % 9, F.lit(2)).alias("key"), "id")
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

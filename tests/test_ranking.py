@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linkloom.operators.links import explode_adjacency, stack_columns, with_shares
+from linkloom.operators.frames import stack_columns
+from linkloom.operators.links import explode_adjacency, with_shares
 from linkloom.operators.propagation import advance, index_links
 from linkloom.operators.ranking import RankRule, ideal_ranking, taxed_ranking
 from linkloom.operators.reports import top_report

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkloom.runtime.workspace import small_table
-from linkloom.sources import keyed_table
+from linkloom.sources import commits, keyed_table
 from linkloom.sources.edge_table import EdgeTable
 from linkloom.sources.tables import SCHEMAS
 from tests.tables import at, link_table
@@ -29,6 +29,28 @@ def test_upserts_survive_being_folded_into_a_whole_copy(spark, table, monkeypatc
     assert [commit.kind for commit in table.commits.newest_first()].count("full") == 1
 
 
+def test_small_updates_do_not_rewrite_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_UPDATES", 2)
+    table.replace(spark.range(20_000).select(F.col("id").alias("key"), F.lit("old").alias("value")))
+    for step in range(7):
+        table.upsert(small_table(spark, [(0, f"step {step}"), (-step - 1, "new")], SCHEMA))
+
+    kinds = [commit.kind for commit in table.commits.newest_first()]
+    assert kinds == ["folded", "update", "folded", "full"]
+    assert table.read().count() == 20_007
+    wanted = small_table(spark, [(-1,), (0,), (0,), (1,), (20_000,)], "key BIGINT")
+    assert sorted(table.read_keys(wanted).collect()) == [(-1, "new"), (0, "step 6"), (1, "old")]
+
+
+def test_versions_of_other_runs_are_never_deleted(spark, table, monkeypatch):
+    rows = small_table(spark, [(1, "value")], SCHEMA)
+    table.replace(rows)
+    monkeypatch.setattr(commits, "_own_folders", set())
+    for _ in range(4):
+        table.replace(rows)
+    assert [commit.number for commit in table.commits.newest_first()] == [4, 3, 0]
+
+
 def test_a_numbered_commit_is_applied_once(spark, table):
     for value in ("first", "again"):
         table.upsert(small_table(spark, [(1, value)], SCHEMA), 4)

@@ -32,10 +32,9 @@ def crash_after_next_commit(job, monkeypatch):
     commit = CommitLog.commit
 
     def commit_then_crash(log, number, *arguments):
-        is_new = not log.has_reached(number)
-        commit(log, number, *arguments)
-        if is_new:
+        if commit(log, number, *arguments):
             raise OSError("made-up crash")
+        return False
 
     with monkeypatch.context() as patch:
         patch.setattr(CommitLog, "commit", commit_then_crash)
