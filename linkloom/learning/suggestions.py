@@ -48,11 +48,11 @@ class Routes:
                 self._two_clicks(active, k, PRIOR),
             ]
         )
-        examples = routes.join(self.known, ["src", "dst"], "anti").join(
-            gained.select("src", "dst", F.lit(True).alias("gained")), ["src", "dst"], "left"
-        )
         grid = {name: F.rint(F.col(name) / GRID_WIDTH) * GRID_WIDTH for name in FEATURES}
-        model = LogisticModel.fit(examples.withColumns(grid), FEATURES, F.col("gained").isNotNull())
+        unknown = routes.withColumns(grid).distinct().join(self.known, ["src", "dst"], "anti")
+        outcomes = gained.select("src", "dst", F.lit(True).alias("gained"))
+        examples = unknown.join(outcomes, ["src", "dst"], "left")
+        model = LogisticModel.fit(examples, FEATURES, F.col("gained").isNotNull())
         return model if any(model.weights.values()) else PRIOR
 
     def suggest(self, model: LogisticModel, k: int) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +19,8 @@ log = logging.getLogger(__name__)
 SWEEPS_PER_LEVEL = 5
 # Only this share of the nodes may move in a sweep, or neighbors would swap places for ever.
 MOVING_SHARE = 0.7
-# A level that gains less modularity than this is the last.
-MIN_GAIN = 0.05
+# A level that contributes less than this share of the modularity is the last.
+MIN_GAIN = 0.15
 
 
 def find_communities(links: DataFrame, pages: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -33,21 +32,21 @@ def find_communities(links: DataFrame, pages: DataFrame, min_gain: float = MIN_G
     """
     edges = materialize(neighbor_links(links).withColumn("weight", F.lit(1).cast("bigint")))
     nodes, total, modularity = _describe(edges)
-    merges = [nodes.select("page_id", F.col("page_id").alias("group"))]
-    for level in count():
-        if total == 0:
-            break
-        groups = _move_nodes(edges, nodes, total, level)
+    alone = nodes.select("page_id", F.col("page_id").alias("group"))
+    merges = []
+    while total:
+        groups = _move_nodes(edges, nodes, total, level=len(merges))
         between = join_ends(edges, groups).groupBy("src_group", "dst_group").agg(F.sum("weight"))
         edges = materialize(between.toDF("src", "dst", "weight"))
         nodes, total, reached = _describe(edges)
         gain = reached - modularity
         if gain > 0:
-            merges[level:], modularity = [groups], reached
-        if gain <= min_gain:
+            merges.append(groups)
+            modularity = reached
+        if gain <= min_gain * abs(reached):
             break
     log.info("found communities with a modularity of %.4f", modularity)
-    return name_groups(compose_merges(merges), pages)
+    return name_groups(compose_merges(merges or [alone]), pages)
 
 
 def _describe(edges: DataFrame) -> tuple[DataFrame, int, float]:

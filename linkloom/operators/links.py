@@ -39,7 +39,9 @@ def explode_adjacency(adjacency: DataFrame) -> DataFrame:
     """One row per written target: ``link_no`` on its line, ``dst``, the line's ``out_degree``."""
     kept = [column for column in adjacency.columns if column != "neighbors"]
     sized = adjacency.withColumn("out_degree", F.size("neighbors").cast("bigint"))
-    edges = sized.select(*kept, "out_degree", F.posexplode("neighbors").alias("_place", "dst"))
+    # A plain explode makes Spark push down a filter for empty lists, which parses each line again.
+    target = F.posexplode_outer("neighbors").alias("_place", "dst")
+    edges = sized.select(*kept, "out_degree", target).where(F.col("dst").isNotNull())
     return edges.select(*kept, (F.col("_place") + 1).alias("link_no"), "dst", "out_degree")
 
 

@@ -95,11 +95,12 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
 
 
 def split_evenly(rows: DataFrame, by: Column, n_parts: int) -> list[DataFrame]:
-    """Cut ``rows`` into up to ``n_parts`` ranges of the non-null number ``by``, lowest first."""
+    """Cut ``rows`` into up to ``n_parts`` rising ranges of the non-null number ``by``."""
     if n_parts < 1:
         raise ValueError(f"the number of parts must be at least 1, not {n_parts}")
     fractions = [part / n_parts for part in range(1, n_parts + 1)]
-    ends = sorted(set((rows.agg(F.percentile_approx(by, fractions)).first()[0] or [])[:-1]))
+    quantiles = rows.agg(F.percentile_approx(by, fractions, accuracy=20 * n_parts)).first()[0]
+    ends = sorted(set(quantiles[:-1])) if quantiles else []
     parts = []
     for low, high in pairwise([None, *ends, None]):
         part = rows if low is None else rows.where(by > low)

@@ -55,7 +55,9 @@ def _surf(links: DataFrame, crowds: DataFrame, beta: float, n_steps: int) -> Dat
     ``first``. A crowd picks numbers and is joined with just those links.
     """
     spark = links.sparkSession
-    numbered = number_rows(links.select("src", "dst"), ["src", "dst"], "link")
+    # Telling copies of a link apart lets the sort spread any number of them over its ranges.
+    copies = links.select("src", "dst", F.monotonically_increasing_id().alias("copy"))
+    numbered = number_rows(copies, copies.columns, "link")
     by_source = numbered.groupBy(F.col("src").alias("page_id"))
     exits = materialize(by_source.agg(F.min("link").alias("first"), F.count("*").alias("degree")))
     targets = numbered.select("link", F.col("dst").alias("page_id"))

@@ -18,9 +18,10 @@ from linkloom.runtime.workspace import checkpoint, measured
 
 HOT_KEY_ROWS_SETTING = "spark.linkloom.hotKeyMinRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
+# The probe is just dense enough to see about this many rows of the smallest hot key.
 PROBES_PER_HOT_KEY = 64
+# Slices fall on partitions at random, so they are made this much smaller than a hot key.
 SLICES_PER_LIMIT = 4
-KEY_BYTES = 8
 
 SLICE = "_slice"
 N_SLICES = "_n_slices"
@@ -31,10 +32,6 @@ def hot_key_min_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 @dataclass(frozen=True)
 class KeyLoad:
     """How the rows of a table fall on its keys.
@@ -50,11 +47,9 @@ class KeyLoad:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> KeyLoad:
-        """Estimate the load from a thin probe of the key columns, unless the table is tiny."""
+        """Estimate the load from a thin probe of the key columns."""
         spark = rows.sparkSession
         min_rows = hot_key_min_rows(spark)
-        if _estimated_bytes(rows) <= min_rows * KEY_BYTES:
-            return cls(keys, partitions_for(spark, min_rows), None)
         rate = min(1.0, PROBES_PER_HOT_KEY / min_rows)
         probe = rows.select(*keys).sample(fraction=rate, seed=1)
         loads, found = measured(

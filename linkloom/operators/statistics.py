@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.ordering import number_rows
+from linkloom.operators.ordering import broadcast_if_small, number_rows
 from linkloom.operators.skew import KeyLoad
-from linkloom.runtime.workspace import checkpoint
+from linkloom.runtime.workspace import checkpoint, small_table
 
 REPORTED_DECIMALS = 9
-# A percentile is off by at most one part in this many of the number of pages.
-PERCENTILE_ACCURACY = 20_000
 
 
 def concentration(ranks: DataFrame) -> DataFrame:
@@ -36,11 +34,15 @@ def concentration(ranks: DataFrame) -> DataFrame:
 
 
 def percentiles(ranks: DataFrame, permilles: Sequence[int]) -> DataFrame:
-    """The rank ``threshold`` at each ``permille``, from a mergeable summary of bounded size."""
-    fractions = [permille / 1000 for permille in permilles]
-    found = ranks.agg(F.percentile_approx("rank", fractions, PERCENTILE_ACCURACY).alias("found"))
-    by_permille = F.map_from_arrays(F.lit(list(permilles)), "found")
-    return found.select(F.explode(by_permille).alias("permille", "threshold"))
+    """For each ``permille``, the lowest rank that so many thousandths of pages do not exceed."""
+    if not all(0 <= permille <= 1000 for permille in permilles):
+        raise ValueError("every permille must be between 0 and 1000")
+    n = ranks.count()
+    places = [(permille, max(1, -(-n * permille // 1000))) for permille in permilles]
+    wanted = small_table(ranks.sparkSession, places, "permille INT, place BIGINT")
+    ascending = number_rows(ranks, ["rank", "page_id"], "place")
+    found = ascending.join(broadcast_if_small(wanted, len(places)), "place")
+    return found.select("permille", F.col("rank").alias("threshold"))
 
 
 def spearman(points: DataFrame, group: str) -> DataFrame:

@@ -70,7 +70,7 @@ def rank_percentiles(
     *,
     permilles: Sequence[int] = (10, 100, 250, 500, 750, 900, 990, 999),
 ) -> DataFrame:
-    """Estimate the rank thresholds that split pages into tiers."""
+    """Find the rank thresholds that split pages into tiers."""
     return statistics.percentiles(open_dump(spark, data_dir).taxed_ranking().run(), permilles)
 
 

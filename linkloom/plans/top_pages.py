@@ -129,16 +129,30 @@ def top_pages_both(spark: SparkSession, data_dir: str, *, output: str | None = N
 
 
 def top_pages_by_iteration(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    iterations: int = ITERATIONS,
+    beta: float = BETA,
+    k: int = TOP_K,
 ) -> DataFrame:
     """Report the ten best pages after every taxed step, to watch the leaders settle."""
     dump = open_dump(spark, data_dir).as_text()
-    return publish_reports_by_iteration(dump, output or new_path(spark, "reports"))
+    output = output or new_path(spark, "reports")
+    return publish_reports_by_iteration(dump, output, iterations=iterations, beta=beta, k=k)
 
 
 def full_ranking_report(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    overwrite: bool = False,
+    iterations: int = ITERATIONS,
+    beta: float = BETA,
 ) -> DataFrame:
     """Publish the whole taxed ranking with titles, in order."""
     dump = open_dump(spark, data_dir)
-    return publish_full_ranking(dump, output or new_path(spark, "report"), overwrite=overwrite)
+    output = output or new_path(spark, "report")
+    return publish_full_ranking(dump, output, iterations=iterations, beta=beta, overwrite=overwrite)

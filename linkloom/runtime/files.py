@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -52,10 +52,11 @@ def remove_own(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def write_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that does not exist yet."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:

@@ -65,7 +65,7 @@ class CommitLog:
         path = f"{self.root}/{number:010d}-{kind}-{uuid.uuid4().hex}"
         _own_folders.add(path)
         write(path)
-        files.touch(self.spark, f"{path}/{MARKER}")
+        files.write_file(self.spark, f"{path}/{MARKER}")
         return True
 
     def expire(self, keep: Iterable[Commit]) -> None:

@@ -51,11 +51,9 @@ class LinkFileIntake(StreamJob):
 def _edges(lines: DataFrame) -> DataFrame:
     """One row per written link; ``repeats`` marks all but one of a line's links to a page."""
     adjacency = parse_adjacency(lines).select("src", F.sort_array("neighbors").alias("dst"))
-    shifted = F.array_prepend("dst", F.lit(None).cast("bigint"))
-    links = adjacency.withColumn("previous", F.slice(shifted, 1, F.size("dst"))).select(
-        "src",
-        F.size("dst").cast("bigint").alias("out_degree"),
-        F.inline(F.arrays_zip("dst", "previous")),
-    )
+    size = F.size("dst")
+    previous = F.slice(F.array_prepend("dst", F.lit(None).cast("bigint")), 1, size)
+    lists = adjacency.withColumns({"previous": previous, "out_degree": size.cast("bigint")})
+    links = lists.select("src", "out_degree", F.inline(F.arrays_zip("dst", "previous")))
     repeats = F.col("previous").eqNullSafe(F.col("dst"))
     return links.select("src", "dst", "out_degree", repeats.alias("repeats"))

@@ -1,5 +1,6 @@
 """Results that are allowed an error stay within it."""
 
+import json
 import logging
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -18,11 +19,11 @@ from tests.comparison import assert_same_rows, query
 from tests.tables import link_table, page_table, write_tables
 
 
-def test_steady_ranks_are_within_a_thousandth(spark, sample, caplog):
-    with caplog.at_level(logging.INFO, "linkloom"):
-        ranks = store_ranks.ranks_steady_state(spark, sample)
+def test_steady_ranks_are_within_a_thousandth(spark, sample, tmp_path):
+    ranks = store_ranks.ranks_steady_state(spark, sample, metrics=f"{tmp_path}/run.json")
     assert_same_rows(ranks, Graph.of_store(sample).steady().items(), rel_tol=1e-3)
-    assert "steps; last change" in caplog.text
+    reported = json.loads((tmp_path / "run.json").read_text())
+    assert reported["steps"] > 25 and 0 < reported["last_change"] < reported["error_bound"] <= 1e-3
 
 
 def test_the_error_bound_holds_at_the_end_of_a_chain_and_a_warm_start_is_shorter(spark):

@@ -1,6 +1,6 @@
 """Learned models: their quality on held-out data, and that held-out data does not leak in."""
 
-import logging
+import json
 import math
 from collections import defaultdict
 from datetime import timedelta
@@ -20,22 +20,31 @@ from tests.odd_tables import odd_tables
 from tests.tables import at, link_table, page_table, write_tables
 
 
+@pytest.fixture
+def metrics(tmp_path):
+    return tmp_path / "metrics.json"
+
+
+def assert_reported(metrics, **expected):
+    assert json.loads(metrics.read_text()) == pytest.approx(expected)
+
+
 def pair_accuracy(higher, lower):
     return np.mean(np.sign(np.subtract.outer(higher, lower))) / 2 + 0.5
 
 
 def test_spam_pages_score_higher_and_a_saved_model_needs_no_training(
-    spark, larger_sample, tmp_path, monkeypatch, caplog
+    spark, larger_sample, tmp_path, metrics, monkeypatch
 ):
-    with caplog.at_level(logging.INFO, "linkloom"):
-        rows = models.spam_classifier(spark, larger_sample, model=str(tmp_path)).collect()
+    scored = models.spam_classifier(spark, larger_sample, model=str(tmp_path), metrics=str(metrics))
+    rows = scored.collect()
     assert all(0 <= row.spam_score <= 1 for row in rows)
     spam, good = (
         [row.spam_score for row in rows if row.held_out and row.label == label]
         for label in ("spam", "good")
     )
     assert pair_accuracy(spam, good) >= 0.85
-    assert caplog.records[-1].args[0] == pytest.approx(pair_accuracy(spam, good))
+    assert_reported(metrics, held_out_area_under_roc=pair_accuracy(spam, good))
 
     monkeypatch.delattr(LogisticModel, "fit")
     assert_same_rows(models.spam_classifier(spark, larger_sample, model=str(tmp_path)), rows)
@@ -57,12 +66,14 @@ def test_pages_are_scored_without_links_or_verdicts(spark, tmp_path):
     assert models.spam_classifier(spark, folder).collect() == [(5, None, True, 0.5)]
 
 
-def test_topics_of_held_out_pages(spark, larger_sample):
+def test_topics_of_held_out_pages(spark, larger_sample, metrics):
     tags = set(query(larger_sample, f"WITH {TAGS} FROM tags WHERE page_id % 5 = 0"))
-    rows = models.topic_inference(spark, larger_sample).collect()
+    rows = models.topic_inference(spark, larger_sample, metrics=str(metrics)).collect()
     assert all(row.topic_id is None or 0 < row.confidence <= 1 for row in rows)
     right = sum((row.page_id, row.topic_id) in tags for row in rows)
-    assert right >= 0.75 * len({page for page, _ in tags})
+    n_tagged = len({page for page, _ in tags})
+    assert right >= 0.75 * n_tagged
+    assert_reported(metrics, held_out_pages=n_tagged, held_out_accuracy=right / n_tagged)
 
 
 def test_held_out_tags_do_not_move_topics(spark, odd, tmp_path, hot_keys):
@@ -84,13 +95,14 @@ def additions(folder):
     )
 
 
-def test_suggestions_foresee_new_links(spark, larger_sample):
+def test_suggestions_foresee_new_links(spark, larger_sample, metrics):
     added = additions(larger_sample)
     cutoff = max(time for _, _, time in added) - timedelta(days=7)
     known = {*Graph.of_store(larger_sample).links, *[row[:2] for row in added if row[2] < cutoff]}
     new = {row[:2] for row in added} - known
     by_source = defaultdict(list)
-    for row in sorted(models.link_suggestions(spark, larger_sample).collect()):
+    suggestions = models.link_suggestions(spark, larger_sample, metrics=str(metrics))
+    for row in sorted(suggestions.collect()):
         by_source[row.src_id].append(row)
     for rows in by_source.values():
         assert [row.position for row in rows] == list(range(1, min(len(rows), 10) + 1))
@@ -98,6 +110,7 @@ def test_suggestions_foresee_new_links(spark, larger_sample):
     suggested = {(row.src_id, row.dst_id) for rows in by_source.values() for row in rows}
     assert suggested.isdisjoint(known) and all(src != dst for src, dst in suggested)
     assert len(suggested & new) >= 0.2 * len(new)
+    assert_reported(metrics, new_pairs=len(new), share_suggested=len(suggested & new) / len(new))
 
 
 def test_the_last_week_does_not_move_suggestions(spark, odd, tmp_path):
