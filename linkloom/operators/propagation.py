@@ -11,14 +11,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.frames import union_all
 from linkloom.operators.skew import KeyLoad
 from linkloom.runtime.session import scoped_settings
-from linkloom.runtime.workspace import checkpoint
+from linkloom.runtime.workspace import checkpoint, materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -80,15 +79,20 @@ def pinned(table: DataFrame, keys: Sequence[str], partitions: int) -> Iterator[D
     """Cache ``table`` so that, inside a ``with`` block, no join on ``keys`` moves or sorts it."""
     settings = {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     with scoped_settings(table.sparkSession, settings):
-        # A cached partition that is lost with its executor is read again from one file.
-        stored = checkpoint(table.repartition(partitions, *keys).sortWithinPartitions(*keys))
-        cached = stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if _reads_checkpoint(table):
+            table = materialize(table)
+        cached = table.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
         try:
             yield cached
         finally:
             cached.unpersist()
 
 
+def _reads_checkpoint(table: DataFrame) -> bool:
+    """Spark would serve such a table from the cache only for its first use in each plan."""
+    return "LogicalRDD" in table._jdf.logicalPlan().toString()
+
+
 def with_stays(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Add a link from each of ``pages`` to itself, marked in the boolean column ``stay``.
 

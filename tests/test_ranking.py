@@ -1,6 +1,7 @@
 """The fixed-step ranking: worked examples, properties and the shape of its plan."""
 
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
@@ -13,8 +14,10 @@ from linkloom.operators.links import explode_adjacency, with_shares
 from linkloom.operators.propagation import advance, index_links
 from linkloom.operators.ranking import RankRule, ideal_ranking, taxed_ranking
 from linkloom.operators.reports import top_report
+from linkloom.runtime.session import scoped_settings
 from linkloom.runtime.workspace import checkpoint, small_table
 from linkloom.sources.dump import open_dump
+from linkloom.sources.store import Store
 from tests.brute_force import exact_ranks
 from tests.comparison import assert_same_rows
 from tests.tables import link_table, page_table, write_text_dump
@@ -151,16 +154,34 @@ def test_a_run_survives_losing_every_cached_block_and_shuffle_file(spark):
     assert_same_rows(last, ranking.run(3).collect())
 
 
-def test_a_step_is_one_shuffle_and_moves_no_links(spark):
-    links = with_shares(link_table(spark, [(1, 2), (2, 1)]))
-    ranking = taxed_ranking(links, page_table(spark, [1, 2]), 2)
-    with index_links(links) as index:
+def plan_of_three_steps(ranking):
+    with index_links(ranking.links) as index:
         step = ranking.step(index)
         ranks = advance(checkpoint(step(ranking.start)), step, 3)
-        plan = ranks._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 3
-    assert plan.count("partial_sum") == 3
-    assert "Broadcast" not in plan and "Python" not in plan
+        pending, nodes = [ranks._jdf.queryExecution().executedPlan()], Counter()
+    while pending:
+        children = pending[-1].children()
+        nodes[pending.pop().getClass().getSimpleName()] += 1
+        pending += [children.apply(place) for place in range(children.size())]
+    return nodes
+
+
+@pytest.mark.parametrize("origin", ["dump", "store", "checkpoint"])
+def test_a_step_is_one_shuffle_and_reads_the_links_from_the_cache(spark, odd, origin):
+    ranking = (open_dump if origin == "dump" else Store)(spark, odd).taxed_ranking()
+    if origin == "checkpoint":
+        with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            ranking = replace(ranking, links=checkpoint(ranking.links))
+    nodes = plan_of_three_steps(ranking)
+    assert nodes["InMemoryTableScanExec"] == nodes["ShuffleExchangeExec"] == nodes["SortExec"] == 3
+    assert nodes["HashAggregateExec"] == 6
+    assert not any("Broadcast" in name or "Python" in name for name in nodes)
+
+
+def test_links_with_a_hot_source_are_read_from_the_cache_too(spark, odd, hot_keys):
+    nodes = plan_of_three_steps(Store(spark, odd).taxed_ranking())
+    assert nodes["InMemoryTableScanExec"] == nodes["SortExec"] == 3
+    assert nodes["ShuffleExchangeExec"] == 6
 
 
 def test_a_hot_source_is_spread_over_partitions(spark):
