@@ -51,19 +51,21 @@ def strong_components(links: DataFrame, pages: DataFrame) -> DataFrame:
     once. Later passes run until the labels settle, and then also cut every link that cannot lie
     on a cycle: those between pages with different labels, and those on short dead branches.
     """
+    down, up = F.col("down"), F.col("up")
+    group = F.when(down == up, down).otherwise(F.col("page_id"))
+    alike = (F.col("src_down") == F.col("dst_down")) & (F.col("src_up") == F.col("dst_up"))
     merges = []
     for seed in count():
         if seed == 0:
             scramble = Scramble(seed, lowest=_best_connected(links))
             labels = lowest_reaching(links, ["down", "up"], scramble, STEPS_PER_PASS)
-            alike = F.lit(True)
+            keep = F.lit(True)
         else:
-            labels = lowest_reaching(links, ["down", "up"], Scramble(seed))
-            alike = (F.col("src_down") == F.col("dst_down")) & (F.col("src_up") == F.col("dst_up"))
-        group = F.when(F.col("down") == F.col("up"), F.col("down")).otherwise(F.col("page_id"))
+            labels = lowest_reaching(links, ["down", "up"], Scramble(seed), find_branches=True)
+            keep = alike & ~F.col("src_on_branch") & ~F.col("dst_on_branch")
         grouped = labels.withColumn("group", group)
         merges.append(grouped.select("page_id", "group"))
-        links, n_links = _merge(links, grouped, alike & F.col("src_fed") & F.col("dst_fed"))
+        links, n_links = _merge(links, grouped, keep)
         if n_links == 0:
             return name_groups(compose_merges(merges), pages)
 
@@ -116,14 +118,21 @@ def trap_members(links: DataFrame) -> DataFrame:
 
 
 def lowest_reaching(
-    links: DataFrame, directions: Sequence[str], scramble: Scramble, n_steps: int | None = None
+    links: DataFrame,
+    directions: Sequence[str],
+    scramble: Scramble,
+    n_steps: int | None = None,
+    *,
+    find_branches: bool = False,
 ) -> DataFrame:
     """For each linked page, the page with the lowest label that gets to it, itself included.
 
     There is a column per direction: ``down`` the links, ``up`` against them, or ``either`` way.
     The search goes ``n_steps`` far, or without that to the end. It then takes a shortcut between
     passes, adopting the label of the page found so far, which halves long chains each time.
-    ``fed`` is false for a page that is on no cycle because all ways to it, or from it, are short.
+
+    A page normally speaks only when its label has moved. With ``find_branches`` it speaks for as
+    long as it is spoken to. One that falls silent is then on no cycle, and marked ``on_branch``.
     """
     pairs = links.select("src", "dst").where(F.col("src") != F.col("dst"))
     layered = union_all(
@@ -131,13 +140,16 @@ def lowest_reaching(
         for layer, name in enumerate(directions)
     )
     layers = F.explode(F.lit(list(range(len(directions))))).alias("layer")
-    nodes = checkpoint(linked_pages(links)).select(layers, "page_id")
-    state = nodes.withColumns({"label": scramble.label(F.col("page_id")), "fed": F.lit(True)})
+    nodes = materialize(linked_pages(links)).select(layers, "page_id")
+    state = nodes.withColumns({"label": scramble.label(F.col("page_id")), "speaks": F.lit(True)})
+    moved = F.min("label") < own("label")
+    speaks = F.bool_or(~F.col("stay")) if find_branches else moved
     with index_links(with_stays(layered, nodes), ["layer"]) as index:
         step = index.step(
             F.min("label").alias("label"),
-            F.bool_or(F.col("fed") & ~F.col("stay")).alias("fed"),
-            (F.min("label") < own("label")).alias("moved"),
+            moved.alias("moved"),
+            speaks.alias("speaks"),
+            where=F.col("stay") | F.col("speaks"),
         )
         while True:
             ahead = advance(state, step, n_steps or STEPS_PER_PASS)
@@ -145,17 +157,24 @@ def lowest_reaching(
             if n_steps or not found["n_moved"]:
                 break
             state = materialize(_shortcut(state, scramble))
-        lowest = [
+        columns = [
             scramble.page(F.min(F.when(F.col("layer") == layer, F.col("label")))).alias(name)
             for layer, name in enumerate(directions)
         ]
-        return checkpoint(state.groupBy("page_id").agg(*lowest, F.bool_and("fed").alias("fed")))
+        if find_branches:
+            columns.append((~F.bool_and("speaks")).alias("on_branch"))
+        return checkpoint(state.groupBy("page_id").agg(*columns))
 
 
 def _shortcut(state: DataFrame, scramble: Scramble) -> DataFrame:
-    pointing = state.select("layer", "page_id", "fed", scramble.page(F.col("label")).alias("found"))
-    labels = state.select("layer", F.col("page_id").alias("found"), "label")
-    return lookup(pointing, labels, ["layer", "found"]).drop("found")
+    pointing = state.withColumn("found", scramble.page(F.col("label")))
+    labels = state.select("layer", "page_id", "label").toDF("layer", "found", "lower")
+    return lookup(pointing, labels, ["layer", "found"]).select(
+        "layer",
+        "page_id",
+        F.col("lower").alias("label"),
+        (F.col("speaks") | (F.col("lower") < F.col("label"))).alias("speaks"),
+    )
 
 
 def _best_connected(links: DataFrame) -> int | None:

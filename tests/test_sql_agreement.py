@@ -1,8 +1,12 @@
 """Every job whose result can be stated in SQL returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from linkloom.jobs import all_jobs
+from linkloom.operators.skew import HOT_KEY_ROWS_SETTING
 from linkloom.plans import (
     dump_ranks_sql,
     explain_sql,
@@ -16,6 +20,7 @@ from linkloom.plans import (
     top_pages_sql,
     updates_sql,
 )
+from linkloom.runtime.workspace import materialize
 from linkloom.streaming import replay_sql
 from tests.comparison import assert_matches_sql
 
@@ -39,24 +44,38 @@ STATEMENTS = {
     for name in JOBS
     if hasattr(module, name.upper())
 }
+ON_SAMPLE = ["top_pages_both", "ranks_from_edge_table", "cocited_pages"]
+JOBS_AT_ONCE = 5
+
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The result of every selected case. Tiny jobs mostly wait, so several run at once."""
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_rows_and_hot_keys(spark, odd, hot_keys, name):
-    assert_matches_sql(JOBS[name](spark, odd), STATEMENTS[name], odd)
+    def run(name, tables, folder):
+        session = spark.newSession()
+        if tables == "odd":
+            session.conf.set(HOT_KEY_ROWS_SETTING, "20")
+        return materialize(JOBS[name](session, folder))
 
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", ["top_pages_both", "ranks_from_edge_table", "cocited_pages"])
-def test_sample_tables(spark, larger_sample, name):
-    assert_matches_sql(JOBS[name](spark, larger_sample), STATEMENTS[name], larger_sample)
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [*product(STATEMENTS, ["odd", "empty"]), *product(ON_SAMPLE, ["larger_sample"])],
+)
+def test_job_matches_its_statement(request, results, name, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(results[name, tables].result(), STATEMENTS[name], folder)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty)
-    elif name == "distance_profile":
-        assert sorted(result.collect()) == [(hops, 0) for hops in range(1, 11)]
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
+def test_other_jobs_find_nothing_in_empty_tables(results, name, tables):
+    expected = [(hops, 0) for hops in range(1, 11)] if name == "distance_profile" else []
+    assert sorted(results[name, tables].result().collect()) == expected
