@@ -157,7 +157,8 @@ class TextDump(Dump):
 class TableDump(Dump):
     """A dump archived as the Parquet tables ``link_lines`` and ``title_lines``.
 
-    Its text files are restored to the shared folder when a job asks for them.
+    Its text files are restored to the shared folder when a job asks for them. Only the titles
+    are sorted for that, because no rank depends on the order of the link lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -170,7 +171,7 @@ class TableDump(Dump):
 
     @cached_property
     def titles_path(self) -> str:
-        return self._restore("title_lines", "title")
+        return self._restore("title_lines", "title", "line_pos")
 
     @property
     def link_lines(self) -> DataFrame:
@@ -189,9 +190,9 @@ class TableDump(Dump):
     def n_titles(self) -> int:
         return read_table(self.spark, self.folder, "title_lines").count()
 
-    def _restore(self, table: str, column: str) -> str:
+    def _restore(self, table: str, column: str, *order: str) -> str:
         path = new_path(self.spark, table)
-        write_lines(read_table(self.spark, self.folder, table), F.col(column), path, ["line_pos"])
+        write_lines(read_table(self.spark, self.folder, table), F.col(column), path, order)
         return path
 
 

@@ -40,6 +40,12 @@ class KeyedTable:
         whole, updates = self._live_commits()
         return self._newest(rows_matching(self._versions(whole + updates), wanted, self.keys))
 
+    def plus(self, increments: DataFrame) -> DataFrame:
+        """``increments``, one row per key, with the stored numbers of those keys added to them."""
+        increments = materialize(increments)
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
+        return union_all([self.read_keys(increments), increments]).groupBy(*self.keys).agg(*sums)
+
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table. A commit ``number`` that was reached before is skipped."""
         self._commit(rows, number, "full")

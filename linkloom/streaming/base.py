@@ -6,10 +6,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from linkloom.runtime.session import scoped_settings
-from linkloom.runtime.workspace import checkpoint, scratch_scope
+from linkloom.runtime.workspace import scratch_scope
 from linkloom.sources.keyed_table import KeyedTable
 from linkloom.sources.tables import SCHEMAS
 
@@ -83,16 +84,27 @@ def for_each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -
     return rows.writeStream.foreachBatch(process_and_clear)
 
 
-def upserting(
-    updates: DataFrame, table: KeyedTable, finish: Callable[[DataFrame], DataFrame] | None = None
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them
+    before the shuffle. It notes the time of each batch, which a retried batch keeps.
+    """
+    sightings = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
+    is_first = (F.min("_batch") == F.max("_batch")).alias("_is_first")
+    return sightings.agg(is_first).where("_is_first").drop("_is_first")
+
+
+def committing(
+    updates: DataFrame, table: KeyedTable, commit: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that upserts the changed rows of a streaming aggregation, once per batch."""
+    """A writer that has ``commit`` bring each batch of an aggregation into ``table``, once."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if table.commits.has_reached(batch_id):
             # Spark saves a batch's state only when all its rows have been read.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(finish(checkpoint(batch)) if finish else batch, batch_id)
+            commit(batch, batch_id)
 
     return for_each_batch(updates, write_batch).outputMode("update")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linkloom.operators.links import malformed_lines, parse_adjacency
 from linkloom.sources.keyed_table import KeyedTable
-from linkloom.streaming.base import StreamJob, upserting
+from linkloom.streaming.base import StreamJob, committing
 
 EDGE_SCHEMA = "src BIGINT, dst BIGINT, out_degree BIGINT, repeats BOOLEAN"
 _TOTALS_SCHEMA = "page_id BIGINT, n_links BIGINT, n_lines BIGINT, link_weight DOUBLE"
@@ -42,7 +42,7 @@ class LinkFileIntake(StreamJob):
             F.count_if(~F.col("repeats")).alias("n_lines"),
             F.sum(1 / F.col("out_degree")).alias("link_weight"),
         )
-        yield "totals", upserting(totals, self.totals)
+        yield "totals", committing(totals, self.totals, self.totals.upsert)
 
     def result(self) -> DataFrame:
         return self.totals.read()

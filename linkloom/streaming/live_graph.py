@@ -85,12 +85,12 @@ class InlinkCounts(LiveGraphJob):
         def net(counts_here: Column) -> Column:
             return F.sum(F.when(counts_here, flip).otherwise(0))
 
-        gained, lost = net(~F.col("at_start")), -net(F.col("at_start"))
-        per_page = decided.groupBy("dst_id").agg(gained, lost)
-        effects = materialize(per_page.toDF("page_id", "gained", "lost"))
-        stored = self.counts.read_keys(effects)
-        summed = [F.sum(name).alias(name) for name in ("linkers_before", "gained", "lost")]
-        updated = union_all([stored, effects]).groupBy("page_id").agg(*summed).fillna(0)
+        effects = decided.groupBy(F.col("dst_id").alias("page_id")).agg(
+            F.lit(0).cast("bigint").alias("linkers_before"),
+            net(~F.col("at_start")).alias("gained"),
+            (-net(F.col("at_start"))).alias("lost"),
+        )
+        updated = self.counts.plus(effects)
         # The counts go first: until the edges are committed too, a retry finds the same effects.
         self.counts.upsert(updated.withColumn("changed", F.lit(True)), batch_id + 1)
         edges.apply(decided)

@@ -16,7 +16,7 @@ from linkloom.runtime import files
 from linkloom.runtime.workspace import materialize
 from linkloom.sources.keyed_table import KeyedTable
 from linkloom.sources.store import Store
-from linkloom.streaming.base import StreamJob, for_each_batch, upserting
+from linkloom.streaming.base import StreamJob, committing, first_sightings, for_each_batch
 
 LATE_AFTER = 10 * MINUTE
 BURST_WINDOW = "1 hour"
@@ -46,29 +46,32 @@ class HourlyChanges(StreamJob):
         yield "quarantine", set_aside.option("path", f"{self.folder}/quarantine")
 
         # Each change states two facts, that it happened and that its source was edited in that
-        # hour. Dropping repeated facts turns both into plain counts.
+        # hour. Taking each fact only once turns both into plain counts.
         facts = usable(changes).select(
-            floor_time("changed_at", HOUR).alias("hour_start"),
-            F.posexplode(F.array("change_id", "src_id")).alias("fact", "id"),
-            is_add().alias("is_add"),
-            (time_between("changed_at", "received_at") > LATE_AFTER).alias("is_late"),
+            "*", F.posexplode(F.array("change_id", "src_id")).alias("fact", "id")
         )
         happened = F.col("fact") == 0
-        hours = (
-            facts.dropDuplicates(["hour_start", "fact", "id"])
-            .groupBy("hour_start")
-            .agg(
-                F.count_if(happened & F.col("is_add")).alias("n_adds"),
-                F.count_if(happened & ~F.col("is_add")).alias("n_removes"),
-                F.count_if(~happened).alias("n_sources"),
-                F.count_if(happened & F.col("is_late")).alias("n_late"),
-            )
+        facts = facts.select(
+            floor_time("changed_at", HOUR).alias("hour_start"),
+            F.when(happened, F.col("change_kind")).otherwise("source").alias("kind"),
+            "id",
+            (happened & (time_between("changed_at", "received_at") > LATE_AFTER)).alias("is_late"),
         )
-        yield "hours", upserting(hours, self.hours)
+        yield "hours", committing(first_sightings(facts), self.hours, self._count)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
+    def _count(self, facts: DataFrame, batch_id: int) -> None:
+        kind = F.col("kind")
+        counts = facts.groupBy("hour_start").agg(
+            F.count_if(kind == "add").alias("n_adds"),
+            F.count_if(kind == "remove").alias("n_removes"),
+            F.count_if(kind == "source").alias("n_sources"),
+            F.count_if("is_late").alias("n_late"),
+        )
+        self.hours.upsert(self.hours.plus(counts), batch_id)
+
 
 class LinkBursts(StreamJob):
     """Alerts on a page that gains links from more pages in one hour than the store has for it."""
@@ -79,11 +82,11 @@ class LinkBursts(StreamJob):
         self.known = KeyedTable(
             spark, f"{folder}/known", "page_id BIGINT, known_linkers BIGINT", ["page_id"]
         )
+        window = ["page_id", "window_start"]
+        schema = "page_id BIGINT, window_start TIMESTAMP, n_sources BIGINT"
+        self.windows = KeyedTable(spark, f"{folder}/windows", schema, window)
         self.alerts = KeyedTable(
-            spark,
-            f"{folder}/alerts",
-            "page_id BIGINT, window_start TIMESTAMP, n_sources BIGINT, known_linkers BIGINT",
-            ["page_id", "window_start"],
+            spark, f"{folder}/alerts", f"{schema}, known_linkers BIGINT", window
         )
 
     def writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
@@ -96,20 +99,19 @@ class LinkBursts(StreamJob):
             F.window("changed_at", BURST_WINDOW, BURST_SLIDE)["start"].alias("window_start"),
             "src_id",
         )
-        busy = (
-            windowed.dropDuplicates()
-            .groupBy("page_id", "window_start")
-            .agg(F.count("*").alias("n_sources"))
-            .where(F.col("n_sources") >= BURST_MIN_SOURCES)
-        )
-        yield "alerts", upserting(busy, self.alerts, self._unusual)
+        yield "alerts", committing(first_sightings(windowed), self.windows, self._count)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _unusual(self, busy: DataFrame) -> DataFrame:
+    def _count(self, sources: DataFrame, batch_id: int) -> None:
+        gained = sources.groupBy(*self.windows.keys).agg(F.count("*").alias("n_sources"))
+        windows = materialize(self.windows.plus(gained))
+        busy = windows.where(F.col("n_sources") >= BURST_MIN_SOURCES)
         compared = busy.join(self.known.read_keys(busy), "page_id", "left").fillna(0)
-        return compared.where(F.col("n_sources") > F.col("known_linkers"))
+        # The alerts go first: until the windows are committed too, a retry finds the same counts.
+        self.alerts.upsert(compared.where(F.col("n_sources") > F.col("known_linkers")), batch_id)
+        self.windows.upsert(windows, batch_id)
 
 
 class RevertedLinks(StreamJob):

@@ -12,6 +12,7 @@ from linkloom.runtime.session import scoped_settings
 from linkloom.sources.commits import CommitLog
 from linkloom.sources.store import Store
 from linkloom.streaming import replay_sql
+from linkloom.streaming.base import first_sightings
 from linkloom.streaming.link_files import LinkFileIntake
 from linkloom.streaming.live_graph import InlinkCounts, LiveTopPages
 from linkloom.streaming.monitors import HourlyChanges, LinkBursts, RevertedLinks
@@ -95,6 +96,20 @@ def test_a_late_removal_corrects_a_match_across_midnight(spark, inbox):
         assert job.result().select("add_id", "remove_id").collect() == [(1, remove_id)]
 
 
+def test_copies_of_a_row_are_merged_before_the_shuffle(spark, inbox):
+    for name in ("first", "second"):
+        (inbox / name).write_text("hot\n" * 5000 + f"{name}\n")
+    lines = spark.readStream.option("maxFilesPerTrigger", 1).text(str(inbox))
+    seen = []
+    writer = first_sightings(lines).writeStream.outputMode("update").trigger(availableNow=True)
+    query = writer.foreachBatch(lambda batch, _: seen.extend(batch.collect())).start(
+        checkpointLocation=f"{inbox.parent}/job"
+    )
+    query.awaitTermination()
+    assert sorted(seen) == [("first",), ("hot",), ("second",)]
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [2, 2]
+
+
 def test_a_flipping_pair_is_matched_across_ranges(spark, odd):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
     with scoped_settings(spark, settings):
