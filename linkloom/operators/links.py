@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import link_lines
-from linkloom.operators.skew import KeyLoad, lookup, with_group_totals
+from linkloom.operators.skew import lookup, with_group_totals
 from linkloom.runtime.workspace import materialize
 
 
@@ -109,7 +109,7 @@ def join_ends(links: DataFrame, pages: DataFrame, how: str = "inner") -> DataFra
     """Join both ends of each link with ``pages``; column ``x`` becomes ``src_x`` and ``dst_x``."""
     joined = links
     for end in ("dst", "src"):
-        joined = KeyLoad.of(links, end).join(joined, as_end(pages, end), how)
+        joined = lookup(joined, as_end(pages, end), end, how, probe=links)
     return joined
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.frames import union_all
 from linkloom.operators.skew import KeyLoad
 from linkloom.runtime.session import scoped_settings
-from linkloom.runtime.workspace import checkpoint, materialize
+from linkloom.runtime.workspace import checkpoint, materialize, measured
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -117,3 +117,12 @@ def advance(state: DataFrame, step: Step, n_steps: int) -> DataFrame:
             state = checkpoint(state)
         state = step(state)
     return state
+
+
+def settle(state: DataFrame, step: Step, is_active: Column) -> DataFrame:
+    """Take steps until no page ``is_active`` any more, and store the state that they end in."""
+    while True:
+        ahead = advance(state, step, STEPS_PER_CHECKPOINT)
+        state, found = measured(checkpoint, ahead, n_active=F.count_if(is_active))
+        if not found["n_active"]:
+            return state

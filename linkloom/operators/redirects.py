@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.frames import union_all
 from linkloom.operators.links import as_end, simple_links
-from linkloom.operators.skew import KeyLoad, lookup
+from linkloom.operators.skew import lookup
 from linkloom.runtime.workspace import materialize, measured
 
 
@@ -60,7 +60,7 @@ def article_links(links: DataFrame, catalog: DataFrame) -> DataFrame:
     forwarded = follow_redirects(catalog).select("page_id", "final_id").dropna()
     destinations = as_end(union_all([itself, forwarded]), "dst")
     pairs = links.select("src", "dst")
-    arriving = KeyLoad.of(pairs, "dst").join(pairs, destinations)
+    arriving = lookup(pairs, destinations, "dst")
     resolved = arriving.select("src", F.col("dst_final_id").alias("dst"))
     sources = as_end(articles(catalog), "src")
-    return simple_links(KeyLoad.of(pairs, "src").join(resolved, sources, "semi"))
+    return simple_links(lookup(resolved, sources, "src", "semi", probe=pairs))

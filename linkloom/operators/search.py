@@ -9,7 +9,7 @@ from linkloom.functions.numeric import best_first, or_zero
 from linkloom.functions.text import anchor_phrase, title_words
 from linkloom.operators.links import as_end
 from linkloom.operators.ordering import top_per_group
-from linkloom.operators.skew import KeyLoad
+from linkloom.operators.skew import lookup
 from linkloom.runtime.workspace import materialize
 
 
@@ -30,8 +30,7 @@ def best_anchor_phrases(links: DataFrame, ranks: DataFrame, k: int) -> DataFrame
         "src", F.col("dst").alias("page_id"), anchor_phrase(F.col("anchor_text")).alias("phrase")
     ).where(F.col("phrase") != "")
     phrases = (
-        KeyLoad.of(links, "src")
-        .join(worded, per_link, "left")
+        lookup(worded, per_link, "src", "left", probe=links)
         .groupBy("page_id", "phrase")
         .agg(F.count("*").alias("n_links"), or_zero(F.sum("weight")).alias("weight"))
     )

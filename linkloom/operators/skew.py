@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkloom.runtime.session import partitions_for
+from linkloom.runtime.session import fits_broadcast, partitions_for
 from linkloom.runtime.workspace import checkpoint, measured
 
 HOT_KEY_ROWS_SETTING = "spark.linkloom.hotKeyMinRows"
@@ -120,14 +120,23 @@ class KeyLoad:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``table`` that has few rows per key.
 
-    ``rows`` is read twice, so it should be a scan or a stored result.
+    If Spark can broadcast the table, no row moves and hot keys do no harm. Otherwise they are
+    found in an extra pass. So ``rows`` should be a scan or a stored result, or else come with
+    a ``probe`` that has the same keys and is cheap to read.
     """
-    keys = [on] if isinstance(on, str) else on
-    return KeyLoad.of(rows, *keys).join(rows, table, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return rows.join(table, keys, how)
+    return KeyLoad.of(rows if probe is None else probe, *keys).join(rows, table, how)
 
 
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.ordering import broadcast_if_small, number_rows
-from linkloom.operators.skew import KeyLoad
+from linkloom.operators.skew import lookup
 from linkloom.runtime.workspace import checkpoint, small_table
 
 REPORTED_DECIMALS = 9
@@ -56,7 +56,7 @@ def spearman(points: DataFrame, group: str) -> DataFrame:
     for axis in ("x", "y"):
         numbered = number_rows(stored.select(group, axis, "page_id"), [group, axis, "page_id"], "n")
         places = numbered.groupBy(group, axis).agg(_middle("n").alias(f"{axis}_place"))
-        placed = KeyLoad.of(stored, group, axis).join(placed, places)
+        placed = lookup(placed, places, [group, axis], probe=stored)
     spread = F.stddev_pop("x_place") * F.stddev_pop("y_place")
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     correlation = F.when(varies, F.try_divide(F.covar_pop("x_place", "y_place"), spread))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.links import as_end, join_ends
-from linkloom.operators.skew import KeyLoad
+from linkloom.operators.skew import lookup
 from linkloom.runtime.workspace import materialize
 
 
@@ -60,7 +60,7 @@ def count_triangles(edges: DataFrame, sizes: DataFrame) -> DataFrame:
 
     along = as_end(lists, "src").where(F.size("src_ahead") > 1)
     along = along.select("*", F.explode("src_ahead").alias("dst"))
-    met = KeyLoad.of(along, "dst").join(along, as_end(lists, "dst"))
+    met = lookup(along, as_end(lists, "dst"), "dst")
     third = F.explode(F.array_intersect("src_ahead", "dst_ahead")).alias("third")
     corners = met.select("src", "dst", third).select(
         F.explode(F.array("src", "dst", "third")).alias("page_id")

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import or_zero
+from linkloom.operators.chains import SHORT_CHAIN, lowest_levels, pour
 from linkloom.operators.frames import union_all
-from linkloom.operators.links import as_end, links_among, reverse, with_shares
+from linkloom.operators.links import (
+    as_end,
+    join_ends,
+    links_among,
+    reverse,
+    simple_links,
+    with_shares,
+)
 from linkloom.operators.propagation import (
     STEPS_PER_CHECKPOINT,
     LinkIndex,
@@ -18,13 +28,18 @@ from linkloom.operators.propagation import (
     own,
     with_stays,
 )
-from linkloom.operators.ranking import Ranking, RankRule, taxed_ranking
-from linkloom.operators.skew import KeyLoad, lookup
+from linkloom.operators.ranking import taxed_ranking
+from linkloom.operators.redirects import follow_redirects
+from linkloom.operators.skew import lookup
 from linkloom.runtime.workspace import checkpoint, materialize, measured
 
 # The links are cut down to the pages still waiting whenever those have shrunk by this factor.
 SHRINK_FACTOR = 16
 
+# From the links among the pages that a wave has not passed, and those pages, to the ``level`` and
+# ``via`` of the pages that it is sure to reach.
+Leap = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def click_depths(links: DataFrame, pages: DataFrame) -> DataFrame:
     """The fewest links from a page marked ``is_start`` to each of ``pages``; null without a way.
@@ -32,7 +47,7 @@ def click_depths(links: DataFrame, pages: DataFrame) -> DataFrame:
     ``via_id`` is the smallest of the pages one level nearer that link to it.
     """
     waiting = pages.select("page_id", (~F.col("is_start")).cast("bigint").alias("waiting"))
-    return spread_wave(links, waiting).toDF("page_id", "depth", "via_id")
+    return spread_wave(links, waiting, _leap_by_shortcuts).toDF("page_id", "depth", "via_id")
 
 
 def peel_dead_ends(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -42,7 +57,7 @@ def peel_dead_ends(links: DataFrame, pages: DataFrame) -> DataFrame:
     """
     outgoing = links.groupBy(F.col("src").alias("page_id")).agg(F.count("*").alias("waiting"))
     waiting = pages.select("page_id").join(outgoing, "page_id", "left").fillna(0)
-    peeled = spread_wave(reverse(links), waiting)
+    peeled = spread_wave(reverse(links), waiting, _leap_along_chains)
     return peeled.select("page_id", (F.col("level") + 1).alias("removed_round"))
 
 
@@ -52,7 +67,7 @@ def rank_around_dead_ends(
     """Rank the pages that peeling leaves, then score the peeled ones from their linkers.
 
     A peeled page gets its share of each linker's final rank, with no tax. Peeled pages form no
-    cycle, so as many steps as there were removals make those scores exact.
+    cycle, so those scores are exact.
     """
     removed = F.col("removed_round")
     fates, found = measured(
@@ -63,41 +78,39 @@ def rank_around_dead_ends(
     )
     kept = fates.where(removed.isNull()).select("page_id")
     peeled = fates.where(removed.isNotNull()).select("page_id")
-    by_target = KeyLoad.of(links, "dst")
 
-    inner = materialize(by_target.join(links, as_end(peeled, "dst"), "anti"))
+    inner = materialize(lookup(links, as_end(peeled, "dst"), "dst", "anti"))
     core = taxed_ranking(with_shares(inner), kept, found["n_kept"], beta).keeping(kept)
     core_ranks = core.run(iterations)
 
-    outer = materialize(by_target.join(with_shares(links), as_end(peeled, "dst"), "semi"))
+    outer = lookup(with_shares(links), as_end(peeled, "dst"), "dst", "semi", probe=links)
+    outer = materialize(outer)
     from_core = (
         lookup(outer, as_end(core_ranks, "src"), "src")
         .groupBy(F.col("dst").alias("page_id"))
         .agg(F.sum(F.col("src_rank") * F.col("share")).alias("inflow"))
     )
-    inflows = checkpoint(peeled.join(from_core, "page_id", "left").fillna(0.0, ["inflow"]))
-    plus_inflow = RankRule(teleport=F.max("inflow"))
-    restoring = Ranking(outer, inflows.toDF("page_id", "rank"), (plus_inflow,))
-    restored = restoring.keeping(inflows).run(max(found["depth"] - 1, 0))
-    return fates.join(union_all([core_ranks, restored]), "page_id")
+    inflows = materialize(peeled.join(from_core, "page_id", "left").fillna(0.0, ["inflow"]))
+    onward = lookup(outer, as_end(inflows.select("page_id"), "src"), "src", "semi")
+    return fates.join(union_all([core_ranks, pour(onward, inflows, found["depth"])]), "page_id")
 
 
-def spread_wave(links: DataFrame, pages: DataFrame) -> DataFrame:
+def spread_wave(links: DataFrame, pages: DataFrame, leap: Leap) -> DataFrame:
     """Let a wave run along ``links`` until it stops, however many levels that takes.
 
     A page is reached once the wave has arrived over ``waiting`` of its incoming links; the pages
-    with 0 start it. The result has each page's ``level`` and, as ``via``, the smallest page of
-    the level before that links to it. Both are null for pages that are never reached.
+    with 0 start it. The result has each page's ``level``, one more than the highest that it
+    waited for, and as ``via`` the smallest page among the last to arrive. Both are null for
+    pages that are never reached. A wave that runs for long takes a ``leap`` now and then.
     """
-    fresh, unreached = F.col("fresh"), F.col("level").isNull()
+    fresh, unreached = F.col("fresh"), F.col("waiting") > 0
     counts = {"n_fresh": F.count_if(fresh), "n_unreached": F.count_if(unreached)}
-    starts = F.col("waiting") == 0
     begun = pages.withColumns(
-        {"fresh": starts, "level": F.when(starts, 0), "via": F.lit(None).cast("bigint")}
+        {"fresh": ~unreached, "level": F.when(~unreached, 0), "via": F.lit(None).cast("bigint")}
     )
     state, found = measured(checkpoint, begun, **counts)
     links = links.select("src", "dst")
-    passed = []
+    passed, since_leap = [], 0
     while found["n_fresh"] and found["n_unreached"]:
         if passed:
             links = materialize(links_among(links, state))
@@ -105,18 +118,23 @@ def spread_wave(links: DataFrame, pages: DataFrame) -> DataFrame:
         with index_links(with_stays(links, state.select("page_id"))) as index:
             step = _wave_step(index)
             while found["n_fresh"] and found["n_unreached"] > shrink_at:
+                if since_leap >= SHORT_CHAIN:
+                    state, since_leap = _take_leap(links, state, leap), 0
                 ahead = advance(state, step, STEPS_PER_CHECKPOINT)
                 state, found = measured(checkpoint, ahead, **counts)
+                since_leap += STEPS_PER_CHECKPOINT
         passed.append(state.where(~fresh & ~unreached))
         state = state.where(fresh | unreached)
-    return union_all([*passed, state]).select("page_id", "level", "via")
+    level = F.when(~unreached, F.col("level")).alias("level")
+    return union_all([*passed, state]).select("page_id", level, "via")
 
 
 def _wave_step(index: LinkIndex) -> Step:
-    arrives = ~F.col("stay")
+    """A page that still waits keeps in ``level`` the least that its level can turn out to be."""
+    arrives, was_waiting = ~F.col("stay"), own("waiting") > 0
     waiting = own("waiting") - F.count_if(arrives)
-    fresh = own("level").isNull() & (waiting <= 0)
-    level = F.when(fresh, F.max("level") + 1).otherwise(own("level"))
+    fresh = was_waiting & (waiting <= 0)
+    level = F.when(was_waiting, F.max(F.col("level") + arrives.cast("int"))).otherwise(own("level"))
     via = F.when(fresh, F.min(F.when(arrives, F.col("page_id")))).otherwise(own("via"))
     return index.step(
         waiting.alias("waiting"),
@@ -125,3 +143,36 @@ def _wave_step(index: LinkIndex) -> Step:
         via.alias("via"),
         where=F.col("stay") | F.col("fresh"),
     )
+
+
+def _take_leap(links: DataFrame, state: DataFrame, leap: Leap) -> DataFrame:
+    ahead = materialize(state.where(F.col("fresh") | (F.col("waiting") > 0)))
+    reached = materialize(leap(links_among(links, ahead), ahead))
+    arrived = reached.withColumns({"waiting": F.lit(0), "fresh": F.lit(True)})
+    return materialize(state.join(reached, "page_id", "anti").unionByName(arrived))
+
+
+def _leap_by_shortcuts(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """All that is left of a wave in which pages wait for their first link."""
+    links = materialize(simple_links(links))
+    ends = join_ends(links, lowest_levels(links, pages))
+    nearer = ends.where(F.col("src_level") + 1 == F.col("dst_level"))
+    return nearer.groupBy("dst", "dst_level").agg(F.min("src")).toDF("page_id", "level", "via")
+
+
+def _leap_along_chains(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The chains at the front of a wave in which pages wait for all their links.
+
+    A page that waits for just one other follows it as a redirect would. That leaves out pages
+    that have heard from beyond the front, because their level may depend on it.
+    """
+    front = pages.where("fresh").select("page_id", "level")
+    lowest = front.agg(F.min("level")).first()[0]
+    free = pages.where(~F.col("fresh") & (or_zero("level") <= lowest + 1))
+    awaited = links.groupBy(F.col("dst").alias("page_id")).agg(
+        F.when(F.min("src") == F.max("src"), F.min("src")).alias("redirect_to")
+    )
+    chained = materialize(union_all([awaited.dropna().join(free, "page_id", "semi"), front]))
+    followed = follow_redirects(chained).join(front.toDF("final_id", "level"), "final_id")
+    levels = followed.select("page_id", (F.col("level") + F.col("hops")).alias("level"))
+    return levels.join(chained.select("page_id", F.col("redirect_to").alias("via")), "page_id")

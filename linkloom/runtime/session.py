@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIN_ROWS_PER_PARTITION = 10_000
 MAX_ROWS_PER_PARTITION = 4_000_000
@@ -36,6 +36,12 @@ def partitions_for(spark: SparkSession, n_rows: float) -> int:
     return max(2, min(worthwhile, waves * cores, MAX_PARTITIONS))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds ``table`` small enough to broadcast it without being asked."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the caller's values back after it."""

@@ -8,10 +8,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from linkloom.operators.skew import HOT_KEY_ROWS_SETTING
 from linkloom.runtime.session import build_session, scoped_settings
 from tests.odd_tables import odd_tables
-from tests.tables import write_tables
+from tests.tables import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -60,5 +59,5 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def hot_keys(spark: SparkSession) -> Iterator[None]:
     """Split hot keys even in tiny tables."""
-    with scoped_settings(spark, {HOT_KEY_ROWS_SETTING: "20"}):
+    with scoped_settings(spark, AS_IF_HUGE):
         yield

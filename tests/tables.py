@@ -10,10 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.operators.skew import HOT_KEY_ROWS_SETTING
 from linkloom.runtime.workspace import small_table
 from linkloom.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {"BIGINT": pa.int64(), "STRING": pa.string(), "TIMESTAMP": pa.timestamp("us", "UTC")}
+# Under these settings tiny tables are treated like huge ones: hot keys are split, and nothing is
+# small enough to be broadcast.
+AS_IF_HUGE = {HOT_KEY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 MONDAY = datetime(2025, 2, 3, tzinfo=UTC)
 
 

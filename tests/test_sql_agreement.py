@@ -6,7 +6,6 @@ from itertools import product
 import pytest
 
 from linkloom.jobs import all_jobs
-from linkloom.operators.skew import HOT_KEY_ROWS_SETTING
 from linkloom.plans import (
     dump_ranks_sql,
     explain_sql,
@@ -20,9 +19,11 @@ from linkloom.plans import (
     top_pages_sql,
     updates_sql,
 )
+from linkloom.runtime.session import scoped_settings
 from linkloom.runtime.workspace import materialize
 from linkloom.streaming import replay_sql
 from tests.comparison import assert_matches_sql
+from tests.tables import AS_IF_HUGE
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -54,9 +55,8 @@ def results(request, spark):
 
     def run(name, tables, folder):
         session = spark.newSession()
-        if tables == "odd":
-            session.conf.set(HOT_KEY_ROWS_SETTING, "20")
-        return materialize(JOBS[name](session, folder))
+        with scoped_settings(session, AS_IF_HUGE if tables == "odd" else {}):
+            return materialize(JOBS[name](session, folder))
 
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]

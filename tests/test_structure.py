@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from linkloom.operators.components import connected_components, strong_components
+from linkloom.operators.propagation import LinkIndex
 from linkloom.plans import dump_ranks_sql, profile_sql, structure
 from linkloom.plans.profile import resolve_redirects
 from linkloom.plans.store_ranks import ranks_dead_ends_restored
@@ -95,6 +96,30 @@ def test_click_depth_follows_a_long_tail_after_the_graph_has_shrunk(spark, tmp_p
     assert_same_rows(structure.click_depth(spark, folder), expected_depths(graph))
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """A list that grows by one entry for every step taken along links."""
+    taken, follow = [], LinkIndex.follow
+
+    def counting_follow(index, pages):
+        taken.append(index)
+        return follow(index, pages)
+
+    monkeypatch.setattr(LinkIndex, "follow", counting_follow)
+    return taken
+
+
+def test_click_depth_leaps_over_long_chains(spark, tmp_path, steps):
+    paginated = [link for a, b in pairwise(range(1500)) for link in ((a, b), (b, a), (b, 0))]
+    detour = [*pairwise([700, *range(2000, 2300), 1400]), (2100, 2100), (2200, 2202)]
+    unreachable = [*pairwise([*range(3000, 3007), 3000, 900])]
+    graph = Graph(paginated + detour + unreachable)
+    catalog = [(page,) for page in graph.pages]
+    folder = write_tables(tmp_path, page_links=graph.links, page_catalog=catalog)
+    assert_same_rows(structure.click_depth(spark, folder), expected_depths(graph))
+    assert len(steps) < 100
+
+
 def restored_ranks(graph):
     kept, removed = set(graph.pages), {}
     while ends := {page for page in kept if kept.isdisjoint(graph.targets[page])}:
@@ -117,6 +142,17 @@ def test_dead_ends_are_peeled_and_restored(spark, odd, hot_keys):
     assert_same_rows(ranks_dead_ends_restored(spark, odd), restored_ranks(Graph.of_store(odd)))
 
 
+def test_peeling_leaps_over_long_chains(spark, tmp_path, steps):
+    links = [(-1, 0), (0, -1), *pairwise(range(900)), *pairwise([0, *range(1000, 1200)])]
+    # Side links, a repeated link, a fork that closes again, and a chain that ends in a loop.
+    links += [(1100, 500), (1050, 1198), (300, 2000), (400, 401), (600, 602), (1120, 1122)]
+    links += pairwise([200, *range(3000, 3080), 3079])
+    graph = Graph(links)
+    folder = write_tables(tmp_path, page_links=links, page_catalog=[(p,) for p in graph.pages])
+    assert_same_rows(ranks_dead_ends_restored(spark, folder), restored_ranks(graph))
+    assert len(steps) < 400
+
+
 def test_a_graph_without_cycles_is_peeled_away(spark, tmp_path):
     links = [(1, 2), (2, 3), (1, 3)]
     folder = write_tables(tmp_path, page_links=links, page_catalog=[(1,), (2,), (3,)])
