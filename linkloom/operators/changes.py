@@ -51,6 +51,17 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return usable(changes).groupBy(*PAIR).agg(F.max(change).alias("last")).select(*PAIR, "last.*")
 
 
+def links_before_and_after(links: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each distinct pair, with whether it is linked ``before`` and ``after`` all ``changes``."""
+    before = links.select("src", "dst", F.lit(True).alias("before"))
+    changed = latest_changes(changes).select(*PAIR, "present").toDF("src", "dst", "after")
+    was_linked = F.count("before") > 0
+    pairs = union_all([before, changed]).groupBy("src", "dst")
+    return pairs.agg(
+        was_linked.alias("before"), F.coalesce(F.max("after"), was_linked).alias("after")
+    )
+
+
 def links_by_week(links: DataFrame, changes: DataFrame, weeks: Mapping[date, str]) -> DataFrame:
     """Each distinct pair with a boolean column per week: is it linked when that week ends?
 

@@ -11,6 +11,7 @@ from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import or_zero, rounded_key
 from linkloom.operators import diagnostics, statistics
 from linkloom.operators.degrees import in_link_counts
+from linkloom.operators.flows import flows_between_topics
 from linkloom.operators.frames import stack_columns
 from linkloom.runtime.workspace import small_table
 from linkloom.sources.dump import open_dump
@@ -90,3 +91,15 @@ def rank_vs_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     every_measure = small_table(spark, [(name,) for name in measures], "measure STRING")
     agreement = every_measure.join(statistics.spearman(points, "measure"), "measure", "left")
     return agreement.fillna(0, ["n_pages"])
+
+
+def topic_rank_flow(
+    spark: SparkSession, data_dir: str, *, iterations: int = ITERATIONS, beta: float = BETA
+) -> DataFrame:
+    """Show how much taxed rank each topic keeps, and how much it passes to every other.
+
+    A null topic stands for the pages without one.
+    """
+    store = Store(spark, data_dir)
+    ranking = store.taxed_ranking(beta)
+    return flows_between_topics(ranking.links, ranking.run(iterations), store.tags)

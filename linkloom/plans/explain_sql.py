@@ -1,6 +1,6 @@
 """The explanations of a ranking, stated as DuckDB SQL."""
 
-from linkloom.plans.graph_sql import IDEAL, TAXED_DUMP, TAXED_STORE, place, rounded
+from linkloom.plans.graph_sql import IDEAL, TAGS, TAXED_DUMP, TAXED_STORE, place, rounded
 
 RANK_MASS_BALANCE = f"""
 WITH RECURSIVE {TAXED_DUMP},
@@ -86,3 +86,14 @@ SELECT measure, count(px) AS n_pages,
          AS correlation
 FROM (VALUES ('in_links'), ('views')) every(measure) LEFT JOIN places USING (measure)
 GROUP BY measure"""
+
+TOPIC_RANK_FLOW = f"""
+WITH RECURSIVE {TAXED_STORE}, {TAGS},
+parts AS MATERIALIZED (SELECT *, 1 / count(*) OVER (PARTITION BY page_id) AS part FROM tags),
+flows AS (
+  SELECT s.topic_id AS src_topic_id, d.topic_id AS dst_topic_id,
+         sum(rank * share * coalesce(s.part, 1) * coalesce(d.part, 1)) AS flow
+  FROM links JOIN taxed ON taxed.page_id = src
+  LEFT JOIN parts s ON s.page_id = src LEFT JOIN parts d ON d.page_id = dst
+  GROUP BY ALL)
+SELECT *, flow / sum(flow) OVER (PARTITION BY src_topic_id) AS share FROM flows"""

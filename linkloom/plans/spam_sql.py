@@ -9,11 +9,14 @@ from linkloom.plans.graph_sql import (
     taxed,
 )
 
-TRUST_RANKS = f"""
-WITH RECURSIVE {INTERNAL_LINKS}, {shares("internal")}, {VERDICTS},
+
+def _seeded_ranks(links: str, verdict: str) -> str:
+    """Select the rank over ``links``, and the part of it that began on pages with ``verdict``."""
+    return f"""
+WITH RECURSIVE {INTERNAL_LINKS}, {shares(links)}, {VERDICTS},
 starts AS MATERIALIZED (
   SELECT page_id, 1 / count(*) OVER () AS even,
-         CASE WHEN verdict = 'good' THEN even ELSE 0 END AS own
+         CASE WHEN verdict = '{verdict}' THEN even ELSE 0 END AS own
   FROM page_catalog LEFT JOIN verdicts USING (page_id)),
 ways AS MATERIALIZED (
   SELECT src, dst, share, CAST(0 AS DOUBLE) AS even, CAST(0 AS DOUBLE) AS own FROM links
@@ -26,6 +29,13 @@ walk(iteration, page_id, rank, trust) AS (
   FROM walk JOIN ways ON src = page_id WHERE iteration < 25 GROUP BY iteration, dst)
 SELECT page_id, rank, trust, trust / rank AS trusted_share FROM walk WHERE iteration = 25"""
 
+
+TRUST_RANKS = _seeded_ranks("internal", "good")
+
+DISTRUST_RANKS = f"""
+SELECT page_id, rank AS reverse_rank, trust AS distrust, trusted_share AS distrusted_share
+FROM ({_seeded_ranks("(SELECT dst AS src, src AS dst FROM internal)", "spam")})"""
+
 SPAM_REMOVAL_EFFECT = f"""
 WITH RECURSIVE {TAXED_STORE}, {VERDICTS},
 spam AS (SELECT page_id FROM verdicts WHERE verdict = 'spam'),

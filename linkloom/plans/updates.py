@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from linkloom.defaults import BETA, ITERATIONS, TOP_K
 from linkloom.functions.numeric import best_first
 from linkloom.functions.times import week_start
-from linkloom.operators.changes import links_by_week, usable
+from linkloom.operators.changes import links_before_and_after, links_by_week, usable
+from linkloom.operators.flows import change_causes
 from linkloom.operators.frames import stack_columns, union_all
 from linkloom.operators.links import links_among, with_shares
 from linkloom.operators.ordering import split_evenly, top_per_group
@@ -79,6 +80,19 @@ def ranks_refresh_after_changes(
     return before.join(ranked.ranks.read().toDF("page_id", "rank_after"), "page_id", "right")
 
 
+def rank_change_causes(
+    spark: SparkSession, data_dir: str, *, iterations: int = ITERATIONS, beta: float = BETA
+) -> DataFrame:
+    """Explain why each page's taxed rank moved: added links, removed links or its linkers' ranks.
+
+    The graphs before and after all link changes count each pair once. The four ``from_`` columns
+    add up to ``rank_after`` minus ``rank_before``, where null means unranked and counts as 0.
+    """
+    store = Store(spark, data_dir)
+    pairs = materialize(links_before_and_after(store.links, store.table("link_changes")))
+    return change_causes(pairs, store.page_ids, store.n_pages, beta, iterations)
+
+
 def top_pages_by_week(
     spark: SparkSession,
     data_dir: str,

@@ -12,7 +12,7 @@ from linkloom.plans import dump_ranks_sql, store_ranks, updates_sql
 from linkloom.plans.dump_ranks import top_pages_estimate
 from linkloom.plans.explain import rank_percentiles
 from linkloom.plans.spam import supporter_counts
-from linkloom.plans.structure import distance_profile
+from linkloom.plans.structure import distance_profile, harmonic_centrality
 from linkloom.plans.updates import RankedGraph, ranks_refresh_after_changes
 from tests.brute_force import Graph
 from tests.comparison import assert_same_rows, query
@@ -146,3 +146,14 @@ def test_distance_profile(spark, request, tables):
     assert all(earlier.n_pairs <= later.n_pairs for earlier, later in pairwise(rows))
     for hops, estimate in rows:
         assert estimate == pytest.approx(sum(within(d, hops) for d in depths), rel=0.15)
+
+
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+def test_harmonic_centrality(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    backwards = Graph.of_store(folder).reversed()
+    expected = [
+        (page, sum((1 / d for d in backwards.depths(page).values() if 0 < d <= 6), 0.0))
+        for page in backwards.pages
+    ]
+    assert_same_rows(harmonic_centrality(spark, folder), expected, rel_tol=0.2)
