@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.runtime.session import fits_broadcast, partitions_for
-from linkloom.runtime.workspace import checkpoint, measured
+from linkloom.runtime.workspace import checkpoint, materialize, measured
 
 HOT_KEY_ROWS_SETTING = "spark.linkloom.hotKeyMinRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -65,7 +65,7 @@ class KeyLoad:
             return cls(keys, partitions, None)
         n_slices = F.ceil(F.col("_rows") * SLICES_PER_LIMIT / limit).cast("int")
         hot = loads.where(F.col("_rows") > limit).select(*keys, n_slices.alias(N_SLICES))
-        return cls(keys, partitions, hot)
+        return cls(keys, partitions, materialize(hot))
 
     @property
     def join_keys(self) -> list[str]:
@@ -142,12 +142,17 @@ def lookup(
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Add to every row some aggregates over all rows with its ``key``.
 
-    A window does this in one shuffle when no key is hot. Otherwise the aggregates are computed
-    apart, where partial aggregation absorbs the hot keys, and joined back slice by slice.
+    A window does this in one shuffle, with the hot keys cut into slices. Their totals come from
+    a partial aggregation instead, and are broadcast, one row for each of those few keys.
     """
     load = KeyLoad.of(rows, key)
+    group = Window.partitionBy(*load.join_keys)
+    per_slice = {name: total.over(group) for name, total in totals.items()}
+    sliced = load.scatter(rows).withColumns(per_slice)
     if load.hot is None:
-        group = Window.partitionBy(key)
-        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
-    per_key = rows.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
-    return load.join(rows, per_key).select(*rows.columns, *totals)
+        return sliced
+    whole = F.struct(*[total.alias(name) for name, total in totals.items()]).alias("_whole")
+    per_hot_key = rows.join(F.broadcast(load.hot), key, "semi").groupBy(key).agg(whole)
+    return sliced.join(F.broadcast(per_hot_key), key, "left").select(
+        *rows.columns, *[F.coalesce(f"_whole.{name}", name).alias(name) for name in totals]
+    )

@@ -45,6 +45,14 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder that the enclosing :func:`scratch_scope` will clear."""
+    path = new_path(spark, label)
+    if (made := _scratch_paths.get()) is not None:
+        made.append(path)
+    return path
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of a ``with`` block, delete the checkpoints and scratch tables it has made.
@@ -78,9 +86,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     that is squared on every pass.
     """
     spark = rows.sparkSession
-    path = new_path(spark, "table")
-    if (made := _scratch_paths.get()) is not None:
-        made.append(path)
+    path = scratch_path(spark, "table")
     # Ids are too varied for dictionaries, and trying them costs a third of the write.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

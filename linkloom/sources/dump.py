@@ -15,7 +15,7 @@ from linkloom.operators.links import explode_adjacency, parse_or_keep
 from linkloom.operators.ordering import number_rows
 from linkloom.runtime import files
 from linkloom.runtime.session import partitions_for
-from linkloom.runtime.workspace import materialize, measured, new_path
+from linkloom.runtime.workspace import materialize, measured, new_path, scratch_path
 from linkloom.sources.tables import read_table, use_all_cores
 from linkloom.sources.text import read_lines, read_numbered_lines, write_lines
 
@@ -191,7 +191,7 @@ class TableDump(Dump):
         return read_table(self.spark, self.folder, "title_lines").count()
 
     def _restore(self, table: str, column: str, *order: str) -> str:
-        path = new_path(self.spark, table)
+        path = scratch_path(self.spark, table)
         write_lines(read_table(self.spark, self.folder, table), F.col(column), path, order)
         return path
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from linkloom.runtime.session import build_session, scoped_settings
+from linkloom.runtime.session import SINGLE_MACHINE_SETTINGS, build_session, scoped_settings
 from tests.odd_tables import odd_tables
 from tests.tables import AS_IF_HUGE, write_tables
 
@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "linkloom tests",
         {
+            **SINGLE_MACHINE_SETTINGS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
