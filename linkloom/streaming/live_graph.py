@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkloom.defaults import TOP_K
-from linkloom.operators.frames import union_all
 from linkloom.operators.links import with_shares
 from linkloom.operators.ranking import taxed_ranking
 from linkloom.operators.reports import top_report
