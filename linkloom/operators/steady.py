@@ -3,6 +3,9 @@
 A surfer who jumps away from a dead end lands just like one who jumps by choice. The shares are
 therefore proportional to the solution of ``visits = 1 + beta * received``, which needs no total
 over all pages in any step and is normalised once at the end.
+
+After the first steps a page passes on only its change, and holds that back while it is negligible.
+Most of a graph settles long before its rings do, and then its links carry nothing any more.
 """
 
 from __future__ import annotations
@@ -16,7 +19,14 @@ from pyspark.sql import functions as F
 from linkloom.defaults import BETA
 from linkloom.functions.numeric import or_zero
 from linkloom.operators.links import with_shares
-from linkloom.operators.propagation import STEPS_PER_CHECKPOINT, advance, index_links, own
+from linkloom.operators.propagation import (
+    STEPS_PER_CHECKPOINT,
+    LinkIndex,
+    Step,
+    advance,
+    index_links,
+    own,
+)
 from linkloom.operators.ranking import Ranking, RankRule
 from linkloom.runtime.workspace import checkpoint, measured
 
@@ -28,7 +38,10 @@ YARDSTICK_STEPS = STEPS_PER_CHECKPOINT
 
 
 class SteadyRanks(NamedTuple):
-    """Ranks that sum to 1, and how the run that found them ended."""
+    """Ranks that sum to 1, and how the run that found them ended.
+
+    ``last_change`` sums what each page's rank has moved since the page last passed it on.
+    """
 
     ranks: DataFrame
     steps: int
@@ -46,9 +59,10 @@ def steady_ranks(
 ) -> SteadyRanks:
     """Rank ``pages`` by the ``links`` among them, each within the relative ``tolerance``.
 
-    ``previous`` ranks, of a graph that has changed a little since, shorten the run.
+    ``previous`` ranks, of a graph that has changed since, confine the work to the pages that
+    those changes reach.
 
-    The stopping rule measures each page's last change against a yardstick, its visits after m
+    The stopping rule measures each page's held change against a yardstick, its visits after m
     steps from a cold start. If no change exceeds e yardsticks, no page is further than
     ``e * (m + 1)`` from its exact value, relatively. The number of steps thus depends neither on
     the number of pages nor on how large the largest rank is.
@@ -70,16 +84,15 @@ def steady_ranks(
         "spread": F.greatest(F.max(relative), F.lit(0.0)) - F.least(F.min(relative), F.lit(0.0)),
     }
     with index_links(ranking.links) as index:
-        state = checkpoint(advance(start, ranking.step(index), YARDSTICK_STEPS))
-        yardsticks = state.select("page_id", "yardstick")
-        plain_step = index.step(visits.update())
-        checked_step = index.step(
-            visits.update(), (visits.update() - own("visits")).alias("change")
-        )
+        updates = [rule.update() for rule in rules]
+        find_changes = index.step(*updates, (visits.update() - own("visits")).alias("change"))
+        state = checkpoint(find_changes(advance(start, ranking.step(index), YARDSTICK_STEPS - 1)))
+        # Gains and losses that are held back take up at most a third of the tolerance each.
+        step = _change_step(index, beta, tolerance / (1 + tolerance) / (YARDSTICK_STEPS + 1) / 3)
         steps, slack = YARDSTICK_STEPS, 1.0
         while slack > tolerance * (1 - slack):
-            ahead = checked_step(advance(state, plain_step, STEPS_PER_CHECKPOINT - 1))
-            state, found = measured(checkpoint, ahead.join(yardsticks, "page_id"), **metrics)
+            ahead = advance(state, step, STEPS_PER_CHECKPOINT)
+            state, found = measured(checkpoint, ahead, **metrics)
             steps += STEPS_PER_CHECKPOINT
             slack = found["spread"] * (YARDSTICK_STEPS + 1)
 
@@ -90,6 +103,19 @@ def steady_ranks(
     return result
 
 
+def _change_step(index: LinkIndex, beta: float, negligible: float) -> Step:
+    """A step in which the pages pass on their change if it exceeds ``negligible`` yardsticks."""
+    change = F.col("change")
+    passes_on = F.abs(change) > negligible * F.col("yardstick")
+    carried = beta * change * F.col("share")
+    return index.step(
+        F.sum(F.when(F.col("stay"), F.col("visits")).otherwise(carried)).alias("visits"),
+        F.sum(F.when(passes_on, carried).otherwise(change)).alias("change"),
+        own("yardstick").alias("yardstick"),
+        where=F.col("stay") | passes_on,
+    )
+
+
 def _start_visits(
     links: DataFrame, pages: DataFrame, previous: DataFrame | None, beta: float
 ) -> DataFrame:

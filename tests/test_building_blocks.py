@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numeric import rounded_key
 from linkloom.functions.scramble import Scramble
 from linkloom.operators import membership, ordering
-from linkloom.operators.skew import KeyLoad, with_group_totals
+from linkloom.operators.skew import KeyLoad, lookup, with_group_totals
 from linkloom.plans.store_ranks import pagerank_taxation
 from linkloom.runtime import workspace
 from linkloom.runtime.files import publishing
@@ -35,6 +35,15 @@ def test_a_split_join_equals_a_plain_one(spark, skewed, hot_keys, how, first_key
     assert_same_rows(load.join(skewed, table, how), skewed.join(table, "key", how).collect())
 
 
+@pytest.mark.parametrize(("n_keys", "is_probed"), [(12, False), (10**10, True)])
+def test_a_lookup_looks_for_hot_keys_unless_its_table_is_small(
+    spark, skewed, monkeypatch, n_keys, is_probed
+):
+    monkeypatch.setattr(KeyLoad, "of", Mock(wraps=KeyLoad.of))
+    lookup(skewed, spark.range(n_keys).toDF("key"), "key")
+    assert KeyLoad.of.called == is_probed
+
+
 def test_joining_in_place_equals_a_plain_join(spark, skewed, hot_keys):
     table = spark.range(12).select(F.col("id").alias("key"), (-F.col("id")).alias("x"))
     joined = KeyLoad.of(skewed, "key").join_in_place(skewed, table)
