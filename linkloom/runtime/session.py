@@ -20,7 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
-# These make the short tasks of a run on one machine about a third faster.
+# These cut the fixed costs of the many short tasks in a run on one machine.
 SINGLE_MACHINE_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
