@@ -58,10 +58,23 @@ class KeyLoad:
             total=F.sum("_rows"),
             largest=F.max("_rows"),
         )
-        total = found["total"] or 0
+        return cls._split(loads, keys, found["total"] or 0, found["largest"] or 0)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, count: str, *keys: str) -> KeyLoad:
+        """Take the load from a stored table that already has the ``count`` of each key's rows."""
+        total, largest = counts.agg(F.sum(count), F.max(count)).first()
+        loads = counts.select(*keys, F.col(count).alias("_rows"))
+        return cls._split(loads, keys, total or 0, largest or 0)
+
+    @classmethod
+    def _split(
+        cls, loads: DataFrame, keys: tuple[str, ...], total: float, largest: float
+    ) -> KeyLoad:
+        spark = loads.sparkSession
         partitions = partitions_for(spark, total)
-        limit = max(min_rows, total / (2 * partitions))
-        if (found["largest"] or 0) <= limit:
+        limit = max(hot_key_min_rows(spark), total / (2 * partitions))
+        if largest <= limit:
             return cls(keys, partitions, None)
         n_slices = F.ceil(F.col("_rows") * SLICES_PER_LIMIT / limit).cast("int")
         hot = loads.where(F.col("_rows") > limit).select(*keys, n_slices.alias(N_SLICES))

@@ -52,11 +52,11 @@ def remove_own(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
-def write_file(spark: SparkSession, path: str, text: str = "") -> None:
+def write_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Create a small file that does not exist yet."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:

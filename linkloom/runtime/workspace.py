@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +22,7 @@ from linkloom.runtime.files import remove_own
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,8 +75,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
+    _stored_at[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
     if (made := _scratch_paths.get()) is not None:
-        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        made.append(_stored_at[stored])
     return stored
 
 
@@ -89,7 +92,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     # Ids are too varied for dictionaries, and trying them costs a third of the write.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete results of :func:`checkpoint` or :func:`materialize` that nothing will read again.
+
+    Only the very objects that those functions returned count. Any other table is left alone.
+    """
+    for table in tables:
+        if path := _stored_at.pop(table, None):
+            remove_own(table.sparkSession, path)
 
 
 def measured(
