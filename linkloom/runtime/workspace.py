@@ -56,15 +56,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """At the end of a ``with`` block, delete the checkpoints and scratch tables it has made.
 
-    DataFrames from inside the block may depend on them, so write the results before it ends.
+    DataFrames from inside the block may depend on them, so write the results before it ends. Or
+    pass a stored result to the function that the block is given, which lets it outlive the block.
     """
     made: list[str] = []
+    around = _scratch_paths.get()
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.remove(_stored_at[stored])
+        if around is not None:
+            around.append(_stored_at[stored])
+        return stored
+
     outer = _scratch_paths.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scratch_paths.reset(outer)
         for path in made:
