@@ -5,12 +5,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm.corpus import read_corpus
+from linkloom.llm.corpus import read_corpus, tokenizer_file
 from linkloom.llm.exact_dedup import copy_groups
 from linkloom.llm.html_text import extract_main_text
+from linkloom.llm.jaccard import near_copy_groups
+from linkloom.llm.line_dedup import drop_repeated_lines
+from linkloom.llm.packing import pack_documents
 from linkloom.llm.secrets import BASE_RULES, scan_secrets
+from linkloom.llm.sentence_pieces import encode_pieces
+from linkloom.llm.substring_dedup import drop_repeated_passages
+from linkloom.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
 from linkloom.sources.tables import use_all_cores
 
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+
+def is_held_out() -> Column:
+    """Whether a row is in the quarter of the ids whose labels are kept back; never a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def fit_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Learn from a folder's documents and those of its labels that are not held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
+    return ToxicityModel.fit(_texts(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. Those ``held_out`` show how well that works."""
+    scored = score_toxicity(_texts(spark, data_dir), fit_toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def piece_encodings(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives its text back."""
+    encoded = encode_pieces(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "lossless")
+
+
+def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses as boilerplate, and a digest of what it keeps."""
+    cleaned = drop_repeated_lines(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", _kept_digest())
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses with repeated passages, and a digest of the rest."""
+    cleaned = drop_repeated_passages(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", _kept_digest())
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the smallest id that it reaches by way of near copies."""
+    return near_copy_groups(_texts(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without the furniture around it."""
@@ -18,6 +70,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return pack_documents(_texts(spark, data_dir), tokenizer, with_ids=False)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text up to white space."""
     return copy_groups(read_corpus(spark, data_dir))
@@ -48,3 +108,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         count("verdict", "live"),
         count("verdict", "example"),
     )
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_corpus(spark, data_dir).select("doc_id", "text"))
+
+
+def _kept_digest() -> Column:
+    return F.sha2("text", 256).alias("kept_sha256")
