@@ -7,8 +7,6 @@ The idea is from Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +17,8 @@ from linkloom.llm.html_lines import Element, Line, read_lines
 SIGMA = 1.0
 # The element chosen as the content holds at least this share of the high cluster's text.
 REGION_SHARE = 0.75
+# For an element that calls itself an article, this share is enough.
+ARTICLE_SHARE = 0.3
 # Outside the high cluster, a line with less text than this outside links is taken for a menu.
 MIN_PLAIN_SHARE = 0.25
 
@@ -85,35 +85,43 @@ def _outside_furniture(lines: list[Line], plain: np.ndarray) -> np.ndarray:
 
     Some sites wrap everything in a form or in a ``div`` with a name such as ``has-sidebar``.
     Such a wrapper is no furniture if the page's main element or its only headline is in it.
+    And a headline in the header of an article belongs to that article.
     """
     articles = {line.block.article for line in lines} - {None}
-    wrappers = {article.furniture for article in articles if article.tag == "main"}
+    wrappers = {None} | {article.furniture for article in articles if article.tag == "main"}
     headlines = [line.block.furniture for line in lines if line.block.tag == "h1"]
     if len(headlines) == 1 and (around := headlines[0]) and around.tag in _CONTAINERS:
-        if plain[around.first_line : around.end_line].sum() >= REGION_SHARE * plain.sum():
+        if plain[around.first_line : around.end_line].sum() >= ARTICLE_SHARE * plain.sum():
             wrappers.add(around)
-    wrappers.add(None)
-    return np.array([line.block.furniture in wrappers for line in lines], bool)
+
+    def is_eligible(block: Element) -> bool:
+        if block.furniture in wrappers:
+            return True
+        outside = block.furniture.parent
+        return block.tag == "h1" and outside.article is not None and outside.furniture in wrappers
+
+    return np.array([is_eligible(line.block) for line in lines], bool)
 
 
 def _content_region(lines: list[Line], weights: np.ndarray) -> Element:
     """The smallest container of most dense text, so that its headings and short lines stay.
 
-    If that text lies in an element that calls itself an article, the region is that article.
+    If much of that text lies in the page's one article element, the region is that element.
     """
     before = offsets_of(np.ceil(weights))
-    enough = REGION_SHARE * before[-1]
-    per_article: Counter[Element | None] = Counter()
-    for line, weight in zip(lines, np.diff(before)):
-        per_article[line.block.article] += weight
-    article, weight = per_article.most_common(1)[0]
-    if article and article.tag == "article" and weight >= enough:
-        return article
+
+    def share(element: Element) -> float:
+        return (before[element.end_line] - before[element.first_line]) / before[-1]
+
+    articles = {line.block.article for line, weight in zip(lines, weights) if weight} - {None}
+    declared = [article for article in articles if article.tag == "article"]
+    if len(declared) == 1 and share(declared[0]) >= ARTICLE_SHARE:
+        return declared[0]
     region = lines[np.searchsorted(before, before[-1] / 2) - 1].block
     while region.parent and (
         region.tag not in _CONTAINERS
         or region.end_line - region.first_line < 2
-        or before[region.end_line] - before[region.first_line] < enough
+        or share(region) < REGION_SHARE
     ):
         region = region.parent
     return region

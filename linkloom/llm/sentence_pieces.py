@@ -77,7 +77,8 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
 
 def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of some texts."""
-    words, first_words = _split_words(pa.array(map(vocabulary.normalize, texts.to_pylist())))
+    normalised = [vocabulary.normalize(text) for text in texts.to_pylist()]
+    words, first_words = _split_words(pa.array(normalised, pa.large_string()))
     coded = words.dictionary_encode()
     blocks = block_slices(coded.dictionary, INDEX_BYTES)
     distinct = [_encode_words(coded.dictionary[block].to_pylist(), vocabulary) for block in blocks]

@@ -21,6 +21,7 @@ CLASHING = (
     "row_id doc key digest rank size label score kept findings spans ids length piece start offset "
     "n_rows n_lines n_words owner toxic restored fingerprint component_id sequence_id content"
 ).split()
+_AS_LETTERS = str.maketrans("0123456789", "aeioulmnst")
 
 
 def prose(n_words: int, seed: int, vocabulary: int = 5000) -> str:
@@ -35,7 +36,7 @@ def odd_rows(first_id: int = 9000) -> Rows:
         (first_id, None),
         (first_id + 1, ""),
         (first_id + 2, " \t\r\n\x0b\x0c"),
-        (first_id + 3, prose(120_000, seed=-1, vocabulary=10**6)),
+        (first_id + 3, prose(100_000, seed=900, vocabulary=10**6).translate(_AS_LETTERS)),
         (first_id + 4, "Ünï cödé 😀 \x00 İ   end"),
         *[(first_id + 5, prose(60, seed=901))] * 2,
         (first_id + 5, prose(60, seed=902)),
