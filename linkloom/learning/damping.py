@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.links import with_shares
@@ -18,9 +19,9 @@ from linkloom.operators.propagation import (
     Step,
     index_links,
     own,
+    run_steps,
     with_stays,
 )
-from linkloom.runtime.workspace import checkpoint, measured
 
 log = logging.getLogger(__name__)
 
@@ -64,28 +65,26 @@ def best_damping(
     n_observed, all_views = observed.agg(F.count("*"), F.sum("views")).first()
     if not all_views:
         return None
-    beta = F.col("beta")
-    series = reduce(lambda later, term: beta * (later + F.col(term)), _TERMS[::-1], F.lit(0.0))
     totals = {float(candidate): float(n_observed) for candidate in candidates}
+    # A page is one row, with its visits under every candidate still in the running as an array.
+    visits = observed.select(
+        "page_id",
+        (F.col("views") / all_views).alias("weight"),
+        F.array_repeat(F.lit(1.0), len(totals)).alias("visits"),
+    )
+    terms = pages.select("page_id", F.lit(1.0).alias(_TERMS[-1]))
+    stored_for, taken = list(totals), 0
     stays = pages.select("page_id", F.lit(0.0).alias("share"))
     with index_links(with_stays(with_shares(links), stays)) as index:
         next_terms = _terms_step(index)
-        terms = pages.select("page_id", F.lit(1.0).alias(_TERMS[-1]))
-        visits = observed.repartition("page_id").select(
-            "page_id",
-            (F.col("views") / all_views).alias("weight"),
-            F.explode(F.lit(list(totals))).alias("beta"),
-            F.lit(1.0).alias("visits"),
-        )
-        taken = 0
         while True:
-            terms, found = measured(checkpoint, next_terms(terms), left=F.sum(_TERMS[-1]))
-            grown = F.col("visits") + F.pow(beta, F.lit(taken)) * series
-            joined = visits.join(terms, "page_id").withColumn("visits", grown)
-            visits = checkpoint(joined.select(*visits.columns))
-            taken += len(_TERMS)
+            terms, found = run_steps(terms, next_terms, 1, left=F.sum(_TERMS[-1]))
+            places = {beta: stored_for.index(beta) for beta in totals}
+            add_terms = _visits_step(terms, places, taken)
+            visits, sums = run_steps(visits, add_terms, 1, fits=F.to_json(_fit_sums(totals)))
+            stored_for, taken = list(totals), taken + len(_TERMS)
 
-            fits = _bounded_fits(visits, totals, found["left"], taken)
+            fits = _bounded_fits(json.loads(sums["fits"]), totals, found["left"], taken)
             best = max(fits, key=lambda fit: fit.fit)
             rivals = [fit for fit in fits if fit != best and fit.high > best.low + NEGLIGIBLE]
             precise = best.high - best.low <= max(RELATIVE_TOLERANCE * abs(best.fit), NEGLIGIBLE)
@@ -93,7 +92,6 @@ def best_damping(
                 log.info("beta %.3f fits best, as was certain after %d steps", best.beta, taken)
                 return best
             totals = {fit.beta: fit.visits for fit in (best, *rivals)}
-            visits = visits.where(beta.isin(*totals))
 
 
 def _terms_step(index: LinkIndex) -> Step:
@@ -108,8 +106,33 @@ def _terms_step(index: LinkIndex) -> Step:
     return lambda terms: reduce(lambda state, step: step(state), steps, terms)
 
 
+def _visits_step(terms: DataFrame, places: Mapping[float, int], taken: int) -> Step:
+    """Add ``terms``, which follow ``taken`` others, to the visits at the candidates' ``places``."""
+
+    def grown(beta: float, place: int) -> str:
+        powers = enumerate(_TERMS, start=taken + 1)
+        return " + ".join([f"visits[{place}]", *[f"{beta**k!r}D * {term}" for k, term in powers]])
+
+    column = F.array(*[F.expr(grown(*candidate)) for candidate in places.items()]).alias("visits")
+    return lambda visits: visits.join(terms, "page_id").select("page_id", "weight", column)
+
+
+def _fit_sums(totals: Mapping[float, float]) -> Column:
+    """Aggregate: for each candidate, the four numbers that its fit and its bounds follow from."""
+
+    def sums(place: int, total: float) -> str:
+        visits = f"visits[{place}]"
+        lift = f"greatest(weight / {visits} / {UNDERRATED / total!r}D, 1D)"
+        return (
+            f"array(sum({visits}), sum(weight * ln({visits})),"
+            f" sum(weight * (ln({lift}) - 1 + 1 / {lift})), max(weight / {visits}))"
+        )
+
+    return F.array(*[F.expr(sums(*candidate)) for candidate in enumerate(totals.values())])
+
+
 def _bounded_fits(
-    visits: DataFrame, totals: Mapping[float, float], last_total: float, taken: int
+    sums: Sequence[Sequence[float]], totals: Mapping[float, float], last_total: float, taken: int
 ) -> list[Fit]:
     """Each candidate's fit and bounds. No later term sums to more than ``last_total``.
 
@@ -117,20 +140,11 @@ def _bounded_fits(
     underrated page until it is underrated no more, after which a visit adds at most a fixed
     ``worth``. That holds for any worth; the candidates' earlier ``totals`` give a good one.
     """
-    worths = {beta: UNDERRATED / total for beta, total in totals.items()}
-    worth = F.map_from_arrays(F.lit(list(worths)), F.lit(list(worths.values())))[F.col("beta")]
-    weight = F.col("weight")
-    lift = F.greatest(weight / F.col("visits") / worth, F.lit(1.0))
-    summaries = visits.groupBy("beta").agg(
-        F.sum("visits"),
-        F.sum(weight * F.log("visits")),
-        F.sum(weight * (F.log(lift) - 1 + 1 / lift)),
-        F.max(weight / F.col("visits")),
-    )
     fits = []
-    for beta, total, mean_log, lifted, best_worth in sorted(summaries.collect()):
+    for beta, (total, mean_log, lifted, best_worth) in sorted(zip(totals, sums)):
+        worth = UNDERRATED / totals[beta]
         to_come = last_total * beta ** (taken + 1) / (1 - beta)
-        gain = min(lifted + to_come * worths[beta], math.log1p(to_come * best_worth))
+        gain = min(lifted + to_come * worth, math.log1p(to_come * best_worth))
         fit = mean_log - math.log(total)
         fits.append(Fit(beta, fit, fit - math.log1p(to_come / total), fit + gain, total))
     return fits

@@ -17,9 +17,9 @@ from linkloom.functions.scramble import Scramble
 from linkloom.operators.degrees import link_counts
 from linkloom.operators.frames import union_all
 from linkloom.operators.links import both_ways, join_ends, linked_pages, reverse
-from linkloom.operators.propagation import advance, index_links, own, with_stays
+from linkloom.operators.propagation import index_links, own, run_steps, with_stays
 from linkloom.operators.skew import lookup, with_group_totals
-from linkloom.runtime.workspace import checkpoint, counted, materialize, measured
+from linkloom.runtime.workspace import checkpoint, counted, materialize, release
 
 # Steps between two merges of the graph, or between two shortcuts along the labels.
 STEPS_PER_PASS = 10
@@ -152,11 +152,12 @@ def lowest_reaching(
             where=F.col("stay") | F.col("speaks"),
         )
         while True:
-            ahead = advance(state, step, n_steps or STEPS_PER_PASS)
-            state, found = measured(checkpoint, ahead, n_moved=F.count_if("moved"))
+            stride = n_steps or STEPS_PER_PASS
+            state, found = run_steps(state, step, stride, n_moved=F.count_if("moved"))
             if n_steps or not found["n_moved"]:
                 break
-            state = materialize(_shortcut(state, scramble))
+            stepped, state = state, materialize(_shortcut(state, scramble))
+            release(stepped)
         columns = [
             scramble.page(F.min(F.when(F.col("layer") == layer, F.col("label")))).alias(name)
             for layer, name in enumerate(directions)

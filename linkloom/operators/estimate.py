@@ -1,103 +1,73 @@
-"""Estimating the leaders of a ranking from its first steps."""
+"""Estimating the leaders of a ranking, within a proven error and for less traffic."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.defaults import ITERATIONS
 from linkloom.functions.numeric import or_zero
 from linkloom.operators.frames import union_all
 from linkloom.operators.ordering import top_rows
-from linkloom.operators.propagation import advance, index_links
-from linkloom.operators.ranking import Ranking, check_iterations
-from linkloom.runtime.workspace import checkpoint, measured
+from linkloom.operators.propagation import LinkIndex, Step, index_links, own, run_steps, with_stays
+from linkloom.operators.ranking import Ranking, RankRule, check_iterations
+from linkloom.runtime.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-TOLERANCE = 0.1
-# Ranks are first looked at after this many steps, and then for a window of steps at a time.
-WARM_UP_STEPS = 7
-WINDOW_STEPS = 3
+TOLERANCE = 0.11
 
 
 def estimate_leaders(
-    ranking: Ranking,
-    starts_ranked: Callable[[Column], Column],
-    k: int,
-    iterations: int = ITERATIONS,
-    tolerance: float = TOLERANCE,
+    ranking: Ranking, k: int, iterations: int = ITERATIONS, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """The likely ``k`` best pages after ``iterations`` steps, with a ``rank_estimate``.
+    """The ``k`` pages with the best ``rank_estimate`` after ``iterations`` steps.
 
-    The estimate is a page's mean rank over the last few steps, which evens out rank that swings
-    through a ring, scaled by where the total rank is heading. The run stops once no leader can
-    still drop out, and every leader's swing and that scaling together stay within the relative
-    ``tolerance``. If that never happens, the run goes to the end and is exact.
-
-    ``starts_ranked`` tells from an id whether the page has a start rank.
+    All steps are taken, but a page tells its targets about a new rank only if that differs enough
+    from the one it told them last, or if it has become ranked or unranked. Each step can then put
+    a rank off by one small factor, and all steps together by no more than ``1 + tolerance`` either
+    way, on any graph. Which pages end up ranked is exact.
     """
     check_iterations(iterations)
+    if tolerance < 0:
+        raise ValueError(f"tolerance must not be negative, not {tolerance}")
     (rule,) = ranking.rules
-    rank = F.col(rule.column)
-    start = ranking.start.withColumns({"mark": F.xxhash64("page_id"), "lasts": F.lit(False)})
-    with index_links(ranking.links) as index:
-        step = index.step(rule.update(), *_staying_power(starts_ranked(F.col("dst"))))
-        taken = min(iterations, WARM_UP_STEPS)
-        state = advance(start, step, taken)
-        while taken + WINDOW_STEPS < iterations:
-            window, totals = [], []
-            for _ in range(WINDOW_STEPS):
-                state, found = measured(checkpoint, step(state), total=or_zero(F.sum(rank)))
-                window.append(state)
-                totals.append(found["total"])
-            taken += WINDOW_STEPS
-
-            scale = _outlook(totals, rule.beta, iterations - taken)
-            swing = (F.max(rank) - F.min(rank)) / (2 * F.avg(rank))
-            sure = (F.count("*") == WINDOW_STEPS) & (swing + abs(scale - 1) <= tolerance)
-            estimates = union_all(window).groupBy("page_id")
-            estimates = estimates.agg(F.avg(rank) * scale, sure & F.bool_or("lasts"))
-            leaders, found = measured(
-                checkpoint,
-                _leaders(estimates.toDF("page_id", "rank_estimate", "sure"), k),
-                n_sure=F.count_if("sure"),
-            )
-            if found["n_sure"] == k:
-                log.info("estimated the leaders from %d of %d steps", taken, iterations)
-                return leaders.drop("sure")
-        exact = checkpoint(advance(state, step, iterations - taken))
-    return _leaders(exact.select("page_id", rank.alias("rank_estimate")), k)
-
-
-def _leaders(estimates: DataFrame, k: int) -> DataFrame:
-    """The best estimates, rounded to six digits so that rounding noise cannot reorder them."""
-    rounded = F.format_string("%.5e", "rank_estimate").cast("double")
-    order = [F.desc("rank_estimate"), F.asc("page_id")]
-    return top_rows(estimates.withColumn("rank_estimate", rounded), order, k)
-
-
-def _outlook(totals: Sequence[float], beta: float, steps_left: int) -> float:
-    """The final total rank over the mean of ``totals``, if its changes keep dying down."""
-    earlier, latest = totals[-2] - totals[-3], totals[-1] - totals[-2]
-    rate = min(max(latest / earlier, 0.0), beta) if earlier else 0.0
-    final = totals[-1] + latest * sum(rate**ahead for ahead in range(1, steps_left + 1))
-    return final / fmean(totals) if any(totals) else 1.0
-
-
-def _staying_power(target_starts_ranked: Column) -> list[Column]:
-    """Aggregates by which pages find out that they stay ranked for good (``lasts``).
-
-    That holds on and behind a cycle of pages that all start ranked. Such pages pass on the
-    lowest ``mark`` they have seen, and one that gets its own mark back is on a cycle.
+    targets = ranking.links.select(F.col("dst").alias("page_id"))
+    pages = union_all([ranking.start, targets]).groupBy("page_id")
+    pages = materialize(pages.agg(F.max(rule.column).alias("rank")))
+    zero = F.lit(0).cast("bigint")
+    start = pages.withColumns(
+        {"told": F.lit(None).cast("double"), "received": F.lit(0.0), "n_in": zero, "n_heard": zero}
+    )
+    with index_links(with_stays(ranking.links, pages.select("page_id"))) as index:
+        step = _news_step(index, rule, (1 + tolerance) ** (1 / max(iterations, 1)))
+        state, found = run_steps(start, step, iterations, n_heard=or_zero(F.sum("n_heard")))
+    log.info("estimated the leaders by following links %d times", found["n_heard"])
+
+    # Six digits are kept, so that rounding noise cannot reorder the leaders.
+    rounded = F.format_string("%.5e", "rank").cast("double").alias("rank_estimate")
+    estimates = state.where(F.col("rank").isNotNull()).select("page_id", rounded)
+    return top_rows(estimates, [F.desc("rank_estimate"), F.asc("page_id")], k)
+
+
+def _news_step(index: LinkIndex, rule: RankRule, factor: float) -> Step:
+    """A step in which only the pages speak whose rank is off by ``factor`` from what they ``told``.
+
+    A page keeps the sum that it has ``received``, and in ``n_in`` its links from ranked pages.
     """
-    own_mark = F.xxhash64("dst")
-    returns = (F.col("mark") == own_mark) | (F.col("page_id") == F.col("dst"))
-    return [
-        F.when(target_starts_ranked, F.least(F.min("mark"), own_mark)).alias("mark"),
-        F.bool_or(F.col("lasts") | returns).eqNullSafe(True).alias("lasts"),
-    ]
+    rank, told, stay = F.col("rank"), F.col("told"), F.col("stay")
+    joins = rank.isNotNull().cast("int") - told.isNotNull().cast("int")
+    has_news = (joins != 0) | (F.greatest(rank, told) > factor * F.least(rank, told))
+    change = (or_zero(rank) - or_zero(told)) * F.col(rule.share)
+    received = F.sum(F.when(stay, F.col("received")).otherwise(change))
+    n_in = F.sum(F.when(stay, F.col("n_in")).otherwise(joins))
+    return index.step(
+        F.when(n_in > 0, rule.after_tax(received)).alias("rank"),
+        F.max(F.when(stay, F.when(has_news, rank).otherwise(told))).alias("told"),
+        received.alias("received"),
+        n_in.alias("n_in"),
+        (own("n_heard") + F.count_if(~stay)).alias("n_heard"),
+        where=stay | has_news,
+    )

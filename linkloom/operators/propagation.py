@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.frames import union_all
 from linkloom.operators.skew import KeyLoad
 from linkloom.runtime.session import scoped_settings
-from linkloom.runtime.workspace import checkpoint, materialize, measured
+from linkloom.runtime.workspace import checkpoint, materialize, measured, release
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -111,18 +112,42 @@ def own(column: str) -> Column:
 
 
 def advance(state: DataFrame, step: Step, n_steps: int) -> DataFrame:
-    """Take ``n_steps`` steps with checkpoints between them. The last few are still lazy."""
+    """Take ``n_steps`` steps with checkpoints between them. The last few are still lazy.
+
+    Each of those checkpoints is deleted once the next is stored.
+    """
+    stored = []
     for taken in range(n_steps):
         if taken and taken % STEPS_PER_CHECKPOINT == 0:
             state = checkpoint(state)
+            release(*stored)
+            stored = [state]
         state = step(state)
     return state
 
 
+def run_steps(
+    state: DataFrame, step: Step, n_steps: int, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Take ``n_steps`` steps, store the state that they end in and measure it.
+
+    Every stored state, the given one included, is deleted as soon as the next is stored. So a
+    loop never holds more than two.
+    """
+    while True:
+        stride = min(n_steps, STEPS_PER_CHECKPOINT)
+        n_steps -= stride
+        wanted = {} if n_steps else metrics
+        stored, found = measured(checkpoint, advance(state, step, stride), **wanted)
+        release(state)
+        if not n_steps:
+            return stored, found
+        state = stored
+
+
 def settle(state: DataFrame, step: Step, is_active: Column) -> DataFrame:
-    """Take steps until no page ``is_active`` any more, and store the state that they end in."""
+    """Go on with :func:`run_steps` until no page ``is_active`` any more."""
     while True:
-        ahead = advance(state, step, STEPS_PER_CHECKPOINT)
-        state, found = measured(checkpoint, ahead, n_active=F.count_if(is_active))
+        state, found = run_steps(state, step, STEPS_PER_CHECKPOINT, n_active=F.count_if(is_active))
         if not found["n_active"]:
             return state

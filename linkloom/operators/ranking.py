@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import or_zero
 from linkloom.operators.frames import union_all
-from linkloom.operators.propagation import LinkIndex, Step, advance, index_links, with_stays
-from linkloom.runtime.workspace import checkpoint, measured
+from linkloom.operators.propagation import LinkIndex, Step, index_links, run_steps, with_stays
+from linkloom.runtime.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -98,29 +98,34 @@ class Ranking:
         """The ranks after ``iterations`` steps."""
         check_iterations(iterations)
         with index_links(self.links) as index:
-            return checkpoint(advance(self.start, self.step(index), iterations))
+            return run_steps(self._borrowed_start(), self.step(index), iterations)[0]
 
-    def history(
-        self, iterations: int = ITERATIONS, on_step: Callable[[StepReport], None] | None = None
-    ) -> DataFrame:
-        """The ranks after every step, by ``iteration``; iteration 0 holds the start.
+    def history(self, iterations: int = ITERATIONS) -> DataFrame:
+        """The ranks after every step, by ``iteration``; iteration 0 holds the start."""
+        check_iterations(iterations)
+        with index_links(self.links) as index:
+            step = self.step(index)
+            states = [checkpoint(self.start.repartition("page_id"))]
+            for _ in range(iterations):
+                states.append(checkpoint(step(states[-1])))
+        return union_all(ranks.withColumn("iteration", F.lit(i)) for i, ranks in enumerate(states))
 
-        ``on_step`` hears about the first rank column as soon as each step has been stored.
-        """
+    def run_reporting(self, iterations: int, on_step: Callable[[StepReport], None]) -> DataFrame:
+        """Like :meth:`run`, but ``on_step`` hears about the first rank column after each step."""
         check_iterations(iterations)
         column = self.rules[0].column
         totals = {"n_ranked": F.count(column), "total_rank": or_zero(F.sum(column))}
+        ranks = self._borrowed_start()
         with index_links(self.links) as index:
             step = self.step(index)
-            states = [checkpoint(self.start.repartition("page_id"))]
             for iteration in range(1, iterations + 1):
-                if on_step is None:
-                    ranks = checkpoint(step(states[-1]))
-                else:
-                    ranks, found = measured(checkpoint, step(states[-1]), **totals)
-                    on_step(StepReport(iteration, **found))
-                states.append(ranks)
-        return union_all(ranks.withColumn("iteration", F.lit(i)) for i, ranks in enumerate(states))
+                ranks, found = run_steps(ranks, step, 1, **totals)
+                on_step(StepReport(iteration, **found))
+        return ranks
+
+    def _borrowed_start(self) -> DataFrame:
+        """The start as a view, so that a loop does not delete it if the caller has stored it."""
+        return self.start.select("*")
 
 
 def check_iterations(iterations: int) -> None:

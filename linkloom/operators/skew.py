@@ -142,13 +142,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``table`` that has few rows per key.
 
-    If Spark can broadcast the table, no row moves and hot keys do no harm. Otherwise they are
-    found in an extra pass. So ``rows`` should be a scan or a stored result, or else come with
-    a ``probe`` that has the same keys and is cheap to read.
+    A table under Spark's broadcast limit is broadcast, even if the join is later run where that
+    is switched off. No row moves then, and hot keys do no harm. Otherwise they are found in an
+    extra pass. So ``rows`` should be a scan or a stored result, or else come with a ``probe``
+    that has the same keys and is cheap to read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return rows.join(table, keys, how)
+        return rows.join(F.broadcast(table), keys, how)
     return KeyLoad.of(rows if probe is None else probe, *keys).join(rows, table, how)
 
 

@@ -26,6 +26,7 @@ from linkloom.operators.propagation import (
     advance,
     index_links,
     own,
+    run_steps,
 )
 from linkloom.operators.ranking import Ranking, RankRule
 from linkloom.runtime.workspace import checkpoint, measured
@@ -91,8 +92,7 @@ def steady_ranks(
         step = _change_step(index, beta, tolerance / (1 + tolerance) / (YARDSTICK_STEPS + 1) / 3)
         steps, slack = YARDSTICK_STEPS, 1.0
         while slack > tolerance * (1 - slack):
-            ahead = advance(state, step, STEPS_PER_CHECKPOINT)
-            state, found = measured(checkpoint, ahead, **metrics)
+            state, found = run_steps(state, step, STEPS_PER_CHECKPOINT, **metrics)
             steps += STEPS_PER_CHECKPOINT
             slack = found["spread"] * (YARDSTICK_STEPS + 1)
 

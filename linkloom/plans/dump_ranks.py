@@ -53,7 +53,7 @@ def iteration_progress(
         log.info("iteration %d finished: %d pages hold a rank of %.9f", *report)
         reports.append(report)
 
-    open_dump(spark, data_dir).ideal_ranking().history(iterations, on_step=record)
+    open_dump(spark, data_dir).ideal_ranking().run_reporting(iterations, record)
     return small_table(spark, reports, "iteration INT, n_ranked BIGINT, total_rank DOUBLE")
 
 
@@ -116,6 +116,5 @@ def keyword_subgraph_ranks(
 
 
 def top_pages_estimate(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:
-    """Estimate the best pages by taxed rank, stopping as soon as their ranks can be foreseen."""
-    dump = open_dump(spark, data_dir)
-    return estimate_leaders(dump.taxed_ranking(), dump.is_titled, k)
+    """Estimate the best pages by taxed rank, passing on only the changes that matter."""
+    return estimate_leaders(open_dump(spark, data_dir).taxed_ranking(), k)

@@ -120,6 +120,8 @@ def measured(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Run ``store`` on ``rows`` and compute the aggregate ``metrics`` in the same pass."""
+    if not metrics:
+        return store(rows), {}
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return store(rows.observe(observation, *named)), observation.get

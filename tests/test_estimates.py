@@ -59,10 +59,26 @@ def assert_good_leaders(spark, folder, k):
         assert row.rank_estimate == pytest.approx(true[row.page_id], rel=0.15)
 
 
-def test_leaders_are_estimated_from_fewer_steps(spark, larger_sample, caplog):
+def test_leaders_are_estimated_by_following_fewer_links(spark, larger_sample, caplog):
     with caplog.at_level(logging.INFO, "linkloom"):
         assert_good_leaders(spark, larger_sample, 100)
-    assert "estimated" in caplog.text and "25 of 25" not in caplog.text
+    [(n_followed,)] = [record.args for record in caplog.records if "estimated" in record.msg]
+    assert n_followed < 2 / 3 * 25 * len(Graph.of_dump(larger_sample).links)
+
+
+@pytest.mark.parametrize(
+    "links",
+    [
+        [*[(page, page) for page in range(1, 1001)], *pairwise([*range(1001, 1013), 1])],
+        [*[(page, 990) for page in range(2, 990)], *pairwise([*range(990, 1013), 1, 1])],
+    ],
+    ids=["a chain runs dry", "rank arrives late"],
+)
+def test_leaders_that_hold_steady_for_long_and_then_change(spark, tmp_path, links):
+    lines = [f"{src}: {dst}" for src, dst in links]
+    titles = [(position, "") for position in range(1012)]
+    folder = write_tables(tmp_path, link_lines=enumerate(lines), title_lines=titles)
+    assert_good_leaders(spark, folder, 100)
 
 
 def test_leaders_of_odd_tables(spark, odd):
@@ -153,7 +169,14 @@ def test_harmonic_centrality(spark, request, tables):
     folder = request.getfixturevalue(tables)
     backwards = Graph.of_store(folder).reversed()
     expected = [
-        (page, sum((1 / d for d in backwards.depths(page).values() if 0 < d <= 6), 0.0))
+        (page, sum((1 / d for d in backwards.depths(page).values() if d), 0.0))
         for page in backwards.pages
     ]
     assert_same_rows(harmonic_centrality(spark, folder), expected, rel_tol=0.2)
+
+
+def test_harmonic_centrality_counts_the_far_end_of_a_chain(spark, tmp_path):
+    pages = [(page,) for page in range(30)]
+    folder = write_tables(tmp_path, page_catalog=pages, page_links=pairwise(range(30)))
+    expected = [(page, sum((1 / d for d in range(1, page + 1)), 0.0)) for page in range(30)]
+    assert_same_rows(harmonic_centrality(spark, folder), expected, rel_tol=0.03)

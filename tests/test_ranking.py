@@ -133,7 +133,8 @@ def test_each_step_is_reported_before_the_next_begins(spark):
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        taxed_ranking(links, page_table(spark, [1, 2]), 2, beta=1).history(10**9, stop_after_two)
+        ranking = taxed_ranking(links, page_table(spark, [1, 2]), 2, beta=1)
+        ranking.run_reporting(10**9, stop_after_two)
     assert seen == [(1, 2, 1.0), (2, 1, 0.5)]
 
 
@@ -150,7 +151,7 @@ def test_a_run_survives_losing_every_cached_block_and_shuffle_file(spark):
             environment.blockManager().master().removeRdd(rdd_id, True)
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
-    last = ranking.history(3, lose_the_executor).where("iteration = 3").drop("iteration")
+    last = ranking.run_reporting(3, lose_the_executor)
     assert_same_rows(last, ranking.run(3).collect())
 
 
