@@ -7,7 +7,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.numeric import or_zero
 from linkloom.operators.frames import union_all
 from linkloom.operators.links import simple_links
 from linkloom.operators.ordering import top_per_group
@@ -17,8 +16,8 @@ from linkloom.runtime.workspace import materialize, measured
 
 # A many-to-many join is cut into tiles of about this many rows a side.
 TILE_ROWS = 1000
-# Linkers with more links than this are not expanded into pairs of their targets.
-BROAD_LINKER_LINKS = 128
+# A set takes up to this many of its items along into a join, to tell where a pair meets first.
+LISTED_ITEMS = 64
 # Targets of about equal popularity are ordered by a hash with this many values.
 _TIE_CLASSES = 64
 
@@ -36,7 +35,7 @@ def near_duplicate_sources(links: DataFrame, min_targets: int, min_overlap: Frac
         F.count("*").alias("size"), _set_digest(F.col("item")).alias("set")
     )
     sets = materialize(sets.where(F.col("size") >= min_targets))
-    copies = materialize(with_group_totals(sets, "set", first=F.min("page_id")).drop("set"))
+    copies = _verified_copies(sets, items)
     firsts = copies.where(F.col("page_id") == F.col("first")).select("page_id", "size")
     members = materialize(lookup(items, firsts, "page_id"))
 
@@ -60,12 +59,27 @@ def near_duplicate_sources(links: DataFrame, min_targets: int, min_overlap: Frac
     )
 
 
+def _verified_copies(sets: DataFrame, items: DataFrame) -> DataFrame:
+    """For each page, the ``first`` page that is proven to have the same items, or itself.
+
+    Digests only propose copies, because whoever chooses the links can make them collide.
+    """
+    keyed = sets.withColumn("set", F.struct("size", "set"))
+    proposed = materialize(with_group_totals(keyed, "set", first=F.min("page_id")).drop("set"))
+    claims = lookup(items, proposed.where(F.col("page_id") != F.col("first")), "page_id")
+    unmatched = lookup(materialize(claims), items.toDF("first", "item"), ["first", "item"], "anti")
+    refuted = unmatched.select("page_id", F.col("page_id").alias("itself")).distinct()
+    judged = proposed.join(refuted, "page_id", "left")
+    return materialize(judged.withColumn("first", F.coalesce("itself", "first")).drop("itself"))
+
+
 def _overlap_candidates(members: DataFrame, min_overlap: Fraction) -> DataFrame:
     """Pairs ``a``, ``b`` that include every pair of sets that overlaps enough; ``a`` is no larger.
 
     Order all items from rare to popular. The rarest shared item of such a pair has only unshared
     items before it, and neither set has many of those. So only sets that meet among their few
-    rarest items are candidates, and popular items pair nothing up.
+    rarest items are candidates, and popular items pair nothing up. A pair is taken at that item
+    alone, and only if both sets have enough items from there on.
     """
     popularity = with_group_totals(members, "item", n_sets=F.count("item"))
     tie = F.pmod(F.hash("item"), F.lit(_TIE_CLASSES))
@@ -78,104 +92,29 @@ def _overlap_candidates(members: DataFrame, min_overlap: Fraction) -> DataFrame:
     needed, of = min_overlap.numerator, min_overlap.denominator
     left, size = F.col("size") - F.col("n_before"), F.col("size")
     placed = lookup(classed.where(F.col("n_sets") > 1), classes, ["page_id", "rarity"])
-    as_larger = materialize(placed.where(left * of >= size * needed))
-    as_smaller = as_larger.where(left * (of + needed) >= size * 2 * needed)
+    prefixes = materialize(placed.where(left * of >= size * needed).withColumn("left", left))
+    heads = top_per_group(prefixes, ["page_id"], [F.asc("rarity"), F.asc("item")], LISTED_ITEMS)
+    listed = lookup(prefixes, materialize(item_lists(heads, "position")), "page_id")
+    as_larger = materialize(listed.select("item", "page_id", "size", "left", "items"))
+    as_smaller = as_larger.where(F.col("left") * (of + needed) >= size * 2 * needed)
     met = tiled_join(
-        as_smaller.select("item", "page_id", "size").toDF("item", "a", "size_a"),
-        as_larger.select("item", "page_id", "size").toDF("item", "b", "size_b"),
+        as_smaller.toDF("item", "a", "size_a", "left_a", "items_a"),
+        as_larger.toDF("item", "b", "size_b", "left_b", "items_b"),
         "item",
     )
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
-    return met.where(in_order & (size_a * of >= size_b * needed)).drop("item").distinct()
-
-
-def most_cocited(links: DataFrame, k: int, broad_links: int = BROAD_LINKER_LINKS) -> DataFrame:
-    """For each page, the ``k`` most similar pages among those sharing two or more of its linkers.
-
-    ``similarity`` is ``n_shared`` over the number of linkers of either. Ordinary linkers pair up
-    their targets directly, which is at most ``broad_links`` pairs per link. What broader linkers
-    add is counted exactly for those pairs and for the only others that can make a top ``k``.
-    """
-    pairs = materialize(simple_links(links).toDF("item", "page_id"))
-    cited = materialize(with_group_totals(pairs, "item", breadth=F.count("item")))
-    is_broad = F.col("breadth") > broad_links
-    pages = materialize(
-        cited.groupBy("page_id").agg(
-            F.count("*").alias("linkers"),
-            F.count_if(is_broad).alias("size"),
-            _set_digest(F.when(is_broad, F.col("item"))).alias("set"),
-        )
-    )
-    described = lookup(cited, pages.drop("set"), "page_id")
-    described = materialize(described)
-    broad = described.where(is_broad)
-    candidates = union_all(
-        [_narrow_pairs(described.where(~is_broad)), _broad_candidates(broad, pages, k)]
-    )
-    pair = ["a", "b", "linkers_a", "linkers_b", "size_a"]
-    summed = candidates.groupBy(*pair).agg(or_zero(F.sum("n_narrow")).alias("n_narrow"))
-    hopeful = materialize(summed.where(F.col("n_narrow") + F.col("size_a") >= 2))
-
-    unsure = hopeful.where(F.col("size_a") > 0)
-    counts = union_all([hopeful.where(F.col("size_a") == 0), count_shared(unsure, broad)])
-    n_shared = F.col("n_narrow") + or_zero("n_shared")
-    similarity = n_shared / (F.col("linkers_a") + F.col("linkers_b") - n_shared)
-    related = counts.where(n_shared >= 2).select(
-        F.explode(F.create_map("a", "b", "b", "a")).alias("page_id", "related_id"),
-        n_shared.alias("n_shared"),
-        similarity.alias("similarity"),
-    )
-    best = top_per_group(related, ["page_id"], [F.desc("similarity"), F.asc("related_id")], k)
-    return best.select("page_id", "position", "related_id", "n_shared", "similarity")
+    enough_left = F.least("left_a", "left_b") * (of + needed) >= (size_a + size_b) * needed
+    first_listed = F.get(F.array_intersect("items_a", "items_b"), 0)
+    meets_first = F.coalesce(first_listed, "item") == F.col("item")
+    pairs = met.where(in_order & enough_left & meets_first)
+    return pairs.select("a", "size_a", "b", "size_b").distinct()
 
 
-def _cited_page() -> Column:
-    """A page as one value that sorts by its number of broad linkers."""
-    return F.struct("size", "page_id", "linkers")
-
-
-def _pair_columns(first: Column, second: Column) -> list[Column]:
-    return [
-        first["page_id"].alias("a"),
-        second["page_id"].alias("b"),
-        first["linkers"].alias("linkers_a"),
-        second["linkers"].alias("linkers_b"),
-        first["size"].alias("size_a"),
-    ]
-
-
-def _narrow_pairs(narrow: DataFrame) -> DataFrame:
-    """A row for each ordinary linker and two of its targets, in tasks sized by that output."""
-    n_pairs = narrow.agg(F.sum("breadth") / 2).first()[0] or 0
-    spread = narrow.repartition(partitions_for(narrow.sparkSession, n_pairs), "item")
-    lists = spread.groupBy("item").agg(F.sort_array(F.collect_list(_cited_page())).alias("all"))
-    firsts = lists.select("all", F.posexplode("all").alias("place", "first"))
-    later = F.slice("all", F.col("place") + 2, F.size("all"))
-    both = firsts.select("first", F.explode(later).alias("second"))
-    return both.select(*_pair_columns(F.col("first"), F.col("second")), F.lit(1).alias("n_narrow"))
-
-
-def _broad_candidates(broad: DataFrame, pages: DataFrame, k: int) -> DataFrame:
-    """The pairs that can make a top ``k`` although they share only broad linkers.
-
-    Pages with the same broad linkers share equally many of them with any other page, so the
-    ``k + 1`` of them with the fewest linkers beat the rest everywhere and stand for them all.
-    And two pages that share two linkers also meet at one that is the broadest of neither.
-    """
-    several = pages.where(F.col("size") >= 2)
-    leaders = top_per_group(several, ["set"], [F.asc("linkers"), F.asc("page_id")], k + 1)
-    linker = F.struct("breadth", "item")
-    ranked = with_group_totals(broad.where(F.col("size") >= 2), "page_id", broadest=F.max(linker))
-    meeting = materialize(ranked.where(linker != F.col("broadest")).drop("broadest"))
-    leading = materialize(lookup(meeting, leaders.select("page_id"), "page_id", "semi"))
-    met = tiled_join(
-        meeting.select("item", _cited_page().alias("one")),
-        leading.select("item", _cited_page().alias("other")),
-        "item",
-    )
-    different = met.where(F.col("one.page_id") != F.col("other.page_id"))
-    return different.select(*_pair_columns(F.least("one", "other"), F.greatest("one", "other")))
+def item_lists(members: DataFrame, order: str) -> DataFrame:
+    """The ``items`` of each page as an array, by ``order``. No page may have many."""
+    ordered = F.sort_array(F.collect_list(F.struct(order, "item")))
+    return members.groupBy("page_id").agg(ordered["item"].alias("items"))
 
 
 def count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -217,6 +156,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _set_digest(item: Column) -> Column:
-    """Aggregate: a 128-bit digest of distinct items, whatever their order. Nulls are left out."""
-    halves = [F.bit_xor(F.when(item.isNotNull(), F.xxhash64(F.lit(i), item))) for i in (1, 2)]
-    return F.concat_ws(":", *[F.hex(half) for half in halves])
+    """Aggregate: a digest of distinct items, whatever their order."""
+    return F.bit_xor(F.xxhash64(item))

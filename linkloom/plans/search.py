@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.defaults import TOP_K
+from linkloom.operators.cocitation import most_cocited
 from linkloom.operators.search import best_anchor_phrases, best_per_topic, word_index
-from linkloom.operators.similarity import most_cocited
 from linkloom.sources.dump import open_dump
 from linkloom.sources.store import Store
 from linkloom.sources.tables import write_table

@@ -1,44 +1,93 @@
 """The similarity joins miss nothing, whatever shortcuts they take."""
 
+from collections import defaultdict
 from fractions import Fraction
+from itertools import combinations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators import similarity
-from linkloom.plans import search_sql, spam_sql
-from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import link_table, write_tables
+from linkloom.operators import cocitation, similarity
+from tests.comparison import assert_same_rows
+from tests.tables import link_table
 
 
-@pytest.mark.parametrize("broad_links", [0, 6])
+def sets_of(links):
+    found = defaultdict(set)
+    for page, item in links:
+        if page != item:
+            found[page].add(item)
+    return found
+
+
+def all_cocited(links, k):
+    linkers = sets_of(link[::-1] for link in links)
+    for page, own in linkers.items():
+        related = sorted(
+            (-len(own & theirs) / len(own | theirs), other, len(own & theirs))
+            for other, theirs in linkers.items()
+            if other != page and len(own & theirs) >= 2
+        )
+        for position, (score, other, n_shared) in enumerate(related[:k], start=1):
+            yield page, position, other, n_shared, -score
+
+
+def all_near_duplicates(links):
+    large = sorted((page, targets) for page, targets in sets_of(links).items() if len(targets) >= 10)
+    for (a, first), (b, second) in combinations(large, 2):
+        if 5 * len(first & second) >= 4 * len(first | second):
+            yield a, b, len(first & second), len(first & second) / len(first | second)
+
+
+@pytest.mark.parametrize(("broad_links", "listed_items"), [(0, 5), (6, 64)])
 def test_cocitation_is_exact_when_linkers_count_as_broad(
-    spark, tmp_path, hot_keys, monkeypatch, broad_links
+    spark, hot_keys, monkeypatch, broad_links, listed_items
 ):
     monkeypatch.setattr(similarity, "TILE_ROWS", 7)
+    monkeypatch.setattr(cocitation, "LISTED_ITEMS", listed_items)
     random = Random(3)
     links = [(src, dst) for src in range(100, 105) for dst in random.sample(range(80), 60)]
     links += [(random.randrange(60), random.randrange(80)) for _ in range(150)]
-    found = similarity.most_cocited(link_table(spark, links), 5, broad_links)
-    assert_matches_sql(found, search_sql.COCITED_PAGES, write_tables(tmp_path, page_links=links))
+    found = cocitation.most_cocited(link_table(spark, links), 5, broad_links)
+    assert_same_rows(found, all_cocited(links, 5))
 
 
 def test_two_linkers_of_every_page_do_not_pair_up_all_pages(spark):
     n_pages = 50_000
     links = spark.range(n_pages).select(F.explode(F.lit([-1, -2])), "id").toDF("src", "dst")
-    related = similarity.most_cocited(links, 2).groupBy("related_id").count()
+    related = cocitation.most_cocited(links, 2).groupBy("related_id").count()
     assert_same_rows(related, [(0, n_pages - 1), (1, n_pages - 1), (2, 2)])
 
 
-def test_near_duplicates_on_both_sides_of_the_threshold(spark, tmp_path, hot_keys, monkeypatch):
+def test_twenty_linkers_of_random_halves_leave_five_candidates_per_page(spark, monkeypatch):
+    counted = []
+
+    def counting(pairs, members):
+        counted.append(pairs.count())
+        return similarity.count_shared(pairs, members)
+
+    monkeypatch.setattr(cocitation, "count_shared", counting)
+    random = Random(5)
+    links = [(-src, dst) for src in range(1, 21) for dst in random.sample(range(1000), 500)]
+    assert_same_rows(cocitation.most_cocited(link_table(spark, links), 5), all_cocited(links, 5))
+    assert sum(counted) <= 5 * 1000
+
+
+@pytest.mark.parametrize("digests_collide", [False, True])
+def test_near_duplicates_on_both_sides_of_the_threshold(
+    spark, hot_keys, monkeypatch, digests_collide
+):
     monkeypatch.setattr(similarity, "TILE_ROWS", 7)
+    if digests_collide:
+        monkeypatch.setattr(similarity, "_set_digest", lambda item: F.min(item * 0))
+        monkeypatch.setattr(similarity, "LISTED_ITEMS", 1)
     random = Random(4)
     links = []
     for source in range(100, 220):
         template = range(source % 3, source % 3 + (12, 15, 40)[source % 3])
         kept = random.sample(template, len(template) - random.choice([0, 0, 1, 2, 3]))
         links += [(source, dst) for dst in kept + random.sample(range(99), random.randrange(3))]
-    found = similarity.near_duplicate_sources(link_table(spark, links), 10, Fraction(4, 5))
-    assert_matches_sql(found, spam_sql.LINK_FARM_PAIRS, write_tables(tmp_path, page_links=links))
-    assert {0.8, 1.0} <= {row.overlap for row in found.collect()}
+    found = similarity.near_duplicate_sources(link_table(spark, links), 10, Fraction(4, 5)).collect()
+    assert_same_rows(found, all_near_duplicates(links))
+    assert {0.8, 1.0} <= {row.overlap for row in found}
