@@ -69,8 +69,9 @@ class EdgeTable:
 
     def set_aside(self, changes: DataFrame) -> None:
         """Add the unusable ``changes`` to the quarantine, each only once."""
-        unseen = unusable(changes).distinct().join(self.quarantine.read(), "change_id", "anti")
-        unseen = materialize(unseen)
+        rejected = unusable(changes).distinct()
+        seen = self.quarantine.read_keys(rejected)
+        unseen = materialize(rejected.join(seen, "change_id", "anti"))
         if not unseen.isEmpty():
             self.quarantine.upsert(unseen)
 

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.frames import union_all
 from linkloom.operators.membership import rows_matching
 from linkloom.operators.ordering import top_per_group
 from linkloom.runtime.files import size_of
-from linkloom.runtime.workspace import materialize, small_table
+from linkloom.runtime.workspace import counted, materialize, release, small_table
 from linkloom.sources.commits import Commit, CommitLog
 
 # A read merges at most this many updates. The next one is folded together with them.
 MAX_UPDATES = 20
 # Once the updates take up this share of the whole copy's space, they are folded into a new one.
 REWRITE_SHARE = 0.25
+# Whole copies and folded updates are partitioned by a hash of the key, into a power of two of
+# buckets that have up to this many rows each.
+BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 4096
 
 _VERSION = "_version"
+# The name of the partition column, before the number of buckets.
+_BUCKET_OF = "bucket_of_"
 
 
 class KeyedTable:
@@ -36,9 +43,15 @@ class KeyedTable:
         return self._merged(*self._live_commits())
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key is in ``wanted``. The table is scanned, but not shuffled."""
+        """The current rows whose key is in ``wanted``, from only the buckets that can have any."""
+
+        @cache
+        def buckets() -> list[int]:
+            return [row[0] for row in wanted.select(self._bucket(MAX_BUCKETS)).distinct().collect()]
+
         whole, updates = self._live_commits()
-        return self._newest(rows_matching(self._versions(whole + updates), wanted, self.keys))
+        versions = self._versions(whole + updates, buckets)
+        return self._newest(rows_matching(versions, wanted, self.keys))
 
     def plus(self, increments: DataFrame) -> DataFrame:
         """``increments``, one row per key, with the stored numbers of those keys added to them."""
@@ -66,9 +79,24 @@ class KeyedTable:
         """Commit ``rows``. What the table consisted of until now stays for those reading it."""
         whole, updates = self._live_commits()
         number = self.commits.next_number() if number is None else number
-        if self.commits.commit(number, rows.write.parquet, kind) and kind != "update":
+        write = rows.write.parquet if kind == "update" else partial(self._write_buckets, rows)
+        if self.commits.commit(number, write, kind) and kind != "update":
             self.commits.expire(keep=[self.commits.latest(), *whole, *updates])
 
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets))
+
+    def _write_buckets(self, rows: DataFrame, path: str) -> None:
+        stored, n_rows = counted(materialize, rows)
+        n_buckets = min(1 << (n_rows // BUCKET_ROWS).bit_length(), MAX_BUCKETS)
+        if n_buckets == 1:
+            stored.write.parquet(path)
+        else:
+            column = f"{_BUCKET_OF}{n_buckets}"
+            dealt = stored.withColumn(column, self._bucket(n_buckets)).hint("rebalance", column)
+            dealt.write.partitionBy(column).parquet(path)
+        release(stored)
+
     def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
         """The newest whole copy, if there is one, and the updates that apply on top of it."""
         updates: list[Commit] = []
@@ -87,14 +115,23 @@ class KeyedTable:
         unchanged = base.join(changed, self.keys, "anti").select(*base.columns)
         return unchanged.unionByName(self._newest(changed))
 
-    def _versions(self, commits: list[Commit]) -> DataFrame:
+    def _versions(
+        self, commits: list[Commit], buckets: Callable[[], list[int]] | None = None
+    ) -> DataFrame:
+        """The rows of ``commits``, or at least those in some of the ``MAX_BUCKETS`` buckets."""
+
+        def rows_of(commit: Commit) -> DataFrame:
+            rows = self.spark.read.schema(self.schema).parquet(commit.path)
+            if (column := rows.columns[-1]).startswith(_BUCKET_OF):
+                n_buckets = int(column.removeprefix(_BUCKET_OF))
+                if buckets:
+                    rows = rows.where(F.col(column).isin({one % n_buckets for one in buckets()}))
+                rows = rows.drop(column)
+            return rows.withColumn(_VERSION, F.lit(commit.number))
+
         if not commits:
             return small_table(self.spark, [], f"{self.schema}, {_VERSION} INT")
-        reader = self.spark.read.schema(self.schema)
-        return union_all(
-            reader.parquet(commit.path).withColumn(_VERSION, F.lit(commit.number))
-            for commit in commits
-        )
+        return union_all(map(rows_of, commits))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return top_per_group(versions, self.keys, [F.desc(_VERSION)], 1).drop(_VERSION, "position")

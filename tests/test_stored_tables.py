@@ -1,5 +1,6 @@
 """Tables that are updated in place: repeated, late and interrupted writes."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -42,6 +43,23 @@ def test_small_updates_do_not_rewrite_a_large_table(spark, table, monkeypatch):
     assert sorted(table.read_keys(wanted).collect()) == [(-1, "new"), (0, "step 6"), (1, "old")]
 
 
+def test_a_few_keys_are_read_from_a_few_files(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_ROWS", 100)
+    table.replace(spark.range(10_000).select(F.col("id").alias("key"), F.lit("old").alias("value")))
+    table.upsert(small_table(spark, [(0, "new")], SCHEMA))
+    assert table.read().columns == ["key", "value"] and table.read().count() == 10_000
+
+    files = list(tmp_path.glob("*-full-*/*/*.parquet"))
+    others = [file for file in files if min(pq.read_table(file)["key"].to_pylist()) >= 10]
+    assert len(others) > 0.9 * len(files)
+    # These files are corrupted on purpose, so that opening any of them would fail.
+    for file in others:
+        file.write_bytes(b"not a table")
+    found = table.read_keys(spark.range(10).toDF("key"))
+    assert sorted(found.collect()) == [(0, "new"), *[(key, "old") for key in range(1, 10)]]
+    assert table.read_keys(spark.range(0).toDF("key")).collect() == []
+
+
 def test_versions_of_other_runs_are_never_deleted(spark, table, monkeypatch):
     rows = small_table(spark, [(1, "value")], SCHEMA)
     table.replace(rows)
