@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.skew import KeyLoad
 from linkloom.runtime.session import MAX_PARTITIONS
-from linkloom.runtime.workspace import checkpoint, counted
+from linkloom.runtime.workspace import checkpoint, materialize, measured
 
 # Up to this k, Spark cuts every group to k rows in each task before the shuffle.
 MAX_K_PER_GROUP = 1000
@@ -19,6 +19,7 @@ SMALL_TABLE_ROWS = 100_000
 
 _SEQUENCE = "_sequence"
 _RANGE = "_range"
+_GROUP = "_group"
 
 
 def small_table_window(*order: Column | str) -> WindowSpec:
@@ -45,10 +46,15 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1 in ``position``.
 
-    Each task sends on at most ``k`` rows per group, so a group of any size is safe.
+    Each task sends on at most ``k`` rows per group, so a group of any size is safe. Spark does
+    that only for a small ``k``; for a larger one, all rows are numbered in sorted ranges.
     """
-    if not 1 <= k <= MAX_K_PER_GROUP:
-        raise ValueError(f"k must be between 1 and {MAX_K_PER_GROUP}, not {k}")
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    if k > MAX_K_PER_GROUP:
+        keyed = materialize(rows.withColumn(_GROUP, F.struct(*group)))
+        first = number_within(keyed, _GROUP, order, "position").where(F.col("position") <= k)
+        return first.select(*rows.columns, F.col("position").cast("int"))
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
@@ -85,13 +91,30 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     The ``run`` columns identify each run and order the runs; they are dropped. Only one summary
     row per run is shuffled.
     """
-    fixed = checkpoint(rows.withColumn(_SEQUENCE, F.monotonically_increasing_id()))
-    runs = fixed.groupBy(*run).agg(F.count("*").alias("_rows"), F.max(_SEQUENCE).alias("_last"))
-    shift = F.sum("_rows").over(small_table_window(*run)) - F.col("_last")
-    shifts, n_runs = counted(checkpoint, runs.select(*run, shift.alias("_shift")))
-    numbered = fixed.join(broadcast_if_small(shifts, n_runs), [*run])
-    kept = [column for column in rows.columns if column not in run]
-    return numbered.select((F.col(_SEQUENCE) + F.col("_shift")).alias(name), *kept)
+    return number_sequenced(checkpoint(sequenced(rows)), run, run, name)[0]
+
+
+def sequenced(rows: DataFrame) -> DataFrame:
+    """Note the order in which the rows lie in their partitions."""
+    return rows.withColumn(_SEQUENCE, F.monotonically_increasing_id())
+
+
+def number_sequenced(
+    rows: DataFrame, run: Sequence[str], order: Sequence[Column | str], name: str
+) -> tuple[DataFrame, int]:
+    """Number and count :func:`sequenced` rows, whose runs follow one another in ``order``.
+
+    The rows are read once now and again with the result, and must lie alike both times.
+    """
+    runs = rows.groupBy(*run).agg(F.count("*").alias("_rows"), F.max(_SEQUENCE).alias("_last"))
+    shift = F.sum("_rows").over(small_table_window(*order)) - F.col("_last")
+    shifts, found = measured(
+        checkpoint, runs.withColumn("_shift", shift), n_runs=F.count("*"), n_rows=F.sum("_rows")
+    )
+    numbered = rows.join(broadcast_if_small(shifts, found["n_runs"]), [*run])
+    kept = [column for column in rows.columns if column not in (*run, _SEQUENCE)]
+    number = (F.col(_SEQUENCE) + F.col("_shift")).alias(name)
+    return numbered.select(number, *kept), found["n_rows"] or 0
 
 
 def split_evenly(rows: DataFrame, by: Column, n_parts: int) -> list[DataFrame]:

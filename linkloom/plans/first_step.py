@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA, TOP_K
+from linkloom.functions.link_lines import is_valid
 from linkloom.operators.frames import stack_columns
 from linkloom.operators.links import explode_adjacency
 from linkloom.operators.ranking import RankRule
@@ -22,7 +23,8 @@ from linkloom.sources.text import read_report
 
 def count_link_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the valid link lines, over which the untaxed ranking spreads its start rank."""
-    return small_table(spark, [(open_dump(spark, data_dir).n_valid_lines,)], "n_pages BIGINT")
+    lines = open_dump(spark, data_dir).link_lines
+    return lines.agg(F.count_if(is_valid(F.col("line_text"))).alias("n_pages"))
 
 
 def count_titled_pages(spark: SparkSession, data_dir: str) -> DataFrame:

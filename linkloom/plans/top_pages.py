@@ -14,7 +14,7 @@ from linkloom.functions.numeric import best_first
 from linkloom.operators.frames import union_all
 from linkloom.operators.ordering import top_per_group
 from linkloom.operators.ranking import Ranking
-from linkloom.operators.reports import full_report, top_report, with_titles
+from linkloom.operators.reports import best_pages, full_report
 from linkloom.runtime.files import publishing
 from linkloom.runtime.workspace import checkpoint, new_path
 from linkloom.sources.dump import Dump, open_dump, set_lines_aside
@@ -48,7 +48,7 @@ def publish_top_pages(
     with publishing(dump.spark, output) as draft:
         set_lines_aside(dump.malformed_lines, quarantine, strict=strict)
         ranks = _ranking(dump, variant, beta).run(iterations)
-        report = checkpoint(top_report(ranks, dump.titles, k))
+        report = dump.titled(best_pages(ranks, k), k)
         write_report(report, draft, k)
     return report
 
@@ -65,20 +65,22 @@ def publish_both_variants(
 ) -> DataFrame:
     """Write the untaxed report to ``output/A`` and the taxed one to ``output/B``.
 
-    Both variants share one run of the steps. Earlier reports in those folders are replaced.
+    Both variants share one run of the steps. Earlier reports in those folders are replaced, and so
+    is an earlier ``quarantine``.
     """
-    set_lines_aside(dump.malformed_lines, quarantine, strict=strict)
+    set_lines_aside(dump.malformed_lines, quarantine, strict=strict, overwrite=True)
     ranks = dump.both_rankings(beta).run(iterations)
-    reports = {}
-    for variant in VARIANT_FOLDERS:
+
+    def leaders(variant: str) -> DataFrame:
         ranked = ranks.select("page_id", F.col(variant).alias("rank")).dropna()
-        reports[variant] = checkpoint(top_report(ranked, dump.titles, k))
+        return best_pages(ranked, k).withColumn("variant", F.lit(variant))
+
+    best = union_all(leaders(variant) for variant in VARIANT_FOLDERS)
+    reports = dump.titled(best, k * len(VARIANT_FOLDERS))
     for variant, folder in VARIANT_FOLDERS.items():
         with publishing(dump.spark, f"{output}/{folder}", overwrite=True) as draft:
-            write_report(reports[variant], draft, k)
-    return union_all(
-        report.select(F.lit(variant).alias("variant"), "*") for variant, report in reports.items()
-    )
+            write_report(reports.where(F.col("variant") == variant), draft, k)
+    return reports
 
 
 def publish_reports_by_iteration(
@@ -88,7 +90,7 @@ def publish_reports_by_iteration(
     with publishing(dump.spark, output) as draft:
         steps = dump.taxed_ranking(beta).history(iterations).where(F.col("iteration") > 0)
         best = top_per_group(steps, ["iteration"], best_first(), k)
-        reports = checkpoint(with_titles(best, dump.titles, k * iterations))
+        reports = dump.titled(best, k * iterations)
         write_reports_by(reports, "iteration", draft)
     return reports
 

@@ -13,11 +13,12 @@ from linkloom.defaults import BETA
 from linkloom.operators import ranking
 from linkloom.operators.links import explode_adjacency, parse_or_keep
 from linkloom.operators.ordering import number_rows
+from linkloom.operators.reports import with_titles
 from linkloom.runtime import files
 from linkloom.runtime.session import partitions_for
-from linkloom.runtime.workspace import materialize, measured, new_path, scratch_path
+from linkloom.runtime.workspace import checkpoint, materialize, measured, new_path, scratch_path
 from linkloom.sources.tables import read_table, use_all_cores
-from linkloom.sources.text import read_lines, read_numbered_lines, write_lines
+from linkloom.sources.text import NumberedLines, read_lines, read_numbered_lines, write_lines
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +78,10 @@ class Dump(ABC):
         partitions = partitions_for(self.spark, self.n_titles)
         return self.spark.range(1, self.n_titles + 1, numPartitions=partitions).toDF("page_id")
 
+    def titled(self, placed: DataFrame, max_rows: int) -> DataFrame:
+        """Store up to ``max_rows`` placed pages with their titles; those without are dropped."""
+        return checkpoint(with_titles(placed, self.titles, max_rows))
+
     def is_titled(self, page_id: Column) -> Column:
         """Whether an id has a title line."""
         return page_id.between(1, self.n_titles)
@@ -150,8 +155,15 @@ class TextDump(Dump):
         return read_title_files(self.spark, self.titles_path)
 
     @cached_property
+    def _title_lines(self) -> NumberedLines:
+        return NumberedLines(self.spark, self.titles_path, "page_id", "title")
+
+    @property
     def n_titles(self) -> int:
-        return read_lines(self.spark, self.titles_path, "title").count()
+        return self._title_lines.n_lines
+
+    def titled(self, placed: DataFrame, max_rows: int) -> DataFrame:
+        return self._title_lines.pick(lambda titles: with_titles(placed, titles, max_rows))
 
 
 class TableDump(Dump):
@@ -208,24 +220,24 @@ def read_title_files(spark: SparkSession, path: str) -> DataFrame:
     return read_numbered_lines(spark, path, "page_id", "title")
 
 
-def set_lines_aside(malformed: DataFrame, quarantine: str | None, *, strict: bool = False) -> None:
-    """Write ``malformed`` link lines unchanged to ``quarantine`` and log a few of them.
+def set_lines_aside(
+    malformed: DataFrame, quarantine: str | None, *, strict: bool = False, overwrite: bool = False
+) -> None:
+    """Write ``malformed`` link lines unchanged to ``quarantine`` and log the start of a few.
 
-    Without a path they go to the shared folder. With ``strict``, fail on the first one instead.
+    Without a path they go to the shared folder. An earlier quarantine is replaced only with
+    ``overwrite``. With ``strict``, fail on the first line instead and quote it whole.
     """
     if strict:
-        if quoted := _quote(malformed, 1):
-            raise MalformedLineError(f"malformed link line: {quoted}")
+        if first := malformed.select("line_text").first():
+            raise MalformedLineError(f"malformed link line: {first.line_text!r}")
         return
     spark = malformed.sparkSession
     quarantine = quarantine or new_path(spark, "malformed")
-    write_lines(malformed, F.col("line_text"), quarantine)
+    with files.publishing(spark, quarantine, overwrite=overwrite) as draft:
+        write_lines(malformed, F.col("line_text"), draft)
     written = read_lines(spark, quarantine, "line_text")
     if n_lines := written.count():
-        examples = _quote(written, QUOTED_LINES)
+        shown = written.select(F.substring("line_text", 1, QUOTED_LENGTH)).take(QUOTED_LINES)
+        examples = ", ".join(repr(text) for (text,) in shown)
         log.warning("%d malformed link lines are in %s, such as %s", n_lines, quarantine, examples)
-
-
-def _quote(lines: DataFrame, count: int) -> str:
-    shown = lines.select(F.substring("line_text", 1, QUOTED_LENGTH)).take(count)
-    return ", ".join(repr(text) for (text,) in shown)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import report_fields, report_line
-from linkloom.operators.ordering import SMALL_TABLE_ROWS, number_runs, sorted_ranges
+from linkloom.operators.ordering import SMALL_TABLE_ROWS, number_sequenced, sequenced, sorted_ranges
+from linkloom.runtime.session import scoped_settings
+from linkloom.runtime.workspace import checkpoint
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 2**33
+_SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
@@ -21,18 +25,39 @@ def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str, number: str, column: str) -> DataFrame:
-    """The lines of a file, folder or glob, numbered from 1 through the files in path order.
+    """The lines of a file, folder or glob, numbered from 1 through the files in path order."""
+    return _number_splits(checkpoint(_lines_by_split(spark, path, column)), number)[0]
 
-    Spark packs file splits into tasks by size, so the numbers come from each split's file and
-    offset rather than from the order of the partitions.
+
+class NumberedLines:
+    """The lines of :func:`read_numbered_lines`, for jobs that want their count and a few of them.
+
+    Only one row per file split is stored. The files are read again for each use, and under the
+    same settings as when they were counted, so that they are split in the same places.
     """
-    escaped_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    lines = spark.read.text(path).select(
-        F.url_decode(escaped_path).alias("_file"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-        F.col("value").alias(column),
-    )
-    return number_runs(lines, ["_file", "_offset"], number)
+
+    def __init__(self, spark: SparkSession, path: str, number: str, column: str) -> None:
+        self._spark = spark
+        self._splitting = {name: spark.conf.get(name) for name in _SPLIT_SETTINGS}
+        self._splitting[_MIN_SPLITS] = str(spark.sparkContext.defaultParallelism)
+        with scoped_settings(spark, self._splitting):
+            self._lines, self.n_lines = _number_splits(_lines_by_split(spark, path, column), number)
+
+    def pick(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store what ``choose`` makes of the numbered lines."""
+        with scoped_settings(self._spark, self._splitting):
+            return checkpoint(choose(self._lines))
+
+
+def _lines_by_split(spark: SparkSession, path: str, column: str) -> DataFrame:
+    placed = ["_metadata.file_path", "_metadata.file_block_start", "value"]
+    return sequenced(spark.read.text(path).select(*placed).toDF("_file", "_offset", column))
+
+
+def _number_splits(lines: DataFrame, number: str) -> tuple[DataFrame, int]:
+    """Spark packs splits into tasks by size, so their order comes from their files and offsets."""
+    path = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
+    return number_sequenced(lines, ["_file", "_offset"], [path, "_offset"], number)
 
 
 def write_lines(

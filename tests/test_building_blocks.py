@@ -87,6 +87,13 @@ def test_groups_are_cut_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in best._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_large_k_per_group_gives_the_same_rows(skewed, hot_keys, monkeypatch):
+    order = [F.desc(name) for name in skewed.columns]
+    expected = ordering.top_per_group(skewed, ["key"], order, 30).collect()
+    monkeypatch.setattr(ordering, "MAX_K_PER_GROUP", 10)
+    assert_same_rows(ordering.top_per_group(skewed, ["key"], order, 30), expected)
+
+
 def test_the_rounded_key_orders_like_nine_significant_digits(spark):
     values = [1e-300, 0.09999999994, 0.09999999996, 0.1, 0.1000000004, 0.1000000006, 1.0, 2048.0]
     rows = workspace.small_table(spark, [(value,) for value in values], "x DOUBLE")

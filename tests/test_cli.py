@@ -25,6 +25,15 @@ def test_rank_writes_both_variants_and_can_run_again(dump, tmp_path):
     assert (tmp_path / "out" / "notes").read_text() == "kept"
 
 
+def test_rank_can_run_again_with_the_same_quarantine(tmp_path):
+    # The second line of each dump is malformed on purpose.
+    for bad_line in ("x: 1", "y: 1"):
+        dump = write_text_dump(tmp_path / "dump", ["1: 1", bad_line], ["one"])
+        paths = [f"{dump}/links.txt", f"{dump}/titles.txt", f"{tmp_path}/out"]
+        assert main(["rank", *paths, "--iterations", "1", "--quarantine", f"{tmp_path}/bad"]) == 0
+        assert text_lines(tmp_path / "bad") == [bad_line]
+
+
 def test_a_failure_gives_a_message_and_a_status(dump, tmp_path, capsys):
     assert main(["rank", f"{dump}/absent.txt", f"{dump}/titles.txt", f"{tmp_path}/out"]) == 1
     assert "absent.txt" in capsys.readouterr().err

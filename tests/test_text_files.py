@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.links import parse_adjacency
 from linkloom.plans import top_pages
+from linkloom.plans.first_step import count_link_pages
 from linkloom.plans.ingest import ID_MAPPING, export_dump, read_adjacency
-from linkloom.runtime.files import REPLACED_FOLDER
+from linkloom.runtime.files import REPLACED_FOLDER, list_names, size_of
 from linkloom.runtime.session import scoped_settings
-from linkloom.runtime.workspace import small_table
+from linkloom.runtime.workspace import shared_folder, small_table
 from linkloom.sources.dump import MalformedLineError, open_dump, read_title_files
 from linkloom.sources.text import read_report, write_report
 from tests.brute_force import Graph
@@ -72,6 +73,39 @@ def test_strict_reading_quotes_a_malformed_line(spark, tmp_path):
     assert not (tmp_path / "table").exists()
 
 
+def test_strict_reading_shows_a_bad_token_at_the_end_of_a_long_line(spark, tmp_path):
+    folder = write_text_dump(tmp_path, [f"1: {'22 ' * 2000}oops"], [])
+    with pytest.raises(MalformedLineError, match="22 oops"):
+        read_adjacency(spark, folder, strict=True)
+
+
+def test_counting_lines_and_titling_a_few_pages_store_next_to_nothing(spark, tmp_path):
+    def new_bytes():
+        names = set(list_names(spark, shared_folder(spark))) - before
+        return sum(size_of(spark, f"{shared_folder(spark)}/{name}") for name in names)
+
+    ids = range(1, 50_001)
+    folder = write_text_dump(tmp_path, LINES * 1000, [f"title {page}" for page in ids])
+    before = set(list_names(spark, shared_folder(spark)))
+    assert count_link_pages(spark, folder).collect() == [(3000,)] and new_bytes() == 0
+
+    dump = open_dump(spark, folder)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        assert dump.n_titles == len(ids)
+    placed = [(1, 50_000, 0.5), (2, 50_001, 0.3), (3, 23_456, 0.2)]
+    report = dump.titled(small_table(spark, placed, "position INT, page_id BIGINT, rank DOUBLE"), 3)
+    assert_same_rows(report, [(1, 50_000, "title 50000", 0.5), (3, 23_456, "title 23456", 0.2)])
+    assert new_bytes() < 20_000
+
+
+def test_an_iteration_report_may_be_longer_than_a_thousand_pages(spark, tmp_path):
+    ids = range(1, 1101)
+    folder = write_text_dump(tmp_path, [f"{page}: {page}" for page in ids], map(str, ids))
+    reports = top_pages.top_pages_by_iteration(spark, folder, iterations=2, k=1001)
+    expected = [(step, page, page) for step in (1, 2) for page in ids[:1001]]
+    assert_same_rows(reports.select("iteration", "position", "page_id"), expected)
+
+
 def test_report_lines_are_unescaped_and_in_order_across_files(spark, tmp_path):
     position = F.col("id") + 1
     report = spark.range(5000).select(
