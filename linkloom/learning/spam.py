@@ -23,8 +23,6 @@ FEATURES = (
     "target_spam",
     "circle_spam",
 )
-# Ranks need not have settled to serve as a feature.
-RANK_STEPS = 5
 
 
 def spam_features(links: DataFrame, pages: DataFrame, n_pages: int) -> DataFrame:
@@ -35,7 +33,7 @@ def spam_features(links: DataFrame, pages: DataFrame, n_pages: int) -> DataFrame
     its features, so pages look the same to the model in training as in use.
     """
     pairs = materialize(simple_links(links))
-    ranks = taxed_ranking(with_shares(pairs), pages, n_pages).run(RANK_STEPS)
+    ranks = taxed_ranking(with_shares(pairs), pages, n_pages).run()
     inward, outward, vote = F.col("inward"), F.col("outward"), F.col("vote")
     ways = union_all(
         [pairs.withColumn("forth", F.lit(True)), reverse(pairs).withColumn("forth", F.lit(False))]

@@ -5,30 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.links import neighbor_weights
-from linkloom.operators.propagation import index_links
-from linkloom.runtime.workspace import checkpoint
+from linkloom.operators.frames import union_all
+from linkloom.operators.links import as_end, linked_pages, neighbor_weights
+from linkloom.operators.propagation import index_links, own, settle, with_stays
+from linkloom.operators.skew import lookup
+from linkloom.runtime.workspace import checkpoint, materialize, release
 
-STEPS = 2
+# Tags within this many links of a page are all weighed against one another.
+VOTING_STEPS = 2
 # How much evidence counts for each link that it has crossed.
 DECAY = 0.8
 
 
-def infer_topics(links: DataFrame, tags: DataFrame, steps: int = STEPS) -> DataFrame:
-    """The likeliest ``topic_id`` of each page within ``steps`` links of a tag, in any direction.
+def infer_topics(links: DataFrame, tags: DataFrame) -> DataFrame:
+    """The likeliest ``topic_id`` of every page that links in any direction join to a tag.
 
-    ``confidence`` is that topic's share of all the evidence that reached the page. Links of
-    pages with many neighbors count for less, so a portal does not spread its topic everywhere.
+    Near a tag, ``confidence`` is that topic's share of all the evidence that reached the page.
+    Links of pages with many neighbors count for less, so a portal does not spread its topic
+    everywhere. Farther out, a page takes the topic of its most confident neighbor among those
+    nearest to a tag, with less confidence.
     """
+    neighbors = neighbor_weights(links)
+    return _extend(neighbors, materialize(_vote(neighbors, tags)))
+
+
+def _vote(neighbors: DataFrame, tags: DataFrame) -> DataFrame:
     known = tags.select("page_id", "topic_id", F.lit(1.0).alias("evidence"))
     passed = (F.col("evidence") * F.col("weight") * DECAY).alias("evidence")
     scores = known
-    with index_links(neighbor_weights(links)) as index:
-        for _ in range(steps):
+    with index_links(neighbors) as index:
+        for _ in range(VOTING_STEPS):
             heard = index.follow(scores).select("dst", "topic_id", passed).union(known)
             summed = heard.groupBy("dst", "topic_id").agg(F.sum("evidence"))
-            scores = checkpoint(summed.toDF(*known.columns))
+            earlier, scores = scores, checkpoint(summed.toDF(*known.columns))
+            release(earlier)
     strongest = F.min(F.struct(-F.col("evidence").cast("float"), "topic_id"))["topic_id"]
     return scores.groupBy("page_id").agg(
         strongest.alias("topic_id"), (F.max("evidence") / F.sum("evidence")).alias("confidence")
     )
+
+
+def _extend(neighbors: DataFrame, voted: DataFrame) -> DataFrame:
+    """Carry topics on until no page is newly reached, over just the links into pages without."""
+    outward = lookup(neighbors, as_end(voted.select("page_id"), "dst"), "dst", "anti")
+    outward = materialize(outward.select("src", "dst"))
+    fringe = materialize(linked_pages(outward).join(voted, "page_id", "left"))
+    best = F.max(F.struct(F.col("confidence").cast("float").alias("confidence"), "topic_id"))
+    with index_links(with_stays(outward, fringe.select("page_id"))) as index:
+        step = index.step(
+            F.coalesce(own("topic_id"), best["topic_id"]).alias("topic_id"),
+            F.coalesce(own("confidence"), best["confidence"] * DECAY).alias("confidence"),
+            (own("topic_id").isNull() & best["topic_id"].isNotNull()).alias("fresh"),
+        )
+        state = settle(fringe, step, F.col("fresh"))
+    return union_all([voted, state.drop("fresh").dropna().join(voted, "page_id", "anti")])

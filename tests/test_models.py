@@ -4,6 +4,7 @@ import json
 import math
 from collections import defaultdict
 from datetime import timedelta
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -76,6 +77,19 @@ def test_topics_of_held_out_pages(spark, larger_sample, metrics):
     assert_reported(metrics, held_out_pages=n_tagged, held_out_accuracy=right / n_tagged)
 
 
+def test_topics_reach_the_end_of_a_chain_but_no_untagged_island(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        page_catalog=[(page,) for page in range(1, 37)],
+        page_links=[*pairwise(range(1, 31)), (34, 35)],
+        topics=[(7, "seven"), (8, "eight")],
+        page_topics=[(1, 7), (35, 8)],
+    )
+    rows = sorted(models.topic_inference(spark, folder).collect())
+    assert [row.topic_id for row in rows] == [7] * 30 + [None] * 6
+    assert all(1 >= near.confidence >= far.confidence > 0 for near, far in pairwise(rows[:30]))
+
+
 def test_held_out_tags_do_not_move_topics(spark, odd, tmp_path, hot_keys):
     tables = odd_tables()
     tables["page_topics"] += [(page, 3) for page in range(-5, 80, 5)]
