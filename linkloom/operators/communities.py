@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +14,14 @@ from linkloom.operators.components import compose_merges, name_groups
 from linkloom.operators.links import join_ends, neighbor_links
 from linkloom.operators.propagation import index_links, own, with_stays
 from linkloom.operators.skew import lookup, with_group_totals
-from linkloom.runtime.workspace import checkpoint, materialize, measured
+from linkloom.runtime.workspace import checkpoint, materialize, measured, release
 
 log = logging.getLogger(__name__)
 
-SWEEPS_PER_LEVEL = 5
 # Only this share of the nodes may move in a sweep, or neighbors would swap places for ever.
 MOVING_SHARE = 0.7
-# A level that contributes less than this share of the modularity is the last.
-MIN_GAIN = 0.15
+# A sweep or a level that raises the modularity by no more than this is the last.
+MIN_GAIN = 0.001
 
 
 def find_communities(links: DataFrame, pages: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -35,7 +36,7 @@ def find_communities(links: DataFrame, pages: DataFrame, min_gain: float = MIN_G
     alone = nodes.select("page_id", F.col("page_id").alias("group"))
     merges = []
     while total:
-        groups = _move_nodes(edges, nodes, total, level=len(merges))
+        groups = _move_nodes(edges, nodes, total, len(merges), min_gain)
         between = join_ends(edges, groups).groupBy("src_group", "dst_group").agg(F.sum("weight"))
         edges = materialize(between.toDF("src", "dst", "weight"))
         nodes, total, reached = _describe(edges)
@@ -43,7 +44,7 @@ def find_communities(links: DataFrame, pages: DataFrame, min_gain: float = MIN_G
         if gain > 0:
             merges.append(groups)
             modularity = reached
-        if gain <= min_gain * abs(reached):
+        if gain <= min_gain:
             break
     log.info("found communities with a modularity of %.4f", modularity)
     return name_groups(compose_merges(merges or [alone]), pages)
@@ -66,11 +67,14 @@ def _describe(edges: DataFrame) -> tuple[DataFrame, int, float]:
     return nodes.drop("inside"), total, modularity
 
 
-def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, level: int) -> DataFrame:
-    """The ``group`` of each node after the sweeps of one level.
+def _move_nodes(
+    edges: DataFrame, nodes: DataFrame, total: int, level: int, min_gain: float
+) -> DataFrame:
+    """The ``group`` of each node once sweeps no longer raise the modularity of one level.
 
     A node tells its neighbors its group together with the group's summed degrees, so the links
-    are never joined on the group, which may be huge.
+    are never joined on the group, which may be huge. A sweep also measures the groups that it
+    starts from, which costs no pass of its own.
     """
     own_degrees = nodes.toDF("dst", "dst_degree")
     others = edges.where(F.col("src") != F.col("dst"))
@@ -79,8 +83,13 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, level: int) -> D
     degree, group, is_own = F.col("degree"), F.col("group"), F.col("stay")
     rest = F.col("volume") - F.when(is_own, degree).otherwise(0)
     loss = degree * (rest / total) - F.col("weight")
+    sums = {
+        "inside": F.sum("inside"),
+        "squares": F.sum(degree.cast("decimal(18, 0)") * F.col("volume").cast("decimal(18, 0)")),
+    }
+    earlier, groups, modularity = state, state, -math.inf
     with index_links(with_stays(materialize(lookup(others, own_degrees, "dst")), stays)) as index:
-        for sweep in range(SWEEPS_PER_LEVEL):
+        for sweep in count():
             options = index.follow(state).groupBy("dst", "group")
             options = options.agg(
                 F.sum("weight").alias("weight"),
@@ -90,8 +99,15 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, level: int) -> D
             )
             moves = hashed_uniform("dst", F.lit(f"{level}/{sweep}")) < MOVING_SHARE
             chosen = F.when(moves, F.min(F.struct(loss, group))["group"]).otherwise(own("group"))
-            moved = options.groupBy("dst").agg(chosen, F.max(degree))
-            groups = checkpoint(moved.toDF("page_id", "group", "degree"))
-            if sweep + 1 < SWEEPS_PER_LEVEL:
-                state = with_group_totals(groups, "group", volume=F.sum(degree)).drop("degree")
-    return groups.drop("degree")
+            moved = options.groupBy("dst").agg(chosen, F.max(degree), own("weight"), own("volume"))
+            moved, found = measured(
+                checkpoint, moved.toDF("page_id", "group", "degree", "inside", "volume"), **sums
+            )
+            reached = found["inside"] / total - int(found["squares"]) / total**2
+            # From single nodes, the first moves mostly miss one another and gain little.
+            if sweep > 2 and reached - modularity <= min_gain:
+                return (groups if reached > modularity else earlier).select("page_id", "group")
+            release(earlier)
+            earlier, groups, modularity = groups, moved, reached
+            members = moved.select("page_id", "group", "degree")
+            state = with_group_totals(members, "group", volume=F.sum(degree)).drop("degree")

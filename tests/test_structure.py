@@ -184,3 +184,17 @@ def test_communities_are_modular_connected_and_repeatable(spark, sample, tmp_pat
     mirrored = graph.reversed().links[::-1] + graph.links[:50]
     folder = write_tables(tmp_path, page_links=mirrored, page_catalog=[(p,) for p in graph.pages])
     assert_same_rows(structure.link_communities(spark, folder), rows)
+
+
+def test_communities_are_merged_until_that_no_longer_pays(spark, larger_sample):
+    graph = Graph.of_store(larger_sample)
+    rows = structure.link_communities(spark, larger_sample).collect()
+    community = {row.page_id: row.community_id for row in rows}
+    ends = [(community[a], community[b]) for a, b in set(graph.undirected().links) if a != b]
+    volumes = Counter(one for one, _ in ends)
+    gains = [
+        2 * (n_edges - volumes[one] * volumes[other] / len(ends)) / len(ends)
+        for (one, other), n_edges in Counter(ends).items()
+        if one != other
+    ]
+    assert max(gains) <= 0.001 and graph.modularity(community) >= 0.453
