@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from linkloom.llm.corpus import store
 from linkloom.llm.genetic import Island
 from linkloom.llm.tokens import cut_into_pieces
 from linkloom.operators.ordering import number_rows
-from linkloom.runtime.workspace import measured, release
+from linkloom.runtime.workspace import measured, scratch_scope
 
 CAPACITY = 2048
 END_ID = 0
@@ -74,39 +73,46 @@ def pack_pieces(
     length = F.col("length")
     stored, found = measured(
         store,
-        pieces,
+        pieces.select(F.monotonically_increasing_id().alias("piece_id"), "*"),
         n_short=F.count_if(length < capacity),
         n_unfit=F.count_if(length.isNull() | ~length.between(1, capacity)),
     )
     if found["n_unfit"]:
         raise ValueError(f"{found['n_unfit']} pieces have no length from 1 to {capacity}")
-    ranked = number_rows(stored, ["length", "doc_id", "piece", "ids_crc32"], "rank")
-    release(stored)
-
     n_shards = max(1, math.ceil(found["n_short"] / evolution.shard_pieces))
-    short = ranked.where(length < capacity).withColumn("shard", (F.col("rank") - 1) % n_shards)
-    elites = _evolve(short, capacity, evolution)
+    with scratch_scope(pieces.sparkSession) as keep:
+        order = ["length", "doc_id", "piece", "ids_crc32", "piece_id"]
+        ranked = number_rows(stored.select(*order), order, "rank")
+        short = ranked.where(length < capacity).withColumn("shard", (F.col("rank") - 1) % n_shards)
+        places = keep(store(_places(ranked, _evolve(short, capacity, evolution), n_shards)))
+    return stored.drop("sequence_id", "offset").join(places, "piece_id").drop("piece_id")
+
+
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence: its ``ids`` end to end, and the ``offsets`` where documents start."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    ids = F.aggregate(F.col("parts.ids"), F.lit(b""), lambda so_far, part: F.concat(so_far, part))
+    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+
+
+def _places(ranked: DataFrame, elites: DataFrame, n_shards: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``piece_id``. A full piece is a sequence alone.
+
+    A shard has no more bins than pieces, so each bin can be named by the rank of one of them.
+    """
 
     def rank_in_shard(number: str) -> Column:
         return F.col(number).cast("long") * n_shards + F.col("shard") + 1
 
-    # A shard has no more bins than pieces, so a bin can go by the rank of one of them.
     bins = elites.select("shard", F.posexplode("genome").alias("item", "bin")).select(
         rank_in_shard("item").alias("rank"), rank_in_shard("bin").alias("sequence_id")
     )
     placed = ranked.join(bins, "rank", "left").withColumn(
         "sequence_id", F.coalesce("sequence_id", "rank")
     )
-    end = F.sum(length).over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
-    return placed.select(*pieces.columns, "sequence_id", (end - length).alias("offset"))
-
-
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and the ``offsets`` where documents start."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    ids = F.aggregate(F.col("parts.ids"), F.lit(b""), lambda so_far, part: F.concat(so_far, part))
-    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+    end = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
+    return placed.select("piece_id", "sequence_id", (end - F.col("length")).alias("offset"))
 
 
 def _evolve(short: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
@@ -118,8 +124,9 @@ def _evolve(short: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     for epoch in range(evolution.n_epochs):
         # Islands are small but costly, so Spark must not merge their partitions by size.
         apart = residents.repartition(n_tasks, "shard", "island").groupBy("shard", "island")
-        run = partial(_run_epoch, capacity, evolution, epoch)
-        population = store(apart.applyInArrow(lambda island: run(island), _GENOMES))
+        population = store(
+            apart.applyInArrow(lambda rows: _run_epoch(rows, capacity, evolution, epoch), _GENOMES)
+        )
         elites = population.where(F.col("standing") == 0)
         migrants = elites.withColumn("island", (F.col("island") + 1) % evolution.n_islands)
         residents = population.unionByName(migrants.withColumn("standing", F.lit(-1)))
@@ -127,7 +134,7 @@ def _evolve(short: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     return elites.groupBy("shard").agg(best.alias("genome"))
 
 
-def _run_epoch(capacity: int, evolution: Evolution, epoch: int, residents: pa.Table) -> pa.Table:
+def _run_epoch(residents: pa.Table, capacity: int, evolution: Evolution, epoch: int) -> pa.Table:
     shard, number = residents["shard"][0].as_py(), residents["island"][0].as_py()
     sizes = residents["sizes"][0].values.to_numpy().astype(np.int64)
     island = Island(sizes, capacity, seed=(evolution.seed, shard, number, epoch))

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import os
 import string
-import struct
 import zlib
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from linkloom.llm.blocks import map_blocks
+from linkloom.llm.blocks import map_blocks, offsets_of
 from linkloom.llm.corpus import or_empty
 
-ID_BYTES = 4
 MAX_CACHED_WORDS = 600_000
 MAX_CACHED_WORD_BYTES = 32
 
@@ -28,22 +28,22 @@ def cut_into_pieces(
 ) -> DataFrame:
     """The tokens of each text and then ``end_id``, in pieces of ``capacity`` and a shorter rest.
 
-    A piece has its ``doc_id``, its number ``piece``, the ``start`` in its document, its ``length``,
-    its ``ids`` as little-endian 32-bit numbers unless ``with_ids`` is off, and ``ids_crc32``.
+    A piece has its ``doc_id``, its number ``piece``, the ``start`` in its document, its ``length``
+    and ``ids_crc32``, the checksum of its ids as little-endian 32-bit numbers. With ``with_ids`` it
+    also has the ``ids`` themselves, which take only 16 bits each if the vocabulary allows that.
     A null or empty text is the end token alone. Only the calling machine needs ``tokenizer_file``.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    ending, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(block: pa.RecordBatch) -> dict[str, tuple]:
         encoded = _encoder(definition.value).encode(block["text"].to_pylist())
         pieces = []
         for doc_id, body in zip(block["doc_id"].to_pylist(), encoded):
-            whole = body + ending
-            for number, first in enumerate(range(0, len(whole), step)):
-                ids = whole[first : first + step]
-                length = len(ids) // ID_BYTES
-                pieces.append((doc_id, number, number * capacity, length, zlib.crc32(ids), ids))
+            whole = np.append(body, body.dtype.type(end_id))
+            for number, start in enumerate(range(0, len(whole), capacity)):
+                ids = whole[start : start + capacity]
+                checksum = zlib.crc32(ids.astype("<u4"))
+                pieces.append((doc_id, number, start, len(ids), checksum, ids.tobytes()))
         return dict(zip(("doc_id", "piece", "start", "length", "ids_crc32", "ids"), zip(*pieces)))
 
     texts = docs.select("doc_id", or_empty("text").alias("text"))
@@ -59,14 +59,17 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[bytes, bytes] = {}
         probe = "".join(f"It's{blank}1,{blank * 2}" for blank in string.whitespace)
         self._by_word = self._pack([probe])[0] == b"".join(self._pack(probe.split()))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        if not self._by_word:
-            return self._pack(texts)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        packed = self._pack_by_word(texts) if self._by_word else self._pack(texts)
+        return [np.frombuffer(ids, self._id_type) for ids in packed]
+
+    def _pack_by_word(self, texts: list[str]) -> list[bytes]:
         if len(self._known) > MAX_CACHED_WORDS:
             self._known.clear()
         split = [text.encode().split() for text in texts]
@@ -80,7 +83,10 @@ class _Encoder:
 
     def _pack(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+        lists = [encoding.ids for encoding in encodings]
+        packed = np.fromiter(chain.from_iterable(lists), self._id_type).tobytes()
+        offsets = offsets_of([len(ids) for ids in lists]) * self._id_type.itemsize
+        return [packed[start:end] for start, end in pairwise(offsets.tolist())]
 
 
 @lru_cache(maxsize=1)

@@ -55,8 +55,8 @@ def test_odd_rows_are_packed_whole_and_tightly(spark):
 
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     for row in packed.drop("ids").collect():
-        part = sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]
-        assert zlib.crc32(part) == row.ids_crc32
+        ids = np.frombuffer(sequences[row.sequence_id], "<u2").astype("<u4")
+        assert zlib.crc32(ids[row.offset : row.offset + row.length]) == row.ids_crc32
 
 
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
