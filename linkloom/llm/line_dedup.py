@@ -22,7 +22,7 @@ from linkloom.llm.corpus import join_counted, let, or_empty, store, with_row_ids
 from linkloom.llm.cuckoo import CuckooFilter
 from linkloom.operators.skew import lookup
 from linkloom.runtime.files import publishing
-from linkloom.runtime.workspace import release, small_table
+from linkloom.runtime.workspace import scratch_scope, small_table
 
 _TABLES = {
     "references": "key BINARY, doc_id BIGINT",
@@ -106,14 +106,13 @@ class LineIndex:
         """
         rows = with_row_ids(docs)
         texts = rows.select("row_id", "doc.doc_id", or_empty("doc.text").alias("text"))
-        lines = store(_long_lines(texts, self.rule.min_length))
-        asked = lines.groupBy("key").agg(F.count("*").alias("n_rows"))
-        confirmed = store(self._probe(asked).join(self._repeated(self.counts), "key"))
-        surplus = join_counted(lines, confirmed, "key").where(
-            ~F.col("doc_id").eqNullSafe(F.col("keeper"))
-        )
-        drops = store(surplus.groupBy("row_id").agg(F.collect_list("line").alias("dropped")))
-        release(lines, confirmed)
+        with scratch_scope(docs.sparkSession) as keep:
+            lines = store(_long_lines(texts, self.rule.min_length))
+            asked = lines.groupBy("key").agg(F.count("*").alias("n_rows"))
+            confirmed = store(self._probe(asked).join(self._repeated(self.counts), "key"))
+            repeats = join_counted(lines, confirmed, "key")
+            surplus = repeats.where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy("row_id")
+            drops = keep(store(surplus.agg(F.collect_list("line").alias("dropped"))))
         return rows.join(drops, "row_id", "left").select(_without_dropped_lines()).select("doc.*")
 
     def _repeated(self, counts: DataFrame) -> DataFrame:

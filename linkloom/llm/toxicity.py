@@ -20,7 +20,7 @@ from linkloom.llm.blocks import code_points, map_blocks, map_texts, offsets_of
 from linkloom.llm.corpus import store
 from linkloom.llm.deobfuscation import CharacterModel, in_word, restore_texts
 from linkloom.llm.words import GOLDEN, chain, sliding
-from linkloom.runtime.workspace import measured, release
+from linkloom.runtime.workspace import measured, scratch_scope
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 30_000
@@ -62,12 +62,11 @@ class ToxicityModel:
         sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         texts = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-        examples = store(_without_near_copies(restore_texts(texts, characters)))
-
-        candidates = _candidate_cues(examples)
-        cues = candidates["cue"].to_numpy()
-        toxic, sightings = _collect_sightings(examples, cues)
-        release(examples)
+        with scratch_scope(docs.sparkSession):
+            examples = store(_without_near_copies(restore_texts(texts, characters)))
+            candidates = _candidate_cues(examples)
+            cues = candidates["cue"].to_numpy()
+            toxic, sightings = _collect_sightings(examples, cues)
         weights, bias = _fit_weights(toxic, sightings, candidates["evidence"].to_numpy())
         return cls(characters, cues[weights > 0], weights[weights > 0], bias)
 
@@ -114,7 +113,7 @@ class _Sightings(NamedTuple):
 
 @dataclass(frozen=True)
 class _Cues:
-    """The hashes of the ``n_words`` words of some texts and then of their stems, and their texts."""
+    """The hashes of some texts' ``n_words`` words and then of their stems, with their owners."""
 
     owners: np.ndarray
     hashes: np.ndarray
