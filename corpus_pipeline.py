@@ -42,8 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's pieces a place in a sequence. An empty text is its end token alone."""
-    return pack_documents(docs, tokenizer_file(WORD_TOKENIZER), with_ids=False)
+    """Tokenize all rows and place their pieces in sequences. An empty text is one end token."""
+    return pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
 
 
 STAGES = [
