@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkloom.sources.tables import SCHEMAS, table_path
-
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each input table in ``folder``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        if os.path.exists(path := table_path(folder, name)):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in filter(Path.is_file, Path(folder).glob("*.parquet")):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return connection
 
 

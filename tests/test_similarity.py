@@ -34,7 +34,7 @@ def all_cocited(links, k):
 
 
 def all_near_duplicates(links):
-    large = sorted((page, targets) for page, targets in sets_of(links).items() if len(targets) >= 10)
+    large = sorted((page, own) for page, own in sets_of(links).items() if len(own) >= 10)
     for (a, first), (b, second) in combinations(large, 2):
         if 5 * len(first & second) >= 4 * len(first | second):
             yield a, b, len(first & second), len(first & second) / len(first | second)
@@ -88,6 +88,6 @@ def test_near_duplicates_on_both_sides_of_the_threshold(
         template = range(source % 3, source % 3 + (12, 15, 40)[source % 3])
         kept = random.sample(template, len(template) - random.choice([0, 0, 1, 2, 3]))
         links += [(source, dst) for dst in kept + random.sample(range(99), random.randrange(3))]
-    found = similarity.near_duplicate_sources(link_table(spark, links), 10, Fraction(4, 5)).collect()
+    found = similarity.near_duplicate_sources(link_table(spark, links), 10, Fraction(4, 5))
     assert_same_rows(found, all_near_duplicates(links))
-    assert {0.8, 1.0} <= {row.overlap for row in found}
+    assert {0.8, 1.0} <= {row.overlap for row in found.collect()}
