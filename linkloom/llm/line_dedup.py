@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm.blocks import map_blocks
+from linkloom.llm.blocks import map_blocks, ship_library
 from linkloom.llm.corpus import join_counted, let, or_empty, store, with_row_ids
 from linkloom.llm.cuckoo import CuckooFilter
 from linkloom.operators.skew import lookup
 from linkloom.runtime.files import publishing
-from linkloom.runtime.workspace import scratch_scope, small_table
+from linkloom.runtime.workspace import counted, scratch_scope, small_table
+
+# About the most keys that are brought to a filter at once.
+KEYS_PER_PROBE = 500_000
 
 _TABLES = {
     "references": "key BINARY, doc_id BIGINT",
@@ -107,9 +110,9 @@ class LineIndex:
         rows = with_row_ids(docs)
         texts = rows.select("row_id", "doc.doc_id", or_empty("doc.text").alias("text"))
         with scratch_scope(docs.sparkSession) as keep:
-            lines = store(_long_lines(texts, self.rule.min_length))
+            lines, n_lines = counted(store, _long_lines(texts, self.rule.min_length))
             asked = lines.groupBy("key").agg(F.count("*").alias("n_rows"))
-            confirmed = store(self._probe(asked).join(self._repeated(self.counts), "key"))
+            confirmed = store(self._probe(asked, n_lines).join(self._repeated(self.counts), "key"))
             repeats = join_counted(lines, confirmed, "key")
             surplus = repeats.where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy("row_id")
             drops = keep(store(surplus.agg(F.collect_list("line").alias("dropped"))))
@@ -122,10 +125,12 @@ class LineIndex:
         shard = F.pmod(F.crc32("key"), F.lit(self.rule.n_shards)).cast("int")
         return keys.withColumns({"shard": shard, "hash": F.xxhash64("key")})
 
-    def _probe(self, asked: DataFrame) -> DataFrame:
-        """The rows whose ``key`` the filter of its shard may hold."""
-        keys = self._sharded(asked)
-        pairs = keys.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+    def _probe(self, asked: DataFrame, max_keys: int) -> DataFrame:
+        """The rows whose ``key`` its shard's filter may hold. Busy shards are asked in parts."""
+        n_parts = 1 + max_keys // (self.rule.n_shards * KEYS_PER_PROBE)
+        keys = self._sharded(asked).withColumn("part", F.pmod(F.hash("key"), F.lit(n_parts)))
+        copies = self.filters.withColumn("part", F.explode(F.lit(list(range(n_parts)))))
+        pairs = keys.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
         return pairs.applyInArrow(_probe_shard, keys.schema).select(*asked.columns)
 
     def _version(self, references: DataFrame, counts: DataFrame) -> LineIndex:
@@ -134,6 +139,7 @@ class LineIndex:
 
     def _filters_for(self, counts: DataFrame) -> DataFrame:
         """Patch the filters to fit new ``counts``. Those that overflow are rebuilt larger."""
+        ship_library(counts.sparkSession)
         before, after = (self._repeated(table).select("key") for table in (self.counts, counts))
         signed = before.withColumn("change", F.lit(-1)).union(after.withColumn("change", F.lit(1)))
         changes = signed.groupBy("key").agg(F.sum("change").alias("change")).where("change != 0")

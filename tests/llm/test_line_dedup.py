@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from linkloom.llm import line_dedup
 from linkloom.llm.cuckoo import CuckooFilter
 from linkloom.llm.line_dedup import LineIndex, LineRule, drop_repeated_lines
 from tests.llm.corpora import ascii_lower, bag, documents, odd_rows, prose
@@ -39,7 +40,8 @@ def drawn(ids, n_different):
     return [(i, "\n".join(prose(12, chance.randrange(n_different)) for _ in range(6))) for i in ids]
 
 
-def test_odd_rows_and_lines_at_the_limits(spark, hot_keys):
+def test_odd_rows_and_lines_at_the_limits(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEYS_PER_PROBE", 5)
     just, short, footer = "É" + "x" * 39, "😀" * 39, prose(60, seed=901)
     rows = [(i, f"{just}\n{short}\n\n\t{just.upper()} \r\n") for i in range(5)]
     rows += [(10 + i, f"{just.lower()}\n{just.lower()}") for i in range(4)] * 2
