@@ -32,7 +32,7 @@ LOOK_ALIKES = {
     "х": "x", "ѕ": "s", "і": "i",
 }
 # Signs that are put between letters; the last four are invisible.
-FILLERS = "*,-./^_~­​‌‍"
+FILLERS = "*,-./^_~\u00ad\u200b\u200c\u200d"
 
 # Channel costs, as negative logarithms of probabilities.
 LOOK_ALIKE_COST = 2.0
@@ -54,7 +54,7 @@ _N_CONTEXTS = N_SYMBOLS ** (ORDER - 1)
 _EDGE, _DIGIT = 0, 27
 _OTHER, _LETTER, _LOOK_ALIKE, _FILLER, _SPACE = range(5)
 # Compatibility normalisation leaves no no-break space in a text, so one can separate texts.
-_TEXT_END = " "
+_TEXT_END = "\N{NO-BREAK SPACE}"
 
 
 @dataclass(frozen=True)

@@ -50,8 +50,8 @@ class Island:
         for _ in range(n_generations):
             if self._ranked[0][0][0] <= self._fewest_bins:
                 return
-            first, second = self._chance.integers(len(self._ranked), size=2)
-            child = self.crossover(self.genomes[min(first, second)], self.genomes[max(first, second)])
+            fitter, other = sorted(self._chance.integers(len(self._ranked), size=2))
+            child = self.crossover(self.genomes[fitter], self.genomes[other])
             self.admit([self._best_fit(self._fill_exactly(self._mutate(child)))])
 
     def crossover(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:

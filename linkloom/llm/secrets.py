@@ -9,12 +9,13 @@ Only hashes and positions are shuffled for the judgement, never the values.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import join_counted, let, or_empty, store, with_row_ids
+from linkloom.runtime.workspace import scratch_scope
 
 MASK = "[SECRET]"
 
@@ -90,16 +91,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     Repeated rows each get theirs, but add no owner or repository. An earlier ``findings`` column
     is replaced, and an empty table gives no rows.
     """
-    rows = with_row_ids(docs)
-    candidates = store(_candidates(rows, ownership))
-    judged = join_counted(candidates, store(_spread(candidates, ownership)), "value_hash")
-    reported = judged.where((F.col("rule") < len(BASE_RULES)) | (F.col("verdict") == "live"))
-    kind = F.lit([rule.kind for rule in RULES])[F.col("rule")].alias("kind")
-    finding = F.struct("start", "rule", "end", kind, "verdict")
-    per_row = store(reported.groupBy("row_id").agg(F.collect_list(finding).alias("found")))
-    findings = F.coalesce(F.sort_array("found"), F.array().cast(f"ARRAY<{_FINDING}>"))
-    marked = F.col("doc").withField("findings", findings).alias("doc")
-    return rows.join(per_row, "row_id", "left").select(marked).select("doc.*")
+    marked = F.col("doc").withField("findings", F.col("findings"))
+    return _with_findings(docs, ownership).select(marked.alias("doc")).select("doc.*")
 
 
 def secret_spread(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
@@ -115,19 +108,27 @@ def redact_secrets(
     Examples are masked too unless ``keep_examples`` is set, because a real key also spreads when
     its document is mirrored. All rows and columns stay, and so do null texts.
     """
-    wrapped = docs.select(
-        F.struct("*").alias("original"),
-        "doc_id",
-        "text",
-        F.col(ownership.owner).alias("owner"),
-        F.col(ownership.repository).alias("repository"),
-    )
-    scanned = scan_secrets(wrapped, replace(ownership, owner="owner", repository="repository"))
     findings = F.col("findings")
     if keep_examples:
         findings = F.filter(findings, lambda found: found["verdict"] != "example")
-    text = F.when(F.size(findings) > 0, _masked(F.col("text"), findings)).otherwise(F.col("text"))
-    return scanned.select(F.col("original").withField("text", text).alias("doc")).select("doc.*")
+    text = F.col("doc.text")
+    masked = F.when(F.size(findings) > 0, _masked(text, findings)).otherwise(text)
+    redacted = F.col("doc").withField("text", masked)
+    return _with_findings(docs, ownership).select(redacted.alias("doc")).select("doc.*")
+
+
+def _with_findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
+    """Each row as the struct ``doc``, beside its ``findings``."""
+    rows = with_row_ids(docs)
+    kind = F.lit([rule.kind for rule in RULES])[F.col("rule")].alias("kind")
+    found = F.collect_list(F.struct("start", "rule", "end", kind, "verdict")).alias("found")
+    with scratch_scope(docs.sparkSession) as keep:
+        candidates = store(_candidates(rows, ownership))
+        judged = join_counted(candidates, store(_spread(candidates, ownership)), "value_hash")
+        reported = judged.where((F.col("rule") < len(BASE_RULES)) | (F.col("verdict") == "live"))
+        per_row = keep(store(reported.groupBy("row_id").agg(found)))
+    findings = F.coalesce(F.sort_array("found"), F.array().cast(f"ARRAY<{_FINDING}>"))
+    return rows.join(per_row, "row_id", "left").select("doc", findings.alias("findings"))
 
 
 def _candidates(rows: DataFrame, ownership: Ownership) -> DataFrame:

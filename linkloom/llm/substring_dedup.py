@@ -103,8 +103,8 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
 
     chosen = store(map_blocks(texts, minimizers, "minimizer BIGINT, row_id BIGINT, place INT"))
     repeated = repeated_keys(chosen, "minimizer")
-    hits = join_counted(chosen, repeated, "minimizer", "semi")
-    places = store(hits.groupBy("row_id").agg(F.sort_array(F.collect_list("place")).alias("places")))
+    hits = join_counted(chosen, repeated, "minimizer", "semi").groupBy("row_id")
+    places = store(hits.agg(F.sort_array(F.collect_list("place")).alias("places")))
     release(chosen, repeated)
     suspects = texts.join(places, "row_id")
     return store(map_blocks(suspects, surroundings, "row_id BIGINT, origin INT, text STRING"))

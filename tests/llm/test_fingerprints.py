@@ -50,7 +50,7 @@ def test_the_score_matches_a_loop_over_all_buckets(spark):
         body = sum((0, 1, 2, 6)[abs(a - b)] for a, b in zip(quarters(left), quarters(right)))
         return min(bool(gaps[0]) + 6 * gaps[1] + 2 * (gaps[2] + gaps[3]) + body, MAX_DIFFERENCE)
 
-    texts = ["", "", "a", *[prose(n_words, 1) for n_words in (50, 55, 90, 400)], "quite other words"]
+    texts = ["", "", "a", *[prose(n_words, 1) for n_words in (50, 55, 90, 400)], "other words"]
     pairs = list(pairwise(map(fingerprint, texts)))
     table = small_table(spark, [*pairs, (None, pairs[0][0])], "left STRING, right STRING")
     scores = [score for (score,) in table.select(difference("left", "right")).collect()]

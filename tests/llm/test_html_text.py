@@ -12,7 +12,8 @@ from linkloom.runtime.workspace import small_table
 from tests.llm.corpora import bag, prose
 
 BLOCKS = ["The title", prose(80, 1), "Short.", "A heading", prose(60, 2), "one", "two", "The end."]
-STORY = "<h1>{}</h1><p>{}<p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p>".format(*BLOCKS)
+LAYOUT = "<h1>{}</h1><p>{}<p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p>"
+STORY = LAYOUT.format(*BLOCKS)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 ASIDE = f"<p>{prose(150, 3)}</p>"
 
@@ -25,7 +26,7 @@ ASIDE = f"<p>{prose(150, 3)}</p>"
         f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}<span>Copyright</span></div>",
         f"<table><tr><td>{MENU}<td>{STORY}<td><b>Buy</b> <i>now</i></table>",
         f'<div class="cookie-notice">{ASIDE}</div><main>{STORY}</main>',
-        f'<article>{STORY}<section id="comments"><article>{ASIDE * 4}</article></section></article>',
+        f'<article>{STORY}<section id="comments"><article>{ASIDE * 4}</article></section>',
         f"<article>{STORY}</article><section><h3>Readers say</h3>{ASIDE}</section>",
         "<article>" + STORY.replace("<h2>", f'<div class="ad">{ASIDE}</div><form>Mail</form><h2>'),
         "<article><header>" + STORY.replace("</h1>", "</h1><p>By someone</p></header>"),

@@ -31,8 +31,8 @@ def expected_pieces(rows, name, capacity):
 
 
 def count_valid_sequences(packed, capacity):
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    filled, places = defaultdict(int), packed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(places.collect()):
         assert offset == filled[sequence] and offset + length <= capacity
         filled[sequence] += length
     return len(filled)
@@ -46,7 +46,7 @@ def piece_table(spark, lengths):
 def test_odd_rows_are_packed_whole_and_tightly(spark):
     rows = [(seed, prose(seed * 7 % 400, seed)) for seed in range(150)] + odd_rows()
     rows += [(200 + extra, "a " * (2046 + extra)) for extra in range(3)]
-    rows.append((300, "It's ΟΔΟΣ e ́ x\x1fy z <|endoftext|> can 't"))
+    rows.append((300, "It's ΟΔΟΣ e \u0301 x\x1fy z <|endoftext|> can 't"))
     packed = materialize(pack_documents(documents(spark, rows), tokenizer_file(WORD_TOKENIZER)))
     pieces = expected_pieces(rows, WORD_TOKENIZER, 2048)
     assert bag(packed, *PIECE) == pieces

@@ -1,11 +1,9 @@
 """The corpus jobs on the sample tables."""
 
-import duckdb
 import pytest
 
 from linkloom.llm import queries, queries_sql
-from linkloom.sources.tables import table_path
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql
 
 
 @pytest.mark.parametrize(
@@ -18,9 +16,4 @@ from tests.comparison import assert_same_rows
     ids=["copies", "lines", "passages"],
 )
 def test_job_matches_its_statement(spark, larger_sample, job, statement):
-    with duckdb.connect() as database:
-        database.read_parquet(table_path(larger_sample, "documents")).create_view("documents")
-        expected = database.sql(statement)
-        result = job(spark, larger_sample)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+    assert_matches_sql(job(spark, larger_sample), statement, larger_sample)

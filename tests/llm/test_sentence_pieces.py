@@ -79,5 +79,5 @@ def test_odd_ids_and_an_empty_table(spark):
     word, stray_byte = LIBRARY.encode("word"), LIBRARY["<0xE2>"]
     lists = [(None,), ([None],), ([LIBRARY.bos_id(), *word, LIBRARY.eos_id()],), ([stray_byte],)]
     decoded = decode_pieces(small_table(spark, lists, "ids ARRAY<INT>").coalesce(1), MODEL)
-    assert [row.text for row in decoded.collect()] == ["", "", "word", "�"]
+    assert [row.text for row in decoded.collect()] == ["", "", "word", "\ufffd"]
     assert encode_pieces(documents(spark, []), MODEL).collect() == []

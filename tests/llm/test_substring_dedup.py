@@ -60,7 +60,7 @@ def test_branching_graph_with_a_hot_passage(spark, hot_keys):
 def test_colliding_edges_are_sorted_out_by_their_words(spark, monkeypatch):
     edges = substring_dedup._edges
     narrowed = {name: F.pmod(name, F.lit(1000)) for name in ("edge", "next")}
-    monkeypatch.setattr(substring_dedup, "_edges", lambda *given: edges(*given).withColumns(narrowed))
+    monkeypatch.setattr(substring_dedup, "_edges", lambda *of: edges(*of).withColumns(narrowed))
     assert cleaned(spark, tangled_rows(), 9) == expected(tangled_rows(), 9)
 
 

@@ -29,7 +29,8 @@ def model(spark):
         chance.shuffle(words)
         rows.append((doc_id, f"{' '.join(words)} in {chance.randrange(3000)}."))
         labels.append((doc_id, int(toxic)))
-    return ToxicityModel.fit(documents(spark, rows + odd_rows()), small_table(spark, labels, LABELS))
+    docs = documents(spark, rows + odd_rows())
+    return ToxicityModel.fit(docs, small_table(spark, labels, LABELS))
 
 
 @pytest.mark.parametrize(
@@ -46,8 +47,8 @@ def model(spark):
         ("stuuuupiiid", "stupid"),
         ("worthlessssss", "worthless"),
         ("you idiiot", "you idiot"),
-        ("id​iot", "idiot"),
-        ("lоsеr", "loser"),
+        ("id\u200biot", "idiot"),
+        ("l\u043es\u0435r", "loser"),
         ("ｓｃｕｍ", "scum"),
     ],
 )
