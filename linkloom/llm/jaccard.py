@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.blocks import bytes_of, map_blocks
 from linkloom.llm.corpus import join_counted, repeated_keys, store, texts_of, with_row_ids
-from linkloom.llm.shingles import full_sets, private_counts, set_summaries
+from linkloom.llm.shingles import full_sets, set_summaries
 from linkloom.llm.tiles import Tile
 from linkloom.operators.components import connected_components
 from linkloom.operators.skew import lookup
-from linkloom.runtime.workspace import counted, measured, release
+from linkloom.runtime.workspace import counted, release
 
 # One side of a tile holds about this many shingles, and every set counts as at least so many.
 TILE_WEIGHT, MIN_SET_WEIGHT = 1 << 19, 1 << 10
@@ -107,24 +107,20 @@ def near_copy_pairs(
 def _linkable_sets(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``set_id`` and ``size`` of every row, and those distinct sets that may have a partner."""
     texts = texts_of(rows)
-    summaries, found = measured(store, set_summaries(texts, similarity.width), n=F.sum("size"))
+    summaries = store(set_summaries(texts, similarity.width))
     filled = summaries.where(F.col("size") > 0)
     copies = repeated_keys(filled, "digest", F.min("row_id").alias("set_id"))
     named = join_counted(filled, copies, "digest", "left").unionByName(
         summaries.where(F.col("size") == 0), allowMissingColumns=True
     )
-    members = store(named.select("row_id", "size", F.coalesce("set_id", "row_id").alias("set_id")))
-
-    private = private_counts(texts, similarity.width, found["n"] or 0)
-    shared = F.col("size") - F.coalesce("n_private", F.lit(0))
-    distinct = members.where((F.col("set_id") == F.col("row_id")) & (F.col("size") > 0))
-    hopeful = distinct.join(private, "row_id", "left").where(
-        100 * shared >= similarity.percent * F.col("size")
-    )
-    chosen = store(hopeful.select("row_id"))
-    sets = store(full_sets(texts.join(chosen, "row_id"), similarity.width))
-    release(summaries, copies, private, chosen)
-    return members, sets
+    members = store(named.withColumn("set_id", F.coalesce("set_id", "row_id")).drop("digest"))
+    release(summaries, copies)
+
+    size = F.col("size")
+    distinct = members.where((F.col("set_id") == F.col("row_id")) & (size > 0))
+    hopeful = distinct.where(100 * (size - F.col("n_private")) >= similarity.percent * size)
+    sets = store(full_sets(texts.join(store(hopeful.select("row_id")), "row_id"), similarity.width))
+    return members.select("row_id", "size", "set_id"), sets
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The shingle sets of a corpus, and a first screen for the documents that can have a partner."""
+"""The shingle sets of a corpus, and how much of each set occurs in no other."""
 
 from __future__ import annotations
 
@@ -11,13 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.blocks import block_slices, bytes_of, map_blocks
-from linkloom.llm.corpus import store
+from linkloom.llm.blocks import ROW_BYTES, block_slices, bytes_of, map_blocks
 from linkloom.llm.words import Words, chain, sliding
 
-# The screen sends shingles in parcels: one from each block of text to each bucket of hashes.
-PARCEL_BLOCK_BYTES = 1 << 22
-SHINGLES_PER_BUCKET = 1 << 20
+# About how much text each bucket of shingle hashes is responsible for.
+BUCKET_TEXT_BYTES = 1 << 23
+
+# Inside a parcel, a shingle goes by 32 bits of its hash and its owner by its place in the block.
+_TAG, _OWNER = np.dtype("<u4"), np.dtype("<u2")
+_BLOCK_BYTES = ROW_BYTES * np.iinfo(_OWNER).max
+_ROSTER = np.dtype([("row_id", "<i8"), ("size", "<i8"), ("n_private", "<i8"), ("digest", "V32")])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -40,20 +43,6 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def set_summaries(texts: DataFrame, width: int) -> DataFrame:
-    """The ``size`` and SHA-256 ``digest`` of each row's set, beside its ``row_id``."""
-
-    def summarise(block: pa.RecordBatch) -> dict[str, list | pa.Array]:
-        sets = shingle_sets(block["text"], width)
-        return {
-            "row_id": block["row_id"],
-            "size": [len(shingles) for shingles in sets],
-            "digest": [hashlib.sha256(shingles).digest() for shingles in sets],
-        }
-
-    return map_blocks(texts, summarise, "row_id BIGINT, size BIGINT, digest BINARY")
-
-
 def full_sets(texts: DataFrame, width: int) -> DataFrame:
     """The ``size`` and the packed ``shingles`` of each row's set, with its row id as ``set_id``."""
 
@@ -68,48 +57,85 @@ def full_sets(texts: DataFrame, width: int) -> DataFrame:
     return map_blocks(texts, pack, "set_id BIGINT, size BIGINT, shingles BINARY")
 
 
-def private_counts(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
-    """A lower bound, ``n_private``, on each row's shingles that no other row has.
+def set_summaries(texts: DataFrame, width: int) -> DataFrame:
+    """For each ``row_id``, its set's ``size`` and SHA-256 ``digest``, and ``n_private``.
 
-    This is the only step that shuffles all ``n_shingles`` of the corpus, so they travel packed.
-    A block sends each of its shingles once, whatever the number of rows that have it, which keeps
-    a common one from crowding a bucket. Inside a bucket 32 bits stand for a shingle; if two agree
-    in them, neither counts as private, which errs on the safe side.
+    That is a lower bound on the number of its shingles that no other row has. Finding it is the
+    only step that shuffles all shingles of the corpus, so they travel in packed parcels, one from
+    each block of texts to each bucket of hashes. A block sends each of its shingles once, which
+    keeps a common one from crowding a bucket. The buckets tell the blocks which of their single
+    shingles are known elsewhere. Where tags collide they say so too often, which is the safe side.
     """
-    bucket_bits = (n_shingles // SHINGLES_PER_BUCKET).bit_length()
-
-    def parcels(block: pa.RecordBatch) -> dict[str, list | np.ndarray]:
-        sets = shingle_sets(block["text"], width)
-        keys = np.concatenate(sets) >> (32 - bucket_bits)
-        owners = np.repeat(block["row_id"].to_numpy(), [len(shingles) for shingles in sets])
-        # Inside a bucket the keys stay in the order of their owners, which then compress well.
-        by_bucket = np.sort(keys >> 32 << 32 | np.arange(len(keys)))
-        order, buckets = by_bucket & 0xFFFFFFFF, by_bucket >> 32
-        firsts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
-        parts = [order[start:end] for start, end in pairwise([*firsts, len(keys)])]
-        tags, (alone, first_of_many) = keys.astype(np.uint32), _multiplicity(keys)
-        singles = [part[alone[part]] for part in parts]
-        return {
-            "bucket": buckets[firsts],
-            "single": [tags[part].tobytes() for part in singles],
-            "owners": [owners[part].tobytes() for part in singles],
-            "shared": [tags[part[first_of_many[part]]].tobytes() for part in parts],
-        }
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bucket_bits = (n_bytes // BUCKET_TEXT_BYTES).bit_length()
+    returned = "block BIGINT, roster BINARY, owners BINARY"
+    parcels = map_blocks(
+        texts,
+        lambda block: _parcels(block, width, bucket_bits),
+        f"{returned}, bucket BIGINT, single BINARY, shared BINARY",
+        _BLOCK_BYTES,
+    )
+    replies = parcels.groupBy("bucket").applyInArrow(_reply, returned)
+    summary = "row_id BIGINT, size BIGINT, n_private BIGINT, digest BINARY"
+    return replies.groupBy("block").applyInArrow(_summarise, summary)
 
-    schema = "bucket BIGINT, single BINARY, owners BINARY, shared BINARY"
-    sent = map_blocks(texts, parcels, schema, PARCEL_BLOCK_BYTES)
-    counted = sent.groupBy("bucket").applyInArrow(_count_private, "row_id BIGINT, n BIGINT")
-    return store(counted.groupBy("row_id").agg(F.sum("n").alias("n_private")))
 
+def _parcels(block: pa.RecordBatch, width: int, bucket_bits: int) -> dict[str, list | np.ndarray]:
+    """A block's shingles by bucket: those with a ``single`` owner, and the ``shared`` ones.
 
-def _count_private(parcels: pa.Table) -> pa.Table:
-    single, owners, shared = (
-        bytes_of(parcels[name].combine_chunks())[0] for name in ("single", "owners", "shared")
+    One more parcel holds the block's ``roster``, and passes through a bucket of its own.
+    """
+    sets, row_ids = shingle_sets(block["text"], width), block["row_id"].to_numpy()
+    sizes = [len(shingles) for shingles in sets]
+    keys = (np.concatenate(sets).view(np.uint64) >> (32 - bucket_bits)).view(np.int64)
+    tags, owners = keys.astype(_TAG), np.repeat(np.arange(len(sets), dtype=_OWNER), sizes)
+    alone, first_of_many = _multiplicity(keys)
+    n_alone = np.bincount(owners[alone], minlength=len(sets))
+    digests = [hashlib.sha256(shingles).digest() for shingles in sets]
+    roster = np.array(list(zip(row_ids, sizes, n_alone, digests)), _ROSTER)
+
+    by_bucket = np.sort(keys >> 32 << 32 | np.arange(len(keys)))
+    order, buckets = by_bucket & 0xFFFFFFFF, by_bucket >> 32
+    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    parts = np.split(order, firsts)
+    singles = [part[alone[part]] for part in parts]
+    return {
+        "block": np.full(len(parts), row_ids[0]),
+        "roster": [roster.tobytes(), *[b""] * len(firsts)],
+        "bucket": np.append(row_ids[0] | np.iinfo(np.int64).min, buckets[firsts]),
+        "single": [tags[part].tobytes() for part in singles],
+        "owners": [owners[part].tobytes() for part in singles],
+        "shared": [tags[part[first_of_many[part]]].tobytes() for part in parts],
+    }
+
+
+def _reply(parcels: pa.Table) -> pa.Table:
+    """For each of a bucket's parcels, the ``owners`` of the shingles that are not single at all."""
+    owners, offsets = _unpack(parcels["owners"], _OWNER)
+    tags = np.concatenate([_unpack(parcels[name], _TAG)[0] for name in ("single", "shared")])
+    refuted = ~_multiplicity(tags)[0]
+    found = [owners[start:end][refuted[start:end]].tobytes() for start, end in pairwise(offsets)]
+    replies = parcels.select(["block", "roster"]).append_column("owners", [found])
+    return replies.filter((pc.field("owners") != b"") | (pc.field("roster") != b""))
+
+
+def _summarise(replies: pa.Table) -> pa.Table:
+    roster = _unpack(replies["roster"], _ROSTER)[0]
+    n_refuted = np.bincount(_unpack(replies["owners"], _OWNER)[0], minlength=len(roster))
+    return pa.table(
+        {
+            "row_id": roster["row_id"],
+            "size": roster["size"],
+            "n_private": roster["n_private"] - n_refuted,
+            "digest": roster["digest"].tolist(),
+        }
     )
-    owners = owners.view(np.int64)
-    alone, _ = _multiplicity(np.concatenate([single, shared]).view(np.uint32))
-    row_ids, counts = np.unique(owners[alone[: len(owners)]], return_counts=True)
-    return pa.table({"row_id": row_ids, "n": counts})
+
+
+def _unpack(packed: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All values in a column of packed arrays, and the offsets of each row's."""
+    data, offsets = bytes_of(packed.combine_chunks())
+    return data.view(kind), offsets // kind.itemsize
 
 
 def _multiplicity(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -52,7 +52,8 @@ def drifting_texts(seed):
             words = list(chance.choice(versions[-4:]))
             words[chance.randrange(len(words))] = f"edit{chance.randrange(3)}"
             versions.append(words[: max(3, len(words) - chance.randrange(6))])
-        texts += [" ".join(words) + " the same footer on every page" * (family % 2) for words in versions]
+        footer = " the same footer on every page" * (family % 2)
+        texts += [" ".join(words) + footer for words in versions]
     chance.shuffle(texts)
     return list(enumerate(texts))
 
@@ -76,7 +77,7 @@ def test_groups_match_all_pairs_on_odd_rows(spark):
 
 def test_tiny_tiles_and_split_keys_lose_no_link(spark, hot_keys, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_WEIGHT", 3 * jaccard.MIN_SET_WEIGHT)
-    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 500)
+    monkeypatch.setattr(shingles, "BUCKET_TEXT_BYTES", 3000)
     rows = [*drifting_texts(2), *[(1000 + copy, prose(30, seed=7)) for copy in range(90)]]
     result = near_copy_groups(documents(spark, rows))
     assert bag(result, "doc_id", "n_shingles", "component_id", "kept") == expected_groups(rows)
