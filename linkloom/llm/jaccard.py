@@ -33,7 +33,7 @@ from linkloom.operators.skew import lookup
 from linkloom.runtime.workspace import counted, release
 
 # One side of a tile holds about this many shingles, and every set counts as at least so many.
-TILE_WEIGHT, MIN_SET_WEIGHT = 1 << 19, 1 << 10
+TILE_WEIGHT, MIN_SET_WEIGHT = 1 << 19, 1 << 12
 
 
 @dataclass(frozen=True)
