@@ -21,7 +21,7 @@ CLASHING = (
     "row_id doc key digest rank size label score kept findings spans ids length piece start offset "
     "n_rows n_lines n_words owner toxic restored fingerprint component_id sequence_id content"
 ).split()
-_AS_LETTERS = str.maketrans("0123456789", "aeioulmnst")
+_AS_LETTERS = str.maketrans("0123456789", "àèìòùáéíóú")
 
 
 def prose(n_words: int, seed: int, vocabulary: int = 5000) -> str:
