@@ -67,6 +67,9 @@ def map_blocks(
         for batch in batches:
             for block in block_slices(batch["text"], block_bytes):
                 yield pa.RecordBatch.from_pydict(compute(batch[block]), layout)
+        # The worker lives on, and would otherwise keep its peak memory through later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(over_blocks, fields)
 

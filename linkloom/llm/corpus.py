@@ -19,7 +19,12 @@ SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Shuffle files go as soon as their result is stored. Batches for Python are kept small, because
+# each is held several times over on its way.
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(7 << 20),
+}
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -44,7 +49,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them."""
-    with scoped_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with scoped_settings(rows.sparkSession, _STORE_SETTINGS):
         return materialize(rows)
 
 
