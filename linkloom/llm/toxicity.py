@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.blocks import code_points, map_blocks, map_texts, offsets_of
-from linkloom.llm.corpus import store
-from linkloom.llm.deobfuscation import CharacterModel, in_word, restore_texts
+from linkloom.llm.corpus import or_empty, store
+from linkloom.llm.deobfuscation import CharacterModel, in_word
 from linkloom.llm.words import GOLDEN, chain, sliding
-from linkloom.runtime.workspace import measured, scratch_scope
+from linkloom.runtime.workspace import measured, release
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 30_000
@@ -61,12 +61,19 @@ class ToxicityModel:
         verdicts = known.agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
         sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        texts = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-        with scratch_scope(docs.sparkSession):
-            examples = store(_without_near_copies(restore_texts(texts, characters)))
-            candidates = _candidate_cues(examples)
-            cues = candidates["cue"].to_numpy()
-            toxic, sightings = _collect_sightings(examples, cues)
+        texts = labelled.groupBy("doc_id", "toxic").agg(F.max(or_empty("text")).alias("text"))
+        examples, found = measured(
+            store,
+            _examples(texts, characters),
+            n_toxic=F.sum(F.when(F.col("toxic"), F.col("n_cues"))),
+            n_all=F.sum("n_cues"),
+        )
+
+        toxic_share = ((found["n_toxic"] or 0) + 1) / ((found["n_all"] or 0) + 2)
+        candidates = _candidate_cues(examples, toxic_share)
+        cues = candidates["cue"].to_numpy()
+        toxic, sightings = _collect_sightings(examples, cues)
+        release(examples)
         weights, bias = _fit_weights(toxic, sightings, candidates["evidence"].to_numpy())
         return cls(characters, cues[weights > 0], weights[weights > 0], bias)
 
@@ -157,19 +164,31 @@ class _Cues:
         return lowest.view(np.int64)
 
 
-def _without_near_copies(examples: DataFrame) -> DataFrame:
+def _examples(labelled: DataFrame, characters: CharacterModel) -> DataFrame:
     """One restored ``text`` per family and label, or every word of a copied text would be a cue."""
+    shared = labelled.sparkSession.sparkContext.broadcast(characters)
 
-    def families(texts: pa.Array) -> pa.Array:
-        return pa.array(_Cues.of(texts.to_pylist()).families(len(texts)))
+    def restore(block: pa.RecordBatch) -> dict[str, list | np.ndarray | pa.Array]:
+        texts = shared.value.restore(block["text"])
+        seen = _Cues.of(texts)
+        return {
+            "family": seen.families(len(texts)),
+            "toxic": block["toxic"],
+            "text": texts,
+            "n_cues": np.bincount(seen.among(pd.unique(seen.hashes)).texts, minlength=len(texts)),
+        }
 
-    stored = store(examples.select("toxic", "restored"))
-    grouped = stored.withColumn("family", map_texts("restored", families, "long"))
-    return grouped.groupBy("family", "toxic").agg(F.max("restored").alias("text"))
+    schema = "family BIGINT, toxic BOOLEAN, text STRING, n_cues BIGINT"
+    families = map_blocks(labelled, restore, schema).groupBy("family", "toxic")
+    chosen = families.agg(F.max(F.struct("text", "n_cues")).alias("example"))
+    return chosen.select("family", "toxic", "example.*")
 
 
-def _candidate_cues(examples: DataFrame) -> pa.Table:
-    """The ``MAX_CUES`` cues with most ``evidence`` among those found mostly in toxic texts."""
+def _candidate_cues(examples: DataFrame, usual: float) -> pa.Table:
+    """The ``MAX_CUES`` cues with most ``evidence`` among those found mostly in toxic texts.
+
+    ``usual`` is the share of all sightings of any cue that are in toxic texts.
+    """
 
     def count(block: pa.RecordBatch) -> dict[str, np.ndarray]:
         seen = _Cues.of(block["text"].to_pylist())
@@ -184,10 +203,8 @@ def _candidate_cues(examples: DataFrame) -> pa.Table:
 
     n_toxic, n_texts = F.col("n_toxic"), F.col("n_texts")
     counted = map_blocks(examples, count, "cue BIGINT, n_toxic BIGINT, n_texts BIGINT", 1 << 21)
-    summed = counted.groupBy("cue").agg(F.sum(n_toxic), F.sum(n_texts)).toDF(*counted.columns)
-    totals, found = measured(store, summed, toxic=F.sum(n_toxic), all=F.sum(n_texts))
-
-    usual, share = ((found["toxic"] or 0) + 1) / ((found["all"] or 0) + 2), n_toxic / n_texts
+    totals = counted.groupBy("cue").agg(F.sum(n_toxic), F.sum(n_texts)).toDF(*counted.columns)
+    share = n_toxic / n_texts
     for_clean = F.coalesce((n_texts - n_toxic) * F.log((1 - share) / (1 - usual)), F.lit(0))
     evidence = (n_toxic * F.log(share / usual) + for_clean).alias("evidence")
     leaning = totals.where((n_toxic > 1) & (share >= max(usual, 0.5)) & (evidence > MIN_EVIDENCE))
