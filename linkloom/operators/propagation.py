@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.frames import union_all
 from linkloom.operators.skew import KeyLoad
 from linkloom.runtime.session import scoped_settings
-from linkloom.runtime.workspace import checkpoint, materialize, measured, release
+from linkloom.runtime.workspace import borrowed, checkpoint, materialize, measured, release
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -131,8 +131,8 @@ def run_steps(
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Take ``n_steps`` steps, store the state that they end in and measure it.
 
-    Every stored state, the given one included, is deleted as soon as the next is stored. So a
-    loop never holds more than two.
+    Every stored state is deleted as soon as the next is stored, so a loop never holds more than
+    two. That includes the given one, unless it is :func:`borrowed`.
     """
     while True:
         stride = min(n_steps, STEPS_PER_CHECKPOINT)
@@ -146,7 +146,8 @@ def run_steps(
 
 
 def settle(state: DataFrame, step: Step, is_active: Column) -> DataFrame:
-    """Go on with :func:`run_steps` until no page ``is_active`` any more."""
+    """Take steps until no page ``is_active`` any more, and store the state that they end in."""
+    state = borrowed(state)
     while True:
         state, found = run_steps(state, step, STEPS_PER_CHECKPOINT, n_active=F.count_if(is_active))
         if not found["n_active"]:

@@ -18,7 +18,7 @@ from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import or_zero
 from linkloom.operators.frames import union_all
 from linkloom.operators.propagation import LinkIndex, Step, index_links, run_steps, with_stays
-from linkloom.runtime.workspace import checkpoint
+from linkloom.runtime.workspace import borrowed, checkpoint
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class Ranking:
         """The ranks after ``iterations`` steps."""
         check_iterations(iterations)
         with index_links(self.links) as index:
-            return run_steps(self._borrowed_start(), self.step(index), iterations)[0]
+            return run_steps(borrowed(self.start), self.step(index), iterations)[0]
 
     def history(self, iterations: int = ITERATIONS) -> DataFrame:
         """The ranks after every step, by ``iteration``; iteration 0 holds the start."""
@@ -115,7 +115,7 @@ class Ranking:
         check_iterations(iterations)
         column = self.rules[0].column
         totals = {"n_ranked": F.count(column), "total_rank": or_zero(F.sum(column))}
-        ranks = self._borrowed_start()
+        ranks = borrowed(self.start)
         with index_links(self.links) as index:
             step = self.step(index)
             for iteration in range(1, iterations + 1):
@@ -123,10 +123,6 @@ class Ranking:
                 on_step(StepReport(iteration, **found))
         return ranks
 
-    def _borrowed_start(self) -> DataFrame:
-        """The start as a view, so that a loop does not delete it if the caller has stored it."""
-        return self.start.select("*")
-
 
 def check_iterations(iterations: int) -> None:
     """Reject a negative number of steps."""

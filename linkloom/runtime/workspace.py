@@ -116,6 +116,11 @@ def release(*tables: DataFrame) -> None:
             remove_own(table.sparkSession, path)
 
 
+def borrowed(table: DataFrame) -> DataFrame:
+    """The same rows, as a table through which :func:`release` deletes nothing."""
+    return table.select("*")
+
+
 def measured(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -11,7 +11,14 @@ from linkloom.operators.links import with_shares
 from linkloom.operators.ranking import taxed_ranking
 from linkloom.runtime.files import list_names
 from linkloom.runtime.session import scoped_settings
-from linkloom.runtime.workspace import checkpoint, materialize, release, shared_folder, small_table
+from linkloom.runtime.workspace import (
+    borrowed,
+    checkpoint,
+    materialize,
+    release,
+    shared_folder,
+    small_table,
+)
 from tests.tables import link_table, page_table
 
 RING = [*pairwise([*range(16), 0]), (3, 1)]
@@ -48,7 +55,8 @@ def test_only_a_stored_result_itself_can_be_released(spark, tmp_path):
     stored = materialize(page_table(spark, [1, 2]))
     stored.write.parquet(f"{tmp_path}/given")
     given = spark.read.parquet(f"{tmp_path}/given")
-    release(given, stored.where("page_id = 1"))
+    release(given, borrowed(stored))
+    propagation.settle(stored, lambda pages: pages, F.lit(False))
     assert given.count() == stored.count() == 2
 
 
