@@ -116,7 +116,9 @@ class LineIndex:
             repeats = join_counted(lines, confirmed, "key")
             surplus = repeats.where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy("row_id")
             drops = keep(store(surplus.agg(F.collect_list("line").alias("dropped"))))
-        return rows.join(drops, "row_id", "left").select(_without_dropped_lines()).select("doc.*")
+        # A hash join streams the texts past the drops, where a merge join would sort them.
+        marked = rows.join(drops.hint("shuffle_hash"), "row_id", "left")
+        return marked.select(_without_dropped_lines()).select("doc.*")
 
     def _repeated(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("n_docs") >= self.rule.min_docs)
