@@ -6,19 +6,24 @@ import os
 import string
 import zlib
 from functools import lru_cache
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from linkloom.llm.blocks import map_blocks, offsets_of
+from linkloom.llm.blocks import block_slices, bytes_of, map_blocks
 from linkloom.llm.corpus import or_empty
+from linkloom.llm.words import Words
 
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_WORD_BYTES = 32
+# The text whose words are looked up together, and the room for words whose ids are remembered.
+BATCH_BYTES = 1 << 23
+CACHE_BYTES = 1 << 25
+
+# New words are tokenized in runs of about this size.
+_RUN_BYTES = 1 << 16
 
 _PIECE = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
 
@@ -36,9 +41,10 @@ def cut_into_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(block: pa.RecordBatch) -> dict[str, tuple]:
-        encoded = _encoder(definition.value).encode(block["text"].to_pylist())
+        encoded = _encoder(definition.value).encode(block["text"])
+        bodies = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
         pieces = []
-        for doc_id, body in zip(block["doc_id"].to_pylist(), encoded):
+        for doc_id, body in zip(block["doc_id"].to_pylist(), bodies):
             whole = np.append(body, body.dtype.type(end_id))
             for number, start in enumerate(range(0, len(whole), capacity)):
                 ids = whole[start : start + capacity]
@@ -47,7 +53,7 @@ def cut_into_pieces(
         return dict(zip(("doc_id", "piece", "start", "length", "ids_crc32", "ids"), zip(*pieces)))
 
     texts = docs.select("doc_id", or_empty("text").alias("text"))
-    return map_blocks(texts, cut, f"{_PIECE}, ids BINARY" if with_ids else _PIECE)
+    return map_blocks(texts, cut, f"{_PIECE}, ids BINARY" if with_ids else _PIECE, BATCH_BYTES)
 
 
 class _Encoder:
@@ -59,34 +65,67 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._known: dict[bytes, bytes] = {}
-        probe = "".join(f"It's{blank}1,{blank * 2}" for blank in string.whitespace)
-        self._by_word = self._pack([probe])[0] == b"".join(self._pack(probe.split()))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        fits_16_bits = self._tokenizer.get_vocab_size() <= 1 << 16
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.uint16() if fits_16_bits else pa.uint32()))
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._ends_word[number] = bool(suffix) and token.endswith(suffix)
+        probe = pa.array(["".join(f"It's{gap}so, 1 a.b.{gap * 2}" for gap in string.whitespace)])
+        self._by_word = self._encode_whole(probe) == self._encode_by_word(probe)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed = self._pack_by_word(texts) if self._by_word else self._pack(texts)
-        return [np.frombuffer(ids, self._id_type) for ids in packed]
-
-    def _pack_by_word(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        split = [text.encode().split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new, self._pack([word.decode() for word in new])))
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > MAX_CACHED_WORD_BYTES:
-                del self._known[word]
-        return encoded
-
-    def _pack(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        packed = np.fromiter(chain.from_iterable(lists), self._id_type).tobytes()
-        offsets = offsets_of([len(ids) for ids in lists]) * self._id_type.itemsize
-        return [packed[start:end] for start, end in pairwise(offsets.tolist())]
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.of(_with_stops_apart(texts))
+        coded = words.values.dictionary_encode()
+        per_word = self._look_up(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of some ``distinct`` words, of which only the new ones are tokenized."""
+        if self._known_words.nbytes > CACHE_BYTES:
+            self._known_words, self._known_ids = self._known_words[:0], self._known_ids[:0]
+        wanted_at = pc.index_in(self._known_words, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[wanted_at.drop_null()] = np.flatnonzero(wanted_at.is_valid())
+        missing = np.flatnonzero(slots < 0)
+        # Words of letters alone are kept together, as they can be encoded in runs.
+        missing = missing[np.argsort(pc.utf8_is_alpha(distinct.take(missing)), stable=True)]
+        slots[missing] = len(self._known_words) + np.arange(len(missing))
+        new = distinct.take(missing)
+        blocks = (new[block] for block in block_slices(new, _RUN_BYTES))
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_words, blocks)])
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        return self._known_ids.take(slots)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as one text, which is twice as fast, if the tokens show where each ends."""
+        if pc.all(pc.utf8_is_alpha(words)).as_py():
+            ids = self._encode_whole(pa.array([" ".join(words.to_pylist())])).values
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, ends), ids)
+        return self._encode_whole(words)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        def ids_of(block: pa.Array) -> pa.ListArray:
+            found = self._tokenizer.encode_batch_fast(block.to_pylist(), add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in found], self._known_ids.type)
+
+        return pa.concat_arrays([ids_of(texts[block]) for block in block_slices(texts)])
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a full stop or comma, so that fewer words are distinct."""
+    data, offsets = bytes_of(texts)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    buffers = offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
 
 @lru_cache(maxsize=1)

@@ -47,6 +47,7 @@ def test_odd_rows_are_packed_whole_and_tightly(spark):
     rows = [(seed, prose(seed * 7 % 400, seed)) for seed in range(150)] + odd_rows()
     rows += [(200 + extra, "a " * (2046 + extra)) for extra in range(3)]
     rows.append((300, "It's ΟΔΟΣ e \u0301 x\x1fy z <|endoftext|> can 't"))
+    rows += [(301, "so... a,b!. it's, é. end"), (302, ". start")]
     packed = materialize(pack_documents(documents(spark, rows), tokenizer_file(WORD_TOKENIZER)))
     pieces = expected_pieces(rows, WORD_TOKENIZER, 2048)
     assert bag(packed, *PIECE) == pieces
