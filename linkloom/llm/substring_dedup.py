@@ -29,7 +29,7 @@ from linkloom.llm.corpus import (
     with_row_ids,
 )
 from linkloom.llm.words import Words, chain, sliding
-from linkloom.runtime.workspace import release
+from linkloom.runtime.workspace import release, scratch_scope
 
 WINDOW = 35
 
@@ -48,11 +48,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < 1:
         raise ValueError(f"a window needs at least 1 word, not {window}")
     rows = with_row_ids(docs)
-    stretches = _suspect_stretches(texts_of(rows), window)
-    occurrences = _path_occurrences(_edges(stretches, window), window)
-    verified = _verified(occurrences, stretches, window)
-    spans = store(verified.groupBy("row_id").agg(_span_list("start", "end")))
-    release(stretches)
+    with scratch_scope(docs.sparkSession) as keep:
+        stretches = _suspect_stretches(texts_of(rows), window)
+        occurrences = _path_occurrences(_edges(stretches, window), window)
+        verified = _verified(occurrences, stretches, window)
+        spans = keep(store(verified.groupBy("row_id").agg(_span_list("start", "end"))))
 
     found = F.coalesce(F.sort_array("spans"), F.array().cast(f"ARRAY<{_SPAN}>"))
     cut = F.arrow_udf(_cut_spans, "text STRING, n_words BIGINT, n_removed BIGINT")
@@ -188,19 +188,17 @@ def _verified(occurrences: DataFrame, stretches: DataFrame, window: int) -> Data
 def _with_digests(occurrences: DataFrame, stretches: DataFrame) -> DataFrame:
     """Add the SHA-256 of the words at each occurrence's coordinates."""
 
-    def digests(block: pa.RecordBatch) -> dict[str, list]:
-        columns = {name: [] for name in ("row_id", "path", "start", "end", "digest")}
-        for row in block.to_pylist():
-            words = row["text"].split(" ")
-            for span in row["spans"]:
-                passage = words[span["start"] - row["origin"] : span["end"] - row["origin"]]
-                digest = hashlib.sha256(" ".join(passage).encode()).digest()
-                for name, value in {**span, "row_id": row["row_id"], "digest": digest}.items():
-                    columns[name].append(value)
-        return columns
+    def digests(block: pa.RecordBatch) -> dict[str, list | pa.Array]:
+        owners = block["spans"].value_parent_indices()
+        columns = dict(zip(("path", "start", "end"), block["spans"].flatten().flatten()))
+        columns |= {name: block[name].take(owners) for name in ("row_id", "origin")}
+        words = [text.encode().split() for text in block["text"].to_pylist()]
+        starts, ends = (np.subtract(columns[name], columns["origin"]) for name in ("start", "end"))
+        passages = (words[row][start:end] for row, start, end in zip(owners.tolist(), starts, ends))
+        return columns | {"digest": [hashlib.sha256(b" ".join(one)).digest() for one in passages]}
 
     wanted = occurrences.groupBy("row_id", "origin").agg(_span_list("path", "start", "end"))
-    schema = "row_id BIGINT, path BIGINT, start INT, end INT, digest BINARY"
+    schema = "row_id BIGINT, origin INT, path BIGINT, start INT, end INT, digest BINARY"
     return map_blocks(stretches.join(wanted, ["row_id", "origin"]), digests, schema)
 
 
