@@ -21,6 +21,8 @@ REGION_SHARE = 0.75
 ARTICLE_SHARE = 0.3
 # Outside the high cluster, a line with less text than this outside links is taken for a menu.
 MIN_PLAIN_SHARE = 0.25
+# A line of this length is hardly a notice or an advert.
+LONG_LINE = 500
 
 # Elements that can hold a whole article, unlike a paragraph, list or quotation inside one.
 _CONTAINERS = frozenset({"", "article", "body", "div", "form", "main", "td"})
@@ -55,11 +57,12 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     smoothed = gaussian_smooth(np.log1p(ratios), sigma)
     dense = eligible & (smoothed >= min(cluster_threshold(smoothed), smoothed[weights > 0].max()))
     region = _content_region(lines, weights * dense)
-    return "\n\n".join(
-        lines[number].text
-        for number in range(region.first_line, region.end_line)
-        if dense[number] or eligible[number] and lines[number].plain_share >= MIN_PLAIN_SHARE
-    )
+    readable = dense | eligible & [line.plain_share >= MIN_PLAIN_SHARE for line in lines]
+    numbers = np.flatnonzero(readable[: region.end_line])
+    first = np.searchsorted(numbers, region.first_line)
+    if first and lines[numbers[first - 1]].block.tag == "h1":
+        first -= all(lines[number].block.tag != "h1" for number in numbers[first:])
+    return "\n\n".join(lines[number].text for number in numbers[first:])
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -84,8 +87,9 @@ def _outside_furniture(lines: list[Line], plain: np.ndarray) -> np.ndarray:
     """Which lines may be content.
 
     Some sites wrap everything in a form or in a ``div`` with a name such as ``has-sidebar``.
-    Such a wrapper is no furniture if the page's main element or its only headline is in it.
-    And a headline in the header of an article belongs to that article.
+    Such a wrapper is no furniture if the page's main element or its only headline is in it, or if
+    it has a long line and nothing else on the page is content. And a headline in the header of an
+    article belongs to that article.
     """
     articles = {line.block.article for line in lines} - {None}
     wrappers = {None} | {article.furniture for article in articles if article.tag == "main"}
@@ -93,6 +97,9 @@ def _outside_furniture(lines: list[Line], plain: np.ndarray) -> np.ndarray:
     if len(headlines) == 1 and (around := headlines[0]) and around.tag in _CONTAINERS:
         if plain[around.first_line : around.end_line].sum() >= ARTICLE_SHARE * plain.sum():
             wrappers.add(around)
+    if lines and plain.max() >= LONG_LINE and all(line.block.furniture for line in lines):
+        if (around := lines[plain.argmax()].block.furniture).tag in _CONTAINERS and not headlines:
+            wrappers.add(around)
 
     def is_eligible(block: Element) -> bool:
         if block.furniture in wrappers:
@@ -106,7 +113,8 @@ def _outside_furniture(lines: list[Line], plain: np.ndarray) -> np.ndarray:
 def _content_region(lines: list[Line], weights: np.ndarray) -> Element:
     """The smallest container of most dense text, so that its headings and short lines stay.
 
-    If much of that text lies in the page's one article element, the region is that element.
+    It grows to the article element around it, if any. And if much of that text lies in the page's
+    one article element, the region is that element.
     """
     before = offsets_of(np.ceil(weights))
 
@@ -124,4 +132,4 @@ def _content_region(lines: list[Line], weights: np.ndarray) -> Element:
         or share(region) < REGION_SHARE
     ):
         region = region.parent
-    return region
+    return region.article if region.article in declared else region

@@ -31,6 +31,8 @@ ASIDE = f"<p>{prose(150, 3)}</p>"
         "<article>" + STORY.replace("<h2>", f'<div class="ad">{ASIDE}</div><form>Mail</form><h2>'),
         "<article><header>" + STORY.replace("</h1>", "</h1><p>By someone</p></header>"),
         f'<form><div class="has-sidebar">{MENU}<div>{STORY}</div><aside>More</aside></div></form>',
+        "<div>" + STORY.replace("</h1>", "</h1><div>") + "</div></div><div><b>A reader</b></div>",
+        "<article>" + STORY.replace("</h1>", "</h1><div>") + "</article><article><p>Read on",
         f'<title>Tab</title><script>a="</p>{ASIDE}"</script><!-- {ASIDE} -->{STORY}<style>p{{}}',
         f'<div>{STORY}<div hidden>{ASIDE}</div><p style="display: none">{prose(50, 4)}</p></div>',
     ],
@@ -40,6 +42,11 @@ def test_the_whole_article_and_nothing_else(page):
     assert main_text(page) == "\n\n".join(BLOCKS)
 
 
+def test_a_page_that_is_all_one_form_keeps_its_long_text():
+    assert main_text(f"<form>{ASIDE}</form><footer>Us</footer>") == prose(150, 3)
+    assert main_text('<div class="ad">Buy now</div><article></article>') == ""
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p> Fish &amp; <b>chi</b>ps\n\tfor&nbsp;&#8364;5,<br>see <a href="/">this</a> &lt;b&gt;'
     assert main_text(f"{page}<br> <br>Next") == "Fish & chips for €5, see this <b>\n\nNext"
