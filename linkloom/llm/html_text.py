@@ -58,11 +58,13 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     dense = eligible & (smoothed >= min(cluster_threshold(smoothed), smoothed[weights > 0].max()))
     region = _content_region(lines, weights * dense)
     readable = dense | eligible & [line.plain_share >= MIN_PLAIN_SHARE for line in lines]
-    numbers = np.flatnonzero(readable[: region.end_line])
-    first = np.searchsorted(numbers, region.first_line)
-    if first and lines[numbers[first - 1]].block.tag == "h1":
-        first -= all(lines[number].block.tag != "h1" for number in numbers[first:])
-    return "\n\n".join(lines[number].text for number in numbers[first:])
+    so_far = [lines[number] for number in np.flatnonzero(readable[: region.end_line])]
+    first = np.count_nonzero(readable[: region.first_line])
+    # A region without a headline of its own takes one that stands right before it.
+    headlines = [number for number, line in enumerate(so_far) if line.block.tag == "h1"]
+    if headlines[-1:] == [first - 1]:
+        first -= 1
+    return "\n\n".join(line.text for line in so_far[first:])
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
