@@ -15,14 +15,16 @@ from linkloom.functions.times import week_start
 from linkloom.operators.changes import links_before_and_after, links_by_week, usable
 from linkloom.operators.flows import change_causes
 from linkloom.operators.frames import stack_columns, union_all
+from linkloom.operators.history import link_periods
 from linkloom.operators.links import links_among, with_shares
 from linkloom.operators.ordering import split_evenly, top_per_group
 from linkloom.operators.ranking import RankRule, uniform_ranking
 from linkloom.operators.steady import steady_ranks
-from linkloom.runtime.workspace import materialize, new_path, small_table
+from linkloom.runtime.workspace import materialize, new_path, scratch_scope, small_table
 from linkloom.sources.edge_table import EdgeTable
 from linkloom.sources.keyed_table import KeyedTable
 from linkloom.sources.store import Store
+from linkloom.sources.tables import write_table
 
 WEEKS_PER_RUN = 8
 _WEEKLY_REPORT = "week_start DATE, position INT, page_id BIGINT, rank DOUBLE"
@@ -40,6 +42,17 @@ def merge_link_changes(
     return edges.read()
 
 
+def link_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Store the periods in which each link existed, so that any past graph can be looked up.
+
+    ``valid_from`` is null for a link that was there from the start, and ``valid_to`` for one that
+    still is. Changes count in the order in which they were made, whenever they arrived.
+    """
+    store = Store(spark, data_dir)
+    with scratch_scope(spark):
+        return write_table(link_periods(store.links, store.table("link_changes")), output)
+
+
 class RankedGraph:
     """A stored edge table together with the stored steady ranks of its pages."""
 
