@@ -47,13 +47,13 @@ class KeyLoad:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> KeyLoad:
-        """Estimate the load from a thin probe of the key columns."""
+        """Estimate the load from a thin probe of the key columns. Only large keys are stored."""
         spark = rows.sparkSession
         min_rows = hot_key_min_rows(spark)
         rate = min(1.0, PROBES_PER_HOT_KEY / min_rows)
         probe = rows.select(*keys).sample(fraction=rate, seed=1)
         loads, found = measured(
-            checkpoint,
+            lambda seen: checkpoint(seen.where(F.col("_rows") > min_rows)),
             probe.groupBy(*keys).agg((F.count("*") / rate).alias("_rows")),
             total=F.sum("_rows"),
             largest=F.max("_rows"),
