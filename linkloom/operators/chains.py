@@ -26,7 +26,7 @@ def lowest_levels(links: DataFrame, pages: DataFrame) -> DataFrame:
     """
     stays = pages.select("page_id", F.lit(0).alias("length"))
     level = F.min(F.col("level") + F.col("length"))
-    with index_links(with_stays(_with_shortcuts(links, pages.count()), stays)) as index:
+    with index_links(with_stays(with_shortcuts(links, pages.count()), stays)) as index:
         step = index.step(
             level.alias("level"),
             (~level.eqNullSafe(own("level"))).alias("moved"),
@@ -36,7 +36,7 @@ def lowest_levels(links: DataFrame, pages: DataFrame) -> DataFrame:
         return settle(start, step, F.col("moved")).select("page_id", F.col("level").cast("int"))
 
 
-def _with_shortcuts(links: DataFrame, n_pages: int) -> DataFrame:
+def with_shortcuts(links: DataFrame, n_pages: int) -> DataFrame:
     """The links, and shortcuts along chains with a ``length`` of 2, 4, 8 and so on.
 
     Every shortcut stands for a real path, so no distance changes. A doubling adds at most four
