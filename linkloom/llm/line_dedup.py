@@ -10,6 +10,7 @@ which is what makes deleting from a cuckoo filter safe.
 from __future__ import annotations
 
 import hashlib
+import math
 from dataclasses import astuple, dataclass, replace
 
 import numpy as np
@@ -22,10 +23,12 @@ from linkloom.llm.corpus import join_counted, let, or_empty, store, with_row_ids
 from linkloom.llm.cuckoo import CuckooFilter
 from linkloom.operators.skew import lookup
 from linkloom.runtime.files import publishing
-from linkloom.runtime.workspace import counted, scratch_scope, small_table
+from linkloom.runtime.workspace import counted, measured, scratch_scope, small_table
 
 # About the most keys that are brought to a filter at once.
 KEYS_PER_PROBE = 500_000
+# About the most keys that one filter holds. Beyond that, the index is dealt over more shards.
+KEYS_PER_SHARD = 500_000
 
 _TABLES = {
     "references": "key BINARY, doc_id BIGINT",
@@ -41,7 +44,7 @@ class LineRule:
     """A line is repeated if its key has ``min_length`` code points and is in ``min_docs`` docs.
 
     The key is the line without ASCII white space at its ends and with A to Z in lower case.
-    ``n_shards`` stays fixed for the life of an index, and defaults to the shuffle partitions.
+    ``n_shards`` starts at the shuffle partitions by default, and grows with the repeated lines.
     """
 
     min_length: int = 40
@@ -131,13 +134,20 @@ class LineIndex:
         """The rows whose ``key`` its shard's filter may hold. Busy shards are asked in parts."""
         n_parts = 1 + max_keys // (self.rule.n_shards * KEYS_PER_PROBE)
         keys = self._sharded(asked).withColumn("part", F.pmod(F.hash("key"), F.lit(n_parts)))
-        copies = self.filters.withColumn("part", F.explode(F.lit(list(range(n_parts)))))
+        parts = F.sequence(F.lit(0), F.lit(n_parts - 1))
+        copies = self.filters.withColumn("part", F.explode(parts))
         pairs = keys.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
         return pairs.applyInArrow(_probe_shard, keys.schema).select(*asked.columns)
 
     def _version(self, references: DataFrame, counts: DataFrame) -> LineIndex:
-        stored = store(counts)
-        return LineIndex(self.rule, references, stored, self._filters_for(stored))
+        is_repeated = F.col("n_docs") >= self.rule.min_docs
+        stored, found = measured(store, counts, n_repeated=F.count_if(is_repeated))
+        needed = math.ceil(found["n_repeated"] / KEYS_PER_SHARD)
+        base = self
+        if needed > self.rule.n_shards:
+            # Room for twice as many keeps rebuilding rare in a corpus that goes on growing.
+            base = LineIndex.empty(counts.sparkSession, replace(self.rule, n_shards=2 * needed))
+        return LineIndex(base.rule, references, stored, base._filters_for(stored))
 
     def _filters_for(self, counts: DataFrame) -> DataFrame:
         """Patch the filters to fit new ``counts``. Those that overflow are rebuilt larger."""

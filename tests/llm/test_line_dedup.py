@@ -67,6 +67,21 @@ def test_insertions_outgrow_the_filters_and_deletions_undo_them(spark, tmp_path)
     assert np.count_nonzero(tags) == first.counts.where("n_docs >= 5").count()
 
 
+def test_shards_multiply_with_the_repeated_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 30)
+    old, new = drawn(range(20), 20), drawn(range(20, 200), 200)
+    first = LineIndex.empty(spark, LineRule(n_shards=1)).insert(documents(spark, old))
+    grown = first.insert(documents(spark, new))
+    loads = [np.count_nonzero(np.frombuffer(raw, np.uint16)) for _, raw in grown.filters.collect()]
+    assert first.rule.n_shards == 1 and len(loads) == grown.rule.n_shards and max(loads) <= 30
+    assert sum(loads) == grown.counts.where("n_docs >= 5").count()
+
+    docs = documents(spark, old + new)
+    assert bag(grown.clean(docs), *COLUMNS) == expected(old + new, old + new)
+    undone = grown.delete(documents(spark, new))
+    assert bag(undone.clean(docs), *COLUMNS) == expected(old + new, old)
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
