@@ -17,8 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.corpus import join_counted, let, or_empty, store
-from linkloom.runtime.workspace import measured
+from linkloom.llm.corpus import join_counted, let, or_empty, store, with_row_ids
+from linkloom.runtime.workspace import measured, scratch_scope
 
 FAN_IN = 4
 # The expected length of a fully merged run.
@@ -64,6 +64,16 @@ def copy_groups(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     )
 
 
+def drop_copies(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
+    """The rows that :func:`copy_groups` keeps, with all their columns unchanged."""
+    rows = with_row_ids(docs)
+    seniority = F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc.doc_id", "row_id")
+    with scratch_scope(docs.sparkSession) as keep:
+        groups = copy_groups(rows.select(seniority.alias("doc_id"), "doc.text"), fan_in)
+        copies = keep(store(groups.where(~F.col("kept")).select("doc_id.row_id")))
+    return rows.join(copies, "row_id", "anti").select("doc.*")
+
+
 def _digest(text: Column) -> Column:
     return F.xxhash64(text)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.llm import exact_dedup
-from linkloom.llm.exact_dedup import copy_groups
+from linkloom.llm.exact_dedup import copy_groups, drop_copies
 from tests.llm.corpora import bag, documents, odd_rows
 
 ROWS = [
@@ -47,5 +47,13 @@ def test_colliding_digests_merge_nothing_that_differs(spark, hot_keys, monkeypat
     assert bag(copy_groups(documents(spark, ROWS)), "*") == expected(ROWS)
 
 
+def test_dropping_leaves_one_whole_row_of_each_text(spark):
+    docs = documents(spark, ROWS)
+    kept = drop_copies(docs)
+    assert bag(kept, "doc_id") == Counter(row[:1] for row in expected(ROWS) if row[3])
+    assert kept.columns == docs.columns and bag(kept, "*") <= bag(docs, "*")
+
+
 def test_empty_table(spark):
     assert copy_groups(documents(spark, [])).collect() == []
+    assert drop_copies(documents(spark, [])).collect() == []
