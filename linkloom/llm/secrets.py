@@ -2,9 +2,9 @@
 
 Patterns propose candidates. Their hashes are then counted over the whole corpus by distinct
 repositories and owners. A value that many owners hold was copied from a manual, while a
-random-looking one that only one or two hold is probably live. Matches of the base patterns are
-always reported. The wide patterns would be too noisy for that, so theirs count only when live.
-Only hashes and positions are shuffled for the judgement, never the values.
+random-looking one that only one or two hold is probably live. Matches of the base patterns and
+private keys are always reported. The wide patterns would be too noisy for that, so theirs count
+only when live. Only hashes and positions are shuffled for the judgement, never the values.
 """
 
 from __future__ import annotations
@@ -41,12 +41,25 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# Line breaks in a key may be written as escapes, as they are in JSON.
+_BREAKS = r"(?:\s|\\[rn])*+"
+# The begin line, any header fields, the full rows of Base64 and, unless the key is cut off, a short
+# row, a checksum and the end line. Nothing backtracks, so a key of any length is safe.
+PRIVATE_KEY_RULE = Rule(
+    "private_key",
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    rf"(?:{_BREAKS}[A-Za-z-]{{1,30}}+: [^\n\\]{{0,200}}+)*+"
+    rf"((?:{_BREAKS}[A-Za-z0-9+/=]{{20,}}+)++)"
+    rf"(?:(?:{_BREAKS}[A-Za-z0-9+/=]++){{0,2}}+{_BREAKS}-----END [A-Z ]{{1,40}}-----)?",
+    value_group=1,
+)
+CERTAIN_RULES = (*BASE_RULES, PRIVATE_KEY_RULE)
 WIDE_RULES = (
     # A long word with capitals, small letters and digits, as most vendors' keys are.
     Rule("opaque", r"(?<![\w-])(?=[\w-]{24})(?=[\w-]*\d)(?=[\w-]*[A-Z]{2})(?=[\w-]*[a-z])[\w-]+"),
     Rule("login", r"(?<=://)[^\s:/@]+:([^\s:/@]+)(?=@)", value_group=1, min_length=6),
 )
-RULES = (*BASE_RULES, *WIDE_RULES)
+RULES = (*CERTAIN_RULES, *WIDE_RULES)
 
 # Words that people write where the real value is meant to go.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|password|your|xxxx|123456"
@@ -125,7 +138,8 @@ def _with_findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
     with scratch_scope(docs.sparkSession) as keep:
         candidates = store(_candidates(rows, ownership))
         judged = join_counted(candidates, store(_spread(candidates, ownership)), "value_hash")
-        reported = judged.where((F.col("rule") < len(BASE_RULES)) | (F.col("verdict") == "live"))
+        is_certain = F.col("rule") < len(CERTAIN_RULES)
+        reported = judged.where(is_certain | (F.col("verdict") == "live"))
         per_row = keep(store(reported.groupBy("row_id").agg(found)))
     findings = F.coalesce(F.sort_array("found"), F.array().cast(f"ARRAY<{_FINDING}>"))
     return rows.join(per_row, "row_id", "left").select("doc", findings.alias("findings"))
