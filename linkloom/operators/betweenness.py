@@ -18,7 +18,7 @@ from linkloom.operators.frames import union_all
 from linkloom.operators.links import join_ends, simple_links
 from linkloom.operators.ordering import broadcast_if_small, number_rows
 from linkloom.operators.propagation import LinkIndex, index_links
-from linkloom.runtime.workspace import checkpoint, materialize, measured, release
+from linkloom.runtime.workspace import checkpoint, counted, materialize, release
 
 # A value of 0.002 then has a standard error of 13%, and no value one above 0.003.
 N_PAIRS = 30_000
@@ -68,78 +68,61 @@ def _both_directions(links: DataFrame) -> DataFrame:
 def _shortest_routes(index: LinkIndex, ends: DataFrame, n_pairs: int, seed: int) -> DataFrame:
     """For each pair, the inner pages of an evenly drawn shortest path as ``route``, if it has one.
 
-    The state has the pages that each search has seen. Those on its front have a ``cost``, which is
-    their number of links ahead, and one ``route`` out of the ``n_paths`` that lead to them. Where
-    the two sides have ``met``, the routes and their numbers are those of whole paths.
+    The state has the pages that each search has seen. Those on its fronts have a ``cost``, which is
+    their number of links ahead, and one ``route`` out of the ``n_paths`` that lead to them. A
+    search's last level is mostly its largest, so meetings are looked for before a level is stored.
     """
-    forward, met = F.col("forward"), F.col("met")
+    forward = F.col("forward")
     ahead, behind = (F.sum(F.when(side, F.col("cost"))) for side in (forward, ~forward))
-    turn = F.when(~F.bool_or(met) & (ahead > 0) & (behind > 0), ahead <= behind)
-    state = ends.withColumns(
-        {
-            "cost": F.lit(1).cast("bigint"),
-            "n_paths": F.lit(1.0),
-            "route": F.array().cast("array<bigint>"),
-            "met": F.lit(False),
-        }
-    )
-    searches = state.select("route").limit(0)
+    turn = F.when((ahead > 0) & (behind > 0), ahead <= behind).alias("turn")
+    no_pages = F.array().cast("array<bigint>")
+    state = ends.withColumns({"cost": F.lit(1), "n_paths": F.lit(1.0), "route": no_pages})
+    routes = state.select("pair", "route").limit(0)
     while True:
-        drawn = F.min_by("route", _ticket(seed, "page_id")).alias("route")
-        finished = state.where(met).groupBy("pair").agg(drawn)
-        going = state.groupBy("pair").agg(turn.alias("turn")).dropna()
-        latest, found = measured(
-            checkpoint,
-            union_all([searches.select("route").dropna(), finished, going]).repartition(2),
-            n_going=F.count("turn"),
+        turns, n_going = counted(checkpoint, state.groupBy("pair").agg(turn).dropna())
+        if not n_going:
+            release(state, turns)
+            return routes
+        going = state.join(broadcast_if_small(turns, n_pairs), "pair").withColumn(
+            "moves", (forward == F.col("turn")) & F.col("cost").isNotNull()
         )
-        release(searches)
-        searches = latest
-        if not found["n_going"]:
-            release(state)
-            return searches
-        turns = broadcast_if_small(searches.select("pair", "turn").dropna(), n_pairs)
-        widened = checkpoint(_widen(index, state.join(turns, "pair"), seed))
-        release(state)
-        state = widened
+        found = materialize(routes.union(_meetings(index, going, seed)).repartition("pair"))
+        apart = going.join(broadcast_if_small(found.select("pair"), n_pairs), "pair", "anti")
+        widened = materialize(_widen(index, apart, seed))
+        release(state, turns, routes)
+        state, routes = widened, found
+
+
+def _meetings(index: LinkIndex, state: DataFrame, seed: int) -> DataFrame:
+    """A whole ``route`` for each pair in which the front that ``moves`` has a link to the other."""
+    waiting = state.where(~F.col("moves") & F.col("cost").isNotNull())
+    far = waiting.select("pair", "page_id", "n_paths", "route").toDF("pair", "dst", "n_far", "rest")
+    bridges = index.follow(state.where("moves")).join(far, ["pair", "dst"])
+    whole = bridges.withColumn("n_paths", F.col("n_paths") * F.col("n_far")).groupBy("pair")
+    return whole.agg(F.min_by(F.concat("route", "rest"), _ticket(seed)).alias("route"))
 
 
 def _widen(index: LinkIndex, state: DataFrame, seed: int) -> DataFrame:
-    """Move the front of each search whose ``turn`` it is on by one link."""
-    moves = (F.col("forward") == F.col("turn")) & F.col("cost").isNotNull()
-    arrivals = index.follow(state.where(moves)).select(
+    """Take each front that ``moves`` on by one link, to the pages that its search has not seen."""
+    arrivals = index.follow(state.where("moves")).select(
         "pair",
         F.col("dst").alias("page_id"),
-        F.struct("forward", "onward", "route").alias("new"),
+        "forward",
+        F.col("onward").alias("cost"),
         "n_paths",
-        _ticket(seed, "page_id", "dst").alias("ticket"),
-    )
-    waiting = [F.when(~moves, F.col(name)).alias(name) for name in ("cost", "n_paths", "route")]
-    seen = state.select("pair", "page_id", F.struct("forward", *waiting).alias("old"))
-    merged = union_all([arrivals, seen]).groupBy("pair", "page_id").agg(
-        F.first("old", ignorenulls=True).alias("old"),
-        F.min_by("new", "ticket").alias("new"),
-        F.sum("n_paths").alias("n_paths"),
-    )
-    met, unseen = (F.col("old.forward") != F.col("new.forward")), F.col("old").isNull()
-
-    def choose(name: str, if_unseen: Column, if_met: Column) -> Column:
-        known = F.col(f"old.{name}")
-        return F.when(unseen, if_unseen).when(met, if_met).otherwise(known).alias(name)
-
-    route, n_paths = F.col("new.route"), F.col("n_paths")
-    return merged.select(
-        "pair",
-        "page_id",
-        F.coalesce("old.forward", "new.forward").alias("forward"),
-        choose("cost", F.col("new.onward"), F.lit(None)),
-        choose("n_paths", n_paths, n_paths * F.col("old.n_paths")),
-        choose("route", F.array_append(route, F.col("page_id")), F.concat(route, "old.route")),
-        met.eqNullSafe(True).alias("met"),
+        F.array_append("route", F.col("dst")).alias("route"),
+        _ticket(seed).alias("ticket"),
     )
-
-
-def _ticket(seed: int, *keys: str) -> Column:
-    """A repeatable draw whose chance to be the lowest of its group follows ``n_paths``."""
-    bits = F.shiftrightunsigned(F.xxhash64("pair", *keys, F.lit(seed)), 11)
+    passed = {name: F.when(~F.col("moves"), F.col(name)) for name in ("cost", "route")}
+    seen = state.withColumns({**passed, "ticket": F.lit(-1.0)}).drop("turn", "moves")
+    n_paths = F.coalesce(F.max(F.when(F.col("ticket") < 0, F.col("n_paths"))), F.sum("n_paths"))
+    drawn = F.min_by(F.struct("forward", "cost", "route"), "ticket")
+    places = union_all([arrivals, seen]).groupBy("pair", "page_id")
+    merged = places.agg(drawn.alias("drawn"), n_paths.alias("n_paths"))
+    return merged.select("pair", "page_id", "n_paths", "drawn.*")
+
+
+def _ticket(seed: int) -> Column:
+    """A link's repeatable draw, whose chance to be the lowest of a group follows ``n_paths``."""
+    bits = F.shiftrightunsigned(F.xxhash64("pair", "page_id", "dst", F.lit(seed)), 11)
     return -F.log((bits + 0.5) / 2**53) / F.col("n_paths")
