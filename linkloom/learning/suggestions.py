@@ -19,6 +19,7 @@ from linkloom.operators.frames import union_all
 from linkloom.operators.links import join_ends
 from linkloom.operators.ordering import number_within, top_per_group
 from linkloom.operators.skew import lookup
+from linkloom.runtime.session import partitions_for
 from linkloom.runtime.workspace import materialize
 
 FEATURES = ("returned", "log_linkers", "log_first_choices", "log_second_choices", "appeal")
@@ -27,6 +28,8 @@ PRIOR = LogisticModel(0.0, dict(zip(FEATURES, (1.0, -1.0, -1.0, -1.0, 0.1))))
 # A page's targets are listed in pieces of this many.
 PIECE_LINKS = 32
 GRID_WIDTH = 0.25
+# The routes of a page with more links than this, in or out, are spread over all tasks.
+CROWDED_LINKS = 256
 
 
 class Routes:
@@ -49,18 +52,27 @@ class Routes:
             ]
         )
         grid = {name: F.rint(F.col(name) / GRID_WIDTH) * GRID_WIDTH for name in FEATURES}
-        unknown = routes.withColumns(grid).distinct().join(self.known, ["src", "dst"], "anti")
+        coarse = routes.drop("crowded").withColumns(grid).distinct()
+        unknown = coarse.join(self.known, ["src", "dst"], "anti")
         outcomes = gained.select("src", "dst", F.lit(True).alias("gained"))
         examples = unknown.join(outcomes, ["src", "dst"], "left")
         model = LogisticModel.fit(examples, FEATURES, F.col("gained").isNotNull())
         return model if any(model.weights.values()) else PRIOR
 
     def suggest(self, model: LogisticModel, k: int) -> DataFrame:
-        """Each source's ``k`` unknown targets with the highest log odds, as ``score``."""
+        """Each source's ``k`` unknown targets with the highest log odds, as ``score``.
+
+        Routes far outnumber links, so they are shuffled only once, by source, into tasks that are
+        small enough to merge them and pick the best in memory.
+        """
         routes = union_all([self._returned(self._sized), self._two_clicks(self._sized, k, model)])
         score = (model.weighted_sum(FEATURES) + model.intercept).alias("score")
-        pairs = union_all([routes.select("src", "dst", score), self.known]).groupBy("src", "dst")
-        scored = pairs.agg(
+        known = self._sized.select("src", "dst", _is_crowded("src"))
+        rows = union_all([routes.select("src", "dst", "crowded", score), known])
+        laned = rows.withColumn("lane", F.when(F.col("crowded"), F.col("dst"))).drop("crowded")
+        n_rows = self._sized.agg(F.sum(_needed(k) + 2)).first()[0] or 0
+        by_source = laned.repartition(partitions_for(rows.sparkSession, n_rows), "src", "lane")
+        scored = by_source.groupBy("src", "lane", "dst").agg(
             F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("known")
         )
         best = top_per_group(scored.where(~F.col("known")), ["src"], [F.desc("score"), "dst"], k)
@@ -72,8 +84,9 @@ class Routes:
 
     @staticmethod
     def _returned(links: DataFrame) -> DataFrame:
+        marked = links.select("*", _is_crowded("dst"))
         return _route(
-            links.withColumns({"src": F.col("dst"), "dst": F.col("src")}),
+            marked.withColumns({"src": F.col("dst"), "dst": F.col("src")}),
             returned=F.lit(1.0),
             log_linkers=F.log("dst_in_links"),
             appeal=F.log1p("src_in_links"),
@@ -94,16 +107,17 @@ class Routes:
         pieces = listed.groupBy("via", _piece(F.col("place")).alias("piece")).agg(
             F.collect_list(F.struct("place", "dst", "appeal")).alias("targets")
         )
-        needed = F.least(F.col("src_out_links") + 1 + k, F.col("dst_out_links"))
+        needed = _needed(k)
         asked = first_clicks.select(
             "src",
+            _is_crowded("src"),
             F.col("dst").alias("via"),
             "src_out_links",
             "dst_out_links",
             F.explode(F.sequence(F.lit(0), _piece(needed))).alias("piece"),
         )
         reached = lookup(asked.where(needed > 0), pieces, ["via", "piece"]).select(
-            "src", "src_out_links", "dst_out_links", F.inline("targets")
+            "src", "crowded", "src_out_links", "dst_out_links", F.inline("targets")
         )
         return _route(
             reached.where((F.col("place") <= needed) & (F.col("src") != F.col("dst"))),
@@ -113,10 +127,19 @@ class Routes:
         )
 
 
+def _needed(k: int) -> Column:
+    """How many second clicks after a first one can make a top ``k``."""
+    return F.least(F.col("src_out_links") + 1 + k, F.col("dst_out_links"))
+
+
+def _is_crowded(end: str) -> Column:
+    return (F.greatest(f"{end}_in_links", f"{end}_out_links") > CROWDED_LINKS).alias("crowded")
+
+
 def _piece(place: Column) -> Column:
     return F.floor((place - 1) / PIECE_LINKS)
 
 
 def _route(pairs: DataFrame, **features: Column) -> DataFrame:
     columns = [features.get(name, F.lit(0.0)).alias(name) for name in FEATURES]
-    return pairs.select("src", "dst", *columns)
+    return pairs.select("src", "dst", "crowded", *columns)
