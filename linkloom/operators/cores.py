@@ -10,23 +10,18 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.tiles import Move, Values
 from linkloom.operators.chains import SHORT_CHAIN
 from linkloom.operators.components import connected_components
-from linkloom.operators.links import join_ends, neighbor_links
-from linkloom.operators.propagation import (
-    STEPS_PER_CHECKPOINT,
-    LinkIndex,
-    Step,
-    index_links,
-    own,
-    run_steps,
-    with_stays,
-)
-from linkloom.operators.skew import lookup
-from linkloom.runtime.workspace import materialize, release, scratch_scope
+from linkloom.operators.links import join_ends, neighbor_links, reverse
+from linkloom.operators.matrix import LinkMatrix, link_matrix
+from linkloom.operators.propagation import STEPS_PER_CHECKPOINT, LinkIndex, index_links, run_steps
+from linkloom.operators.skew import N_SLICES, KeyLoad, lookup
+from linkloom.runtime.workspace import materialize, release, scratch_scope, small_table
 
 
 def core_numbers(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -34,48 +29,87 @@ def core_numbers(links: DataFrame, pages: DataFrame) -> DataFrame:
     neighbors = materialize(neighbor_links(links))
     by_page = neighbors.groupBy(F.col("src").alias("page_id"))
     sizes = materialize(by_page.agg(F.count("*").alias("n_neighbors")))
-    state = sizes.toDF("page_id", "core")
-    with index_links(with_stays(neighbors, sizes.select("page_id"))) as index:
-        step, n_fallen = _fall_step(index), F.count_if("fell")
+    load = KeyLoad.from_counts(sizes.withColumnRenamed("page_id", "src"), "n_neighbors", "src")
+    marked, is_hub = load.with_slice_count(neighbors), F.col(N_SLICES) > 1
+    ids = sizes.select("page_id")
+    with (
+        index_links(reverse(marked.where(is_hub).select("src", "dst"))) as to_hubs,
+        link_matrix(marked.where(~is_hub), ids, at_sources=True) as matrix,
+    ):
+        falls = matrix.step([_fall()] * STEPS_PER_CHECKPOINT, ["core"])
+
+        def stride(state: DataFrame) -> DataFrame:
+            return falls(state if load.hot is None else _lower_hubs(to_hubs, state))
+
+        state = sizes.select("page_id", F.col("n_neighbors").cast("double").alias("core"))
+        earlier = None
         for taken in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
-            state, found = run_steps(state, step, STEPS_PER_CHECKPOINT, n_fallen=n_fallen)
-            if not found["n_fallen"]:
+            state, found = run_steps(state, stride, 1, total=F.sum("core"))
+            if found["total"] == earlier:
                 break
+            earlier = found["total"]
             if taken % SHORT_CHAIN == 0:
-                state = _topple(neighbors, state)
+                state = _topple(neighbors, matrix, state)
     cores = sizes.join(state, "page_id").select(
         *sizes.columns, F.col("core").cast("int").alias("coreness")
     )
     return pages.join(cores, "page_id", "left").fillna(0, ["n_neighbors", "coreness"])
 
 
-def _fall_step(index: LinkIndex) -> Step:
-    """Equal values are counted before they travel, so a page hears one row per distinct value."""
-    highest_first = Window.partitionBy("page_id").orderBy(F.desc("core"))
-    backed = F.least("core", F.sum("n").over(highest_first))
-    core = F.least(own("core"), F.max("backed"))
-    fell = core < own("core")
+def _fall() -> Move:
+    """Each block fetches the values of its pages' neighbors. Hubs hear nothing here, and stay."""
+
+    def backed(slots: np.ndarray, values: np.ndarray, own: Values) -> np.ndarray:
+        ordered = np.sort(slots << 32 | values.astype(np.int64))
+        slots, values = ordered >> 32, ordered & (2**32 - 1)
+        n_heard = np.bincount(slots, minlength=len(own["core"]))
+        from_top = np.cumsum(n_heard)[slots] - np.arange(len(slots))
+        levels = np.bincount(slots[values >= from_top], minlength=len(n_heard))
+        return np.where(n_heard > 0, np.minimum(levels, own["core"]), own["core"])
+
+    return Move({"core": None}, lambda _, heard: heard, ["core"], backward=True, combine=backed)
+
+
+def _lower_hubs(to_hubs: LinkIndex, state: DataFrame) -> DataFrame:
+    """Let the pages fall that have too many neighbors for one task: at most two per partition.
+
+    Equal values are counted before they travel, so a hub hears one row per distinct value.
+    """
+    tallies = to_hubs.follow(state).groupBy("dst", "core").count()
+    at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("core")))
+    backed = tallies.withColumn("backed", F.least("core", at_least)).groupBy("dst").max("backed")
+    levels = small_table(state.sparkSession, backed.collect(), "page_id BIGINT, backed DOUBLE")
+    joined = state.join(F.broadcast(levels), "page_id", "left")
+    return joined.select("page_id", F.least("core", "backed").alias("core"))
+
+
+def _count_spares() -> Move:
+    """How many more neighbors stand at a page's value than it needs; null for hubs."""
+
+    def spare(slots: np.ndarray, values: np.ndarray, own: Values) -> np.ndarray:
+        core = own["core"]
+        n_backers = np.bincount(slots[values >= core[slots]], minlength=len(core))
+        return np.where(np.bincount(slots, minlength=len(core)) > 0, n_backers - core, np.nan)
 
-    def fall(state: DataFrame) -> DataFrame:
-        heard = index.follow(state).groupBy(F.col("dst").alias("page_id"), "core", "stay")
-        tallies = heard.agg(F.count_if(~F.col("stay")).alias("n")).withColumn("backed", backed)
-        return tallies.groupBy("page_id").agg(core.alias("core"), fell.alias("fell"))
+    def update(own: Values, heard: Values) -> Values:
+        return {"core": own["core"], "spare": heard["core"]}
 
-    return fall
+    return Move({"core": None}, update, ["core"], backward=True, combine=spare)
 
 
-def _topple(neighbors: DataFrame, state: DataFrame) -> DataFrame:
+def _topple(neighbors: DataFrame, matrix: LinkMatrix, state: DataFrame) -> DataFrame:
     """Replace a stored ``state`` by one in which rows of dominoes of any length have fallen.
 
     A page without a neighbor to spare falls as soon as any neighbor of its own value does. So a
-    connected group of such pages falls as a whole if one of them already lacks a neighbor.
+    connected group of such pages falls as a whole if one of them already lacks a neighbor. Layers
+    in which no page lacks one are left out.
     """
     with scratch_scope(state.sparkSession) as keep:
         cores = state.select("page_id", "core")
-        n_backers = F.count_if(F.col("dst_core") >= F.col("src_core"))
-        by_page = join_ends(neighbors, cores).groupBy("src", "src_core")
-        spares = by_page.agg(n_backers - F.col("src_core")).toDF("page_id", "core", "spare")
-        dominoes = materialize(spares.where(F.col("spare") <= 0))
+        spares = matrix.step([_count_spares()], ["core", "spare"])(cores)
+        tight = materialize(spares.where(F.col("spare") <= 0))
+        shaken = materialize(tight.where(F.col("spare") < 0).select("core").distinct())
+        dominoes = materialize(lookup(tight, shaken, "core", "semi"))
         touching = join_ends(neighbors, dominoes).where(F.col("src_core") == F.col("dst_core"))
         rows = connected_components(
             materialize(touching.select("src", "dst")), dominoes.select("page_id")

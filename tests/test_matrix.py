@@ -23,6 +23,7 @@ LINKS = [(src, dst) for src in PAGES for dst in Random(src).sample(PAGES, 12)]
 # needs two per page in every step.
 LOOPS = {
     "page_embeddings": ({"dimensions": 8}, 8),
+    "page_coreness": ({}, 8),
 }
 
 
