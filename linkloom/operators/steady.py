@@ -13,22 +13,16 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA
 from linkloom.functions.numeric import or_zero
+from linkloom.functions.tiles import Move, Values, zero_filled
 from linkloom.operators.links import with_shares
-from linkloom.operators.propagation import (
-    STEPS_PER_CHECKPOINT,
-    LinkIndex,
-    Step,
-    advance,
-    index_links,
-    own,
-    run_steps,
-)
-from linkloom.operators.ranking import Ranking, RankRule
+from linkloom.operators.matrix import link_matrix
+from linkloom.operators.propagation import STEPS_PER_CHECKPOINT, run_steps
 from linkloom.runtime.workspace import checkpoint, measured
 
 log = logging.getLogger(__name__)
@@ -73,10 +67,8 @@ def steady_ranks(
     if tolerance < MIN_TOLERANCE:
         raise ValueError(f"tolerance must be at least {MIN_TOLERANCE}, not {tolerance}")
     pages = pages.select("page_id")
-    visits = RankRule("visits", beta, 1.0)
     start = _start_visits(links, pages, previous, beta).withColumn("yardstick", F.lit(1.0))
-    rules = (visits, RankRule("yardstick", beta, 1.0))
-    ranking = Ranking(with_shares(links), start, rules).keeping(pages)
+    columns = ["visits", "change", "yardstick"]
 
     relative = F.col("change") / F.col("yardstick")
     metrics = {
@@ -84,15 +76,14 @@ def steady_ranks(
         "moved": or_zero(F.sum(F.abs("change"))),
         "spread": F.greatest(F.max(relative), F.lit(0.0)) - F.least(F.min(relative), F.lit(0.0)),
     }
-    with index_links(ranking.links) as index:
-        updates = [rule.update() for rule in rules]
-        find_changes = index.step(*updates, (visits.update() - own("visits")).alias("change"))
-        state = checkpoint(find_changes(advance(start, ranking.step(index), YARDSTICK_STEPS - 1)))
+    with link_matrix(with_shares(links), pages, ["share"]) as matrix:
+        state = matrix.run(start, _first_moves(beta, is_cold=previous is None), columns)
         # Gains and losses that are held back take up at most a third of the tolerance each.
-        step = _change_step(index, beta, tolerance / (1 + tolerance) / (YARDSTICK_STEPS + 1) / 3)
+        move = _change_move(beta, tolerance / (1 + tolerance) / (YARDSTICK_STEPS + 1) / 3)
+        step = matrix.step([move] * STEPS_PER_CHECKPOINT, columns)
         steps, slack = YARDSTICK_STEPS, 1.0
         while slack > tolerance * (1 - slack):
-            state, found = run_steps(state, step, STEPS_PER_CHECKPOINT, **metrics)
+            state, found = run_steps(state, step, 1, **metrics)
             steps += STEPS_PER_CHECKPOINT
             slack = found["spread"] * (YARDSTICK_STEPS + 1)
 
@@ -103,17 +94,38 @@ def steady_ranks(
     return result
 
 
-def _change_step(index: LinkIndex, beta: float, negligible: float) -> Step:
+def _first_moves(beta: float, is_cold: bool) -> list[Move]:
+    """The steps that find the yardstick. From a cold start, it is the same as the visits."""
+    sent = dict.fromkeys(["visits"] if is_cold else ["visits", "yardstick"], "share")
+
+    def visit(_: Values, received: Values) -> Values:
+        return {name: zero_filled(values) * beta + 1.0 for name, values in received.items()}
+
+    def find_changes(own: Values, received: Values) -> Values:
+        found = visit(own, received)
+        visits = found["visits"]
+        yardstick = found.get("yardstick", visits)
+        return {"visits": visits, "change": visits - own["visits"], "yardstick": yardstick}
+
+    return [Move(sent, visit)] * (YARDSTICK_STEPS - 1) + [Move(sent, find_changes, ["visits"])]
+
+
+def _change_move(beta: float, negligible: float) -> Move:
     """A step in which the pages pass on their change if it exceeds ``negligible`` yardsticks."""
-    change = F.col("change")
-    passes_on = F.abs(change) > negligible * F.col("yardstick")
-    carried = beta * change * F.col("share")
-    return index.step(
-        F.sum(F.when(F.col("stay"), F.col("visits")).otherwise(carried)).alias("visits"),
-        F.sum(F.when(passes_on, carried).otherwise(change)).alias("change"),
-        own("yardstick").alias("yardstick"),
-        where=F.col("stay") | passes_on,
-    )
+
+    def decide(own: Values) -> Values:
+        change = own["change"]
+        passes_on = np.abs(change) > negligible * own["yardstick"]
+        return {
+            "passed": np.where(passes_on, change, np.nan),
+            "held": np.where(passes_on | (change == 0), np.nan, change),
+        }
+
+    def update(own: Values, received: Values) -> Values:
+        gained = zero_filled(received["passed"]) * beta
+        return own | {"visits": own["visits"] + gained, "change": zero_filled(own["held"]) + gained}
+
+    return Move({"passed": "share"}, update, ["visits", "held", "yardstick"], prepare=decide)
 
 
 def _start_visits(

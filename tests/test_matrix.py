@@ -24,6 +24,7 @@ LINKS = [(src, dst) for src in PAGES for dst in Random(src).sample(PAGES, 12)]
 LOOPS = {
     "page_embeddings": ({"dimensions": 8}, 8),
     "page_coreness": ({}, 8),
+    "ranks_refresh_after_changes": ({}, 16),
 }
 
 
