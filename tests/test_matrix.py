@@ -25,6 +25,7 @@ LOOPS = {
     "page_embeddings": ({"dimensions": 8}, 8),
     "page_coreness": ({}, 8),
     "ranks_refresh_after_changes": ({}, 16),
+    "ranks_steady_state": ({}, 8),
 }
 
 
