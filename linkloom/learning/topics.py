@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.numeric import or_zero
+from linkloom.functions.tiles import Move, Values, plus
 from linkloom.operators.frames import union_all
-from linkloom.operators.links import as_end, linked_pages, neighbor_weights
+from linkloom.operators.links import as_end, linked_pages, neighbor_links, neighbor_scales
+from linkloom.operators.matrix import LinkMatrix, link_matrix
 from linkloom.operators.propagation import index_links, own, settle, with_stays
 from linkloom.operators.skew import lookup
-from linkloom.runtime.workspace import checkpoint, materialize, release
+from linkloom.runtime.workspace import materialize, release, small_table
 
 # Tags within this many links of a page are all weighed against one another.
 VOTING_STEPS = 2
 # How much evidence counts for each link that it has crossed.
 DECAY = 0.8
+TOPICS_PER_RUN = 16
+_VOTES = "page_id BIGINT, topic_id BIGINT, evidence DOUBLE, total DOUBLE"
 
 
 def infer_topics(links: DataFrame, tags: DataFrame) -> DataFrame:
@@ -25,23 +33,55 @@ def infer_topics(links: DataFrame, tags: DataFrame) -> DataFrame:
     everywhere. Farther out, a page takes the topic of its most confident neighbor among those
     nearest to a tag, with less confidence.
     """
-    neighbors = neighbor_weights(links)
-    return _extend(neighbors, materialize(_vote(neighbors, tags)))
+    neighbors = materialize(neighbor_links(links))
+    return _extend(neighbors, _vote(neighbors, tags))
 
 
 def _vote(neighbors: DataFrame, tags: DataFrame) -> DataFrame:
-    known = tags.select("page_id", "topic_id", F.lit(1.0).alias("evidence"))
-    passed = (F.col("evidence") * F.col("weight") * DECAY).alias("evidence")
-    scores = known
-    with index_links(neighbors) as index:
-        for _ in range(VOTING_STEPS):
-            heard = index.follow(scores).select("dst", "topic_id", passed).union(known)
-            summed = heard.groupBy("dst", "topic_id").agg(F.sum("evidence"))
-            earlier, scores = scores, checkpoint(summed.toDF(*known.columns))
-            release(earlier)
+    """Topics spread side by side as columns, a limited number at a time."""
+    topics = tags.select("topic_id").distinct().orderBy("topic_id")
+    ids = (topic.topic_id for topic in topics.toLocalIterator())
+    pages = union_all([tags.select("page_id"), neighbor_scales(neighbors)])
+    with link_matrix(neighbors, pages) as matrix:
+        runs = [materialize(_spread(matrix, tags, some)) for some in batched(ids, TOPICS_PER_RUN)]
+    votes = union_all([small_table(tags.sparkSession, [], _VOTES), *runs]).groupBy("page_id")
     strongest = F.min(F.struct(-F.col("evidence").cast("float"), "topic_id"))["topic_id"]
-    return scores.groupBy("page_id").agg(
-        strongest.alias("topic_id"), (F.max("evidence") / F.sum("evidence")).alias("confidence")
+    confidence = F.max("evidence") / F.sum("total")
+    voted = materialize(votes.agg(strongest.alias("topic_id"), confidence.alias("confidence")))
+    release(*runs)
+    return voted
+
+
+def _spread(matrix: LinkMatrix, tags: DataFrame, topic_ids: Sequence[int]) -> DataFrame:
+    """Per page, the strongest of some topics, its ``evidence`` and the ``total`` for them all."""
+    topics = {f"topic_{n}": F.lit(topic).cast("bigint") for n, topic in enumerate(topic_ids)}
+    names = list(topics)
+    marks = [
+        F.when(F.col("topic_id").eqNullSafe(topic), 1.0).alias(f"known_{name}")
+        for name, topic in topics.items()
+    ]
+    known = tags.select("page_id", *marks).dropna(thresh=2)
+
+    def scaled(own: Values) -> Values:
+        return {name: own.get(name, own[f"known_{name}"]) * own["scale"] for name in names}
+
+    def weighed(own: Values, received: Values) -> Values:
+        worth = own["scale"] * DECAY
+        return own | {name: plus(own[f"known_{name}"], received[name] * worth) for name in names}
+
+    move = Move(dict.fromkeys(names), weighed, kept=known.columns[1:], prepare=scaled)
+    ballots = [
+        F.when(
+            F.col(name).isNotNull(),
+            F.struct((-F.col(name).cast("float")).alias("order"), topic.alias("topic_id")),
+        )
+        for name, topic in topics.items()
+    ]
+    return matrix.step([move] * VOTING_STEPS, names)(known).select(
+        "page_id",
+        F.array_min(F.array(*ballots))["topic_id"].alias("topic_id"),
+        F.array_max(F.array(*names)).alias("evidence"),
+        sum(map(or_zero, names)).alias("total"),
     )
 
 

@@ -84,17 +84,6 @@ def neighbor_links(links: DataFrame) -> DataFrame:
     return both_ways(simple_links(ordered))
 
 
-def neighbor_weights(links: DataFrame, prior: float = 0.0) -> DataFrame:
-    """The links between neighbors, each with a ``weight`` that falls with both ends' degrees.
-
-    It is one over the geometric mean of their numbers of neighbors, each raised by ``prior``.
-    """
-    neighbors = materialize(neighbor_links(links))
-    sizes = neighbors.groupBy(F.col("src").alias("page_id")).agg((F.count("*") + prior).alias("n"))
-    weight = 1 / F.sqrt(F.col("src_n").cast("double") * F.col("dst_n"))
-    return materialize(join_ends(neighbors, sizes).select("src", "dst", weight.alias("weight")))
-
-
 def neighbor_scales(neighbors: DataFrame, prior: float = 0.0) -> DataFrame:
     """Each page's ``scale``: one over the root of its number of ``neighbors`` plus ``prior``.
 

@@ -98,3 +98,9 @@ def test_a_loop_shuffles_no_row_per_page_and_step(spark, dense, layered, shuffle
     folder = layered if name in ("ranks_steady_state", "fit_damping") else dense
     all_jobs()[name](spark, folder, **options)
     assert 0 < sum(shuffled) <= rows_per_page * N_PAGES
+
+
+def test_votes_shuffle_no_row_per_page_and_topic(spark, dense, shuffled, monkeypatch):
+    monkeypatch.setattr(topics, "materialize", checkpoint)
+    all_jobs()["topic_inference"](spark, dense)
+    assert 0 < sum(shuffled) <= 4 * N_PAGES
