@@ -11,12 +11,15 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import or_zero
+from linkloom.functions.tiles import Move, Values, zero_filled
 from linkloom.operators.frames import union_all
+from linkloom.operators.matrix import link_matrix
 from linkloom.operators.propagation import LinkIndex, Step, index_links, run_steps, with_stays
 from linkloom.runtime.workspace import borrowed, checkpoint
 
@@ -25,7 +28,7 @@ from linkloom.runtime.workspace import borrowed, checkpoint
 class RankRule:
     """How a step updates the rank in ``column``, given the link column ``share``.
 
-    ``teleport`` is a constant, or an aggregate over the links that reach the page.
+    ``teleport`` is a constant, or an aggregate over the columns of a page that is kept ranked.
     """
 
     column: str = "rank"
@@ -97,8 +100,34 @@ class Ranking:
     def run(self, iterations: int = ITERATIONS) -> DataFrame:
         """The ranks after ``iterations`` steps."""
         check_iterations(iterations)
-        with index_links(self.links) as index:
-            return run_steps(borrowed(self.start), self.step(index), iterations)[0]
+        if not iterations:
+            return checkpoint(self.start)
+        columns = [rule.column for rule in self.rules]
+        start = self.start.select("page_id", *[F.col(name).cast("double") for name in columns])
+        links, pages = self.links, start.select("page_id")
+        if "stay" in links.columns:
+            floors = [F.lit(rule.teleport).alias(f"floor_{rule.column}") for rule in self.rules]
+            kept = links.where("stay").groupBy(F.col("dst").alias("page_id")).agg(*floors)
+            links, pages = links.where(~F.col("stay")), union_all([pages, kept])
+        with link_matrix(links, pages, sorted({rule.share for rule in self.rules})) as matrix:
+            return matrix.run(start, [self._move()] * iterations, columns)
+
+    def _move(self) -> Move:
+        """One step on a matrix. A page that is kept ranked has its teleport as a floor."""
+        rules = [
+            (rule.column, rule.beta, np.nan if isinstance(rule.teleport, Column) else rule.teleport)
+            for rule in self.rules
+        ]
+
+        def update(own: Values, received: Values) -> Values:
+            ranks = {}
+            for column, beta, teleport in rules:
+                taxed, floor = received[column] * beta, own.get(f"floor_{column}", np.nan)
+                kept = zero_filled(taxed) + floor
+                ranks[column] = np.where(np.isnan(kept), taxed + teleport, kept)
+            return ranks
+
+        return Move({rule.column: rule.share for rule in self.rules}, update)
 
     def history(self, iterations: int = ITERATIONS) -> DataFrame:
         """The ranks after every step, by ``iteration``; iteration 0 holds the start."""

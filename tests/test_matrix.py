@@ -26,6 +26,7 @@ LOOPS = {
     "page_coreness": ({}, 8),
     "ranks_refresh_after_changes": ({}, 16),
     "ranks_steady_state": ({}, 8),
+    "distrust_ranks": ({"iterations": 5}, 4),
 }
 
 
