@@ -27,6 +27,7 @@ LOOPS = {
     "ranks_refresh_after_changes": ({}, 16),
     "ranks_steady_state": ({}, 8),
     "distrust_ranks": ({"iterations": 5}, 4),
+    "top_pages_by_week": ({"iterations": 5}, 4),
 }
 
 
