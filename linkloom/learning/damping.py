@@ -6,22 +6,15 @@ import json
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.tiles import Move, Values, zero_filled
 from linkloom.operators.links import with_shares
-from linkloom.operators.propagation import (
-    STEPS_PER_CHECKPOINT,
-    LinkIndex,
-    Step,
-    index_links,
-    own,
-    run_steps,
-    with_stays,
-)
+from linkloom.operators.matrix import LinkMatrix, link_matrix
+from linkloom.operators.propagation import STEPS_PER_CHECKPOINT, Step, run_steps
 
 log = logging.getLogger(__name__)
 
@@ -74,9 +67,8 @@ def best_damping(
     )
     terms = pages.select("page_id", F.lit(1.0).alias(_TERMS[-1]))
     stored_for, taken = list(totals), 0
-    stays = pages.select("page_id", F.lit(0.0).alias("share"))
-    with index_links(with_stays(with_shares(links), stays)) as index:
-        next_terms = _terms_step(index)
+    with link_matrix(with_shares(links), pages.select("page_id"), ["share"]) as matrix:
+        next_terms = _terms_step(matrix)
         while True:
             terms, found = run_steps(terms, next_terms, 1, left=F.sum(_TERMS[-1]))
             places = {beta: stored_for.index(beta) for beta in totals}
@@ -94,16 +86,21 @@ def best_damping(
             totals = {fit.beta: fit.visits for fit in (best, *rivals)}
 
 
-def _terms_step(index: LinkIndex) -> Step:
+def _terms_step(matrix: LinkMatrix) -> Step:
     """From the last term of the series to the next few, each in a column of its own."""
-    steps = [
-        index.step(
-            *[own(earlier).alias(earlier) for earlier in _TERMS[:place]],
-            F.sum(F.col(_TERMS[place - 1]) * F.col("share")).alias(term),
-        )
-        for place, term in enumerate(_TERMS)
-    ]
-    return lambda terms: reduce(lambda state, step: step(state), steps, terms)
+
+    def move(place: int) -> Move:
+        last, term = _TERMS[place - 1], _TERMS[place]
+
+        def update(own: Values, received: Values) -> Values:
+            found = own | {term: received[last]}
+            # Nulls travel for free, so they become zeros only at the end.
+            return {t: zero_filled(found[t]) for t in _TERMS} if term == _TERMS[-1] else found
+
+        return Move({last: "share"}, update, kept=_TERMS[:place])
+
+    step = matrix.step([move(place) for place in range(len(_TERMS))], _TERMS)
+    return lambda terms: step(terms.select("page_id", _TERMS[-1]).where(F.col(_TERMS[-1]) > 0))
 
 
 def _visits_step(terms: DataFrame, places: Mapping[float, int], taken: int) -> Step:

@@ -28,6 +28,7 @@ LOOPS = {
     "ranks_steady_state": ({}, 8),
     "distrust_ranks": ({"iterations": 5}, 4),
     "top_pages_by_week": ({"iterations": 5}, 4),
+    "fit_damping": ({}, 9),
 }
 
 
