@@ -29,6 +29,7 @@ LOOPS = {
     "distrust_ranks": ({"iterations": 5}, 4),
     "top_pages_by_week": ({"iterations": 5}, 4),
     "fit_damping": ({}, 9),
+    "stream_top_pages": ({"deliveries": 1}, 12),
 }
 
 
