@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.defaults import ITERATIONS
-from linkloom.operators.links import reverse, simple_links
-from linkloom.operators.propagation import STEPS_PER_CHECKPOINT, index_links
-from linkloom.runtime.workspace import checkpoint, materialize, measured
+from linkloom.functions.tiles import Move
+from linkloom.operators.links import simple_links
+from linkloom.operators.matrix import link_matrix
+from linkloom.operators.propagation import STEPS_PER_CHECKPOINT
+from linkloom.runtime.workspace import checkpoint, materialize, measured, release
 
 
 def hub_and_authority_scores(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -21,21 +25,25 @@ def hub_and_authority_scores(links: DataFrame, iterations: int = ITERATIONS) ->
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     pairs = materialize(simple_links(links))
-    total = F.sum("score").alias("score")
-    with index_links(pairs) as forward, index_links(reverse(pairs)) as backward:
-        to_authorities, to_hubs = forward.step(total), backward.step(total)
-        by_target = pairs.groupBy(F.col("dst").alias("page_id"))
-        scores = by_target.agg(F.count("*").cast("double").alias("score"))
-        for taken, step in enumerate([to_hubs, to_authorities] * (iterations - 1), start=1):
-            scores = step(_scaled(scores) if taken % STEPS_PER_CHECKPOINT == 0 else scores)
-        authorities = _scaled(scores)
-        hubs = _scaled(to_hubs(authorities))
+    by_target = pairs.groupBy(F.col("dst").alias("page_id"))
+    stored, authorities = _scaled(by_target.agg(F.count("*").cast("double").alias("score")))
+    to_authorities = Move({"score": None}, lambda _, received: received)
+    to_hubs = to_authorities._replace(backward=True)
+    with link_matrix(pairs, authorities.select("page_id")) as matrix:
+        # In the middle of an iteration, the table of authorities holds hub scores.
+        for moves in batched([to_hubs, to_authorities] * (iterations - 1), STEPS_PER_CHECKPOINT):
+            earlier = stored
+            stored, authorities = _scaled(matrix.step(moves, ["score"])(authorities))
+            release(earlier)
+        _, hubs = _scaled(matrix.step([to_hubs], ["score"])(authorities))
+    release(pairs)
     both = hubs.toDF("page_id", "hub").join(
         authorities.toDF("page_id", "authority"), "page_id", "full"
     )
     return both.fillna(0.0, ["hub", "authority"])
 
 
-def _scaled(scores: DataFrame) -> DataFrame:
+def _scaled(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored scores, and the same divided by the largest."""
     stored, found = measured(checkpoint, scores, largest=F.max("score"))
-    return stored.withColumn("score", F.col("score") / (found["largest"] or 1.0))
+    return stored, stored.withColumn("score", F.col("score") / (found["largest"] or 1.0))

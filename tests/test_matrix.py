@@ -30,6 +30,7 @@ LOOPS = {
     "top_pages_by_week": ({"iterations": 5}, 4),
     "fit_damping": ({}, 9),
     "stream_top_pages": ({"deliveries": 1}, 12),
+    "hubs_and_authorities": ({"iterations": 3}, 4),
 }
 
 
