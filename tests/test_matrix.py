@@ -31,6 +31,7 @@ LOOPS = {
     "fit_damping": ({}, 9),
     "stream_top_pages": ({"deliveries": 1}, 12),
     "hubs_and_authorities": ({"iterations": 3}, 4),
+    "trust_ranks": ({"iterations": 5}, 4),
 }
 
 
