@@ -32,6 +32,7 @@ LOOPS = {
     "stream_top_pages": ({"deliveries": 1}, 12),
     "hubs_and_authorities": ({"iterations": 3}, 4),
     "trust_ranks": ({"iterations": 5}, 4),
+    "ranks_dead_ends_restored": ({"iterations": 5}, 4),
 }
 
 
