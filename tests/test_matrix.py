@@ -33,6 +33,7 @@ LOOPS = {
     "hubs_and_authorities": ({"iterations": 3}, 4),
     "trust_ranks": ({"iterations": 5}, 4),
     "ranks_dead_ends_restored": ({"iterations": 5}, 4),
+    "damping_sweep": ({"iterations": 5}, 4),
 }
 
 
