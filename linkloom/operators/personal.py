@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.defaults import BETA
@@ -14,7 +16,7 @@ from linkloom.operators.ordering import number_rows
 from linkloom.operators.propagation import Step, pinned
 from linkloom.operators.skew import KeyLoad, hot_key_min_rows, lookup, with_group_totals
 from linkloom.runtime.session import partitions_for
-from linkloom.runtime.workspace import checkpoint, counted, materialize
+from linkloom.runtime.workspace import checkpoint, counted, materialize, release
 
 MIN_SCORE = 0.01
 SURFERS = 500
@@ -42,14 +44,20 @@ def personal_scores(
     homes = materialize(saved.select(*_PAIR))
     sized = with_group_totals(homes, "reader_id", n_saved=F.count("page_id"))
     crowds = sized.select(*_PAIR, (surfers / F.col("n_saved")).alias("surfers"))
-    visits = _surf(links, checkpoint(crowds), beta, math.ceil(math.log(min_score / 2, beta)))
-    totals = with_group_totals(visits, "reader_id", total=F.sum("visits"))
-    scores = totals.select(*_PAIR, (F.col("visits") / F.col("total")).alias("score"))
-    return scores.where(F.col("score") >= min_score).join(homes, [*_PAIR], "anti")
+    n_steps = math.ceil(math.log(min_score / 2, beta))
+    # The surfers' first visits are all to saved pages, so they count only in the total.
+    total = surfers + F.sum("visits").over(Window.partitionBy("reader_id"))
+    with _surf(links, checkpoint(crowds), beta, n_steps) as visits:
+        scores = visits.select(*_PAIR, (F.col("visits") / total).alias("score"))
+        high = materialize(scores.where(F.col("score") >= min_score))
+    return high.join(homes, [*_PAIR], "anti")
 
 
-def _surf(links: DataFrame, crowds: DataFrame, beta: float, n_steps: int) -> DataFrame:
-    """The ``visits`` per reader and page of ``crowds`` of surfers over ``n_steps`` steps.
+@contextmanager
+def _surf(links: DataFrame, crowds: DataFrame, beta: float, n_steps: int) -> Iterator[DataFrame]:
+    """The ``visits`` per reader and page that ``crowds`` of surfers make in ``n_steps`` steps.
+
+    Every step leaves its crowds partitioned by reader, so adding them up needs no further shuffle.
 
     Links are numbered by source, so a page's links are the ``degree`` numbers from its
     ``first``. A crowd picks numbers and is joined with just those links.
@@ -61,7 +69,8 @@ def _surf(links: DataFrame, crowds: DataFrame, beta: float, n_steps: int) -> Dat
     by_source = numbered.groupBy(F.col("src").alias("page_id"))
     exits = materialize(by_source.agg(F.min("link").alias("first"), F.count("*").alias("degree")))
     targets = numbered.select("link", F.col("dst").alias("page_id"))
-    states = [checkpoint(lookup(crowds, exits, "page_id", "left").withColumn("step", F.lit(0)))]
+    state = checkpoint(lookup(crowds, exits, "page_id", "left").withColumn("step", F.lit(0)))
+    states = [state]
 
     n_readers, n_surfers = crowds.agg(F.count_distinct("reader_id"), F.sum("surfers")).first()
     # A link is taken by at most one row per reader and step.
@@ -70,17 +79,19 @@ def _surf(links: DataFrame, crowds: DataFrame, beta: float, n_steps: int) -> Dat
     pick_links = _link_picker(beta)
     with pinned(lookup(targets, exits, "page_id", "left"), ["link"], partitions) as landings:
         for _ in range(n_steps):
-            picks = pick_links(states[-1])
+            picks = pick_links(state)
             if may_be_hot:
                 moved = KeyLoad.of(picks, "link").join_in_place(picks, landings)
             else:
                 moved = picks.join(landings, "link")
-            gathered = moved.groupBy(*_PAIR, "first", "degree", "step")
+            by_reader = moved.drop("link").repartition(partitions, "reader_id")
+            gathered = by_reader.groupBy(*_PAIR, "first", "degree", "step")
             state, n_crowds = counted(checkpoint, gathered.agg(F.sum("surfers").alias("surfers")))
+            states.append(state)
             if n_crowds == 0:
                 break
-            states.append(state)
-    return materialize(union_all(states).groupBy(*_PAIR).agg(F.sum("surfers").alias("visits")))
+        yield union_all(states[1:]).groupBy(*_PAIR).agg(F.sum("surfers").alias("visits"))
+    release(exits, *states)
 
 
 def _link_picker(beta: float) -> Step:

@@ -112,3 +112,15 @@ def test_votes_shuffle_no_row_per_page_and_topic(spark, dense, shuffled, monkeyp
     monkeypatch.setattr(topics, "materialize", checkpoint)
     all_jobs()["topic_inference"](spark, dense)
     assert 0 < sum(shuffled) <= 4 * N_PAGES
+
+
+def test_a_readers_visits_are_added_up_where_they_lie(spark, dense, monkeypatch):
+    plans, store = [], personal.materialize
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(personal, "materialize", watched)
+    all_jobs()["personal_ranks"](spark, dense, min_score=1.0)
+    assert "Union" in plans[-1] and "Exchange" not in plans[-1]
