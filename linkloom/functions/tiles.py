@@ -37,6 +37,7 @@ class Move(NamedTuple):
 
     ``combine`` takes the place of the sum. It gets the slot and value of every arrival, and the own
     columns. Only in a backward move with all links at their sources is each arrival one link.
+    With ``lowest`` a page receives the least of the values instead, in any kind of move.
     """
 
     sent: Mapping[str, str | None]
@@ -45,6 +46,7 @@ class Move(NamedTuple):
     prepare: Callable[[Values], Values] = dict
     backward: bool = False
     combine: Callable[[np.ndarray, np.ndarray, Values], np.ndarray] | None = None
+    lowest: bool = False
 
 
 def zero_filled(values: np.ndarray) -> np.ndarray:
@@ -126,13 +128,14 @@ class Block:
         """A parcel of one value per line for each tile, and one with what the block keeps."""
         own = self.constants | state
         own |= move.prepare(own)
+        merge = _least if move.lowest else _sums
         rows = [(self.name, None, _pack({name: _squeeze(own[name]) for name in move.kept}))]
         for tile, half in self._halves(at_sources=not move.backward):
             parcel = {}
             for name, weight in move.sent.items():
                 values = own[name].take(half["slot"])
                 if "line" in half:
-                    values = _sums(half["line"], _weigh(values, half, weight), half["n_lines"])
+                    values = merge(half["line"], _weigh(values, half, weight), half["n_lines"])
                 parcel[name] = _squeeze(values)
             rows.append((*_other_side(self.name, tile), _pack(parcel)))
         return _table(rows)
@@ -143,6 +146,7 @@ class Block:
         own = self.constants | {name: _expand(*kept) for name, kept in parcels[None].items()}
         halves = self._halves(at_sources=move.backward)
         slots = np.concatenate([np.empty(0, np.intp), *[half["slot"] for _, half in halves]])
+        merge = _least if move.lowest else _sums
         received = {}
         for name, weight in move.sent.items():
             arrivals = [np.empty(0)]
@@ -154,7 +158,7 @@ class Block:
             if move.combine:
                 received[name] = move.combine(slots, np.concatenate(arrivals), own)
             else:
-                received[name] = _sums(slots, np.concatenate(arrivals), len(self.ids))
+                received[name] = merge(slots, np.concatenate(arrivals), len(self.ids))
         return move.update(own, received)
 
     def unload(self, state: Values, names: Sequence[str]) -> pa.Table:
@@ -189,6 +193,13 @@ def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.where(filled, np.bincount(places, values, size), np.nan)
 
 
+def _least(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The least of the values at each place, or null where there are none."""
+    least = np.full(size, np.nan)
+    np.fmin.at(least, places, values)
+    return least
+
+
 def _squeeze(values: np.ndarray) -> tuple[int, bytes, bytes]:
     """Leave out the nulls and group the other values' bytes by position, so that they compress."""
     known = ~np.isnan(values)

@@ -10,20 +10,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.scramble import Scramble
+from linkloom.functions.tiles import Move, Values
 from linkloom.operators.degrees import link_counts
 from linkloom.operators.frames import union_all
 from linkloom.operators.links import both_ways, join_ends, linked_pages, reverse
-from linkloom.operators.propagation import index_links, own, run_steps, with_stays
+from linkloom.operators.matrix import link_matrix
+from linkloom.operators.ordering import number_rows
+from linkloom.operators.propagation import (
+    STEPS_PER_CHECKPOINT,
+    index_links,
+    own,
+    run_steps,
+    with_stays,
+)
 from linkloom.operators.skew import lookup, with_group_totals
 from linkloom.runtime.workspace import checkpoint, counted, materialize, release
 
 # Steps between two merges of the graph, or between two shortcuts along the labels.
 STEPS_PER_PASS = 10
 UNDIRECTED_STEPS_PER_PASS = 5
+# The search around hubs leaves the rest to the later passes, which can take shortcuts, once few
+# pages still move or are hidden, or it has gone this far and begun anew this often.
+MAX_HUB_STEPS = 30
+MAX_HUB_SEARCHES = 4
+FEW_PAGES = 300
+FEW_PAGES_SHARE = 0.01
 
 _DIRECTIONS = {"down": lambda links: links, "up": reverse, "either": both_ways}
 
@@ -47,27 +63,25 @@ def strong_components(links: DataFrame, pages: DataFrame) -> DataFrame:
     """``component_id`` and ``component_size`` of the groups whose pages all reach one another.
 
     A page that reaches and is reached from the same lowest page is in that page's component.
-    The first pass puts the best-connected page lowest, to merge most of the giant component at
+    The first pass puts well-connected pages lowest, to merge most of every large component at
     once. Later passes run until the labels settle, and then also cut every link that cannot lie
     on a cycle: those between pages with different labels, and those on short dead branches.
     """
     down, up = F.col("down"), F.col("up")
     group = F.when(down == up, down).otherwise(F.col("page_id"))
     alike = (F.col("src_down") == F.col("dst_down")) & (F.col("src_up") == F.col("dst_up"))
-    merges = []
-    for seed in count():
-        if seed == 0:
-            scramble = Scramble(seed, lowest=_best_connected(links))
-            labels = lowest_reaching(links, ["down", "up"], scramble, STEPS_PER_PASS)
-            keep = F.lit(True)
-        else:
-            labels = lowest_reaching(links, ["down", "up"], Scramble(seed), find_branches=True)
-            keep = alike & ~F.col("src_on_branch") & ~F.col("dst_on_branch")
+    keep = alike & ~F.col("src_on_branch") & ~F.col("dst_on_branch")
+    through = (F.col("in_links").cast("double") * F.col("out_links")).alias("through")
+    linked = materialize(link_counts(links).select("page_id", through))
+    grouped = _group_around_hubs(links, linked.where("through > 0"))
+    merges = [grouped.union(linked.where("through = 0").select("page_id", "page_id"))]
+    links, n_links = _merge(links, grouped, F.lit(True))
+    while n_links:
+        labels = lowest_reaching(links, ["down", "up"], Scramble(len(merges)), find_branches=True)
         grouped = labels.withColumn("group", group)
         merges.append(grouped.select("page_id", "group"))
         links, n_links = _merge(links, grouped, keep)
-        if n_links == 0:
-            return name_groups(compose_merges(merges), pages)
+    return name_groups(compose_merges(merges), pages)
 
 
 def component_links(links: DataFrame, components: DataFrame) -> DataFrame:
@@ -178,11 +192,65 @@ def _shortcut(state: DataFrame, scramble: Scramble) -> DataFrame:
     )
 
 
-def _best_connected(links: DataFrame) -> int | None:
-    counts = link_counts(links)
-    through = F.col("in_links").cast("double") * F.col("out_links")
-    best = counts.orderBy(through.desc(), "page_id").first()
-    return best.page_id if best else None
+def _group_around_hubs(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``group`` of each of ``pages``: itself, or a page that it reaches and is reached from.
+
+    Labels are places in the order of the ways ``through`` a page. A hub hides the components that
+    it reaches or is reached from without being in them. Their pages then form crowds with the same
+    two labels, and search again with their own. As this pass sees the whole graph, it runs on the
+    link matrix.
+    """
+    n_pages = pages.count()
+    few = max(FEW_PAGES, n_pages * FEW_PAGES_SHARE)
+    if n_pages <= few:
+        return pages.select("page_id", F.col("page_id").alias("group"))
+    order = [F.desc("through"), F.xxhash64("page_id"), "page_id"]
+    numbered = number_rows(pages, order, "place")
+    places = materialize(numbered.select("page_id", F.col("place").cast("double")))
+    seeds, states = places, []
+    with link_matrix(links, places.select("page_id")) as matrix:
+        while len(states) < MAX_HUB_SEARCHES:
+            states.append(_spread_places(matrix, seeds, few))
+            apart = states[-1].where("down != up").join(seeds, "page_id")
+            sizes = apart.groupBy("down", "up").count()
+            crowds, n_crowds = counted(materialize, sizes.where(F.col("count") > few))
+            if not n_crowds:
+                break
+            seeds = apart.join(F.broadcast(crowds), ["down", "up"]).select(*places.columns)
+    together = union_all(states).where("down = up").select("page_id", F.col("down").alias("place"))
+    lowest = materialize(together.union(places).groupBy("page_id").agg(F.min("place").alias("led")))
+    led = lookup(lowest, places.toDF("group", "led"), "led")
+    grouped = materialize(led.select("page_id", "group"))
+    release(places, lowest, *states)
+    return grouped
+
+
+def _spread_places(matrix: LinkMatrix, seeds: DataFrame, few: float) -> DataFrame:
+    """The lowest places of ``seeds`` that have come ``down`` and ``up`` once ``few`` pages move."""
+    state = seeds.select("page_id", "place", "place").toDF("page_id", "down", "up")
+    step = matrix.step(_label_moves() * STEPS_PER_CHECKPOINT, ["down", "up", "moved"])
+    for _ in range(0, MAX_HUB_STEPS, STEPS_PER_CHECKPOINT):
+        state, found = run_steps(state, step, 1, n_moved=F.count("moved"))
+        if found["n_moved"] <= few:
+            break
+    return state
+
+
+def _label_moves() -> list[Move]:
+    """A step down the links and one up them. ``moved`` is null where neither lowers a label."""
+
+    def go_down(own: Values, heard: Values) -> Values:
+        moved = np.where(heard["down"] < own["down"], 1.0, np.nan)
+        return own | {"down": np.fmin(own["down"], heard["down"]), "moved": moved}
+
+    def go_up(own: Values, heard: Values) -> Values:
+        moved = np.where(heard["up"] < own["up"], 1.0, own["moved"])
+        return own | {"up": np.fmin(own["up"], heard["up"]), "moved": moved}
+
+    return [
+        Move({"down": None}, go_down, ["down", "up"], lowest=True),
+        Move({"up": None}, go_up, ["down", "up", "moved"], backward=True, lowest=True),
+    ]
 
 
 def _merge(links: DataFrame, grouped: DataFrame, keep: Column) -> tuple[DataFrame, int]:
