@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Values = dict[str, np.ndarray]
+Planes = tuple[str, bytes]
 
 # ``tile`` is ``KINDS`` times the other block, plus a kind: 0 if the links lie with their sources,
 # 1 if they lie with the targets of hot sources, and 3 if they lie with their targets to save lines.
@@ -161,6 +162,25 @@ class Block:
                 received[name] = merge(slots, np.concatenate(arrivals), len(self.ids))
         return move.update(own, received)
 
+    def offer(self, state: pa.Table) -> pa.Table:
+        """Parcels that tell a table's columns, with one row for every page, to their linkers."""
+        own = _arrays(state.sort_by("page_id").drop_columns("page_id"))
+        rows = [(self.name, None, _pack_columns(own, slice(None)))]
+        for tile, half in self._halves(at_sources=False):
+            rows.append((*_other_side(self.name, tile), _pack_columns(own, half["slot"])))
+        return _table(rows)
+
+    def gather(self, rows: pa.Table, weights: Sequence[str]) -> tuple[Values, Values]:
+        """The own columns, and for each link its source's ``slot``, its weights and the offer."""
+        offers = {tile: _columns(content) for tile, content in _contents(rows)}
+        own = offers[None]
+        no_links = {name: values[:0] for name, values in own.items()}
+        links = [no_links | {"slot": np.empty(0, np.intp)} | dict.fromkeys(weights, np.empty(0))]
+        for tile, half in self._halves(at_sources=True):
+            heard = {name: values.take(half["line"]) for name, values in offers[tile].items()}
+            links.append(heard | {"slot": half["slot"]} | half["weights"])
+        return self.constants | own, _stacked(links)
+
     def unload(self, state: Values, names: Sequence[str]) -> pa.Table:
         """A row for each page that has a value in any of the named columns."""
         present = ~np.logical_and.reduce([np.isnan(state[name]) for name in names])
@@ -200,21 +220,41 @@ def _least(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
-def _squeeze(values: np.ndarray) -> tuple[int, bytes, bytes]:
-    """Leave out the nulls and group the other values' bytes by position, so that they compress."""
+def _squeeze(values: np.ndarray) -> tuple[int, bytes, Planes]:
+    """Leave out the nulls and split the other values into planes."""
     known = ~np.isnan(values)
-    planes = values[known].view(np.uint8).reshape(-1, 8).T
-    return len(values), np.packbits(known).tobytes(), planes.tobytes()
+    return len(values), np.packbits(known).tobytes(), _planes(values[known])
 
 
-def _expand(size: int, flags: bytes, planes: bytes) -> np.ndarray:
+def _expand(size: int, flags: bytes, planes: Planes) -> np.ndarray:
     known = np.unpackbits(np.frombuffer(flags, np.uint8), count=size).view(bool)
-    by_value = np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1)
     values = np.full(size, np.nan)
-    values[known] = by_value.ravel().view(np.float64)
+    values[known] = _from_planes(*planes)
     return values
 
 
+def _planes(values: np.ndarray) -> Planes:
+    """The values' type, and their bytes grouped by position so that they compress."""
+    return values.dtype.str, values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(kind: str, planes: bytes) -> np.ndarray:
+    by_position = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.stack(by_position, axis=1).ravel().view(kind)
+
+
+def _pack_columns(columns: Values, chosen: np.ndarray | slice) -> bytes:
+    return _pack({name: _planes(values[chosen]) for name, values in columns.items()})
+
+
+def _columns(content: Mapping[str, Planes]) -> Values:
+    return {name: _from_planes(*planes) for name, planes in content.items()}
+
+
+def _stacked(parts: Sequence[Values]) -> Values:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
 def _arrays(table: pa.Table) -> Values:
     return {name: table[name].to_numpy() for name in table.column_names if name != "block"}
 

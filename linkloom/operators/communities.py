@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import hashed_uniform, or_zero
+from linkloom.functions.tiles import Values
 from linkloom.operators.components import compose_merges, name_groups
-from linkloom.operators.links import join_ends, neighbor_links
-from linkloom.operators.propagation import index_links, own, with_stays
-from linkloom.operators.skew import lookup, with_group_totals
+from linkloom.operators.links import both_ways, join_ends, reverse, simple_links
+from linkloom.operators.matrix import link_matrix
+from linkloom.operators.propagation import LinkIndex, Step, index_links, own, with_stays
+from linkloom.operators.skew import KeyLoad, with_group_totals
 from linkloom.runtime.workspace import checkpoint, materialize, measured, release
 
 log = logging.getLogger(__name__)
@@ -23,6 +28,9 @@ MOVING_SHARE = 0.7
 # A sweep or a level that raises the modularity by no more than this is the last.
 MIN_GAIN = 0.001
 
+# A node's ``best`` group, and the weight of its edges ``inside`` the one that it is in.
+_CHOICES = "page_id BIGINT, best BIGINT, group BIGINT, degree BIGINT, inside BIGINT, volume BIGINT"
+
 
 def find_communities(links: DataFrame, pages: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """``component_id`` and ``component_size`` of each page's community, ignoring link direction.
@@ -31,14 +39,15 @@ def find_communities(links: DataFrame, pages: DataFrame, min_gain: float = MIN_G
     the communities then become the nodes of the next level. All sums are whole numbers and all
     choices are made by hash, so the same links always give the same communities.
     """
-    edges = materialize(neighbor_links(links).withColumn("weight", F.lit(1).cast("bigint")))
+    pairs = simple_links(links.withColumns(_lower_first("src", "dst")))
+    edges = materialize(pairs.withColumn("weight", F.lit(1).cast("bigint")))
     nodes, total, modularity = _describe(edges)
     alone = nodes.select("page_id", F.col("page_id").alias("group"))
     merges = []
     while total:
         groups = _move_nodes(edges, nodes, total, len(merges), min_gain)
-        between = join_ends(edges, groups).groupBy("src_group", "dst_group").agg(F.sum("weight"))
-        edges = materialize(between.toDF("src", "dst", "weight"))
+        between = join_ends(edges, groups).withColumns(_lower_first("src_group", "dst_group"))
+        edges = materialize(between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         nodes, total, reached = _describe(edges)
         gain = reached - modularity
         if gain > 0:
@@ -50,11 +59,16 @@ def find_communities(links: DataFrame, pages: DataFrame, min_gain: float = MIN_G
     return name_groups(compose_merges(merges or [alone]), pages)
 
 
+def _lower_first(one: str, other: str) -> dict[str, Column]:
+    """The ends of an edge, in the one direction in which it is stored."""
+    return {"src": F.least(one, other), "dst": F.greatest(one, other)}
+
+
 def _describe(edges: DataFrame) -> tuple[DataFrame, int, float]:
     """Each node's ``degree``, the sum of those, and the modularity with every node alone."""
     inside = F.when(F.col("src") == F.col("dst"), F.col("weight"))
     degree = F.col("degree").cast("decimal(18, 0)")
-    sums = edges.groupBy("src").agg(F.sum("weight"), F.sum(inside))
+    sums = both_ways(edges).groupBy("src").agg(F.sum("weight"), F.sum(inside))
     nodes, found = measured(
         checkpoint,
         sums.toDF("page_id", "degree", "inside"),
@@ -76,33 +90,19 @@ def _move_nodes(
     are never joined on the group, which may be huge. A sweep also measures the groups that it
     starts from, which costs no pass of its own.
     """
-    own_degrees = nodes.toDF("dst", "dst_degree")
-    others = edges.where(F.col("src") != F.col("dst"))
-    stays = nodes.select("page_id", F.col("degree").alias("dst_degree"), F.lit(0).alias("weight"))
     state = nodes.toDF("page_id", "volume").withColumn("group", F.col("page_id"))
-    degree, group, is_own = F.col("degree"), F.col("group"), F.col("stay")
-    rest = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    loss = degree * (rest / total) - F.col("weight")
+    degree = F.col("degree")
     sums = {
         "inside": F.sum("inside"),
         "squares": F.sum(degree.cast("decimal(18, 0)") * F.col("volume").cast("decimal(18, 0)")),
     }
     earlier, groups, modularity = state, state, -math.inf
-    with index_links(with_stays(materialize(lookup(others, own_degrees, "dst")), stays)) as index:
+    with _chooser(edges, nodes, total) as choose:
         for sweep in count():
-            options = index.follow(state).groupBy("dst", "group")
-            options = options.agg(
-                F.sum("weight").alias("weight"),
-                F.max("volume").alias("volume"),
-                F.max("dst_degree").alias("degree"),
-                F.bool_or("stay").alias("stay"),
-            )
-            moves = hashed_uniform("dst", F.lit(f"{level}/{sweep}")) < MOVING_SHARE
-            chosen = F.when(moves, F.min(F.struct(loss, group))["group"]).otherwise(own("group"))
-            moved = options.groupBy("dst").agg(chosen, F.max(degree), own("weight"), own("volume"))
-            moved, found = measured(
-                checkpoint, moved.toDF("page_id", "group", "degree", "inside", "volume"), **sums
-            )
+            moves = hashed_uniform("page_id", F.lit(f"{level}/{sweep}")) < MOVING_SHARE
+            chosen = F.when(moves, F.col("best")).otherwise(F.col("group"))
+            moved = choose(state).withColumn("group", chosen).drop("best")
+            moved, found = measured(checkpoint, moved, **sums)
             reached = found["inside"] / total - int(found["squares"]) / total**2
             # From single nodes, the first moves mostly miss one another and gain little.
             if sweep > 2 and reached - modularity <= min_gain:
@@ -111,3 +111,72 @@ def _move_nodes(
             earlier, groups, modularity = groups, moved, reached
             members = moved.select("page_id", "group", "degree")
             state = with_group_totals(members, "group", volume=F.sum(degree)).drop("degree")
+
+
+@contextmanager
+def _chooser(edges: DataFrame, nodes: DataFrame, total: int) -> Iterator[Step]:
+    """For a ``with`` block, the step from each node's ``group`` and ``volume`` to its choices.
+
+    A block of the link matrix chooses for its own nodes, so no row travels per edge. Only hubs,
+    which have too many edges for one task, add up their options in a shuffle.
+    """
+    links = both_ways(edges.where(F.col("src") != F.col("dst")))
+    load = KeyLoad.of(links, "src")
+    with ExitStack() as stack:
+        if load.hot is not None:
+            hot = F.broadcast(load.hot.select(F.col("src").alias("page_id")))
+            hubs = materialize(nodes.join(hot, "page_id").toDF("page_id", "dst_degree"))
+            inward = reverse(links).join(F.broadcast(hubs.toDF("dst", "dst_degree")), "dst")
+            heard = with_stays(inward, hubs.withColumn("weight", F.lit(0)))
+            to_hubs = stack.enter_context(index_links(heard))
+            links = links.join(F.broadcast(load.hot), "src", "anti")
+        degrees = nodes.withColumn("degree", F.col("degree").cast("double"))
+        matrix = stack.enter_context(link_matrix(links, degrees, ["weight"], at_sources=True))
+
+        def choose(state: DataFrame) -> DataFrame:
+            choices = matrix.gather(state, ["weight"], _block_choices(total), _CHOICES)
+            if load.hot is None:
+                return choices
+            return choices.join(hot, "page_id", "anti").union(_hub_choices(to_hubs, state, total))
+
+        yield choose
+
+
+def _block_choices(total: int) -> Callable[[Values, Values], Values]:
+    """The best group for a node is that with the least loss, and then that with the least id."""
+
+    def choose(nodes: Values, links: Values) -> Values:
+        slots = np.arange(len(nodes["page_id"]))
+        stays = nodes | {"slot": slots, "weight": np.zeros(len(slots))}
+        heard = {name: np.concatenate([stays[name], links[name]]) for name in links}
+        order = np.lexsort((heard["group"], heard["slot"]))
+        differs = (np.diff(heard["slot"][order]) != 0) | (np.diff(heard["group"][order]) != 0)
+        starts = np.flatnonzero(np.append(True, differs))
+        weight, firsts = np.add.reduceat(heard["weight"][order], starts), order[starts]
+        slot, group, is_own = heard["slot"][firsts], heard["group"][firsts], firsts < len(slots)
+        degree = nodes["degree"][slot]
+        loss = degree * ((heard["volume"][firsts] - degree * is_own) / total) - weight
+        least = np.minimum.reduceat(loss, np.searchsorted(slot, slots))
+        is_best = loss == least[slot]
+        found = {name: nodes[name] for name in ("page_id", "group", "degree", "volume")}
+        found["best"] = group[is_best][np.searchsorted(slot[is_best], slots)]
+        found["inside"] = weight[is_own]
+        return {name: values.astype(np.int64) for name, values in found.items()}
+
+    return choose
+
+
+def _hub_choices(to_hubs: LinkIndex, state: DataFrame, total: int) -> DataFrame:
+    """The same choices for the hubs."""
+    options = to_hubs.follow(state).groupBy("dst", "group")
+    options = options.agg(
+        F.sum("weight").alias("weight"),
+        F.max("volume").alias("volume"),
+        F.max("dst_degree").alias("degree"),
+        F.bool_or("stay").alias("stay"),
+    )
+    degree = F.col("degree")
+    rest = F.col("volume") - F.when(F.col("stay"), degree).otherwise(0)
+    best = F.min(F.struct(degree * (rest / total) - F.col("weight"), "group"))["group"]
+    per_hub = options.groupBy("dst")
+    return per_hub.agg(best, own("group"), F.max(degree), own("weight"), own("volume"))

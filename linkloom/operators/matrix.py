@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.tiles import KINDS, SCHEMA, Block, Move, cut_tiles
+from linkloom.functions.tiles import KINDS, SCHEMA, Block, Move, Values, cut_tiles
 from linkloom.operators.frames import union_all
 from linkloom.operators.propagation import (
     STEPS_PER_CHECKPOINT,
@@ -51,11 +51,10 @@ class LinkMatrix:
         pages = ", ".join(["page_id BIGINT", *[f"`{name}` DOUBLE" for name in columns]])
 
         def take_step(state: DataFrame) -> DataFrame:
-            rows = state.dropna(subset="page_id").withColumn("block", self.block_of("page_id"))
+            rows = self._with_blocks(state)
             for arriving, leaving in pairwise([None, *moves, None]):
-                blocks = self.tiles.groupBy("block").cogroup(rows.groupBy("block"))
                 turn = _turn(arriving, leaving, columns)
-                rows = blocks.applyInArrow(turn, SCHEMA if leaving else pages)
+                rows = self._apply(rows, turn, SCHEMA if leaving else pages)
             return rows
 
         return take_step
@@ -73,6 +72,35 @@ class LinkMatrix:
             state, _ = run_steps(state, self.step(some, columns), 1)
         return state
 
+    def gather(
+        self,
+        state: DataFrame,
+        weights: Sequence[str],
+        conclude: Callable[[Values, Values], Values],
+        schema: str,
+    ) -> DataFrame:
+        """Let each block ``conclude`` something from its own columns and those of its links.
+
+        A link has its source's ``slot``, its ``weights`` and the columns of its target. These keep
+        their types, so ids are exact. The matrix must have all links at their sources, and
+        ``state`` one row without nulls for every page.
+        """
+
+        def end(tiles: pa.Table, rows: pa.Table) -> pa.Table:
+            return pa.table(conclude(*Block(tiles).gather(rows, weights)))
+
+        placed = self._with_blocks(state)
+        offers = self._apply(placed, lambda tiles, rows: Block(tiles).offer(rows), SCHEMA)
+        return self._apply(offers, end, schema)
+
+    def _with_blocks(self, state: DataFrame) -> DataFrame:
+        return state.dropna(subset="page_id").withColumn("block", self.block_of("page_id"))
+
+    def _apply(
+        self, rows: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        return self.tiles.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(work, schema)
+
 
 @contextmanager
 def link_matrix(
