@@ -5,6 +5,7 @@ ancestors. In every pass, each page moves up to the nearest ancestor that all it
 common. That never skips a true gate, and once nothing moves every ancestor is one. It is the
 method of Cooper, Harvey and Kennedy ("A Simple, Fast Dominance Algorithm", 2001), with all pages
 moving at once. A page right under the start is final, so most links drop out in the first pass.
+So is a whole branch under the start once none of its pages moves, and later passes leave it out.
 """
 
 from __future__ import annotations
@@ -38,16 +39,20 @@ def gate_tree(links: DataFrame, pages: DataFrame, start: int | None) -> DataFram
     reached = depths.where(F.col("depth").isNotNull())
     tree = materialize(reached.select("page_id", F.col("via_id").alias("gate_id")))
     links = borrowed(links)
+    settled = []
     for passes in count(1):
         with scratch_scope(links.sparkSession) as keep:
             ladder = _ladder(tree, start)
             moves, open_links = _moves(links, ladder, start)
             moved, n_moved = counted(materialize, moves)
             if not n_moved:
-                result = keep(materialize(_with_counts(ladder)))
-                release(tree, links)
+                result = keep(materialize(_with_counts(union_all([*settled, ladder]))))
+                release(tree, links, *settled)
                 return result
-            raised = keep(materialize(tree.join(moved, "page_id", "anti").unionByName(moved)))
+            stirred = materialize(ladder.join(moved, "page_id", "semi").select("top").distinct())
+            settled.append(keep(materialize(lookup(ladder, stirred, "top", "anti"))))
+            rest = lookup(ladder, stirred, "top", "semi").select(*tree.columns)
+            raised = keep(materialize(rest.join(moved, "page_id", "anti").unionByName(moved)))
             if passes % PASSES_BEFORE_SHORTCUTS == 0:
                 open_links = materialize(_with_bypasses(open_links, raised))
             keep(open_links)
@@ -72,21 +77,22 @@ def _ladder(tree: DataFrame, start: int | None) -> DataFrame:
     )
     doubled = {
         "top": F.col("top_top"),
-        "height": F.col("height") + F.greatest("top_height", F.lit(0)),
-        "jumps": F.when(F.col("done"), F.col("jumps")).otherwise(
-            F.array_append("jumps", F.col("top_top"))
-        ),
+        "height": F.col("height") + F.col("top_height"),
+        "jumps": F.array_append("jumps", F.col("top_top")),
         "done": F.col("top_done"),
     }
     earlier = []
     while True:
-        ladder, found = measured(materialize, rungs, n_open=F.count_if(~F.col("done")))
-        release(*earlier)
+        latest, found = measured(materialize, rungs, n_open=F.count_if(~F.col("done")))
+        ladder = union_all([*[part.where("done") for part in earlier], latest])
         if not found["n_open"]:
-            return ladder.drop("done")
+            whole = materialize(ladder.drop("done"))
+            release(*earlier, latest)
+            return whole
+        earlier.append(latest)
         above = as_end(ladder.select("page_id", "top", "height", "done"), "top")
-        rungs = lookup(ladder, above, "top").withColumns(doubled).select(*ladder.columns)
-        earlier = [ladder]
+        climbing = lookup(latest.where(~F.col("done")), above, "top")
+        rungs = climbing.withColumns(doubled).select(*latest.columns)
 
 
 def _moves(links: DataFrame, ladder: DataFrame, start: int | None) -> tuple[DataFrame, DataFrame]:
@@ -146,9 +152,10 @@ def _with_counts(ladder: DataFrame) -> DataFrame:
     n_reached, tallest = ladder.agg(F.count("*"), F.greatest(F.max("height"), F.lit(0))).first()
     sizes = ladder.select("page_id", F.lit(1).cast("bigint").alias("size"))
     for rung in range(tallest.bit_length()):
-        above = F.when(F.col("height") >= 2**rung, F.get("jumps", rung))
-        receiver = F.explode(F.array("page_id", above)).alias("page_id")
-        handed = sizes.join(ladder, "page_id").select(receiver, "size").dropna()
+        high = ladder.where(F.col("height") >= 2**rung)
+        jumps = high.select("page_id", F.get("jumps", rung).alias("above"))
+        receiver = F.explode(F.array("page_id", "above")).alias("page_id")
+        handed = sizes.join(jumps, "page_id", "left").select(receiver, "size").dropna()
         sizes = handed.groupBy("page_id").agg(F.sum("size").alias("size"))
     size = F.when(F.col("gate_id").isNull(), n_reached).otherwise(F.col("size"))
     return ladder.join(sizes, "page_id").select(

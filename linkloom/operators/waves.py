@@ -102,9 +102,15 @@ def spread_wave(links: DataFrame, pages: DataFrame, leap: Leap) -> DataFrame:
     with 0 start it. The result has each page's ``level``, one more than the highest that it
     waited for, and as ``via`` the smallest page among the last to arrive. Both are null for
     pages that are never reached. A wave that runs for long takes a ``leap`` now and then.
+    The pages behind the wave leave its steps whenever they outnumber the others.
     """
     fresh, unreached = F.col("fresh"), F.col("waiting") > 0
-    counts = {"n_fresh": F.count_if(fresh), "n_unreached": F.count_if(unreached)}
+    behind = ~fresh & ~unreached
+    counts = {
+        "n_fresh": F.count_if(fresh),
+        "n_unreached": F.count_if(unreached),
+        "n_behind": F.count_if(behind),
+    }
     begun = pages.withColumns(
         {"fresh": ~unreached, "level": F.when(~unreached, 0), "via": F.lit(None).cast("bigint")}
     )
@@ -118,13 +124,16 @@ def spread_wave(links: DataFrame, pages: DataFrame, leap: Leap) -> DataFrame:
         with index_links(with_stays(links, state.select("page_id"))) as index:
             step = _wave_step(index)
             while found["n_fresh"] and found["n_unreached"] > shrink_at:
+                if found["n_behind"] > found["n_fresh"] + found["n_unreached"]:
+                    passed.append(state.where(behind))
+                    state = state.where(~behind)
                 if since_leap >= SHORT_CHAIN:
                     state, since_leap = _take_leap(links, state, leap), 0
                 ahead = advance(state, step, STEPS_PER_CHECKPOINT)
                 state, found = measured(checkpoint, ahead, **counts)
                 since_leap += STEPS_PER_CHECKPOINT
-        passed.append(state.where(~fresh & ~unreached))
-        state = state.where(fresh | unreached)
+        passed.append(state.where(behind))
+        state = state.where(~behind)
     level = F.when(~unreached, F.col("level")).alias("level")
     return union_all([*passed, state]).select("page_id", level, "via")
 
@@ -136,13 +145,14 @@ def _wave_step(index: LinkIndex) -> Step:
     fresh = was_waiting & (waiting <= 0)
     level = F.when(was_waiting, F.max(F.col("level") + arrives.cast("int"))).otherwise(own("level"))
     via = F.when(fresh, F.min(F.when(arrives, F.col("page_id")))).otherwise(own("via"))
-    return index.step(
+    step = index.step(
         waiting.alias("waiting"),
         fresh.alias("fresh"),
         level.alias("level"),
         via.alias("via"),
         where=F.col("stay") | F.col("fresh"),
     )
+    return lambda state: step(state).where(F.col("waiting").isNotNull())
 
 
 def _take_leap(links: DataFrame, state: DataFrame, leap: Leap) -> DataFrame:
