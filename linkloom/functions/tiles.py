@@ -26,6 +26,8 @@ Planes = tuple[str, bytes]
 # 1 if they lie with the targets of hot sources, and 3 if they lie with their targets to save lines.
 # It is null in the row about the block's own pages.
 KINDS = 4
+# The ``tile`` of a row with those of a block's kept values that differ from its stored ones.
+CHANGES = -1
 SCHEMA = "block BIGINT, tile BIGINT, data BINARY"
 
 
@@ -114,6 +116,7 @@ class Block:
         contents = list(_contents(rows))
         self.constants = dict(contents)[None]
         self.ids = self.constants["page_id"]
+        self.stored: Values = {}
         self.halves = [(tile, half) for tile, half in contents if tile is not None]
         for _, half in self.halves:
             slots = np.searchsorted(self.ids, half.pop("ends"))
@@ -125,12 +128,19 @@ class Block:
         slots = np.searchsorted(self.ids, columns.pop("page_id"))
         return {name: _sums(slots, values, len(self.ids)) for name, values in columns.items()}
 
-    def send(self, state: Values, move: Move) -> pa.Table:
-        """A parcel of one value per line for each tile, and one with what the block keeps."""
+    def send(self, state: Values, move: Move, only_changes: bool = False) -> pa.Table:
+        """A parcel of one value per line for each tile, and one with what the block keeps.
+
+        That can be ``only_changes`` if the last whole one will be delivered again beside it.
+        """
         own = self.constants | state
         own |= move.prepare(own)
         merge = _least if move.lowest else _sums
-        rows = [(self.name, None, _pack({name: _squeeze(own[name]) for name in move.kept}))]
+        if only_changes:
+            changes = {name: _changes(self.stored[name], own[name]) for name in move.kept}
+            rows = [(self.name, CHANGES, _pack(changes))]
+        else:
+            rows = [(self.name, None, _pack({name: _squeeze(own[name]) for name in move.kept}))]
         for tile, half in self._halves(at_sources=not move.backward):
             parcel = {}
             for name, weight in move.sent.items():
@@ -144,7 +154,7 @@ class Block:
     def receive(self, rows: pa.Table, move: Move) -> Values:
         """The block's columns once the parcels in ``rows`` have arrived."""
         parcels = dict(_contents(rows))
-        own = self.constants | {name: _expand(*kept) for name, kept in parcels[None].items()}
+        own = self.constants | self._restore(parcels)
         halves = self._halves(at_sources=move.backward)
         slots = np.concatenate([np.empty(0, np.intp), *[half["slot"] for _, half in halves]])
         merge = _least if move.lowest else _sums
@@ -162,6 +172,11 @@ class Block:
                 received[name] = merge(slots, np.concatenate(arrivals), len(self.ids))
         return move.update(own, received)
 
+    def kept(self, rows: pa.Table) -> pa.Table:
+        """The pages, with the columns that they keep while the parcels in ``rows`` travel."""
+        state = self._restore(dict(_contents(rows)))
+        return self.unload(state, list(state))
+
     def offer(self, state: pa.Table) -> pa.Table:
         """Parcels that tell a table's columns, with one row for every page, to their linkers."""
         own = _arrays(state.sort_by("page_id").drop_columns("page_id"))
@@ -187,6 +202,14 @@ class Block:
         columns = {name: pa.array(state[name][present], from_pandas=True) for name in names}
         return pa.table({"page_id": self.ids[present], **columns})
 
+    def _restore(self, parcels: Mapping[int | None, Any]) -> Values:
+        self.stored = {name: _expand(*kept) for name, kept in parcels[None].items()}
+        kept = dict(self.stored)
+        for name, (flags, planes) in parcels.get(CHANGES, {}).items():
+            kept[name] = kept[name].copy()
+            kept[name][np.unpackbits(flags, count=len(self.ids)).view(bool)] = _from_planes(*planes)
+        return kept
+
     def _halves(self, at_sources: bool) -> list[tuple[int, dict]]:
         return [
             (tile, half)
@@ -233,6 +256,12 @@ def _expand(size: int, flags: bytes, planes: Planes) -> np.ndarray:
     return values
 
 
+def _changes(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, Planes]:
+    """Which doubles differ in any bit, and their new values."""
+    differs = before.view(np.int64) != after.view(np.int64)
+    return np.packbits(differs), _planes(after[differs])
+
+
 def _planes(values: np.ndarray) -> Planes:
     """The values' type, and their bytes grouped by position so that they compress."""
     return values.dtype.str, values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()

@@ -48,7 +48,7 @@ class LinkMatrix:
         Before and after it, the state has ``page_id`` and columns of doubles. A page whose columns
         are all null needs no row.
         """
-        pages = ", ".join(["page_id BIGINT", *[f"`{name}` DOUBLE" for name in columns]])
+        pages = _pages_schema(columns)
 
         def take_step(state: DataFrame) -> DataFrame:
             rows = self._with_blocks(state)
@@ -72,6 +72,32 @@ class LinkMatrix:
             state, _ = run_steps(state, self.step(some, columns), 1)
         return state
 
+    def launch(self, move: Move) -> Step:
+        """A step from a state to the parcels of a first ``move``, delivered but not yet opened."""
+        turn = _turn(None, move, ())
+        return lambda state: self._deliver(self._with_blocks(state), turn)
+
+    def relay(self, move: Move, n_moves: int) -> Step:
+        """A step from the stored parcels of a ``move`` to those of the same move ``n_moves`` later.
+
+        In between, the blocks read their kept columns where those are stored, and only values
+        that have changed since then are shuffled.
+        """
+
+        def take_step(stored: DataFrame) -> DataFrame:
+            rows, kept = stored, stored.where(F.col("tile").isNull())
+            for _ in range(n_moves - 1):
+                rows = self._deliver(rows, _turn(move, move, (), only_changes=True)).union(kept)
+            return self._deliver(rows, _turn(move, move, ()))
+
+        return take_step
+
+    def kept(self, parcels: DataFrame, move: Move) -> DataFrame:
+        """The kept columns of the state that sent ``parcels``."""
+        is_own = F.col("tile").isNull()
+        pages, schema = replace(self, tiles=self.tiles.where(is_own)), _pages_schema(move.kept)
+        return pages._apply(parcels.where(is_own), lambda own, rows: Block(own).kept(rows), schema)
+
     def gather(
         self,
         state: DataFrame,
@@ -96,6 +122,11 @@ class LinkMatrix:
     def _with_blocks(self, state: DataFrame) -> DataFrame:
         return state.dropna(subset="page_id").withColumn("block", self.block_of("page_id"))
 
+    def _deliver(
+        self, rows: DataFrame, turn: Callable[[pa.Table, pa.Table], pa.Table]
+    ) -> DataFrame:
+        return self._apply(rows, turn, SCHEMA).repartition("block")
+
     def _apply(
         self, rows: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
@@ -162,14 +193,18 @@ def _block_function(spark: SparkSession, n_blocks: int) -> Callable[[str], Colum
     return lambda page: listed[F.pmod(F.xxhash64(F.col(page).cast("bigint")), F.lit(len(names)))]
 
 
+def _pages_schema(columns: Sequence[str]) -> str:
+    return ", ".join(["page_id BIGINT", *[f"`{name}` DOUBLE" for name in columns]])
+
+
 def _turn(
-    arriving: Move | None, leaving: Move | None, columns: Sequence[str]
+    arriving: Move | None, leaving: Move | None, columns: Sequence[str], only_changes: bool = False
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A block's work between two shuffles: it ends one move and begins the next."""
 
     def turn(tiles: pa.Table, rows: pa.Table) -> pa.Table:
         block = Block(tiles)
         state = block.receive(rows, arriving) if arriving else block.load(rows)
-        return block.send(state, leaving) if leaving else block.unload(state, columns)
+        return block.send(state, leaving, only_changes) if leaving else block.unload(state, columns)
 
     return turn

@@ -80,12 +80,15 @@ def steady_ranks(
         state = matrix.run(start, _first_moves(beta, is_cold=previous is None), columns)
         # Gains and losses that are held back take up at most a third of the tolerance each.
         move = _change_move(beta, tolerance / (1 + tolerance) / (YARDSTICK_STEPS + 1) / 3)
-        step = matrix.step([move] * STEPS_PER_CHECKPOINT, columns)
+        parcels, _ = run_steps(state, matrix.launch(move), 1)
+        named = [metric.alias(name) for name, metric in metrics.items()]
         steps, slack = YARDSTICK_STEPS, 1.0
         while slack > tolerance * (1 - slack):
-            state, found = run_steps(state, step, 1, **metrics)
+            parcels, _ = run_steps(parcels, matrix.relay(move, STEPS_PER_CHECKPOINT), 1)
+            found = matrix.kept(parcels, move).agg(*named).first()
             steps += STEPS_PER_CHECKPOINT
             slack = found["spread"] * (YARDSTICK_STEPS + 1)
+        state, _ = run_steps(parcels, lambda last: matrix.kept(last, move), 1)
 
     total = found["total"] or 1.0
     ranks = state.select("page_id", (F.col("visits") / total).alias("rank"))
@@ -123,9 +126,10 @@ def _change_move(beta: float, negligible: float) -> Move:
 
     def update(own: Values, received: Values) -> Values:
         gained = zero_filled(received["passed"]) * beta
-        return own | {"visits": own["visits"] + gained, "change": zero_filled(own["held"]) + gained}
+        held = zero_filled(decide(own)["held"])
+        return own | {"visits": own["visits"] + gained, "change": held + gained}
 
-    return Move({"passed": "share"}, update, ["visits", "held", "yardstick"], prepare=decide)
+    return Move({"passed": "share"}, update, ["visits", "change", "yardstick"], prepare=decide)
 
 
 def _start_visits(
