@@ -29,6 +29,8 @@ KINDS = 4
 # The ``tile`` of a row with those of a block's kept values that differ from its stored ones.
 CHANGES = -1
 SCHEMA = "block BIGINT, tile BIGINT, data BINARY"
+# A task packs about this many links at a time.
+BUNDLED_LINKS = 1_000_000
 
 
 class Move(NamedTuple):
@@ -62,29 +64,53 @@ def plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(left), right, left + zero_filled(right))
 
 
+def bundle_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack links by ``block``, so that they reach it as compressed columns and not as rows."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += len(batch)
+        if n_waiting >= BUNDLED_LINKS:
+            yield from _bundles(pa.Table.from_batches(waiting))
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield from _bundles(pa.Table.from_batches(waiting))
+
+
+def _bundles(links: pa.Table) -> list[pa.RecordBatch]:
+    blocks, columns = links["block"].to_numpy(), _arrays(links)
+    order = np.lexsort((columns["near"], blocks))
+    names, starts = np.unique(blocks[order], return_index=True)
+    parts = zip(names.tolist(), np.split(order, starts[1:]))
+    return _table([(name, None, _pack_columns(columns, part)) for name, part in parts]).to_batches()
+
+
 def cut_tiles(links: pa.Table, pages: pa.Table, at_sources: bool) -> pa.Table:
-    """The row about a block's ``pages``, and both halves of each tile of its ``links``.
+    """The row about a block's ``pages``, and both halves of each tile of its bundled ``links``.
 
     Unless they have to stay ``at_sources``, links move to their targets where that saves lines.
     """
     block = pages["block"][0].as_py()
-    weights = _arrays(links)
+    rows = [(block, None, _pack_columns(_arrays(pages.sort_by("page_id")), slice(None)))]
+    if not len(links):
+        return _table(rows)
+    weights = _stacked([_columns(bundle) for _, bundle in _contents(links)])
     tiles, near, far = (weights.pop(name) for name in ("tile", "near", "far"))
-    rows = [(block, None, _pack(_arrays(pages.sort_by("page_id"))))]
 
     def add(home: int, tile: int, members: np.ndarray, here: np.ndarray, there: np.ndarray) -> None:
         if len(members):
+            members = members[np.argsort(here[members], kind="stable")]
             near_ends, places = np.unique(here[members], return_inverse=True)
             far_ends, lines = np.unique(there[members], return_inverse=True)
             half = {
-                "ends": near_ends,
-                "place": places.astype(np.min_scalar_type(len(near_ends))),
-                "line": lines.astype(np.min_scalar_type(len(far_ends))),
+                "ends": _gaps(near_ends),
+                "place": _gaps(places),
+                "line": _planes(lines.astype(np.min_scalar_type(len(far_ends)))),
                 "n_lines": len(far_ends),
                 "weights": {name: values[members] for name, values in weights.items()},
             }
             rows.append((home, tile, _pack(half)))
-            rows.append((*_other_side(home, tile), _pack({"ends": far_ends})))
+            rows.append((*_other_side(home, tile), _pack({"ends": _gaps(far_ends)})))
 
     order = np.argsort(tiles, kind="stable")
     names, starts = np.unique(tiles[order], return_index=True)
@@ -114,13 +140,15 @@ class Block:
     def __init__(self, rows: pa.Table) -> None:
         self.name = rows["block"][0].as_py()
         contents = list(_contents(rows))
-        self.constants = dict(contents)[None]
+        self.constants = _columns(dict(contents)[None])
         self.ids = self.constants["page_id"]
         self.stored: Values = {}
         self.halves = [(tile, half) for tile, half in contents if tile is not None]
         for _, half in self.halves:
-            slots = np.searchsorted(self.ids, half.pop("ends"))
-            half["slot"] = slots.take(half.pop("place")) if "line" in half else slots
+            half["slot"] = np.searchsorted(self.ids, _from_gaps(*half.pop("ends")))
+            if "line" in half:
+                half["slot"] = half["slot"].take(_from_gaps(*half.pop("place")))
+                half["line"] = _from_planes(*half["line"])
 
     def load(self, state: pa.Table) -> Values:
         """The columns of a table of pages; the rows of one page add up."""
@@ -272,6 +300,16 @@ def _from_planes(kind: str, planes: bytes) -> np.ndarray:
     return np.stack(by_position, axis=1).ravel().view(kind)
 
 
+def _gaps(rising: np.ndarray) -> tuple[int, Planes]:
+    """The first of some rising whole numbers, and the gaps between them in as few bytes as fit."""
+    gaps = np.diff(rising.astype(np.int64), prepend=rising[0]).view(np.uint64)
+    return int(rising[0]), _planes(gaps.astype(np.min_scalar_type(int(gaps.max()))))
+
+
+def _from_gaps(first: int, gaps: Planes) -> np.ndarray:
+    return np.cumsum(_from_planes(*gaps).astype(np.int64)) + first
+
+
 def _pack_columns(columns: Values, chosen: np.ndarray | slice) -> bytes:
     return _pack({name: _planes(values[chosen]) for name, values in columns.items()})
 

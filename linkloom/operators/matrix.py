@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.tiles import KINDS, SCHEMA, Block, Move, Values, cut_tiles
+from linkloom.functions.tiles import KINDS, SCHEMA, Block, Move, Values, bundle_links, cut_tiles
 from linkloom.operators.frames import union_all
 from linkloom.operators.propagation import (
     STEPS_PER_CHECKPOINT,
@@ -163,7 +163,8 @@ def link_matrix(
             "far",
             *weights,
         )
-        blocks = placed.groupBy("block").cogroup(members.groupBy("block"))
+        bundles = placed.mapInArrow(bundle_links, SCHEMA)
+        blocks = bundles.groupBy("block").cogroup(members.groupBy("block"))
         cut = blocks.applyInArrow(lambda left, right: cut_tiles(left, right, at_sources), SCHEMA)
         tiles = materialize(cut)
     with pinned(tiles, ["block"], n_blocks) as cached:
