@@ -36,9 +36,9 @@ BUNDLED_LINKS = 1_000_000
 class Move(NamedTuple):
     """One step along the links, or ``backward`` against them.
 
-    ``sent`` maps each column that travels to the link column that multiplies it, if any, and
-    ``prepare`` derives further columns before that. ``update`` gets a page's own ``kept`` and
-    constant columns and the sums that it received, and returns its new columns.
+    ``sent`` maps each column that travels to the column of the link, or constant of the sender,
+    that multiplies it, if any. ``prepare`` derives further columns before that. ``update`` gets a
+    page's own ``kept`` and constant columns and the sums that it received, and returns new ones.
 
     ``combine`` takes the place of the sum. It gets the slot and value of every arrival, and the own
     columns. Only in a backward move with all links at their sources is each arrival one link.
@@ -164,6 +164,7 @@ class Block:
         own = self.constants | state
         own |= move.prepare(own)
         merge = _least if move.lowest else _sums
+        sent = {name: _weigh(own[name], self.constants, by) for name, by in move.sent.items()}
         if only_changes:
             changes = {name: _changes(self.stored[name], own[name]) for name in move.kept}
             rows = [(self.name, CHANGES, _pack(changes))]
@@ -172,9 +173,10 @@ class Block:
         for tile, half in self._halves(at_sources=not move.backward):
             parcel = {}
             for name, weight in move.sent.items():
-                values = own[name].take(half["slot"])
+                values = sent[name].take(half["slot"])
                 if "line" in half:
-                    values = merge(half["line"], _weigh(values, half, weight), half["n_lines"])
+                    values = _weigh(values, half["weights"], weight)
+                    values = merge(half["line"], values, half["n_lines"])
                 parcel[name] = _squeeze(values)
             rows.append((*_other_side(self.name, tile), _pack(parcel)))
         return _table(rows)
@@ -192,7 +194,7 @@ class Block:
             for tile, half in halves:
                 values = _expand(*parcels[tile].pop(name))
                 if "line" in half:
-                    values = _weigh(values.take(half["line"]), half, weight)
+                    values = _weigh(values.take(half["line"]), half["weights"], weight)
                 arrivals.append(values)
             if move.combine:
                 received[name] = move.combine(slots, np.concatenate(arrivals), own)
@@ -250,8 +252,8 @@ def _other_side(block: int, tile: int) -> tuple[int, int]:
     return tile // KINDS, KINDS * block + tile % KINDS
 
 
-def _weigh(values: np.ndarray, half: dict, weight: str | None) -> np.ndarray:
-    return values * half["weights"][weight] if weight else values
+def _weigh(values: np.ndarray, weights: Values, weight: str | None) -> np.ndarray:
+    return values * weights[weight] if weight in weights else values
 
 
 def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

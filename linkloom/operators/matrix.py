@@ -142,18 +142,27 @@ def link_matrix(
     The matrix covers ``pages`` and all linked pages, and a state must have no others. Any further
     columns of ``pages`` are doubles that every move can read. With ``at_sources`` every link lies
     with its source, so the caller has to leave out the hot ones.
+
+    A weight that ``links`` lack is, in forward moves, each link's even share of its source. That is
+    stored once per page, and no link is shuffled to count it.
     """
     spark = links.sparkSession
+    even = [name for name in weights if name not in links.columns]
+    weights = [name for name in weights if name in links.columns]
     links = links.select("src", "dst", *[F.col(name).cast("double") for name in weights])
     links = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     load = KeyLoad.of(links, "src")
     if at_sources:
         load = replace(load, hot=None)
+    if load.hot is not None:
+        links, weights = links.withColumns(dict.fromkeys(even, F.lit(1.0))), [*weights, *even]
     n_blocks = max(load.partitions, partitions_for(spark, LINKS_PER_PAGE * pages.count()))
     with loop_settings(spark, n_blocks):
         block_of = _block_function(spark, n_blocks)
-        ends = links.select(F.explode(F.array("src", "dst")).alias("page_id"))
+        ends = links.select(F.posexplode(F.array("src", "dst")).alias("_end", "page_id"))
         constants = [F.max(name).alias(name) for name in pages.columns if name != "page_id"]
+        share = F.try_divide(F.lit(1.0), F.count_if(F.col("_end") == 0))
+        constants += [share.alias(name) for name in even]
         everyone = union_all([pages.dropna(subset="page_id"), ends]).groupBy("page_id")
         members = everyone.agg(block_of("page_id").alias("block"), *constants)
         placed = _with_near_ends(links, load, weights).select(

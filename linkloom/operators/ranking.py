@@ -73,7 +73,8 @@ class Ranking:
     """A ranking that is ready to run: links with shares, start ranks and a rule per column.
 
     Several columns cost little more than one, because they share every join and shuffle. A page
-    is unranked in a column where its value is null.
+    is unranked in a column where its value is null. Links that are only for :meth:`run` may lack
+    their shares, and then split each page's rank evenly.
     """
 
     links: DataFrame
@@ -90,7 +91,8 @@ class Ranking:
 
         A rule's teleport can aggregate any further columns of ``pages``.
         """
-        nothing = {rule.share: F.lit(0.0) for rule in self.rules}
+        shares = [rule.share for rule in self.rules if rule.share in self.links.columns]
+        nothing = dict.fromkeys(shares, F.lit(0.0))
         return replace(self, links=with_stays(self.links, pages.withColumns(nothing)))
 
     def step(self, index: LinkIndex) -> Step:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from linkloom.defaults import BETA
 from linkloom.functions.numeric import or_zero
 from linkloom.functions.tiles import Move, Values, zero_filled
-from linkloom.operators.links import with_shares
 from linkloom.operators.matrix import link_matrix
 from linkloom.operators.propagation import STEPS_PER_CHECKPOINT, run_steps
 from linkloom.runtime.workspace import checkpoint, measured
@@ -76,7 +75,7 @@ def steady_ranks(
         "moved": or_zero(F.sum(F.abs("change"))),
         "spread": F.greatest(F.max(relative), F.lit(0.0)) - F.least(F.min(relative), F.lit(0.0)),
     }
-    with link_matrix(with_shares(links), pages, ["share"]) as matrix:
+    with link_matrix(links, pages, ["share"]) as matrix:
         state = matrix.run(start, _first_moves(beta, is_cold=previous is None), columns)
         # Gains and losses that are held back take up at most a third of the tolerance each.
         move = _change_move(beta, tolerance / (1 + tolerance) / (YARDSTICK_STEPS + 1) / 3)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkloom.defaults import TOP_K
-from linkloom.operators.links import with_shares
 from linkloom.operators.ranking import taxed_ranking
 from linkloom.operators.reports import top_report
 from linkloom.runtime.workspace import checkpoint, materialize, small_table
@@ -119,7 +118,7 @@ class LiveTopPages(LiveGraphJob):
             return
         edges = self.edges(batch.sparkSession)
         edges.apply(edges.decide(batch))
-        links = with_shares(materialize(edges.links()))
+        links = materialize(edges.links())
         ranks = taxed_ranking(links, self.store.page_ids, self.store.n_pages).run()
         report = checkpoint(top_report(ranks, self.store.titles, TOP_K))
 
