@@ -5,7 +5,7 @@ from itertools import pairwise, permutations
 from linkloom.operators import components
 from tests.comparison import assert_same_rows
 from tests.shuffles import watch_inputs
-from tests.tables import link_table
+from tests.tables import link_table, page_table
 
 CORE, TRAP, LINKERS, DEAD_ENDS = range(12), range(20, 30), range(100, 130), range(200, 230)
 # Most ways lead through page 99, which is on no cycle.
@@ -28,3 +28,12 @@ def test_traps_are_merged_even_if_the_busiest_page_is_on_no_cycle(spark, monkeyp
     members = components.trap_members(link_table(spark, LINKS))
     assert_same_rows(members.select("page_id", "entering_links"), [(page, 1) for page in TRAP])
     assert max(n_links) == 2
+
+
+def test_regions_are_found_without_the_links_inside_components(spark, monkeypatch):
+    n_links = watch_searches(monkeypatch)
+    placed = components.bow_tie(link_table(spark, LINKS), page_table(spark, [0]))
+    regions = {"core": CORE, "out": TRAP, "in": [99, *LINKERS], "fringe": DEAD_ENDS}
+    expected = [(page, region) for region, pages in regions.items() for page in pages]
+    assert_same_rows(placed.select("page_id", "region"), expected)
+    assert max(n_links) <= 4 + len(LINKERS) + len(DEAD_ENDS)
