@@ -11,14 +11,7 @@ from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import or_zero
 from linkloom.operators.chains import SHORT_CHAIN, lowest_levels, pour
 from linkloom.operators.frames import union_all
-from linkloom.operators.links import (
-    as_end,
-    join_ends,
-    links_among,
-    reverse,
-    simple_links,
-    with_shares,
-)
+from linkloom.operators.links import as_end, join_ends, links_among, reverse, simple_links
 from linkloom.operators.propagation import (
     STEPS_PER_CHECKPOINT,
     LinkIndex,
@@ -77,14 +70,15 @@ def rank_around_dead_ends(
         depth=or_zero(F.max(removed)),
     )
     kept = fates.where(removed.isNull()).select("page_id")
-    peeled = fates.where(removed.isNotNull()).select("page_id")
+    peeled = materialize(fates.where(removed.isNotNull()).select("page_id"))
 
-    inner = materialize(lookup(links, as_end(peeled, "dst"), "dst", "anti"))
-    core = taxed_ranking(with_shares(inner), kept, found["n_kept"], beta).keeping(kept)
+    inner = materialize(lookup(links.select("src", "dst"), as_end(peeled, "dst"), "dst", "anti"))
+    core = taxed_ranking(inner, kept, found["n_kept"], beta).keeping(kept)
     core_ranks = core.run(iterations)
 
-    outer = lookup(with_shares(links), as_end(peeled, "dst"), "dst", "semi", probe=links)
-    outer = materialize(outer)
+    lost = materialize(lookup(links.select("src", "dst"), as_end(peeled, "dst"), "dst", "semi"))
+    shares = materialize(links.groupBy("src").agg((1 / F.count("*")).alias("share")))
+    outer = materialize(lookup(lost, shares, "src"))
     from_core = (
         lookup(outer, as_end(core_ranks, "src"), "src")
         .groupBy(F.col("dst").alias("page_id"))

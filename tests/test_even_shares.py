@@ -13,6 +13,7 @@ from tests.tables import at, link_table, page_table, write_tables
 JOBS = {
     "stream_top_pages": {"deliveries": 1},
     "trust_ranks": {"iterations": 1},
+    "ranks_dead_ends_restored": {"iterations": 1},
 }
 
 
