@@ -5,10 +5,13 @@ number of pairs and not on the graph. Each pair is searched from both ends, alwa
 with fewer links ahead, until the two meet or one runs dry. That touches a small part of a large
 graph and walks around its hubs (Borassi and Natale, "KADABRA is an ADaptive Algorithm for
 Betweenness via Random Approximation", 2016). All pairs advance together, one join per level.
+A page's links are listed in few rows, which are only unpacked where the search of a pair lies.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,35 @@ from linkloom.operators.frames import union_all
 from linkloom.operators.links import join_ends, simple_links
 from linkloom.operators.ordering import broadcast_if_small, number_rows
 from linkloom.operators.propagation import LinkIndex, index_links
-from linkloom.runtime.workspace import checkpoint, counted, materialize, release
+from linkloom.runtime.session import partitions_for, scoped_settings
+from linkloom.runtime.workspace import checkpoint, materialize, measured, release
 
 # A value of 0.002 then has a standard error of 13%, and no value one above 0.003.
 N_PAIRS = 30_000
+LINKS_PER_LIST = 32
+# A task gets about this many of a level's pages and links.
+ROWS_PER_TASK = 1_000_000
+
+# Lets a join on pair and page use rows that are partitioned by pair alone.
+_JOIN_BY_PAIR = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+class _Layout(NamedTuple):
+    """How a level is dealt to tasks: ``by_pair``, unless some search is too large for one."""
+
+    partitions: int
+    by_pair: bool
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Bring together the rows with the same ``pair`` and ``dst``."""
+        return rows.repartition(self.partitions, *(["pair"] if self.by_pair else ["pair", "dst"]))
+
+    def links(self, lists: DataFrame) -> DataFrame:
+        """One row per listed link, placed in the same way."""
+        link = F.posexplode("targets").alias("entry", "dst")
+        if self.by_pair:
+            return self.place(lists).select("*", link)
+        return self.place(lists.select("*", link))
 
 
 def estimate_betweenness(
@@ -36,7 +64,10 @@ def estimate_betweenness(
     if n_pages < 3:
         return pages.withColumn("betweenness", F.lit(0.0))
     ends = materialize(_random_ends(pages, n_pages, n_pairs, seed))
-    with index_links(materialize(_both_directions(links)), ["forward"]) as index:
+    with (
+        index_links(materialize(_both_directions(links)), ["forward"]) as index,
+        scoped_settings(links.sparkSession, _JOIN_BY_PAIR),
+    ):
         routes = _shortest_routes(index, ends, n_pairs, seed)
     visits = routes.select(F.explode("route").alias("page_id")).groupBy("page_id").count()
     # A page is itself an end of 2 in every n_pages pairs, and those do not count for it.
@@ -56,13 +87,18 @@ def _random_ends(pages: DataFrame, n_pages: int, n_pairs: int, seed: int) -> Dat
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
-    """The distinct links ``forward`` and backward, each with the number that lead on from it."""
+    """Lists of distinct ``targets``, ``forward`` and backward, with their numbers ``onward``."""
     distinct = materialize(simple_links(links))
     sized = join_ends(distinct, materialize(link_counts(distinct)))
-    layout = "STRUCT<src BIGINT, dst BIGINT, forward BOOLEAN, onward BIGINT>"
-    ahead = F.struct("src", "dst", F.lit(True), "dst_out_links").cast(layout)
-    back = F.struct("dst", "src", F.lit(False), "src_in_links").cast(layout)
-    return sized.select(F.inline(F.array(ahead, back)))
+    layout = "STRUCT<src BIGINT, dst BIGINT, forward BOOLEAN, n_links BIGINT, onward BIGINT>"
+    ahead = F.struct("src", "dst", F.lit(True), "src_out_links", "dst_out_links").cast(layout)
+    back = F.struct("dst", "src", F.lit(False), "dst_in_links", "src_in_links").cast(layout)
+    part = F.pmod(F.xxhash64("dst"), F.ceil(F.col("n_links") / LINKS_PER_LIST))
+    parted = sized.select(F.inline(F.array(ahead, back))).withColumn("part", part)
+    keys = ["src", "forward", "part"]
+    entries = F.collect_list(F.struct("dst", "onward")).alias("entries")
+    lists = parted.repartition(*keys).groupBy(*keys).agg(entries)
+    return lists.select("src", "forward", F.col("entries.dst").alias("targets"), "entries.onward")
 
 
 def _shortest_routes(index: LinkIndex, ends: DataFrame, n_pairs: int, seed: int) -> DataFrame:
@@ -75,51 +111,68 @@ def _shortest_routes(index: LinkIndex, ends: DataFrame, n_pairs: int, seed: int)
     forward = F.col("forward")
     ahead, behind = (F.sum(F.when(side, F.col("cost"))) for side in (forward, ~forward))
     turn = F.when((ahead > 0) & (behind > 0), ahead <= behind).alias("turn")
+    size = (F.count("*") + F.least(ahead, behind)).alias("size")
+    sizes = {"n_rows": F.sum("size"), "largest": F.max("size")}
     no_pages = F.array().cast("array<bigint>")
     state = ends.withColumns({"cost": F.lit(1), "n_paths": F.lit(1.0), "route": no_pages})
     routes = state.select("pair", "route").limit(0)
     while True:
-        turns, n_going = counted(checkpoint, state.groupBy("pair").agg(turn).dropna())
-        if not n_going:
+        searches = state.groupBy("pair").agg(turn, size).dropna()
+        turns, level = measured(checkpoint, searches, **sizes)
+        if not level["n_rows"]:
             release(state, turns)
             return routes
-        going = state.join(broadcast_if_small(turns, n_pairs), "pair").withColumn(
+        partitions = partitions_for(state.sparkSession, level["n_rows"], ROWS_PER_TASK)
+        layout = _Layout(partitions, by_pair=level["largest"] <= ROWS_PER_TASK)
+        going = state.join(broadcast_if_small(turns.drop("size"), n_pairs), "pair").withColumn(
             "moves", (forward == F.col("turn")) & F.col("cost").isNotNull()
         )
-        found = materialize(routes.union(_meetings(index, going, seed)).repartition("pair"))
+        found = materialize(routes.union(_meetings(index, layout, going, seed)).repartition("pair"))
         apart = going.join(broadcast_if_small(found.select("pair"), n_pairs), "pair", "anti")
-        widened = materialize(_widen(index, apart, seed))
+        widened = materialize(_widen(index, layout, apart, seed))
         release(state, turns, routes)
         state, routes = widened, found
 
 
-def _meetings(index: LinkIndex, state: DataFrame, seed: int) -> DataFrame:
+def _meetings(index: LinkIndex, layout: _Layout, state: DataFrame, seed: int) -> DataFrame:
     """A whole ``route`` for each pair in which the front that ``moves`` has a link to the other."""
     waiting = state.where(~F.col("moves") & F.col("cost").isNotNull())
     far = waiting.select("pair", "page_id", "n_paths", "route").toDF("pair", "dst", "n_far", "rest")
-    bridges = index.follow(state.where("moves")).join(far, ["pair", "dst"])
+    links = layout.links(index.follow(state.where("moves")))
+    bridges = links.join(layout.place(far).hint("shuffle_hash"), ["pair", "dst"])
     whole = bridges.withColumn("n_paths", F.col("n_paths") * F.col("n_far")).groupBy("pair")
     return whole.agg(F.min_by(F.concat("route", "rest"), _ticket(seed)).alias("route"))
 
 
-def _widen(index: LinkIndex, state: DataFrame, seed: int) -> DataFrame:
-    """Take each front that ``moves`` on by one link, to the pages that its search has not seen."""
-    arrivals = index.follow(state.where("moves")).select(
+def _widen(index: LinkIndex, layout: _Layout, state: DataFrame, seed: int) -> DataFrame:
+    """Take each front that ``moves`` on by one link, to the pages that its search has not seen.
+
+    A new page first draws the page that it is reached from, and then gets that one's route. With
+    routes in it, the aggregate would have to sort all links.
+    """
+    front = state.where("moves")
+    arrivals = layout.links(index.follow(front)).select(
         "pair",
-        F.col("dst").alias("page_id"),
-        "forward",
-        F.col("onward").alias("cost"),
+        "dst",
+        "page_id",
+        F.get("onward", "entry").alias("cost"),
         "n_paths",
-        F.array_append("route", F.col("dst")).alias("route"),
         _ticket(seed).alias("ticket"),
     )
+    known = layout.place(state.select("pair", F.col("page_id").alias("dst")))
+    places = union_all([arrivals, known]).groupBy("pair", "dst")
+    drawn = places.agg(
+        F.bool_and(F.col("ticket").isNotNull()).alias("is_new"),
+        F.min_by("page_id", "ticket").alias("page_id"),
+        F.max("cost").alias("cost"),
+        F.sum("n_paths").alias("n_paths"),
+    )
+    routes = front.select("pair", "page_id", "forward", "route").hint("shuffle_hash")
+    onward = {"page_id": F.col("dst"), "route": F.array_append("route", F.col("dst"))}
+    reached = drawn.where("is_new").join(routes, ["pair", "page_id"]).withColumns(onward)
     passed = {name: F.when(~F.col("moves"), F.col(name)) for name in ("cost", "route")}
-    seen = state.withColumns({**passed, "ticket": F.lit(-1.0)}).drop("turn", "moves")
-    n_paths = F.coalesce(F.max(F.when(F.col("ticket") < 0, F.col("n_paths"))), F.sum("n_paths"))
-    drawn = F.min_by(F.struct("forward", "cost", "route"), "ticket")
-    places = union_all([arrivals, seen]).groupBy("pair", "page_id")
-    merged = places.agg(drawn.alias("drawn"), n_paths.alias("n_paths"))
-    return merged.select("pair", "page_id", "n_paths", "drawn.*")
+    seen = state.withColumns(passed).drop("turn", "moves")
+    return seen.union(reached.select(*seen.columns))
 
 
 def _ticket(seed: int) -> Column:
