@@ -45,3 +45,26 @@ def watch_inputs(monkeypatch, module, name, describe):
 def plan_of(table):
     """The physical plan of a table, as text."""
     return table.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
+def watch_loop_bytes(monkeypatch):
+    """A function that gives the bytes shuffled on the way to all stored or held states so far."""
+    plans = []
+
+    def watch(store):
+        def watched(rows, **options):
+            plans.append(rows._jdf.queryExecution().executedPlan())
+            return store(rows, **options)
+
+        return watched
+
+    def n_bytes(node):
+        children = node.children()
+        below = sum(n_bytes(children.apply(place)) for place in range(children.size()))
+        if node.nodeName() != "Exchange":
+            return below
+        return below + node.metrics().apply("shuffleBytesWritten").value()
+
+    for name in ("checkpoint", "localCheckpoint"):
+        monkeypatch.setattr(DataFrame, name, watch(getattr(DataFrame, name)))
+    return lambda: sum(map(n_bytes, plans))

@@ -34,6 +34,7 @@ LOOPS = {
     "trust_ranks": ({"iterations": 5}, 4),
     "ranks_dead_ends_restored": ({"iterations": 5}, 4),
     "damping_sweep": ({"iterations": 5}, 4),
+    "topic_biased_ranks": ({"iterations": 5}, 4),
 }
 
 
