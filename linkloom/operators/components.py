@@ -11,15 +11,16 @@ from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.scramble import Scramble
-from linkloom.functions.tiles import Move, Values
+from linkloom.functions.tiles import Links, Move, Values
 from linkloom.operators.degrees import link_counts
 from linkloom.operators.frames import union_all
-from linkloom.operators.links import both_ways, join_ends, linked_pages, reverse
-from linkloom.operators.matrix import link_matrix
+from linkloom.operators.links import both_ways, join_ends, linked_pages, reverse, simple_links
+from linkloom.operators.matrix import LinkMatrix, link_matrix
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.propagation import (
     STEPS_PER_CHECKPOINT,
@@ -34,6 +35,8 @@ from linkloom.runtime.workspace import checkpoint, counted, materialize, release
 # Steps between two merges of the graph, or between two shortcuts along the labels.
 STEPS_PER_PASS = 10
 UNDIRECTED_STEPS_PER_PASS = 5
+# What still moves after a first pass is on long chains, where the shortcuts do most of the work.
+STEPS_PER_LATE_PASS = 3
 # The search around hubs leaves the rest to the later passes, which can take shortcuts, once few
 # pages still move or are hidden, or it has gone this far and begun anew this often.
 MAX_HUB_STEPS = 30
@@ -67,21 +70,26 @@ def strong_components(links: DataFrame, pages: DataFrame) -> DataFrame:
     once. Later passes run until the labels settle, and then also cut every link that cannot lie
     on a cycle: those between pages with different labels, and those on short dead branches.
     """
+    return _condense(links, pages)[0]
+
+
+def _condense(links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The strong components, and fewer links that join the same components as all do."""
     down, up = F.col("down"), F.col("up")
     group = F.when(down == up, down).otherwise(F.col("page_id"))
     alike = (F.col("src_down") == F.col("dst_down")) & (F.col("src_up") == F.col("dst_up"))
     keep = alike & ~F.col("src_on_branch") & ~F.col("dst_on_branch")
     through = (F.col("in_links").cast("double") * F.col("out_links")).alias("through")
     linked = materialize(link_counts(links).select("page_id", through))
-    grouped = _group_around_hubs(links, linked.where("through > 0"))
-    merges = [grouped.union(linked.where("through = 0").select("page_id", "page_id"))]
-    links, n_links = _merge(links, grouped, F.lit(True))
+    grouped, between = _merge_around_hubs(links, linked)
+    merges = [grouped.select("page_id", "group")]
+    links, n_links = counted(materialize, between.where(~F.col("at_end")).select("src", "dst"))
     while n_links:
         labels = lowest_reaching(links, ["down", "up"], Scramble(len(merges)), find_branches=True)
         grouped = labels.withColumn("group", group)
         merges.append(grouped.select("page_id", "group"))
         links, n_links = _merge(links, grouped, keep)
-    return name_groups(compose_merges(merges), pages)
+    return name_groups(compose_merges(merges), pages), between
 
 
 def component_links(links: DataFrame, components: DataFrame) -> DataFrame:
@@ -93,23 +101,37 @@ def component_links(links: DataFrame, components: DataFrame) -> DataFrame:
 
 def bow_tie(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Strong components, with each page's ``region`` relative to the largest one."""
-    components = strong_components(links, pages)
+    components, between = _condense(links, pages)
     largest = components.orderBy(F.desc("component_size"), "component_id").first()
     core = largest.component_id if largest else 0
-    labels = lowest_reaching(
-        component_links(links, components), ["down", "up", "either"], Scramble(0, lowest=core)
-    )
-    region = (
-        F.when(F.col("component_id") == core, "core")
-        .when(F.col("up") == core, "in")
-        .when(F.col("down") == core, "out")
-        .when(F.col("either") == core, "fringe")
-        .otherwise("island")
-    )
-    placed = lookup(
-        components, labels.withColumnRenamed("page_id", "component_id"), "component_id", "left"
+    regions = _regions_around(component_links(between, components), core)
+    in_core = F.col("component_id").eqNullSafe(core)
+    others = lookup(components.where(~in_core), regions, "component_id", "left")
+    placed = union_all([components.where(in_core).withColumn("region", F.lit("core")), others])
+    return placed.fillna("island", ["region"])
+
+
+def _regions_around(links: DataFrame, core: int) -> DataFrame:
+    """The ``region`` of each ``component_id`` that the links between components join to the core.
+
+    Most lie right beside it. Those on either side act as one in the search for the others, which
+    changes nobody's region, because the links form no cycle.
+    """
+    enters = F.col("dst") == core
+    beside = links.where(enters != (F.col("src") == core)).select(
+        F.when(enters, F.col("src")).otherwise(F.col("dst")).alias("page_id"),
+        F.when(enters, "in").otherwise("out").alias("region"),
     )
-    return placed.select(*components.columns, region.alias("region"))
+    leaders = beside.groupBy("region").agg(F.min("page_id").alias("group"))
+    led = materialize(beside.join(F.broadcast(leaders), "region").select("page_id", "group"))
+    ends = [F.coalesce(f"{end}_group", end).alias(end) for end in ("src", "dst")]
+    further = materialize(simple_links(join_ends(links, led, "left").select(*ends)))
+    labels = lowest_reaching(further, ["down", "up", "either"], Scramble(0, lowest=core))
+    region = F.when(F.col("up") == core, "in").when(F.col("down") == core, "out")
+    found = labels.where(F.col("either") == core).withColumnRenamed("page_id", "group")
+    found = found.join(F.broadcast(leaders), "group", "anti")
+    regions = beside.union(found.select("group", region.otherwise("fringe")))
+    return materialize(regions.toDF("component_id", "region"))
 
 
 def trap_members(links: DataFrame) -> DataFrame:
@@ -165,13 +187,14 @@ def lowest_reaching(
             speaks.alias("speaks"),
             where=F.col("stay") | F.col("speaks"),
         )
+        stride = n_steps or STEPS_PER_PASS
         while True:
-            stride = n_steps or STEPS_PER_PASS
             state, found = run_steps(state, step, stride, n_moved=F.count_if("moved"))
             if n_steps or not found["n_moved"]:
                 break
             stepped, state = state, materialize(_shortcut(state, scramble))
             release(stepped)
+            stride = STEPS_PER_LATE_PASS
         columns = [
             scramble.page(F.min(F.when(F.col("layer") == layer, F.col("label")))).alias(name)
             for layer, name in enumerate(directions)
@@ -192,31 +215,54 @@ def _shortcut(state: DataFrame, scramble: Scramble) -> DataFrame:
     )
 
 
-def _group_around_hubs(links: DataFrame, pages: DataFrame) -> DataFrame:
+def _merge_around_hubs(links: DataFrame, linked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``group`` of every ``linked`` page, and the distinct links between different groups.
+
+    A page with no way ``through`` it is ``at_end``, and so are its links, which lie on no cycle.
+    As this pass sees the whole graph, it runs on the link matrix. The links inside groups are
+    dropped where they lie there.
+    """
+    alone = linked.withColumns({"group": F.col("page_id"), "at_end": F.col("through") == 0})
+    alone, inner = alone.drop("through"), linked.where("through > 0")
+    n_inner = inner.count()
+    few = max(FEW_PAGES, n_inner * FEW_PAGES_SHARE)
+    if n_inner <= few:
+        ends = join_ends(simple_links(links), alone.where(~F.col("at_end")), "left")
+        at_end = F.col("src_group").isNull() | F.col("dst_group").isNull()
+        return alone, materialize(ends.select("src", "dst", at_end.alias("at_end")))
+
+    def crossing(_: Values, joined: Links) -> pa.Table:
+        src, dst = joined.src, joined.dst
+        pairs = {"src": src["group"], "dst": dst["group"], "at_end": src["at_end"] | dst["at_end"]}
+        return pa.table(pairs).filter(src["group"] != dst["group"])
+
+    with link_matrix(links, linked.select("page_id")) as matrix:
+        around_hubs = _group_around_hubs(matrix, inner, few).withColumn("at_end", F.lit(False))
+        grouped = union_all([around_hubs, alone.where("at_end")])
+        told = grouped.withColumn("group", F.col("group").cast("bigint"))
+        between = matrix.join_ends(told, crossing, "src BIGINT, dst BIGINT, at_end BOOLEAN")
+        return grouped, materialize(between.distinct())
+
+
+def _group_around_hubs(matrix: LinkMatrix, pages: DataFrame, few: float) -> DataFrame:
     """The ``group`` of each of ``pages``: itself, or a page that it reaches and is reached from.
 
     Labels are places in the order of the ways ``through`` a page. A hub hides the components that
     it reaches or is reached from without being in them. Their pages then form crowds with the same
-    two labels, and search again with their own. As this pass sees the whole graph, it runs on the
-    link matrix.
+    two labels, and search again with their own.
     """
-    n_pages = pages.count()
-    few = max(FEW_PAGES, n_pages * FEW_PAGES_SHARE)
-    if n_pages <= few:
-        return pages.select("page_id", F.col("page_id").alias("group"))
     order = [F.desc("through"), F.xxhash64("page_id"), "page_id"]
     numbered = number_rows(pages, order, "place")
     places = materialize(numbered.select("page_id", F.col("place").cast("double")))
     seeds, states = places, []
-    with link_matrix(links, places.select("page_id")) as matrix:
-        while len(states) < MAX_HUB_SEARCHES:
-            states.append(_spread_places(matrix, seeds, few))
-            apart = states[-1].where("down != up").join(seeds, "page_id")
-            sizes = apart.groupBy("down", "up").count()
-            crowds, n_crowds = counted(materialize, sizes.where(F.col("count") > few))
-            if not n_crowds:
-                break
-            seeds = apart.join(F.broadcast(crowds), ["down", "up"]).select(*places.columns)
+    while len(states) < MAX_HUB_SEARCHES:
+        states.append(_spread_places(matrix, seeds, few))
+        apart = states[-1].where("down != up").join(seeds, "page_id")
+        sizes = apart.groupBy("down", "up").count()
+        crowds, n_crowds = counted(materialize, sizes.where(F.col("count") > few))
+        if not n_crowds:
+            break
+        seeds = apart.join(F.broadcast(crowds), ["down", "up"]).select(*places.columns)
     together = union_all(states).where("down = up").select("page_id", F.col("down").alias("place"))
     lowest = materialize(together.union(places).groupBy("page_id").agg(F.min("place").alias("led")))
     led = lookup(lowest, places.toDF("group", "led"), "led")

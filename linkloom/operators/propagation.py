@@ -84,7 +84,8 @@ class WideLinkIndex(LinkIndex):
 def index_links(links: DataFrame, layers: Sequence[str] = ()) -> Iterator[LinkIndex]:
     """Index ``links`` for a ``with`` block. Store whatever has to outlast the block."""
     by_source = links.withColumnRenamed("src", "page_id")
-    load = KeyLoad.of(by_source, "page_id", *layers)
+    # In any other order than a step groups by them, the keys would need a second shuffle.
+    load = KeyLoad.of(by_source, *layers, "page_id")
     with pinned(load.scatter(by_source), load.join_keys, load.partitions) as cached:
         yield LinkIndex(cached, load, tuple(layers))
 

@@ -2,9 +2,10 @@
 
 from itertools import pairwise, permutations
 
+from linkloom.functions.scramble import Scramble
 from linkloom.operators import components
 from tests.comparison import assert_same_rows
-from tests.shuffles import watch_inputs
+from tests.shuffles import watch_inputs, watch_shuffles
 from tests.tables import link_table, page_table
 
 CORE, TRAP, LINKERS, DEAD_ENDS = range(12), range(20, 30), range(100, 130), range(200, 230)
@@ -37,3 +38,37 @@ def test_regions_are_found_without_the_links_inside_components(spark, monkeypatc
     expected = [(page, region) for region, pages in regions.items() for page in pages]
     assert_same_rows(placed.select("page_id", "region"), expected)
     assert max(n_links) <= 4 + len(LINKERS) + len(DEAD_ENDS)
+
+
+def test_links_inside_components_are_never_joined_with_pages(spark, monkeypatch):
+    watch_searches(monkeypatch)
+    n_joined = watch_inputs(monkeypatch, components, "join_ends", lambda links: links.count())
+    components.bow_tie(link_table(spark, LINKS), page_table(spark, [0]))
+    assert max(n_joined) <= 2 + len(LINKERS) + len(DEAD_ENDS)
+
+
+def test_the_pages_beside_the_core_are_searched_as_one_per_side(spark, monkeypatch):
+    n_links = watch_searches(monkeypatch)
+    beside = [*[(page, 3) for page in LINKERS], *[(4, page) for page in DEAD_ENDS]]
+    further = [(300, 129), (229, 301), (128, 302), (303, 228), (127, 227), (304, 305)]
+    links = link_table(spark, [*permutations(CORE, 2), *beside, *further])
+    placed = components.bow_tie(links, page_table(spark, [306]))
+    regions = {
+        "core": CORE,
+        "in": [*LINKERS, 300],
+        "out": [*DEAD_ENDS, 301],
+        "fringe": [302, 303],
+        "island": [304, 305, 306],
+    }
+    expected = [(page, region) for region, pages in regions.items() for page in pages]
+    assert_same_rows(placed.select("page_id", "region"), expected)
+    assert max(n_links) <= 2 + len(further)
+
+
+def test_a_search_in_several_directions_shuffles_once_per_step(spark, monkeypatch):
+    shuffles, n_shuffles = watch_shuffles(monkeypatch), []
+    for n_steps in (1, 4):
+        shuffles.clear()
+        components.lowest_reaching(link_table(spark, LINKS), ["down", "up"], Scramble(0), n_steps)
+        n_shuffles.append(len(shuffles))
+    assert n_shuffles[1] - n_shuffles[0] == 3
