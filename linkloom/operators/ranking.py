@@ -19,7 +19,7 @@ from linkloom.defaults import BETA, ITERATIONS
 from linkloom.functions.numeric import or_zero
 from linkloom.functions.tiles import Move, Values, zero_filled
 from linkloom.operators.frames import union_all
-from linkloom.operators.matrix import link_matrix
+from linkloom.operators.matrix import link_matrix, worth_clustering
 from linkloom.operators.propagation import LinkIndex, Step, index_links, run_steps, with_stays
 from linkloom.runtime.workspace import borrowed, checkpoint
 
@@ -111,7 +111,11 @@ class Ranking:
             floors = [F.lit(rule.teleport).alias(f"floor_{rule.column}") for rule in self.rules]
             kept = links.where("stay").groupBy(F.col("dst").alias("page_id")).agg(*floors)
             links, pages = links.where(~F.col("stay")), union_all([pages, kept])
-        with link_matrix(links, pages, sorted({rule.share for rule in self.rules})) as matrix:
+        shares = sorted({rule.share for rule in self.rules})
+        clustered = worth_clustering(len(columns), iterations)
+        with link_matrix(links, pages, shares, clustered=clustered) as matrix:
+            if clustered:
+                return matrix.repeat(start, self._move()._replace(kept=columns), iterations)
             return matrix.run(start, [self._move()] * iterations, columns)
 
     def _move(self) -> Move:
